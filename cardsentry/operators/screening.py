@@ -169,7 +169,7 @@ def screen(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("partit
     rules decide, plus ``route`` and ``reason``.
     """
     cols = [c for c in df.columns]
-    staged = _screen_plan(df, rules, tiebreak, record_id, count_all=False)
+    staged = _screen_plan(df, rules, tiebreak, record_id, count_all=False, initial_counts=initial_counts)
     over = F.col("_n") > F.lit(int(rules.max_txns))
     incoming = F.col("txn_count")
     outcome = "struct<route:string,reason:string,n:int>"
