@@ -1,0 +1,159 @@
+"""The per-card counter as a stateful streaming operator.
+
+``transformWithStateInPandas`` groups each micro-batch by a key and hands a
+group's rows, as pandas frames, to ``ScreeningProcessor`` together with the
+key's state.  Two kinds of key share the operator:
+
+* ``c:<card>`` -- a card's counted rows.  State: the current period start,
+  the count reached in it, the latest clock value seen and the ids of the
+  rows seen at that clock value.  Counts continue across micro-batches and
+  restarts (the state is checkpointed) and restart at 1 in a new period.  A
+  row whose id was already seen at the latest clock value is a copy of a
+  record and is dropped.
+* ``r:<record id>`` -- a row that is not counted (a banned country, or a
+  late-night purchase under the documented hour rule).  State: a seen flag,
+  so a copy of the record arriving in a later batch is dropped.
+
+Within a group, rows are processed in clock order, ties broken by the
+caller's columns (log position for records, ``seq`` for transactions).  A row whose clock lies before the stored period (the clock stepped
+back) is counted in the stored period.
+
+The state is a few numbers per card; nothing else is kept, and no row waits
+for a watermark.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
+
+COUNTER_STATE = StructType(
+    [
+        StructField("window_us", LongType()),
+        StructField("n", LongType()),
+        StructField("last_us", LongType()),
+        StructField("last_ids", ArrayType(StringType())),
+    ]
+)
+SEEN_STATE = StructType([StructField("seen", BooleanType())])
+
+# Kinds of input row, set by the caller before grouping.
+COUNTED = "counted"
+COUNTRY_ONLY = "country"
+HOUR_ONLY = "hour"
+
+
+class ScreeningProcessor(StatefulProcessor):
+    """Counts, routes and de-duplicates one key's rows per micro-batch.
+
+    Input columns: the row's own columns, plus ``grp_key``, ``row_kind`` (one of
+    the kinds above), ``hour_flag`` (counted rows that also get an hour
+    flag), ``clock_us`` and ``rid`` (record id text).  Output: the row's
+    own columns plus ``route`` and ``reason``, with ``txn_count`` set.
+    """
+
+    def __init__(self, out_columns: list[str], max_txns: int, period_us: int, tiebreak: list[str],
+                 ttl_ms: int | None = None):
+        self.out_columns = out_columns
+        self.order = ["clock_us", *tiebreak]
+        self.max_txns = int(max_txns)
+        self.period_us = int(period_us)
+        self.ttl_ms = ttl_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counter = handle.getValueState("counter", COUNTER_STATE, self.ttl_ms)
+        self.seen = handle.getValueState("seen", SEEN_STATE, self.ttl_ms)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        if str(key[0]).startswith("r:"):
+            yield from self._uncounted(pdf)
+        else:
+            yield from self._counted(pdf)
+
+    def _emit(self, pdf: pd.DataFrame, route, reason, count) -> pd.DataFrame:
+        out = pdf[self.out_columns].copy()
+        out["txn_count"] = count
+        out["route"] = route
+        out["reason"] = reason
+        return out
+
+    def _uncounted(self, pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        if self.seen.exists():
+            return
+        self.seen.update((True,))
+        row = pdf.iloc[:1]
+        reason = "country" if row["row_kind"].iloc[0] == COUNTRY_ONLY else "hour"
+        yield self._emit(row, "flagged", reason, row["txn_count"].astype("Int64"))
+
+    def _counted(self, pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        pdf = pdf.sort_values(self.order, kind="mergesort", ignore_index=True)
+        clock = pdf["clock_us"].to_numpy(dtype=np.int64)
+        rid = pdf["rid"].to_numpy()
+        if self.counter.exists():
+            ws, n0, last_us, last_ids = self.counter.get()
+            last_ids = set(last_ids or [])
+        else:
+            ws, n0, last_us, last_ids = None, 0, None, set()
+        repeat = pd.Series(rid).duplicated().to_numpy()
+        if last_us is not None:
+            repeat |= (clock == last_us) & np.isin(rid, list(last_ids))
+        keep = ~repeat
+        pdf, clock, rid = pdf[keep].reset_index(drop=True), clock[keep], rid[keep]
+        if len(pdf) == 0:
+            return
+        win = clock - np.mod(clock, self.period_us)
+        if ws is not None:
+            win = np.maximum(win, ws)
+        # Position within each period: running count per period, continued
+        # from the stored count when the first period is the stored one.
+        starts = np.r_[True, win[1:] != win[:-1]]
+        group = np.cumsum(starts) - 1
+        first_idx = np.flatnonzero(starts)
+        pos = np.arange(len(win)) - first_idx[group] + 1
+        if ws is not None:
+            pos = np.where(win == ws, pos + n0, pos)
+        over = pos > self.max_txns
+        counted = self._emit(pdf, np.where(over, "flagged", "processed"), np.where(over, "velocity", None), pos)
+        hour = pdf["hour_flag"].to_numpy(dtype=bool)
+        outs = [counted]
+        if hour.any():
+            h = pdf[hour]
+            outs.append(self._emit(h, "flagged", "hour", h["txn_count"].astype("Int64")))
+        top = clock.max()
+        ids = set(rid[clock == top])
+        if last_us is not None and top == last_us:
+            ids |= last_ids
+        self.counter.update((int(win[-1]), int(pos[-1]), int(top), sorted(ids)))
+        yield pd.concat(outs, ignore_index=True)
+
+    def close(self) -> None:
+        pass
+
+
+class SeenCardProcessor(StatefulProcessor):
+    """The repeat-card marker on a stream: 0 on the first row of a card ever
+    seen, 1 on every later row, remembered across batches and restarts."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", SEEN_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["arrival_us", "seq"], kind="mergesort")
+        marks = np.ones(len(pdf), dtype=np.int32)
+        if not self.seen.exists():
+            marks[0] = 0
+            self.seen.update((True,))
+        yield pd.DataFrame({
+            "seq": pdf["seq"].to_numpy(),
+            "card_id": pdf["card_id"].to_numpy(),
+            "purchase_total": pdf["amount"].to_numpy(),
+            "total_txns": marks,
+        })
+
+    def close(self) -> None:
+        pass

@@ -1 +1,319 @@
-"""Streaming jobs (filled in below)."""
+"""Streaming jobs.
+
+Each ``start_*`` function starts one Structured Streaming query from a
+stream of records or transactions and returns the ``StreamingQuery``; the
+caller chooses the trigger (``available_now=True`` drains what has landed and
+stops, otherwise a processing-time trigger keeps it running).  Every query
+has its own checkpoint, so each can stop and resume independently, and its
+file sinks are exactly-once.
+
+The ``*_stream`` functions taking ``(spark, folder)`` run a job over the
+table folder's record log or transactions as one stream, drain it, and
+return the sink's content.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from cardsentry.functions.money import EXACT_TYPE
+from cardsentry.functions.timecols import MICROS_PER_MILLI, is_late_night, window_start, window_start_micros
+from cardsentry.operators.rules import AS_CODED, REFERENCE_RULES, ScreenRules
+from cardsentry.plans.pipelines import ROUTED_RECORD_COLUMNS, ROUTED_TXN_COLUMNS
+from cardsentry.sources.records import (
+    DECODED_COLUMNS, QUARANTINE_COLUMNS, RECORD_ID, audit_line, banned_match, classify_records,
+)
+from cardsentry.sources.tables import read_records, read_txns, table_path
+from cardsentry.streaming.counter import COUNTED, COUNTRY_ONLY, HOUR_ONLY, ScreeningProcessor, SeenCardProcessor
+from cardsentry.streaming.keyed import read_keyed, upsert_writer
+from cardsentry.streaming.paths import join, new_run_folder
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Copies of a record carry the same log time; a copy arriving this long after
+# the newest log time seen is no longer recognised (and is dropped as late).
+DEFAULT_COPY_HORIZON = "1 hour"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keyed state of ``transformWithState`` needs the RocksDB provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) != ROCKSDB:
+        spark.conf.set(key, ROCKSDB)
+
+
+def _trigger(writer, available_now: bool, interval: str):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+
+
+# --- screening --------------------------------------------------------------
+
+_TS_COLS = ("purchase_ts", "arrival_ts")
+
+
+def _stateful_input(txns: DataFrame, rules: ScreenRules, id_cols: list[str], count_all: bool) -> DataFrame:
+    """Rows tagged with their grouping key, kind, hour flag and clock."""
+    if count_all:
+        banned, late_flag, counted = F.lit(False), F.lit(False), F.lit(True)
+        kind = F.lit(COUNTED)
+    else:
+        banned = banned_match(F.col("country"), rules.banned)
+        late = F.coalesce(is_late_night("purchase_ts", rules.tz), F.lit(False))
+        hour_flag = ~late if rules.mode == AS_CODED else late
+        counted = ~banned if rules.mode == AS_CODED else ~banned & ~hour_flag
+        late_flag = ~banned & hour_flag if rules.mode == AS_CODED else F.lit(False)
+        kind = F.when(banned, F.lit(COUNTRY_ONLY)).when(counted, F.lit(COUNTED)).otherwise(F.lit(HOUR_ONLY))
+    rid = F.concat_ws(":", *[F.col(c).cast("string") for c in id_cols])
+    key = F.when(counted, F.concat(F.lit("c:"), F.col("card_id"))).otherwise(F.concat(F.lit("r:"), rid))
+    return txns.select(
+        *[c for c in txns.columns if c not in _TS_COLS],
+        *[F.unix_micros(c).alias(c.replace("_ts", "_us")) for c in _TS_COLS],
+        key.alias("grp_key"), kind.alias("row_kind"), late_flag.alias("hour_flag"),
+        F.unix_micros(F.col(rules.clock)).alias("clock_us"), rid.alias("rid"),
+    )
+
+
+def screen_stream(txns: DataFrame, rules: ScreenRules = REFERENCE_RULES, id_cols=RECORD_ID,
+                  columns=tuple(DECODED_COLUMNS), count_all: bool = False, ttl_ms: int | None = None,
+                  tiebreak=("partition", "offset", "topic")) -> DataFrame:
+    """Streaming screening of decoded transactions: one stateful operator
+    keyed by card (counted rows) or record (other rows).  Returns the routed
+    rows with ``columns`` plus route and reason."""
+    use_rocksdb_state(txns.sparkSession)
+    staged = _stateful_input(txns, rules, list(id_cols), count_all)
+    passthrough = [c.replace("_ts", "_us") if c in _TS_COLS else c for c in columns]
+    out_types = {f.name: f.dataType for f in staged.schema.fields}
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    out_schema = StructType(
+        [StructField(c, IntegerType() if c == "txn_count" else out_types[c]) for c in passthrough]
+        + [StructField("route", StringType()), StructField("reason", StringType())]
+    )
+    proc = ScreeningProcessor([c for c in passthrough if c != "txn_count"], rules.max_txns,
+                              rules.period_ms * MICROS_PER_MILLI, list(tiebreak), ttl_ms)
+    routed = staged.groupBy("grp_key").transformWithStateInPandas(
+        statefulProcessor=proc, outputStructType=out_schema, outputMode="Append", timeMode="None"
+    )
+    back = [F.timestamp_micros(c.replace("_ts", "_us")).alias(c) if c in _TS_COLS else F.col(c) for c in columns]
+    return routed.select(*back, "route", "reason")
+
+
+def screened_records_stream(records: DataFrame, rules: ScreenRules = REFERENCE_RULES) -> DataFrame:
+    """Decode a stream of raw records and screen it."""
+    valid = classify_records(records, rules.banned).filter(F.col("cause").isNull()).select(*DECODED_COLUMNS)
+    return screen_stream(valid, rules).select(*ROUTED_RECORD_COLUMNS)
+
+
+def start_screening(records: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = REFERENCE_RULES,
+                    available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
+    """Screen a record stream into the flagged and processed sinks: one
+    parquet dataset partitioned by ``route``."""
+    out = screened_records_stream(records, rules)
+    w = out.writeStream.format("parquet").partitionBy("route").option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, interval).start(sink)
+
+
+def start_stateful_screening(txns: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = REFERENCE_RULES,
+                             available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
+    """Stage two on a stream of by-card transactions: every row with a card
+    counted and routed; counts carried in state."""
+    rows = txns.filter(F.col("card_id").isNotNull())
+    out = screen_stream(rows, rules.with_(clock="arrival_ts"), id_cols=["seq"],
+                        columns=tuple(c for c in ROUTED_TXN_COLUMNS if c not in ("route", "reason")),
+                        count_all=True, tiebreak=("seq",)).select(*ROUTED_TXN_COLUMNS)
+    w = out.writeStream.format("parquet").partitionBy("route").option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, interval).start(sink)
+
+
+# --- ingest and audit ---------------------------------------------------------
+
+def _distinct_records(records: DataFrame, horizon: str) -> DataFrame:
+    return records.withWatermark("log_ts", horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+
+
+def start_ingest(records: DataFrame, typed_sink: str, quarantine_sink: str, checkpoint: str,
+                 horizon: str = DEFAULT_COPY_HORIZON, available_now: bool = False,
+                 interval: str = "10 seconds") -> tuple[StreamingQuery, StreamingQuery]:
+    """Decode a record stream into a typed sink and a quarantine sink (two
+    queries with their own checkpoints); copies of a record within
+    ``horizon`` of log time are written once."""
+    classified = classify_records(_distinct_records(records, horizon))
+    typed = classified.filter(F.col("cause").isNull()).select(*DECODED_COLUMNS)
+    rejected = classified.filter(F.col("cause").isNotNull()).select(*QUARANTINE_COLUMNS)
+    queries = []
+    for df, sink, name in ((typed, typed_sink, "typed"), (rejected, quarantine_sink, "quarantine")):
+        w = df.writeStream.format("parquet").option("checkpointLocation", join(checkpoint, name))
+        queries.append(_trigger(w, available_now, interval).start(sink))
+    return queries[0], queries[1]
+
+
+def start_audit(records: DataFrame, sink: str, checkpoint: str, horizon: str = DEFAULT_COPY_HORIZON,
+                available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
+    """The audit listener as its own query: one line per record, nothing
+    decoded, so no payload can stop it."""
+    lines = _distinct_records(records, horizon).select(*RECORD_ID, audit_line().alias("line"))
+    w = lines.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, interval).start(sink)
+
+
+# --- per-card streams -----------------------------------------------------------
+
+def start_card_totals(txns: DataFrame, sink: str, checkpoint: str, available_now: bool = False,
+                      interval: str = "10 seconds") -> StreamingQuery:
+    """Running per-card totals (exact decimal sums) kept in state and
+    upserted into a keyed sink after every batch."""
+    totals = txns.filter(F.col("card_id").isNotNull()).groupBy("card_id").agg(
+        F.sum(F.col("amount").cast(EXACT_TYPE)).alias("_sum"), F.count(F.lit(1)).alias("total_txns")
+    )
+    out = totals.select("card_id", F.round("_sum", 2).cast("double").alias("purchase_total"), "total_txns")
+    w = out.writeStream.outputMode("update").foreachBatch(upsert_writer(sink, ["card_id"])).option(
+        "checkpointLocation", checkpoint)
+    return _trigger(w, available_now, interval).start()
+
+
+def start_repeat_card_marker(txns: DataFrame, sink: str, checkpoint: str, available_now: bool = False,
+                             interval: str = "10 seconds") -> StreamingQuery:
+    """The repeat-card marker with seen cards kept in state."""
+    use_rocksdb_state(txns.sparkSession)
+    rows = txns.filter(F.col("card_id").isNotNull()).select(
+        "seq", "card_id", "amount", F.unix_micros("arrival_ts").alias("arrival_us")
+    )
+    out = rows.groupBy("card_id").transformWithStateInPandas(
+        statefulProcessor=SeenCardProcessor(),
+        outputStructType="seq long, card_id string, purchase_total double, total_txns int",
+        outputMode="Append", timeMode="None",
+    )
+    w = out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, interval).start(sink)
+
+
+# --- monitors over the screening sink ----------------------------------------------
+
+def start_window_monitor(screened: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = REFERENCE_RULES,
+                         available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
+    """Outcome counts per counting period, route and reason, from a stream
+    of screening rows, upserted into a keyed sink.  No watermark: a late row
+    still updates its period."""
+    counts = screened.groupBy(window_start("arrival_ts", rules.period_ms).alias("window_start"), "route", "reason").agg(
+        F.count(F.lit(1)).alias("rows"))
+    w = counts.writeStream.outputMode("update").foreachBatch(
+        upsert_writer(sink, ["window_start", "route", "reason"])).option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, interval).start()
+
+
+def start_velocity_alerts(screened: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = REFERENCE_RULES,
+                          available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
+    """Velocity alerts per card and period from a stream of screening rows.
+
+    A card period enters the sink in the batch holding its first velocity
+    flag and is updated by later ones.  Counts are positions, so the counted
+    rows of a period are the highest count seen."""
+    limit = int(rules.max_txns)
+    over = screened.filter((F.col("reason") == "velocity") & (F.col("txn_count") > limit))
+    alerts = over.groupBy("card_id", window_start("arrival_ts", rules.period_ms).alias("window_start")).agg(
+        F.max("txn_count").cast("long").alias("counted"),
+        F.min(F.when(F.col("txn_count") == limit + 1, F.struct("partition", "offset"))).alias("_first"),
+    ).select(
+        "card_id", "window_start", "counted", (F.col("counted") - limit).alias("flagged"),
+        F.col("_first.partition").alias("first_flag_partition"), F.col("_first.offset").alias("first_flag_offset"),
+    )
+    w = alerts.writeStream.outputMode("update").foreachBatch(
+        upsert_writer(sink, ["card_id", "window_start"])).option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, interval).start()
+
+
+# --- table-folder runs -----------------------------------------------------------------
+
+def _drain(*queries: StreamingQuery) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(str(q.exception()))
+
+
+def _records_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return read_records(spark, table_path(folder, "card_records"), streaming=True)
+
+
+def _txns_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return read_txns(spark, table_path(folder, "card_txns"), streaming=True)
+
+
+def _screen_run(spark: SparkSession, folder: str, run: str) -> str:
+    sink = join(run, "screened")
+    _drain(start_screening(_records_stream(spark, folder), sink, join(run, "ckpt-screen"), available_now=True))
+    return sink
+
+
+def _screened_schema(spark: SparkSession, sink: str):
+    return spark.read.parquet(sink).schema
+
+
+def screen_transactions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming screening of the record log; both sinks' final rows."""
+    run = new_run_folder(spark, "screen_transactions_stream")
+    return spark.read.parquet(_screen_run(spark, folder, run)).select(*ROUTED_RECORD_COLUMNS)
+
+
+def screen_stateful_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming stage two over landed transactions; both sinks' rows."""
+    run = new_run_folder(spark, "screen_stateful_stream")
+    sink = join(run, "routed")
+    _drain(start_stateful_screening(_txns_stream(spark, folder), sink, join(run, "ckpt"), available_now=True))
+    return spark.read.parquet(sink).select(*ROUTED_TXN_COLUMNS)
+
+
+def ingest_card_records_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming ingest of the record log; the typed sink's final rows."""
+    run = new_run_folder(spark, "ingest_card_records_stream")
+    typed, quarantine = join(run, "typed"), join(run, "quarantine")
+    _drain(*start_ingest(_records_stream(spark, folder), typed, quarantine, join(run, "ckpt"), available_now=True))
+    return spark.read.parquet(typed).select(*DECODED_COLUMNS)
+
+
+def audit_records_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit listener as a stream; its sink's final lines."""
+    run = new_run_folder(spark, "audit_records_stream")
+    sink = join(run, "audit")
+    _drain(start_audit(_records_stream(spark, folder), sink, join(run, "ckpt"), available_now=True))
+    return spark.read.parquet(sink).select(*RECORD_ID, "line")
+
+
+def card_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-card totals; the keyed sink's current rows."""
+    run = new_run_folder(spark, "card_totals_stream")
+    sink = join(run, "totals")
+    _drain(start_card_totals(_txns_stream(spark, folder), sink, join(run, "ckpt"), available_now=True))
+    return read_keyed(spark, sink, ["card_id"])
+
+
+def mark_repeat_card_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming repeat-card marker; the sink's rows."""
+    run = new_run_folder(spark, "mark_repeat_card_stream")
+    sink = join(run, "marked")
+    _drain(start_repeat_card_marker(_txns_stream(spark, folder), sink, join(run, "ckpt"), available_now=True))
+    return spark.read.parquet(sink)
+
+
+def flag_counts_by_window_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Screening stream, then a monitor stream over its sink; the monitor's
+    keyed sink."""
+    run = new_run_folder(spark, "flag_counts_by_window_stream")
+    screened = _screen_run(spark, folder, run)
+    sink = join(run, "monitor")
+    stream = spark.readStream.schema(_screened_schema(spark, screened)).parquet(screened)
+    _drain(start_window_monitor(stream, sink, join(run, "ckpt-monitor"), available_now=True))
+    return read_keyed(spark, sink, ["window_start", "route", "reason"])
+
+
+def velocity_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Screening stream, then an alert stream over its sink; the alert
+    sink's current rows."""
+    run = new_run_folder(spark, "velocity_alerts_stream")
+    screened = _screen_run(spark, folder, run)
+    sink = join(run, "alerts")
+    stream = spark.readStream.schema(_screened_schema(spark, screened)).parquet(screened)
+    _drain(start_velocity_alerts(stream, sink, join(run, "ckpt-alerts"), available_now=True))
+    return read_keyed(spark, sink, ["card_id", "window_start"])

@@ -1,0 +1,34 @@
+"""A keyed sink for streaming updates.
+
+A streaming aggregation in update mode emits, per micro-batch, the new value
+of every key it changed.  ``upsert_writer`` appends those rows, tagged with
+the batch id, to a parquet table; ``read_keyed`` resolves the current value
+of each key as the row of its latest batch.  Appends are exactly-once per
+batch id in effect: a batch replayed after a failure writes the same values
+again under the same id, and the resolution picks one of them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH_COL = "_batch"
+
+
+def upsert_writer(path: str, keys: Sequence[str]):
+    """``foreachBatch`` function appending a batch's changed keys to the
+    keyed table at ``path``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(BATCH_COL, F.lit(int(batch_id))).write.mode("append").parquet(path)
+    return write
+
+
+def read_keyed(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Current row per key of a keyed table (the one of its latest batch)."""
+    changes = spark.read.parquet(path)
+    values = [c for c in changes.columns if c not in keys and c != BATCH_COL]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
