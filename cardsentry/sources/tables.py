@@ -79,9 +79,17 @@ def read_txns(spark: SparkSession, source: str, streaming: bool = False,
     return _read(spark, source, TXN_SCHEMA, streaming, max_files_per_trigger)
 
 
+# A single local file below this size is spread over the cores after the
+# scan: it may hold one row group, which parquet reads in one task.
+SMALL_FILE_BYTES = 256 << 20
+
+
 def _read(spark, source, schema, streaming, max_files_per_trigger):
     if not streaming:
-        return spark.read.schema(schema).parquet(source)
+        df = spark.read.schema(schema).parquet(source)
+        if "://" not in source and os.path.isfile(source) and os.path.getsize(source) < SMALL_FILE_BYTES:
+            df = df.repartition(spark.sparkContext.defaultParallelism)
+        return df
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
