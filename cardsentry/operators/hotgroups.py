@@ -1,0 +1,56 @@
+"""Splitting hot (card, period) groups for the running count.
+
+The running count is a position within a (card, period) group, so by
+default one task numbers a whole group.  A group holding a large share of all
+rows would make that task the bottleneck.  ``hot_groups`` finds the largest
+groups with a cheap two-column pre-pass (a partial aggregate of the clock and
+card columns) and keeps at most ``max_groups`` of those above ``min_rows``;
+their rows are cut into ``slices`` time slices of the period, each slice is
+numbered by its own task, and ``slice_offsets`` shifts every slice by the
+rows of the earlier slices of its group.  Both small tables are bounded by
+construction (``max_groups`` rows and ``max_groups * max_slices`` rows), so
+broadcasting them is safe at any input size.  The result is exact: slicing
+only changes which task numbers a row, never its number.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cardsentry.functions.timecols import MICROS_PER_MILLI, window_start_micros
+
+# A group above this many rows is split; at most this many groups, into at
+# most this many slices each.
+HOT_GROUP_ROWS = 2_000_000
+MAX_HOT_GROUPS = 1_000
+MAX_SLICES = 1_024
+
+
+def hot_groups(rows: DataFrame, clock: str, period_ms: int, min_rows: int = HOT_GROUP_ROWS,
+               max_groups: int = MAX_HOT_GROUPS, max_slices: int = MAX_SLICES) -> DataFrame:
+    """(card_id, _window_us, _slices) of the largest groups over ``min_rows``."""
+    sizes = rows.select("card_id", window_start_micros(F.col(clock), period_ms).alias("_window_us")).groupBy(
+        "card_id", "_window_us").agg(F.count(F.lit(1)).alias("_rows"))
+    top = sizes.filter(F.col("_rows") > min_rows).orderBy(F.col("_rows").desc(), "card_id", "_window_us").limit(max_groups)
+    slices = F.least(F.ceil(F.col("_rows") / F.lit(min_rows)), F.lit(max_slices)).cast("int")
+    return top.select("card_id", "_window_us", slices.alias("_slices"))
+
+
+def slice_of(clock: Column, window_us: Column, slices: Column, period_ms: int) -> Column:
+    """Time slice 0..slices-1 of a row within its period (0 when the group is
+    not split).  Slices follow clock order, so earlier slices hold earlier
+    rows."""
+    period_us = F.lit(int(period_ms) * MICROS_PER_MILLI)
+    pos = F.floor((F.unix_micros(clock) - window_us) * slices / period_us).cast("int")
+    return F.coalesce(F.when(slices.isNotNull(), F.least(pos, slices - 1)), F.lit(0))
+
+
+def slice_offsets(rows_in_hot: DataFrame) -> DataFrame:
+    """(card_id, _window_us, _slice, _offset): rows of the earlier slices of
+    the same group.  ``rows_in_hot`` holds one row per counted row of a hot
+    group with its slice."""
+    per_slice = rows_in_hot.groupBy("card_id", "_window_us", "_slice").agg(F.count(F.lit(1)).alias("_k"))
+    w = Window.partitionBy("card_id", "_window_us").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return per_slice.select("card_id", "_window_us", "_slice",
+                            F.coalesce(F.sum("_k").over(w), F.lit(0)).cast("int").alias("_offset"))

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions.timecols import is_late_night, window_start_micros
+from cardsentry.operators.hotgroups import HOT_GROUP_ROWS, hot_groups, slice_of, slice_offsets
 from cardsentry.operators.rules import AS_CODED, ScreenRules
 from cardsentry.sources.records import banned_match
 
@@ -87,7 +88,7 @@ def merge_flagged(*branches: DataFrame) -> DataFrame:
 
 def _screen_plan(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str],
                  record_id: Sequence[str] | None, count_all: bool,
-                 initial_counts: DataFrame | None = None) -> DataFrame:
+                 initial_counts: DataFrame | None = None, split_hot: int | None = None) -> DataFrame:
     """Shared core of ``screen`` and ``running_count``.
 
     Adds ``_counted``, ``_window_us``, ``_n`` (position in the card period,
@@ -98,7 +99,11 @@ def _screen_plan(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str],
     ``initial_counts`` -- rows of (card_id, window_start, txn_count) -- lets a
     card's count in that one period continue from a restored value.  Those
     rows join the same shuffle as marker rows that sort first in their
-    (card, period) group, so resuming costs no join and no extra exchange."""
+    (card, period) group, so resuming costs no join and no extra exchange.
+
+    ``split_hot`` (a row count; for rows without copies or restored counts)
+    numbers each (card, period) group larger than that in time slices on
+    separate tasks; see ``cardsentry.operators.hotgroups``."""
     clock = F.col(rules.clock)
     if count_all:
         banned = F.lit(False)
@@ -126,12 +131,25 @@ def _screen_plan(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str],
         )
         staged = staged.unionByName(markers, allowMissingColumns=True)
 
+    sliced = split_hot is not None and record_id is None and initial_counts is None
+    staged = staged.withColumn("_slice", F.lit(0))
+    if sliced:
+        hot = hot_groups(staged.filter(F.col("_counted")), rules.clock, rules.period_ms, min_rows=split_hot)
+        staged = staged.drop("_slice").join(F.broadcast(hot), ["card_id", "_window_us"], "left")
+        staged = staged.withColumn("_slice", F.when(
+            F.col("_counted"), slice_of(clock, F.col("_window_us"), F.col("_slices"), rules.period_ms)
+        ).otherwise(F.lit(0)))
+        offsets = slice_offsets(
+            staged.filter(F.col("_counted") & F.col("_slices").isNotNull()).select("card_id", "_window_us", "_slice")
+        )
+        staged = staged.drop("_slices")
+
     # Counted rows cluster by (card, period); every other row clusters by its
     # own record id, so that its copies meet and no hot key forms among the
     # rows that are not counted.
     spread = record_id if record_id is not None else tiebreak
     keys = [F.col("_counted"), F.when(F.col("_counted"), F.col("card_id")), F.col("_window_us")]
-    keys += [F.when(~F.col("_counted"), F.col(c)) for c in spread]
+    keys += [F.when(~F.col("_counted"), F.col(c)) for c in spread] + [F.col("_slice")]
     # Marker rows (restored counts) sort before every real row of their group.
     order = [F.col("_base").isNull().asc(), clock.asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -154,12 +172,17 @@ def _screen_plan(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str],
     # A restored count shifts the positions; its marker row itself goes.
     n = F.when(F.col("_start").isNull(), F.col("_n")).otherwise(F.col("_n") - 1 + F.col("_start"))
     staged = staged.filter(F.col("_base").isNull()).drop("_base")
-    return staged.withColumn("_n", F.when(F.col("_counted"), n.cast("int"))).drop("_start")
+    if sliced:
+        # Rows of a split group move up by the rows of its earlier slices.
+        staged = staged.join(F.broadcast(offsets), ["card_id", "_window_us", "_slice"], "left")
+        n = n + F.coalesce(F.col("_offset"), F.lit(0))
+    staged = staged.withColumn("_n", F.when(F.col("_counted"), n.cast("int")))
+    return staged.drop("_start", "_slice", "_offset")
 
 
 def screen(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("partition", "offset", "topic"),
            record_id: Sequence[str] | None = ("topic", "partition", "offset"),
-           initial_counts: DataFrame | None = None) -> DataFrame:
+           initial_counts: DataFrame | None = None, split_hot: int | None = None) -> DataFrame:
     """The whole screening application: one output row per flag or pass.
 
     ``df`` holds decoded transactions.  ``tiebreak`` orders rows of one card
@@ -169,7 +192,8 @@ def screen(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("partit
     rules decide, plus ``route`` and ``reason``.
     """
     cols = [c for c in df.columns]
-    staged = _screen_plan(df, rules, tiebreak, record_id, count_all=False, initial_counts=initial_counts)
+    staged = _screen_plan(df, rules, tiebreak, record_id, count_all=False, initial_counts=initial_counts,
+                          split_hot=split_hot)
     over = F.col("_n") > F.lit(int(rules.max_txns))
     incoming = F.col("txn_count")
     outcome = "struct<route:string,reason:string,n:int>"
@@ -192,19 +216,21 @@ def screen(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("partit
 
 
 def running_count(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("seq",),
-                  record_id: Sequence[str] | None = None) -> DataFrame:
+                  record_id: Sequence[str] | None = None, split_hot: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """Every row with ``txn_count`` replaced by its 1-based position among its
     card's rows in the same period (ordered by the clock, then ``tiebreak``),
     and ``window_start``.  One row out per distinct row in."""
-    staged = _screen_plan(df, rules, tiebreak, record_id, count_all=True)
+    staged = _screen_plan(df, rules, tiebreak, record_id, count_all=True, split_hot=split_hot)
     cols = [F.col("_n").alias("txn_count") if c == "txn_count" else F.col(c) for c in df.columns]
     return staged.select(*cols, F.timestamp_micros(F.col("_window_us")).alias("window_start"))
 
 
-def screen_by_card(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("seq",)) -> DataFrame:
+def screen_by_card(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("seq",),
+                   split_hot: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """Stage two on its own: count every row of a card (rows without a card
     give nothing) and route it to processed or flagged for velocity."""
-    counted = running_count(df.filter(F.col("card_id").isNotNull()), rules, tiebreak).drop("window_start")
+    counted = running_count(df.filter(F.col("card_id").isNotNull()), rules, tiebreak,
+                            split_hot=split_hot).drop("window_start")
     return screen_velocity(counted, rules.max_txns)
 
 

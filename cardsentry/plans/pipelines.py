@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.cardhash import card_partition
 from cardsentry.functions.timecols import MICROS_PER_SECOND, window_start_micros
+from cardsentry.operators.hotgroups import HOT_GROUP_ROWS
 from cardsentry.operators.rules import REFERENCE_RULES, ScreenRules
 from cardsentry.operators.screening import (
     COUNTRY, FLAGGED, FORWARDED, HOUR, hour_flag_condition, screen, screen_by_card, screen_velocity,
@@ -61,10 +62,12 @@ def screenable_txns(txns: DataFrame, rules: ScreenRules = REFERENCE_RULES) -> Da
     return txns.filter(ok)
 
 
-def screen_txns(txns: DataFrame, rules: ScreenRules = REFERENCE_RULES) -> DataFrame:
+def screen_txns(txns: DataFrame, rules: ScreenRules = REFERENCE_RULES,
+                split_hot: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """The screening application over landed typed transactions (unique by
-    ``seq``; counting order (clock, seq))."""
-    out = screen(screenable_txns(txns, rules), rules, tiebreak=("seq",), record_id=None)
+    ``seq``; counting order (clock, seq)).  Card periods above ``split_hot``
+    rows are numbered in slices on several tasks (None turns that off)."""
+    out = screen(screenable_txns(txns, rules), rules, tiebreak=("seq",), record_id=None, split_hot=split_hot)
     return out.select(*ROUTED_TXN_COLUMNS)
 
 
@@ -93,10 +96,11 @@ def screen_stateless(records: DataFrame, rules: ScreenRules = REFERENCE_RULES,
     )
 
 
-def screen_stateful(txns: DataFrame, rules: ScreenRules = REFERENCE_RULES) -> DataFrame:
+def screen_stateful(txns: DataFrame, rules: ScreenRules = REFERENCE_RULES,
+                    split_hot: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """Stage two over by-card transactions: count and route every row with a
     card; the count replaces any incoming one."""
-    return screen_by_card(txns, rules, tiebreak=("seq",)).select(*ROUTED_TXN_COLUMNS)
+    return screen_by_card(txns, rules, tiebreak=("seq",), split_hot=split_hot).select(*ROUTED_TXN_COLUMNS)
 
 
 def fixture_txns(events: DataFrame) -> DataFrame:

@@ -103,3 +103,17 @@ def test_java_string_hash_vectors(spark):
         "CC-1": (2061828, 0), "CC-2": (2061829, 1), "Aa": (2112, 0), "BB": (2112, 0),
         "4111111111111111": (1537796765, 2), "\U0001F600": (1772899, 1), "polygenelubricants": (-2147483648, 2),
     }
+
+
+def test_split_hot_groups_number_rows_exactly(spark, sf01):
+    """Forcing every card period above two rows to be split in time slices
+    gives the same counts as numbering each group in one task."""
+    from cardsentry.plans.pipelines import screen_stateful, screen_txns
+    from cardsentry.sources.tables import read_table
+    from tests.compare import diff, spark_rows
+
+    txns = read_table(spark, sf01, "card_txns")
+    for fn in (screen_stateful, screen_txns):
+        whole = spark_rows(fn(txns, split_hot=None))
+        sliced = spark_rows(fn(txns, split_hot=2))
+        assert sliced == whole, diff(sliced, whole)
