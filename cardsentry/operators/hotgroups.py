@@ -4,8 +4,10 @@ The running count is a position within a (card, period) group, so by
 default one task numbers a whole group.  A group holding a large share of all
 rows would make that task the bottleneck.  ``hot_groups`` finds the largest
 groups with a cheap two-column pre-pass (a partial aggregate of the clock and
-card columns) and keeps at most ``max_groups`` of those above ``min_rows``;
-their rows are cut into ``slices`` time slices of the period, each slice is
+card columns) and keeps at most ``max_groups`` of those above ``min_rows``.
+That bounded list is read back before planning, so input without hot groups
+runs the plain plan.  Rows of hot groups are cut into ``slices`` time
+slices of the period, each slice is
 numbered by its own task, and ``slice_offsets`` shifts every slice by the
 rows of the earlier slices of its group.  Both small tables are bounded by
 construction (``max_groups`` rows and ``max_groups * max_slices`` rows), so

@@ -134,7 +134,13 @@ def _screen_plan(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str],
     sliced = split_hot is not None and record_id is None and initial_counts is None
     staged = staged.withColumn("_slice", F.lit(0))
     if sliced:
-        hot = hot_groups(staged.filter(F.col("_counted")), rules.clock, rules.period_ms, min_rows=split_hot)
+        # The pre-pass reads two columns and returns at most MAX_HOT_GROUPS
+        # rows; without a hot group the plan stays the plain one.
+        hot_rows = hot_groups(staged.filter(F.col("_counted")), rules.clock, rules.period_ms,
+                              min_rows=split_hot).collect()
+        sliced = bool(hot_rows)
+    if sliced:
+        hot = df.sparkSession.createDataFrame(hot_rows, "card_id string, _window_us long, _slices int")
         staged = staged.drop("_slice").join(F.broadcast(hot), ["card_id", "_window_us"], "left")
         staged = staged.withColumn("_slice", F.when(
             F.col("_counted"), slice_of(clock, F.col("_window_us"), F.col("_slices"), rules.period_ms)
