@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 # Countries whose purchases are flagged outright, matched exactly (case,
 # accents and spaces count).
-REFERENCE_BANNED = ("Afghanistan", "Iran (Islamic Republic of)")
+BANNED_COUNTRIES = ("Afghanistan", "Iran (Islamic Republic of)")
 
 # Hour-rule directions.  AS_CODED is the deployed behaviour: every purchase
 # that is *not* late at night is flagged, and flagged rows are still counted
@@ -46,13 +46,13 @@ class ScreenRules:
       order: ``arrival_ts`` (the default) or ``purchase_ts`` for backfills.
     """
 
-    banned: tuple[str, ...] = REFERENCE_BANNED
+    banned: tuple[str, ...] = BANNED_COUNTRIES
     max_txns: int = DEFAULT_MAX_TXNS
     period_ms: int = DEFAULT_PERIOD_MS
     tz: str | None = None
     mode: str = AS_CODED
     clock: str = "arrival_ts"
-    name: str = field(default="reference", compare=False)
+    name: str = field(default="deployed", compare=False)
 
     def __post_init__(self):
         if self.mode not in MODES:
@@ -64,7 +64,7 @@ class ScreenRules:
         return replace(self, **changes)
 
 
-REFERENCE_RULES = ScreenRules()
+DEPLOYED_RULES = ScreenRules()
 INTENDED_RULES = ScreenRules(mode=INTENDED, name="intended")
 
 

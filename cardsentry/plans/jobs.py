@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators import cards as C
 from cardsentry.operators import state as S
-from cardsentry.operators.rules import INTENDED_RULES, REFERENCE_RULES, rules_from_table
+from cardsentry.operators.rules import INTENDED_RULES, DEPLOYED_RULES, rules_from_table
 from cardsentry.operators.screening import FLAGGED, PROCESSED, flagged_twice
 from cardsentry.plans import pipelines as P
 from cardsentry.plans import quality as Q
@@ -51,7 +51,7 @@ def quarantine_card_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def screen_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The screening application as deployed, over the record log."""
-    return P.screen_records(_records(spark, folder), REFERENCE_RULES)
+    return P.screen_records(_records(spark, folder), DEPLOYED_RULES)
 
 
 def screen_transactions_intended(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,12 +66,12 @@ def screen_transactions_local_zone(spark: SparkSession, folder: str) -> DataFram
 
 def screen_by_purchase_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Deployed rules with purchase time as the velocity clock (backfills)."""
-    return P.screen_records(_records(spark, folder), REFERENCE_RULES.with_(clock="purchase_ts"))
+    return P.screen_records(_records(spark, folder), DEPLOYED_RULES.with_(clock="purchase_ts"))
 
 
 def screen_typed_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Deployed rules over landed typed transactions."""
-    return P.screen_txns(_txns(spark, folder), REFERENCE_RULES)
+    return P.screen_txns(_txns(spark, folder), DEPLOYED_RULES)
 
 
 def screen_typed_transactions_intended(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,18 +82,18 @@ def screen_typed_transactions_intended(spark: SparkSession, folder: str) -> Data
 def screen_stateless(spark: SparkSession, folder: str) -> DataFrame:
     """Stage one: country and hour flags plus forwarded rows with their
     by-card partition."""
-    return P.screen_stateless(_records(spark, folder), REFERENCE_RULES)
+    return P.screen_stateless(_records(spark, folder), DEPLOYED_RULES)
 
 
 def screen_stateful(spark: SparkSession, folder: str) -> DataFrame:
     """Stage two: per-card counting and velocity routing of landed
     transactions."""
-    return P.screen_stateful(_txns(spark, folder), REFERENCE_RULES)
+    return P.screen_stateful(_txns(spark, folder), DEPLOYED_RULES)
 
 
 def screen_fixture_events(spark: SparkSession, folder: str) -> DataFrame:
     """Deployed rules over stand-in transactions derived from ``events``."""
-    return P.screen_txns(P.fixture_txns(read_table(spark, folder, "events")), REFERENCE_RULES)
+    return P.screen_txns(P.fixture_txns(read_table(spark, folder, "events")), DEPLOYED_RULES)
 
 
 def screen_fixture_events_intended(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,13 +104,13 @@ def screen_fixture_events_intended(spark: SparkSession, folder: str) -> DataFram
 def screen_wall_clock_live(spark: SparkSession, folder: str) -> DataFrame:
     """Deployed screening on the wall clock: each record stamped with the
     time it is read."""
-    return P.screen_records_wall_clock(_records(spark, folder), REFERENCE_RULES)
+    return P.screen_records_wall_clock(_records(spark, folder), DEPLOYED_RULES)
 
 
 def screen_stream_time_reset(spark: SparkSession, folder: str) -> DataFrame:
     """Deployed screening with counters reset per by-card partition when its
     stream time passes a period boundary."""
-    return P.screen_records_stream_time_reset(_records(spark, folder), REFERENCE_RULES)
+    return P.screen_records_stream_time_reset(_records(spark, folder), DEPLOYED_RULES)
 
 
 def screen_rule_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +133,7 @@ def restore_counter_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def _resumed(spark: SparkSession, folder: str) -> DataFrame:
     state = S.restore_counter_state(read_table(spark, folder, "counter_changelog"))
-    return P.screen_records(_records(spark, folder), REFERENCE_RULES, initial_counts=state)
+    return P.screen_records(_records(spark, folder), DEPLOYED_RULES, initial_counts=state)
 
 
 def resume_screening_from_changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +144,7 @@ def resume_screening_from_changelog(spark: SparkSession, folder: str) -> DataFra
 def merge_counter_state(spark: SparkSession, folder: str) -> DataFrame:
     """Counter state upserted with the counts reached by resumed screening."""
     state = S.restore_counter_state(read_table(spark, folder, "counter_changelog"))
-    resumed = P.screen_records(_records(spark, folder), REFERENCE_RULES, initial_counts=state)
+    resumed = P.screen_records(_records(spark, folder), DEPLOYED_RULES, initial_counts=state)
     return S.merge_counter_state(state, S.counter_state_after(R.counted_rows(resumed)))
 
 
@@ -167,7 +167,7 @@ def card_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_totals_per_period(spark: SparkSession, folder: str) -> DataFrame:
     """Spend and transaction count per card and 15-minute arrival period."""
-    return C.card_totals(_txns(spark, folder), REFERENCE_RULES.period_ms).select(
+    return C.card_totals(_txns(spark, folder), DEPLOYED_RULES.period_ms).select(
         "card_id", "window_start", "purchase_total", "total_txns"
     )
 
@@ -184,7 +184,7 @@ def mark_repeat_card(spark: SparkSession, folder: str) -> DataFrame:
 
 def velocity_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged rows and cards for every velocity limit from 1 to 50."""
-    return R.velocity_threshold_sweep(P.screen_stateful(_txns(spark, folder), REFERENCE_RULES))
+    return R.velocity_threshold_sweep(P.screen_stateful(_txns(spark, folder), DEPLOYED_RULES))
 
 
 # --- exports ----------------------------------------------------------------
@@ -224,17 +224,17 @@ def card_record_quality(spark: SparkSession, folder: str) -> DataFrame:
 # --- screening reports -------------------------------------------------------
 
 def _screened(spark: SparkSession, folder: str) -> DataFrame:
-    return P.screen_records(_records(spark, folder), REFERENCE_RULES)
+    return P.screen_records(_records(spark, folder), DEPLOYED_RULES)
 
 
 def velocity_breaches(spark: SparkSession, folder: str) -> DataFrame:
     """Card periods over the velocity limit."""
-    return R.velocity_breaches(_screened(spark, folder), REFERENCE_RULES)
+    return R.velocity_breaches(_screened(spark, folder), DEPLOYED_RULES)
 
 
 def card_peak_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's busiest counting period."""
-    return R.card_peak_velocity(_screened(spark, folder), REFERENCE_RULES)
+    return R.card_peak_velocity(_screened(spark, folder), DEPLOYED_RULES)
 
 
 def top_velocity_cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,13 +249,13 @@ def banned_country_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 def active_cards_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Counter-state size per counting period."""
-    return R.active_cards_per_window(_screened(spark, folder), REFERENCE_RULES)
+    return R.active_cards_per_window(_screened(spark, folder), DEPLOYED_RULES)
 
 
 def flag_counts_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome totals per hour-rule mode, route and reason."""
     recs = _records(spark, folder)
-    coded = R.outcome_counts(P.screen_records(recs, REFERENCE_RULES)).withColumn("mode", F.lit("as_coded"))
+    coded = R.outcome_counts(P.screen_records(recs, DEPLOYED_RULES)).withColumn("mode", F.lit("as_coded"))
     intended = R.outcome_counts(P.screen_records(recs, INTENDED_RULES)).withColumn("mode", F.lit("intended"))
     return coded.unionByName(intended).select("mode", "route", "reason", "rows")
 
@@ -267,18 +267,18 @@ def daily_flag_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records and outcomes per country as sent."""
-    return R.flag_rate_by_country(_screened(spark, folder), REFERENCE_RULES)
+    return R.flag_rate_by_country(_screened(spark, folder), DEPLOYED_RULES)
 
 
 def flag_counts_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records and outcomes per store."""
-    return R.flag_counts_by_store(_screened(spark, folder), REFERENCE_RULES)
+    return R.flag_counts_by_store(_screened(spark, folder), DEPLOYED_RULES)
 
 
 def flagged_twice_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records flagged both for the hour and for velocity."""
     txns = P.decoded_records(_records(spark, folder))
-    return flagged_twice(txns, REFERENCE_RULES)
+    return flagged_twice(txns, DEPLOYED_RULES)
 
 
 # --- decoded-record reports ---------------------------------------------------

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardsentry.functions.cardhash import card_partition
 from cardsentry.functions.timecols import MICROS_PER_SECOND, window_start_micros
 from cardsentry.operators.hotgroups import HOT_GROUP_ROWS
-from cardsentry.operators.rules import REFERENCE_RULES, ScreenRules
+from cardsentry.operators.rules import DEPLOYED_RULES, ScreenRules
 from cardsentry.operators.screening import (
     COUNTRY, FLAGGED, FORWARDED, HOUR, hour_flag_condition, screen, screen_by_card, screen_velocity,
 )
@@ -31,13 +31,13 @@ ROUTED_TXN_COLUMNS = TXN_COLUMNS + ["route", "reason"]
 BY_CARD_PARTITIONS = 12
 
 
-def decoded_records(records: DataFrame, rules: ScreenRules = REFERENCE_RULES) -> DataFrame:
+def decoded_records(records: DataFrame, rules: ScreenRules = DEPLOYED_RULES) -> DataFrame:
     """Valid transactions of the record log, copies not yet removed (the
     screening shuffle removes them)."""
     return valid_transactions(classify_records(records, rules.banned))
 
 
-def screen_records(records: DataFrame, rules: ScreenRules = REFERENCE_RULES,
+def screen_records(records: DataFrame, rules: ScreenRules = DEPLOYED_RULES,
                    initial_counts: DataFrame | None = None) -> DataFrame:
     """The screening application over raw records: decode, drop rejected
     records, flag by country and hour, count per card and period, route.
@@ -52,7 +52,7 @@ def screen_records(records: DataFrame, rules: ScreenRules = REFERENCE_RULES,
     return out.select(*ROUTED_RECORD_COLUMNS)
 
 
-def screenable_txns(txns: DataFrame, rules: ScreenRules = REFERENCE_RULES) -> DataFrame:
+def screenable_txns(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES) -> DataFrame:
     """Landed transactions the rules can judge: a country is required, and an
     allowed purchase also needs a card and a purchase time."""
     banned = banned_match(F.col("country"), rules.banned)
@@ -62,7 +62,7 @@ def screenable_txns(txns: DataFrame, rules: ScreenRules = REFERENCE_RULES) -> Da
     return txns.filter(ok)
 
 
-def screen_txns(txns: DataFrame, rules: ScreenRules = REFERENCE_RULES,
+def screen_txns(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES,
                 split_hot: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """The screening application over landed typed transactions (unique by
     ``seq``; counting order (clock, seq)).  Card periods above ``split_hot``
@@ -71,7 +71,7 @@ def screen_txns(txns: DataFrame, rules: ScreenRules = REFERENCE_RULES,
     return out.select(*ROUTED_TXN_COLUMNS)
 
 
-def screen_stateless(records: DataFrame, rules: ScreenRules = REFERENCE_RULES,
+def screen_stateless(records: DataFrame, rules: ScreenRules = DEPLOYED_RULES,
                      n_partitions: int = BY_CARD_PARTITIONS) -> DataFrame:
     """Stage one: country and hour flags, and every allowed row forwarded to
     the by-card topic with its card partition.  Copies of a record count
@@ -96,7 +96,7 @@ def screen_stateless(records: DataFrame, rules: ScreenRules = REFERENCE_RULES,
     )
 
 
-def screen_stateful(txns: DataFrame, rules: ScreenRules = REFERENCE_RULES,
+def screen_stateful(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES,
                     split_hot: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """Stage two over by-card transactions: count and route every row with a
     card; the count replaces any incoming one."""
@@ -142,7 +142,7 @@ def with_arrival_time(df: DataFrame, clock=None) -> DataFrame:
     return df.withColumn("arrival_ts", F.current_timestamp() if clock is None else F.col(clock))
 
 
-def screen_records_wall_clock(records: DataFrame, rules: ScreenRules = REFERENCE_RULES) -> DataFrame:
+def screen_records_wall_clock(records: DataFrame, rules: ScreenRules = DEPLOYED_RULES) -> DataFrame:
     """Screening as deployed live: the velocity clock is the wall-clock time
     each record is read, not its log time.  A backlog read at once lands in a
     single counting period and is over-flagged, exactly as deployed."""
@@ -151,7 +151,7 @@ def screen_records_wall_clock(records: DataFrame, rules: ScreenRules = REFERENCE
     return out.select(*ROUTED_RECORD_COLUMNS)
 
 
-def screen_records_stream_time_reset(records: DataFrame, rules: ScreenRules = REFERENCE_RULES,
+def screen_records_stream_time_reset(records: DataFrame, rules: ScreenRules = DEPLOYED_RULES,
                                      n_partitions: int = BY_CARD_PARTITIONS) -> DataFrame:
     """Velocity screening with the deployed reset timing.
 

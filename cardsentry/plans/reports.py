@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.money import exact_sum
 from cardsentry.functions.timecols import MICROS_PER_SECOND, is_late_night, local_hour, utc_date, window_start
-from cardsentry.operators.rules import REFERENCE_BANNED, ScreenRules
+from cardsentry.operators.rules import BANNED_COUNTRIES, ScreenRules
 from cardsentry.operators.screening import COUNTRY, FLAGGED, HOUR, PROCESSED, VELOCITY
 from cardsentry.sources.records import banned_match
 
@@ -161,7 +161,7 @@ def late_arrival_summary(decoded: DataFrame) -> DataFrame:
     )
 
 
-def hour_rule_profile(decoded: DataFrame, banned=REFERENCE_BANNED, tz: str | None = None) -> DataFrame:
+def hour_rule_profile(decoded: DataFrame, banned=BANNED_COUNTRIES, tz: str | None = None) -> DataFrame:
     """Per UTC purchase hour (all 24): allowed records, and how many the hour
     rule flags as coded (not late) and as intended (late)."""
     allowed = decoded.filter(~banned_match(F.col("country"), banned) & F.col("purchase_ts").isNotNull())

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions import wire
-from cardsentry.operators.rules import REFERENCE_BANNED
+from cardsentry.operators.rules import BANNED_COUNTRIES
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -46,7 +46,7 @@ def banned_match(country: Column, banned: Sequence[str]) -> Column:
     return country.isin(names)
 
 
-def classify_records(records: DataFrame, banned: Sequence[str] = REFERENCE_BANNED) -> DataFrame:
+def classify_records(records: DataFrame, banned: Sequence[str] = BANNED_COUNTRIES) -> DataFrame:
     """Every record with its decoded fields and ``cause`` (null when valid).
 
     Narrow: one JSON parse per record, no shuffle.  Keeps the raw columns
@@ -124,7 +124,7 @@ def drop_record_copies(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_ID)
 
 
-def decode_transactions(records: DataFrame, banned: Sequence[str] = REFERENCE_BANNED,
+def decode_transactions(records: DataFrame, banned: Sequence[str] = BANNED_COUNTRIES,
                         dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Ingest job: ``(valid, rejected)`` for a table or stream of records.
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.functions.money import EXACT_TYPE
 from cardsentry.functions.timecols import MICROS_PER_MILLI, is_late_night, window_start, window_start_micros
-from cardsentry.operators.rules import AS_CODED, REFERENCE_RULES, ScreenRules
+from cardsentry.operators.rules import AS_CODED, DEPLOYED_RULES, ScreenRules
 from cardsentry.plans.pipelines import ROUTED_RECORD_COLUMNS, ROUTED_TXN_COLUMNS
 from cardsentry.sources.records import (
     DECODED_COLUMNS, QUARANTINE_COLUMNS, RECORD_ID, audit_line, banned_match, classify_records,
@@ -75,7 +75,7 @@ def _stateful_input(txns: DataFrame, rules: ScreenRules, id_cols: list[str], cou
     )
 
 
-def screen_stream(txns: DataFrame, rules: ScreenRules = REFERENCE_RULES, id_cols=RECORD_ID,
+def screen_stream(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES, id_cols=RECORD_ID,
                   columns=tuple(DECODED_COLUMNS), count_all: bool = False, ttl_ms: int | None = None,
                   tiebreak=("partition", "offset", "topic")) -> DataFrame:
     """Streaming screening of decoded transactions: one stateful operator
@@ -100,13 +100,13 @@ def screen_stream(txns: DataFrame, rules: ScreenRules = REFERENCE_RULES, id_cols
     return routed.select(*back, "route", "reason")
 
 
-def screened_records_stream(records: DataFrame, rules: ScreenRules = REFERENCE_RULES) -> DataFrame:
+def screened_records_stream(records: DataFrame, rules: ScreenRules = DEPLOYED_RULES) -> DataFrame:
     """Decode a stream of raw records and screen it."""
     valid = classify_records(records, rules.banned).filter(F.col("cause").isNull()).select(*DECODED_COLUMNS)
     return screen_stream(valid, rules).select(*ROUTED_RECORD_COLUMNS)
 
 
-def start_screening(records: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = REFERENCE_RULES,
+def start_screening(records: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = DEPLOYED_RULES,
                     available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
     """Screen a record stream into the flagged and processed sinks: one
     parquet dataset partitioned by ``route``."""
@@ -115,7 +115,7 @@ def start_screening(records: DataFrame, sink: str, checkpoint: str, rules: Scree
     return _trigger(w, available_now, interval).start(sink)
 
 
-def start_stateful_screening(txns: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = REFERENCE_RULES,
+def start_stateful_screening(txns: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = DEPLOYED_RULES,
                              available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
     """Stage two on a stream of by-card transactions: every row with a card
     counted and routed; counts carried in state."""
@@ -191,7 +191,7 @@ def start_repeat_card_marker(txns: DataFrame, sink: str, checkpoint: str, availa
 
 # --- monitors over the screening sink ----------------------------------------------
 
-def start_window_monitor(screened: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = REFERENCE_RULES,
+def start_window_monitor(screened: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = DEPLOYED_RULES,
                          available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
     """Outcome counts per counting period, route and reason, from a stream
     of screening rows, upserted into a keyed sink.  No watermark: a late row
@@ -203,7 +203,7 @@ def start_window_monitor(screened: DataFrame, sink: str, checkpoint: str, rules:
     return _trigger(w, available_now, interval).start()
 
 
-def start_velocity_alerts(screened: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = REFERENCE_RULES,
+def start_velocity_alerts(screened: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = DEPLOYED_RULES,
                           available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
     """Velocity alerts per card and period from a stream of screening rows.
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cardsentry.functions.cardhash import card_partition, java_string_hash
-from cardsentry.operators.rules import INTENDED_RULES, REFERENCE_RULES
+from cardsentry.operators.rules import INTENDED_RULES, DEPLOYED_RULES
 from cardsentry.operators.screening import screen
 from cardsentry.sources.tables import TXN_SCHEMA
 
@@ -21,7 +21,7 @@ def txn(seq, card="CC-1", country="Egypt", purchase=None, arrival=None, count=No
     return (seq, f"K{seq}", card, "item", amount, purchase, "00001", country, "S1", count, arrival)
 
 
-def run(spark, rows, rules=REFERENCE_RULES):
+def run(spark, rows, rules=DEPLOYED_RULES):
     df = spark.createDataFrame(rows, TXN_SCHEMA)
     out = screen(df, rules, tiebreak=("seq",), record_id=None)
     return sorted((r["seq"], r["route"], r["reason"], r["txn_count"]) for r in out.collect())
@@ -89,7 +89,7 @@ def test_restored_count_continues_in_its_period(spark):
     rows = [txn(i, purchase=DAY.replace(hour=23, minute=45)) for i in range(1, 4)]
     df = spark.createDataFrame(rows, TXN_SCHEMA)
     state = spark.createDataFrame([("CC-1", DAY.replace(hour=12), 14)], "card_id string, window_start timestamp, txn_count int")
-    out = screen(df, REFERENCE_RULES, tiebreak=("seq",), record_id=None, initial_counts=state)
+    out = screen(df, DEPLOYED_RULES, tiebreak=("seq",), record_id=None, initial_counts=state)
     got = sorted((r["seq"], r["txn_count"], r["reason"]) for r in out.collect())
     assert got == [(1, 15, None), (2, 16, "velocity"), (3, 17, "velocity")]
 
