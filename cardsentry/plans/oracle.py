@@ -71,8 +71,9 @@ def _time_of_day_us(ts: str, tz: str | None) -> str:
 
 
 def _screened(source: str, cols: str, order: str, mode: str, tz: str | None = None,
-              clock: str = "arrival_ts", base: str | None = None) -> str:
-    """CTEs ``flags`` ... ``screened`` over CTE ``source``."""
+              clock: str = "arrival_ts", base: str | None = None, suffix: str = "") -> str:
+    """CTEs ``counted``, ``numbered`` and ``screened`` (each with ``suffix``)
+    over CTE ``source``."""
     late = f"({_time_of_day_us('purchase_ts', tz)} >= 84600000000)"
     counted = f"NOT {_BANNED}" if mode == "as_coded" else f"NOT {_BANNED} AND NOT {late}"
     hour = f"NOT {_BANNED} AND NOT {late}" if mode == "as_coded" else f"NOT {_BANNED} AND {late}"
@@ -83,15 +84,15 @@ def _screened(source: str, cols: str, order: str, mode: str, tz: str | None = No
         start = "coalesce(b.txn_count, 0)"
     out_cols = ", ".join("c." + c.strip() if c.strip() != "txn_count" else "n AS txn_count" for c in cols.split(","))
     return f"""
-counted AS (
+counted{suffix} AS (
   SELECT *, epoch_us({clock}) - (((epoch_us({clock}) % 900000000) + 900000000) % 900000000) AS ws_us
   FROM {source} WHERE {counted}
 ),
-numbered AS (
+numbered{suffix} AS (
   SELECT c.*, {start} + row_number() OVER (PARTITION BY c.card_id, c.ws_us ORDER BY {order}) AS n
-  FROM counted c{join}
+  FROM counted{suffix} c{join}
 ),
-screened AS (
+screened{suffix} AS (
   SELECT {cols}, 'flagged' AS route, 'country' AS reason FROM {source} WHERE {_BANNED}
   UNION ALL
   SELECT {cols}, 'flagged', 'hour' FROM {source} WHERE {hour}
@@ -99,7 +100,7 @@ screened AS (
   SELECT {out_cols.replace('n AS txn_count', 'CAST(n AS INTEGER) AS txn_count')},
          CASE WHEN n > 15 THEN 'flagged' ELSE 'processed' END,
          CASE WHEN n > 15 THEN 'velocity' END
-  FROM numbered c
+  FROM numbered{suffix} c
 )"""
 
 
@@ -333,6 +334,86 @@ WITH rec AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM card_recor
 SELECT key, value, count(*) AS copies, min(log_ts) AS first_log_ts, max(log_ts) AS last_log_ts
 FROM rec WHERE value IS NOT NULL AND value <> '' GROUP BY key, value HAVING count(*) >= 2"""
 
+# Java String.hashCode of card_id over its UTF-16 code units, as a signed
+# 32-bit value, and its by-card partition of 12.
+_UNITS = """flatten(list_transform(list_filter(str_split(card_id, ''), lambda c: c <> ''), lambda c:
+  CASE WHEN unicode(c) > 65535 THEN [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)]
+       ELSE [unicode(c)] END))"""
+_UNSIGNED = f"list_reduce({_UNITS}, lambda h, u: (h * 31 + u) % 4294967296, CAST(0 AS BIGINT))"
+_CARD_PARTITION = f"CAST(abs(CASE WHEN {_UNSIGNED} >= 2147483648 THEN {_UNSIGNED} - 4294967296 ELSE {_UNSIGNED} END) % 12 AS INTEGER)"
+
+PARTITION_BY_CARD_SQL = f"""
+SELECT seq, card_id, {_CARD_PARTITION} AS card_partition FROM card_txns WHERE card_id IS NOT NULL"""
+
+CARD_PARTITION_LOAD_SQL = f"""
+WITH p AS (SELECT card_id, {_CARD_PARTITION} AS card_partition FROM card_txns WHERE card_id IS NOT NULL),
+per_card AS (SELECT card_partition, card_id, count(*) AS n FROM p GROUP BY 1, 2),
+load AS (
+  SELECT card_partition, sum(n) AS rows, count(*) AS cards,
+         arg_min(card_id, struct_pack(a := -n, b := card_id)) AS top_card, max(n) AS top_card_rows
+  FROM per_card GROUP BY 1
+)
+SELECT CAST(r.card_partition AS INTEGER) AS card_partition, CAST(coalesce(rows, 0) AS BIGINT) AS rows,
+       coalesce(cards, 0) AS cards, top_card, coalesce(top_card_rows, 0) AS top_card_rows
+FROM range(12) r(card_partition) LEFT JOIN load l ON l.card_partition = r.card_partition"""
+
+SCREEN_STATELESS_SQL = "WITH " + _CLASSIFIED + f""",
+late AS (SELECT *, ({_time_of_day_us('purchase_ts', None)}) >= 84600000000 AS is_late FROM valid)
+SELECT {_COLS}, 'flagged' AS route, 'country' AS reason, CAST(NULL AS INTEGER) AS card_partition
+FROM late WHERE {_BANNED}
+UNION ALL
+SELECT {_COLS}, 'flagged', 'hour', CAST(NULL AS INTEGER) FROM late WHERE NOT {_BANNED} AND NOT is_late
+UNION ALL
+SELECT {_COLS}, 'forwarded', NULL, {_CARD_PARTITION} FROM late WHERE NOT {_BANNED}"""
+
+FLAG_COUNTS_BY_REASON_SQL = ("WITH " + _CLASSIFIED + ","
+                             + _screened("valid", _COLS, 'c.arrival_ts, c."partition", c."offset"', "as_coded", suffix="_a")
+                             + ","
+                             + _screened("valid", _COLS, 'c.arrival_ts, c."partition", c."offset"', "intended", suffix="_i")
+                             + """
+SELECT 'as_coded' AS mode, route, reason, count(*) AS rows FROM screened_a GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'intended', route, reason, count(*) FROM screened_i GROUP BY 1, 2, 3""")
+
+CARD_RECORD_QUALITY_SQL = "WITH " + _CLASSIFIED + """,
+flags AS (
+  SELECT key, value, cause,
+         o IS NOT NULL AND a_type = 'VARCHAR' AS amount_text,
+         o IS NOT NULL AND (a_type IS NULL OR a_type = 'NULL') AS amount_missing,
+         o IS NOT NULL AND d_type = 'VARCHAR' AS date_text,
+         o IS NOT NULL AND len(list_filter(json_keys(o), lambda k: k NOT IN (
+           'creditCardId', 'itemPurchased', 'amount', 'purchaseDate', 'zipCode', 'countryOfTransaction',
+           'storeId', 'noOfTransactions'))) > 0 AS unknown_field
+  FROM classified
+),
+counts AS (
+  SELECT count(*) FILTER (WHERE cause = 'malformed') AS malformed,
+         count(*) FILTER (WHERE cause = 'null_country') AS null_country,
+         count(*) FILTER (WHERE cause = 'null_card') AS null_card,
+         count(*) FILTER (WHERE cause = 'null_date') AS null_date,
+         count(*) FILTER (WHERE amount_text) AS amount_text,
+         count(*) FILTER (WHERE amount_missing) AS amount_missing,
+         count(*) FILTER (WHERE date_text) AS date_text,
+         count(*) FILTER (WHERE unknown_field) AS unknown_field
+  FROM flags
+),
+redelivered AS (SELECT sum(n - 1) AS n FROM (SELECT count(*) AS n FROM classified GROUP BY key, value)),
+copies AS (
+  SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT topic, "partition", "offset" FROM card_records)) AS n
+  FROM card_records
+)
+SELECT issue, CAST(records AS BIGINT) AS records FROM (
+  SELECT 'malformed' AS issue, malformed AS records FROM counts UNION ALL
+  SELECT 'null_country', null_country FROM counts UNION ALL
+  SELECT 'null_card', null_card FROM counts UNION ALL
+  SELECT 'null_date', null_date FROM counts UNION ALL
+  SELECT 'amount_text', amount_text FROM counts UNION ALL
+  SELECT 'amount_missing', amount_missing FROM counts UNION ALL
+  SELECT 'date_text', date_text FROM counts UNION ALL
+  SELECT 'unknown_field', unknown_field FROM counts UNION ALL
+  SELECT 'redelivered', n FROM redelivered UNION ALL
+  SELECT 'duplicate_copy', n FROM copies)"""
+
 _BY_NAME = {
     "decode_card_records": DECODE_CARD_RECORDS_SQL,
     "quarantine_card_records": QUARANTINE_CARD_RECORDS_SQL,
@@ -367,6 +448,11 @@ _BY_NAME = {
     "velocity_threshold_sweep": VELOCITY_THRESHOLD_SWEEP_SQL,
     "audit_records": AUDIT_RECORDS_SQL,
     "redelivered_records": REDELIVERED_RECORDS_SQL,
+    "partition_by_card": PARTITION_BY_CARD_SQL,
+    "card_partition_load": CARD_PARTITION_LOAD_SQL,
+    "screen_stateless": SCREEN_STATELESS_SQL,
+    "flag_counts_by_reason": FLAG_COUNTS_BY_REASON_SQL,
+    "card_record_quality": CARD_RECORD_QUALITY_SQL,
 }
 
 

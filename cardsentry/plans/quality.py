@@ -69,7 +69,7 @@ def card_record_quality(records: DataFrame) -> DataFrame:
         "key", "value",
         *[(F.col("cause") == c).alias(c) for c in REJECT_CAUSES],
         (obj & F.coalesce(F.col("_amount_text"), F.lit(False))).alias("amount_text"),
-        (obj & F.coalesce(F.col("_amount_missing"), F.lit(True))).alias("amount_missing"),
+        (obj & F.coalesce(F.col("_amount_missing"), F.lit(False))).alias("amount_missing"),
         (obj & F.coalesce(F.col("_date_text"), F.lit(False))).alias("date_text"),
         (obj & F.coalesce(F.col("_unknown"), F.lit(False))).alias("unknown_field"),
     )
