@@ -48,11 +48,38 @@ def slice_of(clock: Column, window_us: Column, slices: Column, period_ms: int) -
     return F.coalesce(F.when(slices.isNotNull(), F.least(pos, slices - 1)), F.lit(0))
 
 
-def slice_offsets(rows_in_hot: DataFrame) -> DataFrame:
+def slice_offsets(rows_in_hot: DataFrame, distinct=None) -> DataFrame:
     """(card_id, _window_us, _slice, _offset): rows of the earlier slices of
-    the same group.  ``rows_in_hot`` holds one row per counted row of a hot
-    group with its slice."""
-    per_slice = rows_in_hot.groupBy("card_id", "_window_us", "_slice").agg(F.count(F.lit(1)).alias("_k"))
+    the same group.  ``rows_in_hot`` holds the counted rows of hot groups with
+    their slice; with ``distinct`` (record id columns) copies of a record
+    count once."""
+    k = F.count_distinct(*[F.col(c) for c in distinct]) if distinct else F.count(F.lit(1))
+    per_slice = rows_in_hot.groupBy("card_id", "_window_us", "_slice").agg(k.alias("_k"))
     w = Window.partitionBy("card_id", "_window_us").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     return per_slice.select("card_id", "_window_us", "_slice",
                             F.coalesce(F.sum("_k").over(w), F.lit(0)).cast("int").alias("_offset"))
+
+
+def may_hold_hot_group(df: DataFrame, min_rows: int) -> bool:
+    """False when ``df`` has at most ``min_rows`` rows, so that no group of it
+    can be hot.  On a parquet scan the count reads only file footers."""
+    return df.count() > min_rows
+
+
+def hot_groups_in_log(records: DataFrame, period_ms: int, min_rows: int = HOT_GROUP_ROWS,
+                      max_groups: int = MAX_HOT_GROUPS, max_slices: int = MAX_SLICES,
+                      fraction: float = 0.01, seed: int = 17) -> list:
+    """Hot (card, period) candidates of a raw record log from a sample.
+
+    Only a ``fraction`` of the payloads is parsed (the card id pulled out on
+    its own, the period taken from the log time); group sizes are scaled up
+    from the sample.  A group over two million rows yields about 20,000
+    sampled rows at 1%, so the estimate is tight where it matters, and a
+    mis-estimate only changes which groups are split -- never a count."""
+    cheap = records.sample(withReplacement=False, fraction=fraction, seed=seed).select(
+        F.get_json_object(F.col("value"), "$.creditCardId").alias("card_id"), F.col("log_ts").alias("arrival_ts")
+    ).filter(F.col("card_id").isNotNull())
+    scaled_min = max(1, int(min_rows * fraction))
+    rows = hot_groups(cheap, "arrival_ts", period_ms, scaled_min, max_groups, max_slices).collect()
+    # Slices were sized on sampled rows; size them on the estimated rows.
+    return [(r["card_id"], r["_window_us"], int(min(max_slices, max(2, r["_slices"])))) for r in rows]

@@ -25,7 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions.timecols import is_late_night, window_start_micros
-from cardsentry.operators.hotgroups import HOT_GROUP_ROWS, hot_groups, slice_of, slice_offsets
+from cardsentry.operators.hotgroups import (
+    HOT_GROUP_ROWS, hot_groups, may_hold_hot_group, slice_of, slice_offsets,
+)
 from cardsentry.operators.rules import AS_CODED, ScreenRules
 from cardsentry.sources.records import banned_match
 
@@ -68,6 +70,13 @@ def route_first_match(df: DataFrame, rules: Sequence[tuple[str, Column]], label:
     return df.withColumn(label, expr).filter(F.col(label).isNotNull())
 
 
+def with_reset_window(df: DataFrame, period_ms: int = 900_000, clock: str = "arrival_ts") -> DataFrame:
+    """Add ``window_start``: the start of the counting period holding the
+    row's clock.  Periods are tumbling and aligned to the epoch, so every
+    card's counter resets at the same instants."""
+    return df.withColumn("window_start", F.timestamp_micros(window_start_micros(F.col(clock), period_ms)))
+
+
 def screen_velocity(counted: DataFrame, max_txns: int) -> DataFrame:
     """Route counted rows: flagged for velocity past ``max_txns``, else
     processed."""
@@ -88,7 +97,8 @@ def merge_flagged(*branches: DataFrame) -> DataFrame:
 
 def _screen_plan(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str],
                  record_id: Sequence[str] | None, count_all: bool,
-                 initial_counts: DataFrame | None = None, split_hot: int | None = None) -> DataFrame:
+                 initial_counts: DataFrame | None = None, split_hot: int | None = None,
+                 hot_list: list | None = None) -> DataFrame:
     """Shared core of ``screen`` and ``running_count``.
 
     Adds ``_counted``, ``_window_us``, ``_n`` (position in the card period,
@@ -101,9 +111,10 @@ def _screen_plan(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str],
     rows join the same shuffle as marker rows that sort first in their
     (card, period) group, so resuming costs no join and no extra exchange.
 
-    ``split_hot`` (a row count; for rows without copies or restored counts)
-    numbers each (card, period) group larger than that in time slices on
-    separate tasks; see ``cardsentry.operators.hotgroups``."""
+    ``split_hot`` (a row count) numbers each (card, period) group larger
+    than that in time slices on separate tasks; ``hot_list`` gives those
+    groups directly, as rows of (card_id, _window_us, _slices).  Not combined
+    with restored counts.  See ``cardsentry.operators.hotgroups``."""
     clock = F.col(rules.clock)
     if count_all:
         banned = F.lit(False)
@@ -131,23 +142,25 @@ def _screen_plan(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str],
         )
         staged = staged.unionByName(markers, allowMissingColumns=True)
 
-    sliced = split_hot is not None and record_id is None and initial_counts is None
+    sliced = (split_hot is not None or hot_list is not None) and initial_counts is None
     staged = staged.withColumn("_slice", F.lit(0))
+    if sliced and hot_list is None:
+        # The pre-pass returns at most MAX_HOT_GROUPS rows; without a hot
+        # group the plan stays the plain one.
+        hot_list = []
+        if may_hold_hot_group(df, split_hot):
+            hot_list = hot_groups(staged.filter(F.col("_counted")), rules.clock, rules.period_ms,
+                                  min_rows=split_hot).collect()
+    sliced = sliced and bool(hot_list)
     if sliced:
-        # The pre-pass reads two columns and returns at most MAX_HOT_GROUPS
-        # rows; without a hot group the plan stays the plain one.
-        hot_rows = hot_groups(staged.filter(F.col("_counted")), rules.clock, rules.period_ms,
-                              min_rows=split_hot).collect()
-        sliced = bool(hot_rows)
-    if sliced:
-        hot = df.sparkSession.createDataFrame(hot_rows, "card_id string, _window_us long, _slices int")
+        hot = df.sparkSession.createDataFrame(hot_list, "card_id string, _window_us long, _slices int")
         staged = staged.drop("_slice").join(F.broadcast(hot), ["card_id", "_window_us"], "left")
         staged = staged.withColumn("_slice", F.when(
             F.col("_counted"), slice_of(clock, F.col("_window_us"), F.col("_slices"), rules.period_ms)
         ).otherwise(F.lit(0)))
-        offsets = slice_offsets(
-            staged.filter(F.col("_counted") & F.col("_slices").isNotNull()).select("card_id", "_window_us", "_slice")
-        )
+        hot_counted = staged.filter(F.col("_counted") & F.col("_slices").isNotNull())
+        offsets = slice_offsets(hot_counted.select("card_id", "_window_us", "_slice", *(record_id or [])),
+                                distinct=record_id)
         staged = staged.drop("_slices")
 
     # Counted rows cluster by (card, period); every other row clusters by its
@@ -188,7 +201,8 @@ def _screen_plan(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str],
 
 def screen(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("partition", "offset", "topic"),
            record_id: Sequence[str] | None = ("topic", "partition", "offset"),
-           initial_counts: DataFrame | None = None, split_hot: int | None = None) -> DataFrame:
+           initial_counts: DataFrame | None = None, split_hot: int | None = None,
+           hot_list: list | None = None) -> DataFrame:
     """The whole screening application: one output row per flag or pass.
 
     ``df`` holds decoded transactions.  ``tiebreak`` orders rows of one card
@@ -199,7 +213,7 @@ def screen(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("partit
     """
     cols = [c for c in df.columns]
     staged = _screen_plan(df, rules, tiebreak, record_id, count_all=False, initial_counts=initial_counts,
-                          split_hot=split_hot)
+                          split_hot=split_hot, hot_list=hot_list)
     over = F.col("_n") > F.lit(int(rules.max_txns))
     incoming = F.col("txn_count")
     outcome = "struct<route:string,reason:string,n:int>"

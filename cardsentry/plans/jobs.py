@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.operators import cards as C
+from cardsentry.operators import screening as O
 from cardsentry.operators import state as S
 from cardsentry.operators.rules import INTENDED_RULES, DEPLOYED_RULES, rules_from_table
 from cardsentry.operators.screening import FLAGGED, PROCESSED, flagged_twice
@@ -316,3 +317,74 @@ def approx_amount_quantiles_by_country(spark: SparkSession, folder: str) -> Data
 def approx_heavy_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Cards holding at least 1% of all valid records."""
     return R.approx_heavy_cards(_decoded(spark, folder))
+
+
+# --- single operators over the record log -----------------------------------------
+
+def screen_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The country rule alone: distinct valid records in a banned country."""
+    banned, _ = O.screen_country(_decoded(spark, folder), DEPLOYED_RULES.banned)
+    return banned
+
+
+def screen_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The hour rule as coded over allowed records: the rows it flags."""
+    _, allowed = O.screen_country(_decoded(spark, folder), DEPLOYED_RULES.banned)
+    flagged, _ = O.screen_hour(allowed, DEPLOYED_RULES)
+    return flagged
+
+
+def screen_hour_intended(spark: SparkSession, folder: str) -> DataFrame:
+    """The documented hour rule over allowed records: the rows it flags."""
+    _, allowed = O.screen_country(_decoded(spark, folder), DEPLOYED_RULES.banned)
+    flagged, _ = O.screen_hour(allowed, INTENDED_RULES)
+    return flagged
+
+
+def route_first_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage one's ordered routing of valid records: country first, then
+    the hour rule as coded; rows matching neither go on unlabelled and are
+    dropped here."""
+    from cardsentry.operators.screening import hour_flag_condition
+    from cardsentry.sources.records import banned_match
+    from pyspark.sql import functions as F
+
+    rules = [("country", banned_match(F.col("country"), DEPLOYED_RULES.banned)),
+             ("hour", F.coalesce(hour_flag_condition(DEPLOYED_RULES), F.lit(False)))]
+    return O.route_first_match(_decoded(spark, folder), rules, label="rule")
+
+
+def with_reset_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed transactions with the start of their 15-minute counting
+    period."""
+    return O.with_reset_window(_txns(spark, folder), DEPLOYED_RULES.period_ms)
+
+
+def running_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed transaction with a card, numbered within its card's
+    counting period."""
+    from pyspark.sql import functions as F
+
+    return O.running_count(_txns(spark, folder).filter(F.col("card_id").isNotNull()), DEPLOYED_RULES)
+
+
+def screen_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """The velocity rule alone on numbered transactions: processed up to the
+    limit, flagged past it."""
+    return O.screen_velocity(running_count(spark, folder), DEPLOYED_RULES.max_txns)
+
+
+def merge_flagged(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagged topic's content: country, hour and velocity flags of the
+    record log in one output, duplicates kept (a record flagged for the hour
+    and for velocity appears twice).  The branches come from one screening
+    pass, so the merge is a filter on the route rather than a union of
+    three recomputed plans."""
+    from pyspark.sql import functions as F
+
+    return O.merge_flagged(_screened(spark, folder).filter(F.col("route") == FLAGGED))
+
+
+def encode_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed transactions as keyed wire records."""
+    return E.encode_records(_txns(spark, folder), "transaction")

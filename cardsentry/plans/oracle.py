@@ -414,6 +414,34 @@ SELECT issue, CAST(records AS BIGINT) AS records FROM (
   SELECT 'redelivered', n FROM redelivered UNION ALL
   SELECT 'duplicate_copy', n FROM copies)"""
 
+SCREEN_COUNTRY_SQL = "WITH " + _CLASSIFIED + f"\nSELECT * FROM valid WHERE {_BANNED}"
+
+SCREEN_HOUR_SQL = "WITH " + _CLASSIFIED + f"""
+SELECT * FROM valid WHERE NOT {_BANNED} AND ({_time_of_day_us('purchase_ts', None)}) < 84600000000"""
+
+SCREEN_HOUR_INTENDED_SQL = "WITH " + _CLASSIFIED + f"""
+SELECT * FROM valid WHERE NOT {_BANNED} AND ({_time_of_day_us('purchase_ts', None)}) >= 84600000000"""
+
+ROUTE_FIRST_MATCH_SQL = "WITH " + _CLASSIFIED + f"""
+SELECT *, CASE WHEN {_BANNED} THEN 'country' ELSE 'hour' END AS rule FROM valid
+WHERE {_BANNED} OR ({_time_of_day_us('purchase_ts', None)}) < 84600000000"""
+
+_WS = "make_timestamptz(epoch_us(arrival_ts) - (((epoch_us(arrival_ts) % 900000000) + 900000000) % 900000000))"
+
+WITH_RESET_WINDOW_SQL = f"SELECT *, {_WS} AS window_start FROM card_txns"
+
+RUNNING_COUNT_SQL = f"""
+SELECT {_TXN_COLS.replace('txn_count', 'CAST(row_number() OVER (PARTITION BY card_id, ' + _WS + ' ORDER BY arrival_ts, seq) AS INTEGER) AS txn_count')},
+       {_WS} AS window_start
+FROM card_txns WHERE card_id IS NOT NULL"""
+
+SCREEN_VELOCITY_SQL = f"""
+SELECT *, CASE WHEN txn_count > 15 THEN 'flagged' ELSE 'processed' END AS route,
+       CASE WHEN txn_count > 15 THEN 'velocity' END AS reason
+FROM ({RUNNING_COUNT_SQL})"""
+
+MERGE_FLAGGED_SQL = _AS_CODED + "\nSELECT * FROM screened WHERE route = 'flagged'"
+
 _BY_NAME = {
     "decode_card_records": DECODE_CARD_RECORDS_SQL,
     "quarantine_card_records": QUARANTINE_CARD_RECORDS_SQL,
@@ -453,6 +481,14 @@ _BY_NAME = {
     "screen_stateless": SCREEN_STATELESS_SQL,
     "flag_counts_by_reason": FLAG_COUNTS_BY_REASON_SQL,
     "card_record_quality": CARD_RECORD_QUALITY_SQL,
+    "screen_country": SCREEN_COUNTRY_SQL,
+    "screen_hour": SCREEN_HOUR_SQL,
+    "screen_hour_intended": SCREEN_HOUR_INTENDED_SQL,
+    "route_first_match": ROUTE_FIRST_MATCH_SQL,
+    "with_reset_window": WITH_RESET_WINDOW_SQL,
+    "running_count": RUNNING_COUNT_SQL,
+    "screen_velocity": SCREEN_VELOCITY_SQL,
+    "merge_flagged": MERGE_FLAGGED_SQL,
 }
 
 

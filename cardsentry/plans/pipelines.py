@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.cardhash import card_partition
 from cardsentry.functions.timecols import MICROS_PER_SECOND, window_start_micros
-from cardsentry.operators.hotgroups import HOT_GROUP_ROWS
+from cardsentry.operators.hotgroups import HOT_GROUP_ROWS, hot_groups_in_log, may_hold_hot_group
 from cardsentry.operators.rules import DEPLOYED_RULES, ScreenRules
 from cardsentry.operators.screening import (
     COUNTRY, FLAGGED, FORWARDED, HOUR, hour_flag_condition, screen, screen_by_card, screen_velocity,
@@ -38,17 +38,25 @@ def decoded_records(records: DataFrame, rules: ScreenRules = DEPLOYED_RULES) ->
 
 
 def screen_records(records: DataFrame, rules: ScreenRules = DEPLOYED_RULES,
-                   initial_counts: DataFrame | None = None) -> DataFrame:
+                   initial_counts: DataFrame | None = None, split_hot: int | None = HOT_GROUP_ROWS,
+                   hot_sample: float = 0.01) -> DataFrame:
     """The screening application over raw records: decode, drop rejected
     records, flag by country and hour, count per card and period, route.
 
     Counting order within a card's period is (clock, partition, offset);
     copies of a record count once; redelivered records (new offsets) count
     separately.  ``initial_counts`` (card_id, window_start, txn_count)
-    continues counts from restored counter state."""
+    continues counts from restored counter state.  Card periods above
+    ``split_hot`` records (arrival clock, no restored counts; sized from a
+    ``hot_sample`` fraction of the log) are numbered in time slices on
+    several tasks; None turns that off."""
     txns = decoded_records(records, rules)
+    hot_list = None
+    if (split_hot is not None and initial_counts is None and rules.clock == "arrival_ts"
+            and may_hold_hot_group(records, split_hot)):
+        hot_list = hot_groups_in_log(records, rules.period_ms, min_rows=split_hot, fraction=hot_sample)
     out = screen(txns, rules, tiebreak=("partition", "offset", "topic"), record_id=RECORD_ID,
-                 initial_counts=initial_counts)
+                 initial_counts=initial_counts, hot_list=hot_list)
     return out.select(*ROUTED_RECORD_COLUMNS)
 
 

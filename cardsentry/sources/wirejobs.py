@@ -24,6 +24,16 @@ def encode_summaries(totals: DataFrame) -> DataFrame:
     return totals.select(F.col("card_id").alias("key"), wire.summary_payload().alias("value"))
 
 
+def encode_records(df: DataFrame, kind: str = "transaction") -> DataFrame:
+    """Wire records ``(key, value)``: transactions keep their record key,
+    card summaries are keyed by card."""
+    if kind == "summary":
+        return encode_summaries(df)
+    if kind != "transaction":
+        raise ValueError("kind is 'transaction' or 'summary'")
+    return df.select("key", wire.transaction_payload().alias("value"))
+
+
 def write_routed(screened: DataFrame, path: str, mode: str = "append") -> None:
     """Write screening rows to the flagged and processed sinks: one parquet
     dataset partitioned by ``route``, so each route is its own folder."""

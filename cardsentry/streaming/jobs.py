@@ -100,6 +100,15 @@ def screen_stream(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES, id_cols=
     return routed.select(*back, "route", "reason")
 
 
+def running_count_stream(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES) -> DataFrame:
+    """Per-card counts on a stream of by-card transactions (unique ``seq``),
+    carried across batches and restarts in state; routed like stage two."""
+    rows = txns.filter(F.col("card_id").isNotNull())
+    return screen_stream(rows, rules.with_(clock="arrival_ts"), id_cols=["seq"],
+                         columns=tuple(c for c in ROUTED_TXN_COLUMNS if c not in ("route", "reason")),
+                         count_all=True, tiebreak=("seq",)).select(*ROUTED_TXN_COLUMNS)
+
+
 def screened_records_stream(records: DataFrame, rules: ScreenRules = DEPLOYED_RULES) -> DataFrame:
     """Decode a stream of raw records and screen it."""
     valid = classify_records(records, rules.banned).filter(F.col("cause").isNull()).select(*DECODED_COLUMNS)
@@ -119,10 +128,7 @@ def start_stateful_screening(txns: DataFrame, sink: str, checkpoint: str, rules:
                              available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
     """Stage two on a stream of by-card transactions: every row with a card
     counted and routed; counts carried in state."""
-    rows = txns.filter(F.col("card_id").isNotNull())
-    out = screen_stream(rows, rules.with_(clock="arrival_ts"), id_cols=["seq"],
-                        columns=tuple(c for c in ROUTED_TXN_COLUMNS if c not in ("route", "reason")),
-                        count_all=True, tiebreak=("seq",)).select(*ROUTED_TXN_COLUMNS)
+    out = running_count_stream(txns, rules)
     w = out.writeStream.format("parquet").partitionBy("route").option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start(sink)
 

@@ -117,3 +117,16 @@ def test_split_hot_groups_number_rows_exactly(spark, sf01):
         whole = spark_rows(fn(txns, split_hot=None))
         sliced = spark_rows(fn(txns, split_hot=2))
         assert sliced == whole, diff(sliced, whole)
+
+
+def test_split_hot_groups_on_the_record_log(spark, odd):
+    """The record-log path with copies: forced slicing of every card period
+    above two records gives the same rows as the plain plan."""
+    from cardsentry.plans.pipelines import screen_records
+    from cardsentry.sources.tables import read_table
+    from tests.compare import diff, spark_rows
+
+    records = read_table(spark, odd, "card_records")
+    whole = spark_rows(screen_records(records, split_hot=None))
+    sliced = spark_rows(screen_records(records, split_hot=2, hot_sample=1.0))
+    assert sliced == whole, diff(sliced, whole)
