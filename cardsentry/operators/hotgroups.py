@@ -60,9 +60,31 @@ def slice_offsets(rows_in_hot: DataFrame, distinct=None) -> DataFrame:
                             F.coalesce(F.sum("_k").over(w), F.lit(0)).cast("int").alias("_offset"))
 
 
+# Inputs of at most this many local parquet files are counted from their
+# footers on the driver; others by a Spark count (which also reads footers).
+FOOTER_COUNT_FILES = 64
+
+
 def may_hold_hot_group(df: DataFrame, min_rows: int) -> bool:
-    """False when ``df`` has at most ``min_rows`` rows, so that no group of it
-    can be hot.  On a parquet scan the count reads only file footers."""
+    """False when ``df`` cannot have more than ``min_rows`` rows, so no group
+    of it can be hot.
+
+    ``df`` must select and filter its input tables (no joins or explodes),
+    so the rows of its input files bound its own rows.  Small local inputs are
+    counted from their parquet footers without a Spark job."""
+    files = [f[len("file:"):] if f.startswith("file:") else f for f in df.inputFiles()]
+    if files and len(files) <= FOOTER_COUNT_FILES and all("://" not in f for f in files):
+        try:
+            import pyarrow.parquet as pq
+
+            total = 0
+            for f in files:
+                total += pq.read_metadata(f).num_rows
+                if total > min_rows:
+                    return True
+            return False
+        except (OSError, ValueError):
+            pass
     return df.count() > min_rows
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions import wire
 from cardsentry.operators.rules import BANNED_COUNTRIES
+from cardsentry.sources.tables import spread_small_input
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -53,6 +54,7 @@ def classify_records(records: DataFrame, banned: Sequence[str] = BANNED_COUNTRIE
     (key, value, log_ts) so that one pass can feed both the typed and the
     quarantine output.
     """
+    records = spread_small_input(records)
     text = wire.strip_blanks(F.col("value"))
     parsed = records.select("*", text.alias("_text")).withColumn("_p", wire.parse_payload(F.col("_text")))
     amount_txt = F.col("_p.amount")

@@ -79,17 +79,24 @@ def read_txns(spark: SparkSession, source: str, streaming: bool = False,
     return _read(spark, source, TXN_SCHEMA, streaming, max_files_per_trigger)
 
 
-# A single local file below this size is spread over the cores after the
-# scan: it may hold one row group, which parquet reads in one task.
-SMALL_FILE_BYTES = 256 << 20
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input that scans in fewer tasks than there are cores.
+
+    A small table (one file, one row group) scans in one task; before an
+    expensive per-row step such as the JSON parse it is redistributed round
+    robin.  Large inputs already scan in many tasks and pass unchanged, so
+    this never adds a shuffle at scale."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def _read(spark, source, schema, streaming, max_files_per_trigger):
     if not streaming:
-        df = spark.read.schema(schema).parquet(source)
-        if "://" not in source and os.path.isfile(source) and os.path.getsize(source) < SMALL_FILE_BYTES:
-            df = df.repartition(spark.sparkContext.defaultParallelism)
-        return df
+        return spark.read.schema(schema).parquet(source)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
