@@ -4,21 +4,23 @@
 group's rows, as pandas frames, to ``ScreeningProcessor`` together with the
 key's state.  Two kinds of key share the operator:
 
-* ``c:<card>`` -- a card's counted rows.  State: the current period start,
-  the count reached in it, the latest clock value seen and the ids of the
-  rows seen at that clock value.  Counts continue across micro-batches and
-  restarts (the state is checkpointed) and restart at 1 in a new period.  A
-  row whose id was already seen at the latest clock value is a copy of a
-  record and is dropped.
-* ``r:<record id>`` -- a row that is not counted (a banned country, or a
-  late-night purchase under the documented hour rule).  State: a seen flag,
-  so a copy of the record arriving in a later batch is dropped.
+* ``c:<card>`` -- every row of a card.  State: the current period start, the
+  count reached in it, the latest clock value seen and the ids of the rows
+  seen at that clock value.  Counted rows continue the count across
+  micro-batches and restarts (the state is checkpointed) and restart at 1 in
+  a new period; rows that are only flagged (a banned country, or a late
+  purchase under the documented hour rule) are emitted once.  A row whose id
+  was already seen at the latest clock value is a copy of a record and is
+  dropped.
+* ``r:<record id>`` -- a row without a card (only banned purchases may lack
+  one).  State: a seen flag, so a copy arriving in a later batch is dropped.
 
 Within a group, rows are processed in clock order, ties broken by the
-caller's columns (log position for records, ``seq`` for transactions).  A row whose clock lies before the stored period (the clock stepped
+caller's columns (log position for records, ``seq`` for transactions).  A
+counted row whose clock lies before the stored period (the clock stepped
 back) is counted in the stored period.
 
-The state is a few numbers per card; nothing else is kept, and no row waits
+The state is a few values per card; nothing else is kept, and no row waits
 for a watermark.
 """
 
@@ -106,29 +108,40 @@ class ScreeningProcessor(StatefulProcessor):
         pdf, clock, rid = pdf[keep].reset_index(drop=True), clock[keep], rid[keep]
         if len(pdf) == 0:
             return
-        win = clock - np.mod(clock, self.period_us)
-        if ws is not None:
-            win = np.maximum(win, ws)
-        # Position within each period: running count per period, continued
-        # from the stored count when the first period is the stored one.
-        starts = np.r_[True, win[1:] != win[:-1]]
-        group = np.cumsum(starts) - 1
-        first_idx = np.flatnonzero(starts)
-        pos = np.arange(len(win)) - first_idx[group] + 1
-        if ws is not None:
-            pos = np.where(win == ws, pos + n0, pos)
-        over = pos > self.max_txns
-        counted = self._emit(pdf, np.where(over, "flagged", "processed"), np.where(over, "velocity", None), pos)
-        hour = pdf["hour_flag"].to_numpy(dtype=bool)
-        outs = [counted]
-        if hour.any():
-            h = pdf[hour]
-            outs.append(self._emit(h, "flagged", "hour", h["txn_count"].astype("Int64")))
+        kind = pdf["row_kind"].to_numpy()
+        outs = []
+        for only, reason in ((COUNTRY_ONLY, "country"), (HOUR_ONLY, "hour")):
+            flagged = kind == only
+            if flagged.any():
+                f = pdf[flagged]
+                outs.append(self._emit(f, "flagged", reason, f["txn_count"].astype("Int64")))
+        counted = kind == COUNTED
+        if counted.any():
+            c = pdf[counted].reset_index(drop=True)
+            cclock = clock[counted]
+            win = cclock - np.mod(cclock, self.period_us)
+            if ws is not None:
+                win = np.maximum(win, ws)
+            # Position within each period: running count per period, continued
+            # from the stored count when the first period is the stored one.
+            starts = np.r_[True, win[1:] != win[:-1]]
+            group = np.cumsum(starts) - 1
+            first_idx = np.flatnonzero(starts)
+            pos = np.arange(len(win)) - first_idx[group] + 1
+            if ws is not None:
+                pos = np.where(win == ws, pos + n0, pos)
+            over = pos > self.max_txns
+            outs.append(self._emit(c, np.where(over, "flagged", "processed"), np.where(over, "velocity", None), pos))
+            hour = c["hour_flag"].to_numpy(dtype=bool)
+            if hour.any():
+                h = c[hour]
+                outs.append(self._emit(h, "flagged", "hour", h["txn_count"].astype("Int64")))
+            ws, n0 = int(win[-1]), int(pos[-1])
         top = clock.max()
         ids = set(rid[clock == top])
         if last_us is not None and top == last_us:
             ids |= last_ids
-        self.counter.update((int(win[-1]), int(pos[-1]), int(top), sorted(ids)))
+        self.counter.update((None if ws is None else int(ws), int(n0), int(top), sorted(ids)))
         yield pd.concat(outs, ignore_index=True)
 
     def close(self) -> None:

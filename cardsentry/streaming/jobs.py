@@ -66,7 +66,8 @@ def _stateful_input(txns: DataFrame, rules: ScreenRules, id_cols: list[str], cou
         late_flag = ~banned & hour_flag if rules.mode == AS_CODED else F.lit(False)
         kind = F.when(banned, F.lit(COUNTRY_ONLY)).when(counted, F.lit(COUNTED)).otherwise(F.lit(HOUR_ONLY))
     rid = F.concat_ws(":", *[F.col(c).cast("string") for c in id_cols])
-    key = F.when(counted, F.concat(F.lit("c:"), F.col("card_id"))).otherwise(F.concat(F.lit("r:"), rid))
+    key = F.when(F.col("card_id").isNotNull(), F.concat(F.lit("c:"), F.col("card_id"))).otherwise(
+        F.concat(F.lit("r:"), rid))
     return txns.select(
         *[c for c in txns.columns if c not in _TS_COLS],
         *[F.unix_micros(c).alias(c.replace("_ts", "_us")) for c in _TS_COLS],

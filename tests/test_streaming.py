@@ -93,3 +93,16 @@ def test_ingest_and_totals_streams_equal_batch(spark, odd, staged):
     _run_in_two_goes(txn_parts, tin, lambda: sj.start_card_totals(
         read_txns(spark, tin, streaming=True, max_files_per_trigger=1), tsink, tckpt, available_now=True))
     assert spark_rows(read_keyed(spark, tsink, ["card_id"])) == spark_rows(jobs.card_totals(spark, odd))
+
+
+def test_intended_rules_stream_equals_batch(spark, odd, staged):
+    from cardsentry.operators.rules import INTENDED_RULES
+
+    work, rec_parts, _ = staged
+    inbox, sink, ckpt = (os.path.join(work, n) for n in ("int-inbox", "int-screened", "int-ckpt"))
+    _run_in_two_goes(rec_parts, inbox, lambda: sj.start_screening(
+        read_records(spark, inbox, streaming=True, max_files_per_trigger=1), sink, ckpt, rules=INTENDED_RULES,
+        available_now=True))
+    got = spark_rows(spark.read.parquet(sink).select(*ROUTED_RECORD_COLUMNS))
+    want = spark_rows(screen_records(read_table(spark, odd, "card_records"), INTENDED_RULES))
+    assert got == want, diff(got, want)
