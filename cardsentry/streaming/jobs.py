@@ -29,6 +29,7 @@ from cardsentry.sources.tables import read_records, read_txns, table_path
 from cardsentry.streaming.counter import COUNTED, COUNTRY_ONLY, HOUR_ONLY, ScreeningProcessor, SeenCardProcessor
 from cardsentry.streaming.keyed import read_keyed, upsert_writer
 from cardsentry.streaming.paths import join, new_run_folder
+from cardsentry.streaming.shipping import ship_package
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -38,10 +39,12 @@ DEFAULT_COPY_HORIZON = "1 hour"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keyed state of ``transformWithState`` needs the RocksDB provider."""
+    """Prepare a session for ``transformWithState`` queries: keyed state
+    needs the RocksDB provider, and the Python workers need this package."""
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, None) != ROCKSDB:
         spark.conf.set(key, ROCKSDB)
+    ship_package(spark)
 
 
 def _trigger(writer, available_now: bool, interval: str):

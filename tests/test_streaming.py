@@ -106,3 +106,18 @@ def test_intended_rules_stream_equals_batch(spark, odd, staged):
     got = spark_rows(spark.read.parquet(sink).select(*ROUTED_RECORD_COLUMNS))
     want = spark_rows(screen_records(read_table(spark, odd, "card_records"), INTENDED_RULES))
     assert got == want, diff(got, want)
+
+
+def test_window_monitor_and_alert_streams_equal_batch(spark, odd):
+    from cardsentry.functions.timecols import window_start
+    from cardsentry.plans.reports import velocity_breaches
+    from cardsentry.operators.rules import DEPLOYED_RULES
+
+    batch = jobs.screen_transactions(spark, odd)
+    want = batch.groupBy(window_start("arrival_ts", 900_000).alias("window_start"), "route", "reason").agg(
+        F.count(F.lit(1)).alias("rows"))
+    got = sj.flag_counts_by_window_stream(spark, odd).select(*want.columns)
+    assert spark_rows(got) == spark_rows(want)
+    alerts = sj.velocity_alerts_stream(spark, odd)
+    breaches = velocity_breaches(batch, DEPLOYED_RULES)
+    assert spark_rows(alerts.select(*breaches.columns)) == spark_rows(breaches)
