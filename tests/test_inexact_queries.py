@@ -118,3 +118,39 @@ def test_wall_clock_puts_a_replay_in_one_period(spark, sf01):
     per_card = spark_rows(out.groupBy("card_id").agg(F.max("txn_count").alias("m"), F.count(F.lit(1)).alias("n"))
                           .select((F.col("m") == F.least(F.col("n"), F.lit(15))).alias("ok")))
     assert set(k[0] for k in per_card) == {True}
+
+
+def test_rule_sweep_matches_row_by_row_screening(spark, sf01):
+    """Every stored rule set, screened row by row in Python (zone rules from
+    zoneinfo), gives the sweep's counts."""
+    from zoneinfo import ZoneInfo
+
+    txns = sorted(jobs.read_table(spark, sf01, "card_txns").collect(), key=lambda r: (r["arrival_ts"], r["seq"]))
+    want = Counter()
+    for rs in jobs.read_table(spark, sf01, "screen_rules").collect():
+        banned = {b for b in (rs["banned"] or []) if b is not None}
+        zone = ZoneInfo(rs["tz"] or "UTC")
+        period_us = rs["period_ms"] * 1000
+        counters = Counter()
+        for t in txns:
+            country = t["country"]
+            if country is None:
+                continue
+            if country in banned:
+                want[(rs["rule_set"], "flagged", "country")] += 1
+                continue
+            if t["card_id"] is None or t["purchase_ts"] is None:
+                continue
+            local = t["purchase_ts"].replace(tzinfo=dt.timezone.utc).astimezone(zone)
+            late = (local.hour, local.minute) >= (23, 30)
+            hour_flag = (not late) if rs["mode"] == "as_coded" else late
+            if hour_flag:
+                want[(rs["rule_set"], "flagged", "hour")] += 1
+                if rs["mode"] == "intended":
+                    continue
+            us = int(t["arrival_ts"].replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+            counters[(t["card_id"], us - us % period_us)] += 1
+            over = counters[(t["card_id"], us - us % period_us)] > rs["max_txns"]
+            want[(rs["rule_set"], "flagged" if over else "processed", "velocity" if over else None)] += 1
+    got = Counter({(r["rule_set"], r["route"], r["reason"]): r["rows"] for r in jobs.screen_rule_sweep(spark, sf01).collect()})
+    assert got == want
