@@ -71,29 +71,33 @@ class ScreeningProcessor(StatefulProcessor):
         self.seen = handle.getValueState("seen", SEEN_STATE, self.ttl_ms)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
+        frames = list(rows)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         if str(key[0]).startswith("r:"):
             yield from self._uncounted(pdf)
         else:
             yield from self._counted(pdf)
 
-    def _emit(self, pdf: pd.DataFrame, route, reason, count) -> pd.DataFrame:
-        out = pdf[self.out_columns].copy()
-        out["txn_count"] = count
+    def _frame(self, pdf: pd.DataFrame, idx: np.ndarray, route, reason, count) -> pd.DataFrame:
+        """Output rows ``idx`` of ``pdf`` with route, reason and count; built
+        column by column, which costs far less than copying frames."""
+        out = {c: pdf[c].to_numpy()[idx] for c in self.out_columns}
+        out["txn_count"] = pd.array(count, dtype="Int64")
         out["route"] = route
         out["reason"] = reason
-        return out
+        return pd.DataFrame(out)
 
     def _uncounted(self, pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
         if self.seen.exists():
             return
         self.seen.update((True,))
-        row = pdf.iloc[:1]
-        reason = "country" if row["row_kind"].iloc[0] == COUNTRY_ONLY else "hour"
-        yield self._emit(row, "flagged", reason, row["txn_count"].astype("Int64"))
+        reason = "country" if pdf["row_kind"].iloc[0] == COUNTRY_ONLY else "hour"
+        idx = np.array([0])
+        yield self._frame(pdf, idx, ["flagged"], [reason], pdf["txn_count"].to_numpy()[idx])
 
     def _counted(self, pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        pdf = pdf.sort_values(self.order, kind="mergesort", ignore_index=True)
+        if len(pdf) > 1:
+            pdf = pdf.sort_values(self.order, kind="mergesort", ignore_index=True)
         clock = pdf["clock_us"].to_numpy(dtype=np.int64)
         rid = pdf["rid"].to_numpy()
         if self.counter.exists():
@@ -101,24 +105,27 @@ class ScreeningProcessor(StatefulProcessor):
             last_ids = set(last_ids or [])
         else:
             ws, n0, last_us, last_ids = None, 0, None, set()
-        repeat = pd.Series(rid).duplicated().to_numpy()
-        if last_us is not None:
-            repeat |= (clock == last_us) & np.isin(rid, list(last_ids))
-        keep = ~repeat
-        pdf, clock, rid = pdf[keep].reset_index(drop=True), clock[keep], rid[keep]
-        if len(pdf) == 0:
+        keep = np.ones(len(pdf), dtype=bool)
+        if len(pdf) > 1:
+            keep &= ~pd.Series(rid).duplicated().to_numpy()
+        if last_us is not None and last_ids:
+            keep &= ~((clock == last_us) & np.isin(rid, list(last_ids)))
+        idx_all = np.flatnonzero(keep)
+        if len(idx_all) == 0:
             return
         kind = pdf["row_kind"].to_numpy()
-        outs = []
+        incoming = pdf["txn_count"].to_numpy()
+        idx_parts, routes, reasons, counts = [], [], [], []
         for only, reason in ((COUNTRY_ONLY, "country"), (HOUR_ONLY, "hour")):
-            flagged = kind == only
-            if flagged.any():
-                f = pdf[flagged]
-                outs.append(self._emit(f, "flagged", reason, f["txn_count"].astype("Int64")))
-        counted = kind == COUNTED
-        if counted.any():
-            c = pdf[counted].reset_index(drop=True)
-            cclock = clock[counted]
+            idx = idx_all[kind[idx_all] == only]
+            if len(idx):
+                idx_parts.append(idx)
+                routes.append(np.full(len(idx), "flagged", dtype=object))
+                reasons.append(np.full(len(idx), reason, dtype=object))
+                counts.append(incoming[idx])
+        idx = idx_all[kind[idx_all] == COUNTED]
+        if len(idx):
+            cclock = clock[idx]
             win = cclock - np.mod(cclock, self.period_us)
             if ws is not None:
                 win = np.maximum(win, ws)
@@ -126,23 +133,30 @@ class ScreeningProcessor(StatefulProcessor):
             # from the stored count when the first period is the stored one.
             starts = np.r_[True, win[1:] != win[:-1]]
             group = np.cumsum(starts) - 1
-            first_idx = np.flatnonzero(starts)
-            pos = np.arange(len(win)) - first_idx[group] + 1
+            pos = np.arange(len(win)) - np.flatnonzero(starts)[group] + 1
             if ws is not None:
                 pos = np.where(win == ws, pos + n0, pos)
             over = pos > self.max_txns
-            outs.append(self._emit(c, np.where(over, "flagged", "processed"), np.where(over, "velocity", None), pos))
-            hour = c["hour_flag"].to_numpy(dtype=bool)
+            idx_parts.append(idx)
+            routes.append(np.where(over, "flagged", "processed").astype(object))
+            reasons.append(np.where(over, "velocity", None).astype(object))
+            counts.append(pos.astype(object))
+            hour = pdf["hour_flag"].to_numpy(dtype=bool)[idx]
             if hour.any():
-                h = c[hour]
-                outs.append(self._emit(h, "flagged", "hour", h["txn_count"].astype("Int64")))
+                h = idx[hour]
+                idx_parts.append(h)
+                routes.append(np.full(len(h), "flagged", dtype=object))
+                reasons.append(np.full(len(h), "hour", dtype=object))
+                counts.append(incoming[h])
             ws, n0 = int(win[-1]), int(pos[-1])
-        top = clock.max()
-        ids = set(rid[clock == top])
+        top = clock[idx_all].max()
+        ids = set(rid[idx_all][clock[idx_all] == top])
         if last_us is not None and top == last_us:
             ids |= last_ids
         self.counter.update((None if ws is None else int(ws), int(n0), int(top), sorted(ids)))
-        yield pd.concat(outs, ignore_index=True)
+        count = np.concatenate(counts)
+        count = [None if (c is None or c is pd.NA or (isinstance(c, float) and np.isnan(c))) else int(c) for c in count]
+        yield self._frame(pdf, np.concatenate(idx_parts), np.concatenate(routes), np.concatenate(reasons), count)
 
     def close(self) -> None:
         pass
