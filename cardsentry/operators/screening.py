@@ -266,3 +266,60 @@ def flagged_twice(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = (
         F.col("txn_count").alias("hour_txn_count"),
         F.col("_n").alias("velocity_txn_count"),
     )
+
+
+def screen_both_modes(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("partition", "offset", "topic"),
+                      record_id: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
+    """Screening under both hour-rule directions in one pass, each output row
+    tagged with its ``mode``.
+
+    Every allowed row is counted as coded, and the rows counted as intended
+    (allowed and not late) are a subset of them in the same (card, period)
+    groups.  One shuffle and one sort therefore serve both: the as-coded
+    position is the dense rank, the intended position a running sum of the
+    not-late rows."""
+    clock = F.col(rules.clock)
+    banned = banned_match(F.col("country"), rules.banned)
+    late = F.coalesce(is_late_night(F.col("purchase_ts"), rules.tz), F.lit(False))
+    staged = df.select("*", banned.alias("_banned"), late.alias("_late")).withColumn(
+        "_window_us", F.when(~F.col("_banned"), window_start_micros(clock, rules.period_ms)))
+    allowed = ~F.col("_banned")
+    # Keys are columns, not expressions, so the second window sees the rows
+    # already clustered and sorted by the first and adds no shuffle.
+    key_exprs = [allowed, F.when(allowed, F.col("card_id")), F.col("_window_us")]
+    key_exprs += [F.when(F.col("_banned"), F.col(c)) for c in record_id]
+    key_names = [f"_k{i}" for i in range(len(key_exprs))]
+    staged = staged.select("*", *[e.alias(n) for e, n in zip(key_exprs, key_names)])
+    w = Window.partitionBy(*key_names).orderBy(clock.asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak])
+    rid = F.struct(*[F.col(c) for c in record_id])
+    staged = staged.select(
+        "*", F.dense_rank().over(w).alias("_n_coded"),
+        F.coalesce(F.lag(rid, 1).over(w) == rid, F.lit(False)).alias("_copy"),
+    ).filter(~F.col("_copy"))
+    staged = staged.withColumn("_n_int", F.sum(F.when(~F.col("_late"), 1).otherwise(0)).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    limit = F.lit(int(rules.max_txns))
+    incoming = F.col("txn_count")
+
+    def outcome(mode, cond, route, reason, n):
+        return F.when(cond, F.struct(F.lit(mode).alias("mode"), route.alias("route"), reason.alias("reason"),
+                                     n.cast("int").alias("n")))
+
+    def counted(mode, n):
+        return outcome(mode, allowed if mode == AS_CODED else allowed & ~F.col("_late"),
+                       F.when(n > limit, F.lit(FLAGGED)).otherwise(F.lit(PROCESSED)),
+                       F.when(n > limit, F.lit(VELOCITY)), n)
+
+    outs = F.array(
+        outcome(AS_CODED, F.col("_banned"), F.lit(FLAGGED), F.lit(COUNTRY), incoming),
+        outcome(AS_CODED, allowed & ~F.col("_late"), F.lit(FLAGGED), F.lit(HOUR), incoming),
+        counted(AS_CODED, F.col("_n_coded")),
+        outcome("intended", F.col("_banned"), F.lit(FLAGGED), F.lit(COUNTRY), incoming),
+        outcome("intended", allowed & F.col("_late"), F.lit(FLAGGED), F.lit(HOUR), incoming),
+        counted("intended", F.col("_n_int")),
+    ).cast("array<struct<mode:string,route:string,reason:string,n:int>>")
+    cols = [c for c in df.columns if c != "txn_count"]
+    out = staged.select(*cols, F.explode(outs).alias("_o")).filter(F.col("_o").isNotNull())
+    select = [F.col("_o.n").alias("txn_count") if c == "txn_count" else F.col(c) for c in df.columns]
+    return out.select(F.col("_o.mode").alias("mode"), *select,
+                      F.col("_o.route").alias("route"), F.col("_o.reason").alias("reason"))

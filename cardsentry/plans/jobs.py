@@ -254,11 +254,12 @@ def active_cards_per_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_counts_by_reason(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome totals per hour-rule mode, route and reason."""
-    recs = _records(spark, folder)
-    coded = R.outcome_counts(P.screen_records(recs, DEPLOYED_RULES)).withColumn("mode", F.lit("as_coded"))
-    intended = R.outcome_counts(P.screen_records(recs, INTENDED_RULES)).withColumn("mode", F.lit("intended"))
-    return coded.unionByName(intended).select("mode", "route", "reason", "rows")
+    """Outcome totals per hour-rule mode, route and reason; both modes come
+    from one screening pass."""
+    from cardsentry.operators.screening import screen_both_modes
+
+    both = screen_both_modes(P.decoded_records(_records(spark, folder)), DEPLOYED_RULES)
+    return R.outcome_counts(both, "mode").select("mode", "route", "reason", "rows")
 
 
 def daily_flag_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,3 +20,9 @@ def test_scan_reads_only_needed_columns(spark, sf01):
     plan = _plan(jobs.card_totals(spark, sf01))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "card_id" in scan and "amount" in scan and "item" not in scan, scan
+
+
+def test_both_modes_share_one_screening_shuffle(spark, sf01):
+    plan = _plan(jobs.flag_counts_by_reason(spark, sf01))
+    hashed = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(hashed) == 2, plan  # the screening window and the final count

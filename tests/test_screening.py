@@ -130,3 +130,17 @@ def test_split_hot_groups_on_the_record_log(spark, odd):
     whole = spark_rows(screen_records(records, split_hot=None))
     sliced = spark_rows(screen_records(records, split_hot=2, hot_sample=1.0))
     assert sliced == whole, diff(sliced, whole)
+
+
+def test_both_modes_in_one_pass_equal_each_mode(spark, odd):
+    from cardsentry.operators.screening import screen_both_modes
+    from cardsentry.plans.pipelines import ROUTED_RECORD_COLUMNS, decoded_records, screen_records
+    from cardsentry.sources.tables import read_table
+    from tests.compare import diff, spark_rows
+
+    records = read_table(spark, odd, "card_records")
+    both = screen_both_modes(decoded_records(records), DEPLOYED_RULES)
+    for rules in (DEPLOYED_RULES, INTENDED_RULES):
+        got = spark_rows(both.filter(F.col("mode") == rules.mode).select(*ROUTED_RECORD_COLUMNS))
+        want = spark_rows(screen_records(records, rules))
+        assert got == want, diff(got, want)
