@@ -12,7 +12,8 @@ numbered by its own task, and ``slice_offsets`` shifts every slice by the
 rows of the earlier slices of its group.  Both small tables are bounded by
 construction (``max_groups`` rows and ``max_groups * max_slices`` rows), so
 broadcasting them is safe at any input size.  The result is exact: slicing
-only changes which task numbers a row, never its number.
+only changes which task numbers a row, never its number, and groups beyond
+the ``max_groups`` largest are numbered whole, exactly as without slicing.
 """
 
 from __future__ import annotations

@@ -29,25 +29,25 @@ def redelivered_records(records: DataFrame) -> DataFrame:
 
 
 def record_issues(records: DataFrame) -> DataFrame:
-    """One row per distinct record with a boolean column per defect (the
-    rejection cause, payload shape, redelivery).  Field types come from a
-    second, schema-free parse (``try_parse_json``) that only this report
-    needs."""
+    """One row per distinct record with its rejection cause and the payload
+    shape flags.  Field types and the key list come from one schema-free
+    parse into ``map<string, variant>`` that only this report needs."""
     distinct = records.dropDuplicates(RECORD_ID)
-    classified = classify_records(distinct)
     text = wire.strip_blanks(F.col("value"))
-    v = F.try_parse_json(text)
-    keys = F.json_object_keys(text)
+    # Parsed in its own projection, so each use below reads the same map.
+    classified = classify_records(distinct).withColumn("_fields", F.from_json(text, "map<string,variant>"))
+    fields = F.col("_fields")
+    keys = F.map_keys(fields)
     # A readable object: outer braces and a key list (null for invalid JSON
     # and for arrays, numbers or strings).
-    as_object = F.coalesce(text.startswith("{") & text.endswith("}") & keys.isNotNull(), F.lit(False))
+    as_object = F.coalesce(text.startswith("{") & text.endswith("}") & fields.isNotNull(), F.lit(False))
 
     def kind(field: str):
-        return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
+        return F.schema_of_variant(fields[field])
 
     unknown = F.exists(keys, lambda k: ~k.isin(WIRE_NAMES))
     amount_present = F.array_contains(keys, "amount")
-    flags = classified.select(
+    return classified.select(
         "key", "value", *RECORD_ID, "log_ts", "cause",
         as_object.alias("_obj"),
         (kind("amount") == "STRING").alias("_amount_text"),
@@ -55,7 +55,6 @@ def record_issues(records: DataFrame) -> DataFrame:
         (kind("purchaseDate") == "STRING").alias("_date_text"),
         unknown.alias("_unknown"),
     )
-    return flags
 
 
 def card_record_quality(records: DataFrame) -> DataFrame:
