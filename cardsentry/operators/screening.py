@@ -113,8 +113,8 @@ def _screen_plan(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str],
 
     ``split_hot`` (a row count) numbers each (card, period) group larger
     than that in time slices on separate tasks; ``hot_list`` gives those
-    groups directly, as rows of (card_id, _window_us, _slices).  Not combined
-    with restored counts.  See ``cardsentry.operators.hotgroups``."""
+    groups directly, as rows of (card_id, _window_us, _slices).  See
+    ``cardsentry.operators.hotgroups``."""
     clock = F.col(rules.clock)
     if count_all:
         banned = F.lit(False)
@@ -142,7 +142,7 @@ def _screen_plan(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str],
         )
         staged = staged.unionByName(markers, allowMissingColumns=True)
 
-    sliced = (split_hot is not None or hot_list is not None) and initial_counts is None
+    sliced = split_hot is not None or hot_list is not None
     staged = staged.withColumn("_slice", F.lit(0))
     if sliced and hot_list is None:
         # The pre-pass returns at most MAX_HOT_GROUPS rows; without a hot
@@ -155,12 +155,22 @@ def _screen_plan(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str],
     if sliced:
         hot = df.sparkSession.createDataFrame(hot_list, "card_id string, _window_us long, _slices int")
         staged = staged.drop("_slice").join(F.broadcast(hot), ["card_id", "_window_us"], "left")
-        staged = staged.withColumn("_slice", F.when(
+        # A restored count's marker row stays in the first slice, ahead of
+        # the group's rows there.
+        staged = staged.withColumn("_slice", F.when(F.col("_base").isNotNull(), F.lit(0)).when(
             F.col("_counted"), slice_of(clock, F.col("_window_us"), F.col("_slices"), rules.period_ms)
         ).otherwise(F.lit(0)))
-        hot_counted = staged.filter(F.col("_counted") & F.col("_slices").isNotNull())
+        hot_counted = staged.filter(F.col("_counted") & F.col("_slices").isNotNull() & F.col("_base").isNull())
         offsets = slice_offsets(hot_counted.select("card_id", "_window_us", "_slice", *(record_id or [])),
                                 distinct=record_id)
+        if initial_counts is not None:
+            # Later slices also start after the restored count.
+            bases = staged.filter(F.col("_base").isNotNull() & F.col("_slices").isNotNull()).select(
+                "card_id", "_window_us", F.col("_base").alias("_restored"))
+            offsets = offsets.join(bases, ["card_id", "_window_us"], "left").select(
+                "card_id", "_window_us", "_slice",
+                (F.col("_offset") + F.when(F.col("_slice") > 0, F.coalesce(F.col("_restored"), F.lit(0)))
+                 .otherwise(F.lit(0))).alias("_offset"))
         staged = staged.drop("_slices")
 
     # Counted rows cluster by (card, period); every other row clusters by its

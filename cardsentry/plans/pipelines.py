@@ -47,13 +47,12 @@ def screen_records(records: DataFrame, rules: ScreenRules = DEPLOYED_RULES,
     copies of a record count once; redelivered records (new offsets) count
     separately.  ``initial_counts`` (card_id, window_start, txn_count)
     continues counts from restored counter state.  Card periods above
-    ``split_hot`` records (arrival clock, no restored counts; sized from a
-    ``hot_sample`` fraction of the log) are numbered in time slices on
+    ``split_hot`` records (arrival clock; sized from a ``hot_sample``
+    fraction of the log) are numbered in time slices on
     several tasks; None turns that off."""
     txns = decoded_records(records, rules)
     hot_list = None
-    if (split_hot is not None and initial_counts is None and rules.clock == "arrival_ts"
-            and may_hold_hot_group(records, split_hot)):
+    if split_hot is not None and rules.clock == "arrival_ts" and may_hold_hot_group(records, split_hot):
         hot_list = hot_groups_in_log(records, rules.period_ms, min_rows=split_hot, fraction=hot_sample)
     out = screen(txns, rules, tiebreak=("partition", "offset", "topic"), record_id=RECORD_ID,
                  initial_counts=initial_counts, hot_list=hot_list)

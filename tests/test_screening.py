@@ -144,3 +144,18 @@ def test_both_modes_in_one_pass_equal_each_mode(spark, odd):
         got = spark_rows(both.filter(F.col("mode") == rules.mode).select(*ROUTED_RECORD_COLUMNS))
         want = spark_rows(screen_records(records, rules))
         assert got == want, diff(got, want)
+
+
+def test_split_hot_groups_with_restored_counts(spark, odd):
+    """Resumed screening with forced slicing equals resumed screening with
+    every card period numbered whole."""
+    from cardsentry.operators.state import restore_counter_state
+    from cardsentry.plans.pipelines import screen_records
+    from cardsentry.sources.tables import read_table
+    from tests.compare import diff, spark_rows
+
+    records = read_table(spark, odd, "card_records")
+    state = restore_counter_state(read_table(spark, odd, "counter_changelog"))
+    whole = spark_rows(screen_records(records, initial_counts=state, split_hot=None))
+    sliced = spark_rows(screen_records(records, initial_counts=state, split_hot=2, hot_sample=1.0))
+    assert sliced == whole, diff(sliced, whole)
