@@ -56,15 +56,31 @@ _SHORT = _powers(4096)
 
 def word_hashes(text: bytes | None) -> np.ndarray:
     """A 64-bit hash of each word, in order; equal words have equal hashes."""
+    values, _, first = _word_bytes(text)
+    return mixed(np.add.reduceat(values, first)) if len(first) else values
+
+
+def word_and_stem_hashes(text: bytes | None, sizes: tuple[int, ...]) -> list[np.ndarray]:
+    """The words' hashes and, for each size, those of their first bytes."""
+    values, place, first = _word_bytes(text)
+    if not len(first):
+        return [values]
+    stems = [np.add.reduceat(np.where(place < n, values, 0), first) + np.uint64(n) for n in sizes]
+    return [mixed(np.add.reduceat(values, first)), *map(mixed, stems)]
+
+
+def _word_bytes(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each byte inside words a value of byte and place, and the place; and
+    where each word starts among them."""
     data = np.frombuffer(text or b"", np.uint8)
     inside = np.flatnonzero(~WHITE[data])
     if not len(inside):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     first = np.concatenate(([0], np.flatnonzero(np.diff(inside) > 1) + 1))
     sizes = np.diff(first, append=len(inside))
     powers = _SHORT if sizes.max() <= len(_SHORT) else _powers(sizes.max())
     place = np.arange(len(inside)) - np.repeat(first, sizes)
-    return mixed(np.add.reduceat(_BYTES[data[inside]] * powers[place], first))
+    return _BYTES[data[inside]] * powers[place], place, first
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
