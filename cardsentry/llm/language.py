@@ -33,6 +33,8 @@ MAX_LANGUAGES = 100
 LANDMARKS = 40
 RIDGE = 1e-3
 UNKNOWN = "und"
+#: Texts are kept from this score on: short ones in a known language stay above.
+MIN_SCORE = 0.3
 #: N-grams seen in fewer training texts than this are left out of the products.
 MIN_TEXTS = 2
 #: Texts scored in one matrix product.
@@ -154,8 +156,8 @@ def document_languages(docs: DataFrame) -> DataFrame:
             .select("doc_id", "held_out", "l.*"))
 
 
-def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """The documents that some language's classifier accepts, as they came."""
+def keep_identified(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The documents in a language that the classifier knows, as they came."""
     language = language_column(docs.sparkSession, fit(docs.filter(~held_out(F.col("doc_id")))))
     found = language(F.col("text"))
     return docs.withColumn("_found", found).filter(
