@@ -5,7 +5,9 @@ they are in all documents, two sets of the wanted similarity share one of their
 first n-grams, the prefix.  Steps:
 
 1. Documents with equal sets are one from here on.
-2. Prefix n-grams meet by a shuffle; those of one set alone go.
+2. Prefix n-grams meet by a shuffle.  Sets go that share too few of them with
+   sets of about their size.  (Prefixes are a little longer than they must be, so
+   that similar long sets share several.)
 3. N-grams that the same sets share go to one lane, named after the n-gram that
    most of these sets have as their most frequent one.  Two sets that share a
    prefix n-gram thus share a lane.
@@ -26,6 +28,7 @@ told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,6 +47,7 @@ SLICES = 16
 #: A bin is overfull at so many times the mean count.
 OVERFULL = 8
 SALTS = 1024
+SHARED_ONE_IN = 20
 #: N-grams in a block, and those that each set counts for beside its own.
 BLOCK_GRAMS = 1_000_000
 SET_COST = 400
@@ -59,8 +63,14 @@ def set_hash(grams: np.ndarray) -> int:
     return int(mixed(np.array([mixed(grams).sum() + np.uint64(len(grams))], np.uint64)).view(np.int64)[0])
 
 
+def least_shared(n: int) -> int:
+    """Prefix n-grams that a set has in common with each similar one of at least
+    its size: long sets must agree in more than one, which chance seldom gives."""
+    return 1 + n // SHARED_ONE_IN
+
+
 def prefix_length(n: int, percent: int = PERCENT) -> int:
-    return n - -(-percent * n // 100) + 1 if n else 0
+    return n - -(-percent * n // 100) + least_shared(n) if n else 0
 
 
 class RareFirst:
@@ -114,14 +124,14 @@ def document_sets(docs: DataFrame, words: int = WORDS) -> tuple[DataFrame, RareF
 
 
 def prefix_rows(docs: DataFrame, order: RareFirst, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """(gram, salt, set) for each n-gram of each set's prefix."""
+    """(gram, salt, set, n) for each n-gram of each set's prefix."""
     spark = docs.sparkSession
     shared_order = spark.sparkContext.broadcast(order)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, seen = shared_order.value, set()
         for batch in batches:
-            grams, salts, sets = [], [], []
+            grams, salts, sets, sizes = [], [], [], []
             for text in utf8(batch.column(0)):
                 own = ngram_set(text, words)
                 name = set_hash(own)
@@ -129,7 +139,8 @@ def prefix_rows(docs: DataFrame, order: RareFirst, words: int = WORDS, percent:
                     continue
                 if len(seen) < 1_000_000:
                     seen.add(name)
-                p = prefix_length(len(own), percent)
+                p = min(len(own), prefix_length(len(own), percent))
+                sizes.append(np.full(p, len(own), np.int32))
                 own, overfull = rank.sort(own)
                 grams.append(own[:p])
                 salts.append(np.where(overfull[:p], 1 + name % SALTS, 0))
@@ -137,18 +148,33 @@ def prefix_rows(docs: DataFrame, order: RareFirst, words: int = WORDS, percent:
             if grams:
                 yield pa.record_batch([pa.array(np.concatenate(grams).view(np.int64)),
                                        pa.array(np.concatenate(salts).astype(np.int32)),
-                                       pa.array(np.concatenate(sets))], ["gram", "salt", "set"])
-
-    return map_batches(docs.filter("doc_id is not null").select("text"), prefixes, "gram long, salt int, set long")
-
-
-def lanes(prefixes: DataFrame) -> DataFrame:
+                                       pa.array(np.concatenate(sets)), pa.array(np.concatenate(sizes))],
+                                      ["gram", "salt", "set", "n"])
+
+    return map_batches(docs.filter("doc_id is not null").select("text"), prefixes,
+                       "gram long, salt int, set long, n int")
+
+
+def shared_prefixes(prefixes: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(gram, set, sets) for sets that may have a similar one: enough of their
+    prefix n-grams occur in other sets of about their size.  ``sets`` is how many
+    sets have the n-gram."""
+    several = lambda *keys: (F.min("set").over(Window.partitionBy(*keys))
+                             != F.max("set").over(Window.partitionBy(*keys))) | (F.col("salt") > 0)
+    held = F.count("*").over(Window.partitionBy("gram", "salt")) * F.when(F.col("salt") > 0, SALTS).otherwise(1)
+    shared = prefixes.select("*", held.alias("sets"), several("gram", "salt").alias("several")).filter("several")
+    # Similar sets differ by less than one size class, so they meet in a class
+    # or between two.
+    size_class = F.floor(F.log("n") / math.log(100 / percent + 0.01))
+    alike = (shared.withColumn("class", F.explode(F.array(size_class, size_class + 1)))
+             .select("gram", "set", "n", "sets", several("gram", "salt", "class").alias("several")).filter("several")
+             .groupBy("set", "gram", "n").agg(F.max("sets").alias("sets")))
+    enough = F.count("*").over(Window.partitionBy("set")) >= 1 + F.floor(F.ceil(F.col("n") * percent / 100) / SHARED_ONE_IN)
+    return alike.select("gram", "set", "sets", enough.alias("enough")).filter("enough").drop("enough")
+
+
+def lanes(shared: DataFrame) -> DataFrame:
     """(set, lane): two sets that share a prefix n-gram share a lane."""
-    group = Window.partitionBy("gram", "salt")
-    shared = store(prefixes.select(
-        "gram", "set", "salt", (F.min("set").over(group) != F.max("set").over(group)).alias("several"),
-        (F.count("*").over(group) * F.when(F.col("salt") > 0, SALTS).otherwise(1)).alias("sets"))
-        .filter("several or salt > 0").select("gram", "set", "sets"), "shared-ngrams")
     own = Window.partitionBy("set")
     marked = shared.withColumn("top", F.max(F.struct("sets", "gram")).over(own)["gram"])
     lane = (marked.groupBy("gram", "top").count().groupBy("gram")
@@ -160,7 +186,8 @@ def similar_sets(docs: DataFrame, sets: DataFrame, order: RareFirst, words: int
                  percent: int = PERCENT) -> DataFrame:
     """Links (a, b) between different sets that tie together all similar ones."""
     first = sets.filter("doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
-    members = store(lanes(prefix_rows(docs, order, words, percent)).join(first, "set"), "lanes")
+    shared = store(shared_prefixes(prefix_rows(docs, order, words, percent), percent), "shared-ngrams")
+    members = store(lanes(shared).join(first, "set"), "lanes")
     blocks = (members.groupBy("lane").agg(F.count("*").alias("sets"), F.sum(F.col("n") + SET_COST).alias("cost"))
               .filter("sets > 1").select("lane", F.ceil(F.col("cost") / BLOCK_GRAMS).cast("int").alias("blocks")))
     places = (members.join(blocks, "lane").groupBy("doc_id", "set")
@@ -204,7 +231,7 @@ def links_within(names: list[int], grams: list[np.ndarray], lane_lists: list[lis
     lane_sets = [frozenset(lane_lists[i]) for i in order]
     side = np.array([sides[i] for i in order]) if sides else None
     size = np.array([len(g) for g in grams])
-    prefix = np.array([prefix_length(n, percent) for n in size])
+    prefix = np.array([min(n, prefix_length(n, percent)) for n in size.tolist()])
     # Where each prefix n-gram occurs: sorted by n-gram, then by set.
     entry = np.concatenate([g[:p] for g, p in zip(grams, prefix, strict=True)])
     owner = np.repeat(np.arange(len(names)), prefix)
