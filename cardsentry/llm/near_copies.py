@@ -29,15 +29,15 @@ told apart by 64-bit hashes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.llm.components import components
-from cardsentry.llm.shared import map_batches, store
+from cardsentry.llm.shared import map_batches, store, text_column
 from cardsentry.llm.words import lowered, mixed, utf8, window_hashes, word_hashes
 
 WORDS = 5
@@ -48,6 +48,8 @@ SLICES = 16
 OVERFULL = 8
 SALTS = 1024
 SHARED_ONE_IN = 20
+#: Bits of the filter of documents with a possible partner (2 MB).
+FILTER_BITS = 24
 #: N-grams in a block, and those that each set counts for beside its own.
 BLOCK_GRAMS = 1_000_000
 SET_COST = 400
@@ -182,6 +184,27 @@ def lanes(shared: DataFrame) -> DataFrame:
     return shared.join(lane, "gram").select("set", "lane").distinct()
 
 
+def possible_ids(rows: DataFrame) -> Callable[[Column], Column]:
+    """A column function that is true for all ids in ``rows`` and few others, so
+    that a join need not shuffle the texts of documents without a partner.  Its
+    bits have a fixed size; the more ids there are, the less it leaves out."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
+    words = (rows.groupBy(F.floor(bit / 32).cast("int").alias("word"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(xxhash64(doc_id), {1 << FILTER_BITS}) % 32))")).alias("bits"))
+             .toArrow())
+    bits = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared_bits = rows.sparkSession.sparkContext.broadcast(bits)
+
+    def maybe(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        found = shared_bits.value[at >> 5] >> (at & 31).astype(np.uint32) & np.uint32(1)
+        return pa.StructArray.from_arrays([pa.array(found.astype(bool))], names=["maybe"])
+
+    column = text_column(rows.sparkSession, maybe, "struct<maybe:boolean>")
+    return lambda key: column(F.pmod(F.xxhash64(key), F.lit(1 << FILTER_BITS)))
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame, order: RareFirst, words: int = WORDS,
                  percent: int = PERCENT) -> DataFrame:
     """Links (a, b) between different sets that tie together all similar ones."""
@@ -192,8 +215,10 @@ def similar_sets(docs: DataFrame, sets: DataFrame, order: RareFirst, words: int
               .filter("sets > 1").select("lane", F.ceil(F.col("cost") / BLOCK_GRAMS).cast("int").alias("blocks")))
     places = (members.join(blocks, "lane").groupBy("doc_id", "set")
               .agg(F.sort_array(F.collect_list(F.struct("lane", "blocks"))).alias("lanes")))
-    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(places, "doc_id")
-             .select("text", "set", "lanes"))
+    places = store(places, "lanes-of-sets")
+    wanted = possible_ids(places)
+    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(wanted(F.col("doc_id"))["maybe"])
+             .join(places, "doc_id").select("text", "set", "lanes"))
     shared_order = docs.sparkSession.sparkContext.broadcast(order)
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
