@@ -40,7 +40,10 @@ def _words(text: Column) -> Column:
 def domain_terms(docs: DataFrame, domain: str) -> tuple[list[str], list[float], DataFrame | None]:
     """The domains, their shares, and (word, weights): how much more often than
     elsewhere each domain has the word, as logarithms."""
+    # A hash leaves about twice the wanted rows before they are put in order.
+    share = min(1.0, 2 * LABELLED_ROWS / max(1, docs.filter(F.col(domain).isNotNull()).count()))
     labelled = (docs.select("doc_id", F.col("text"), F.col(domain).cast("string").alias("domain")).dropna()
+                .filter(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 20)) < share * (1 << 20))
                 .orderBy(F.xxhash64("doc_id", "text"), "domain").limit(LABELLED_ROWS))
     rows = store(labelled.select("domain", F.array_distinct(_words(F.col("text"))).alias("words")), "labelled-words")
     sizes = rows.groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(MAX_DOMAINS).collect()
