@@ -32,24 +32,18 @@ SUMMARY_FIELDS = [
     ("totalNumberOfTransactions", "total_txns"),
 ]
 
-CORRUPT = "_corrupt"
-
 # The fixed payload schema used to read the log.  Every field is read as text
 # so that a number and a numeric string are both accepted and then converted
 # (and rejected) under our own rules rather than the JSON reader's.
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(w, T.StringType(), True) for w, _ in TRANSACTION_FIELDS]
-    + [T.StructField(CORRUPT, T.StringType(), True)]
-)
-
-# ISO-8601 forms accepted for purchaseDate: offset as +hhmm, +hh:mm or Z,
-# with or without milliseconds.
-ISO_PATTERNS = [
-    "yyyy-MM-dd'T'HH:mm:ss.SSSZ",
-    "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
-    "yyyy-MM-dd'T'HH:mm:ssZ",
-    "yyyy-MM-dd'T'HH:mm:ssXXX",
-]
+PAYLOAD_SCHEMA = T.StructType([T.StructField(w, T.StringType(), True) for w, _ in TRANSACTION_FIELDS])
+
+# ISO-8601 date and time with an offset; seconds, their fraction and the
+# offset's minutes may be left out.
+ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$"
+
+# A number, and the largest amount: money sums hold a billion of these.
+NUMBER = r"^\s*[+-]?(\d+[.]?\d*|[.]\d+)([eE][+-]?\d+)?\s*$"
+MAX_AMOUNT = 1e20
 
 # Epoch milliseconds a TIMESTAMP can hold: years 0001 to 9999.
 _MIN_MILLIS = -62_135_596_800_000
@@ -64,21 +58,29 @@ def strip_blanks(value: Column) -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """Struct of the eight payload fields as text plus ``_corrupt``, which is
-    set when ``text`` is not valid JSON or not a JSON object."""
-    return F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    """The payload fields as text, in an array of exactly one element if
+    ``text`` is one JSON object.  Inside brackets, nothing may follow the object:
+    the JSON reader would stop at its end and overlook the rest."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA),
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 def read_amount(text: Column) -> Column:
-    """A JSON number or numeric string as a double; null when unreadable."""
-    return text.try_cast("double")
+    """A JSON number or numeric text as a double; null when unreadable, not
+    finite or beyond what money sums can hold."""
+    amount = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    return F.when(F.abs(amount) <= MAX_AMOUNT, amount)
 
 
 def read_epoch_or_iso(text: Column) -> Column:
     """purchaseDate as a TIMESTAMP: integer epoch milliseconds, or ISO-8601
     text with an offset.  Null when unreadable."""
     millis = text.try_cast("long")
-    iso = F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in ISO_PATTERNS])
+    full = F.regexp_replace(text, r"T(\d\d:\d\d)(?=[Z+-])", "T$1:00")
+    full = F.regexp_replace(full, r"([.]\d{6})\d+", "$1")
+    full = F.regexp_replace(full, r"(T.*[+-]\d\d)$", "$1:00")
+    full = F.regexp_replace(full, r"(T.*[+-]\d\d)(\d\d)$", "$1:$2")
+    iso = F.when(text.rlike(ISO_TIME), full.try_cast("timestamp"))
     in_range = millis.between(F.lit(_MIN_MILLIS), F.lit(_MAX_MILLIS))
     return F.when(millis.isNull(), iso).when(in_range, F.timestamp_millis(millis))
 

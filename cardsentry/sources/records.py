@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions import wire
 from cardsentry.operators.rules import BANNED_COUNTRIES
-from cardsentry.sources.tables import spread_small_input
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -54,29 +53,28 @@ def classify_records(records: DataFrame, banned: Sequence[str] = BANNED_COUNTRIE
     (key, value, log_ts) so that one pass can feed both the typed and the
     quarantine output.
     """
-    records = spread_small_input(records)
     text = wire.strip_blanks(F.col("value"))
     parsed = records.select("*", text.alias("_text")).withColumn("_p", wire.parse_payload(F.col("_text")))
-    amount_txt = F.col("_p.amount")
-    date_txt = F.col("_p.purchaseDate")
-    count_txt = F.col("_p.noOfTransactions")
+    payload = F.get(F.col("_p"), F.lit(0))
+    amount_txt = payload["amount"]
+    date_txt = payload["purchaseDate"]
+    count_txt = payload["noOfTransactions"]
     amount = wire.read_amount(amount_txt)
     purchase_ts = wire.read_epoch_or_iso(date_txt)
     txn_count = wire.read_count(count_txt)
     is_object = (
         F.col("_text").startswith("{")
-        & F.col("_text").endswith("}")
-        & F.col("_p").isNotNull()
-        & F.col(f"_p.{wire.CORRUPT}").isNull()
+        & (F.size("_p") == 1)
+        & payload.isNotNull()
     )
     fields = F.struct(
-        F.col("_p.creditCardId").alias("card_id"),
-        F.col("_p.itemPurchased").alias("item"),
+        payload["creditCardId"].alias("card_id"),
+        payload["itemPurchased"].alias("item"),
         amount.alias("_amount"),
         purchase_ts.alias("purchase_ts"),
-        F.col("_p.zipCode").alias("zip_code"),
-        F.col("_p.countryOfTransaction").alias("country"),
-        F.col("_p.storeId").alias("store_id"),
+        payload["zipCode"].alias("zip_code"),
+        payload["countryOfTransaction"].alias("country"),
+        payload["storeId"].alias("store_id"),
         txn_count.alias("txn_count"),
         amount_txt.isNotNull().alias("_has_amount"),
         date_txt.isNotNull().alias("_has_date"),

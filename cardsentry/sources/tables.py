@@ -79,21 +79,6 @@ def read_txns(spark: SparkSession, source: str, streaming: bool = False,
     return _read(spark, source, TXN_SCHEMA, streaming, max_files_per_trigger)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input that scans in fewer tasks than there are cores.
-
-    A small table (one file, one row group) scans in one task; before an
-    expensive per-row step such as the JSON parse it is redistributed round
-    robin.  Large inputs already scan in many tasks and pass unchanged, so
-    this never adds a shuffle at scale."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def _read(spark, source, schema, streaming, max_files_per_trigger):
     if not streaming:
         return spark.read.schema(schema).parquet(source)
@@ -111,13 +96,13 @@ def _read(spark, source, schema, streaming, max_files_per_trigger):
 def kafka_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
     """Options for reading the record log straight from its topic with the
     Kafka source (``spark.readStream.format("kafka").options(**opts)``),
-    from the earliest offset.  The source's columns map onto the record
+    from the earliest offset.  A run fails if offsets have expired unread.  The source's columns map onto the record
     schema with ``records_from_kafka``."""
     return {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
 
 

@@ -33,10 +33,6 @@ from cardsentry.streaming.shipping import ship_package
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Copies of a record carry the same log time; a copy arriving this long after
-# the newest log time seen is no longer recognised (and is dropped as late).
-DEFAULT_COPY_HORIZON = "1 hour"
-
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Prepare a session for ``transformWithState`` queries: keyed state
@@ -98,7 +94,8 @@ def screen_stream(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES, id_cols=
     proc = ScreeningProcessor([c for c in passthrough if c != "txn_count"], rules.max_txns,
                               rules.period_ms * MICROS_PER_MILLI, list(tiebreak), ttl_ms)
     routed = staged.groupBy("grp_key").transformWithStateInPandas(
-        statefulProcessor=proc, outputStructType=out_schema, outputMode="Append", timeMode="None"
+        statefulProcessor=proc, outputStructType=out_schema, outputMode="Append",
+        timeMode="None" if ttl_ms is None else "ProcessingTime",
     )
     back = [F.timestamp_micros(c.replace("_ts", "_us")).alias(c) if c in _TS_COLS else F.col(c) for c in columns]
     return routed.select(*back, "route", "reason")
@@ -114,8 +111,9 @@ def running_count_stream(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES) -
 
 
 def screened_records_stream(records: DataFrame, rules: ScreenRules = DEPLOYED_RULES) -> DataFrame:
-    """Decode a stream of raw records and screen it."""
-    valid = classify_records(records, rules.banned).filter(F.col("cause").isNull()).select(*DECODED_COLUMNS)
+    """Decode a stream of raw records and screen it; a record that is read again
+    in a later batch changes nothing."""
+    valid = classify_records(distinct_records(records), rules.banned).filter(F.col("cause").isNull()).select(*DECODED_COLUMNS)
     return screen_stream(valid, rules).select(*ROUTED_RECORD_COLUMNS)
 
 
@@ -139,17 +137,20 @@ def start_stateful_screening(txns: DataFrame, sink: str, checkpoint: str, rules:
 
 # --- ingest and audit ---------------------------------------------------------
 
-def _distinct_records(records: DataFrame, horizon: str) -> DataFrame:
-    return records.withWatermark("log_ts", horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Each record once, however late a copy comes.  There is no watermark, as log
+    partitions may lag behind each other without bound; the ids seen so far are
+    kept on disk by the state store."""
+    use_rocksdb_state(records.sparkSession)
+    return records.dropDuplicates(RECORD_ID)
 
 
 def start_ingest(records: DataFrame, typed_sink: str, quarantine_sink: str, checkpoint: str,
-                 horizon: str = DEFAULT_COPY_HORIZON, available_now: bool = False,
-                 interval: str = "10 seconds") -> tuple[StreamingQuery, StreamingQuery]:
+                 available_now: bool = False, interval: str = "10 seconds") -> tuple[StreamingQuery, StreamingQuery]:
     """Decode a record stream into a typed sink and a quarantine sink (two
-    queries with their own checkpoints); copies of a record within
-    ``horizon`` of log time are written once."""
-    classified = classify_records(_distinct_records(records, horizon))
+    queries with their own checkpoints); copies of a record are
+    written once."""
+    classified = classify_records(distinct_records(records))
     typed = classified.filter(F.col("cause").isNull()).select(*DECODED_COLUMNS)
     rejected = classified.filter(F.col("cause").isNotNull()).select(*QUARANTINE_COLUMNS)
     queries = []
@@ -159,11 +160,11 @@ def start_ingest(records: DataFrame, typed_sink: str, quarantine_sink: str, chec
     return queries[0], queries[1]
 
 
-def start_audit(records: DataFrame, sink: str, checkpoint: str, horizon: str = DEFAULT_COPY_HORIZON,
+def start_audit(records: DataFrame, sink: str, checkpoint: str,
                 available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
     """The audit listener as its own query: one line per record, nothing
     decoded, so no payload can stop it."""
-    lines = _distinct_records(records, horizon).select(*RECORD_ID, audit_line().alias("line"))
+    lines = distinct_records(records).select(*RECORD_ID, audit_line().alias("line"))
     w = lines.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start(sink)
 

@@ -41,6 +41,18 @@ CASES = [
     (20, GOOD.replace('"purchaseDate":1704151800000', '"purchaseDate":null').replace("Egypt", "afghanistan"), "null_date"),
     (21, GOOD.replace('"amount":12.5,', ''), None),
     (22, GOOD.replace('{', '{"channel":"web","device":{"id":"d-1"},"tags":["a"],', 1), None),
+    (24, GOOD + GOOD, "malformed"),
+    (25, GOOD + "," + GOOD, "malformed"),
+    (26, GOOD + "}", "malformed"),
+    (27, GOOD + " junk}", "malformed"),
+    (28, GOOD.replace('"', "'"), "malformed"),
+    (29, GOOD.replace('1704151800000', '"2024-01-01T23:30:00.123456+00:00"'), None),
+    (30, GOOD.replace('1704151800000', '"2024-01-02T00:30+01"'), None),
+    (31, GOOD.replace('1704151800000', '"2024-01-01T23:30:00"'), "malformed"),
+    (32, GOOD.replace('12.5', '"NaN"'), "malformed"),
+    (33, GOOD.replace('12.5', '"Infinity"'), "malformed"),
+    (34, GOOD.replace('12.5', '"12.5d"'), "malformed"),
+    (35, GOOD.replace('12.5', '1e40'), "malformed"),
     (23, GOOD.replace('"countryOfTransaction":"Egypt"', '"countryOfTransaction":""'), None),
 ]
 
@@ -67,6 +79,8 @@ def test_decoded_fields(classified):
     assert r[9]["amount"] == 12.5
     assert r[11]["purchase_ts"] == dt.datetime(2024, 1, 1, 23, 30)
     assert r[21]["amount"] == 0.0
+    assert r[29]["purchase_ts"] == dt.datetime(2024, 1, 1, 23, 30, 0, 123456)
+    assert r[30]["purchase_ts"] == dt.datetime(2024, 1, 1, 23, 30)
     assert r[23]["country"] == ""
     assert r[1]["arrival_ts"] == T0.replace(tzinfo=None)
 

@@ -121,3 +121,37 @@ def test_window_monitor_and_alert_streams_equal_batch(spark, odd):
     alerts = sj.velocity_alerts_stream(spark, odd)
     breaches = velocity_breaches(batch, DEPLOYED_RULES)
     assert spark_rows(alerts.select(*breaches.columns)) == spark_rows(breaches)
+
+
+def test_ingest_and_audit_lose_nothing_when_partitions_lag(spark, odd, tmp_path):
+    """One file for each log partition, so that every later file is days behind
+    the newest log time; the last file is a copy of the first.  The queries stop
+    halfway and go on from their checkpoints."""
+    log = read_table(spark, odd, "card_records")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    parts = [r["partition"] for r in log.select("partition").distinct().orderBy("partition").collect()]
+
+    def land(name: str, partition: int) -> None:
+        log.filter(F.col("partition") == partition).coalesce(1).write.parquet(str(tmp_path / name))
+        _move_in(str(tmp_path / name), str(inbox))
+
+    def drain() -> None:
+        records = lambda: read_records(spark, str(inbox), streaming=True, max_files_per_trigger=1)
+        out = {n: str(tmp_path / n) for n in ("typed", "quarantine", "audit", "ckpt", "ckpt-audit")}
+        for q in (*sj.start_ingest(records(), out["typed"], out["quarantine"], out["ckpt"], available_now=True),
+                  sj.start_audit(records(), out["audit"], out["ckpt-audit"], available_now=True)):
+            q.awaitTermination()
+
+    half = len(parts) // 2
+    for p in parts[:half]:
+        land(f"first-{p}", p)
+    drain()
+    for p in parts[half:]:
+        land(f"second-{p}", p)
+    land("again", parts[0])
+    drain()
+    for sink, job in (("typed", jobs.decode_card_records), ("quarantine", jobs.quarantine_card_records),
+                      ("audit", jobs.audit_records)):
+        want = job(spark, odd)
+        assert spark_rows(spark.read.parquet(str(tmp_path / sink)).select(*want.columns)) == spark_rows(want), sink
