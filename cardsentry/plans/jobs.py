@@ -185,7 +185,7 @@ def mark_repeat_card(spark: SparkSession, folder: str) -> DataFrame:
 
 def velocity_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged rows and cards for every velocity limit from 1 to 50."""
-    return R.velocity_threshold_sweep(P.screen_stateful(_txns(spark, folder), DEPLOYED_RULES))
+    return R.velocity_threshold_sweep(R.counted_periods(_txns(spark, folder), DEPLOYED_RULES))
 
 
 # --- exports ----------------------------------------------------------------
@@ -228,6 +228,14 @@ def _screened(spark: SparkSession, folder: str) -> DataFrame:
     return P.screen_records(_records(spark, folder), DEPLOYED_RULES)
 
 
+def _valid(spark: SparkSession, folder: str) -> DataFrame:
+    return decode_transactions(_records(spark, folder), dedupe=False)[0]
+
+
+def _counted_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return R.counted_periods(R.allowed_records(_valid(spark, folder), DEPLOYED_RULES), DEPLOYED_RULES)
+
+
 def velocity_breaches(spark: SparkSession, folder: str) -> DataFrame:
     """Card periods over the velocity limit."""
     return R.velocity_breaches(_screened(spark, folder), DEPLOYED_RULES)
@@ -235,22 +243,22 @@ def velocity_breaches(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_peak_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's busiest counting period."""
-    return R.card_peak_velocity(_screened(spark, folder), DEPLOYED_RULES)
+    return R.card_peak_velocity(_counted_periods(spark, folder))
 
 
 def top_velocity_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred cards with the most velocity flags."""
-    return R.top_velocity_cards(_screened(spark, folder), 100)
+    return R.top_velocity_cards(_counted_periods(spark, folder), DEPLOYED_RULES, 100)
 
 
 def banned_country_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Cards with purchases in banned countries."""
-    return R.banned_country_cards(_screened(spark, folder))
+    return R.banned_country_cards(_valid(spark, folder), DEPLOYED_RULES)
 
 
 def active_cards_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Counter-state size per counting period."""
-    return R.active_cards_per_window(_screened(spark, folder), DEPLOYED_RULES)
+    return R.active_cards_per_window(_counted_periods(spark, folder), DEPLOYED_RULES)
 
 
 def flag_counts_by_reason(spark: SparkSession, folder: str) -> DataFrame:

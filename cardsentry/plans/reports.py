@@ -15,7 +15,7 @@ from cardsentry.functions.money import exact_sum
 from cardsentry.functions.timecols import MICROS_PER_SECOND, is_late_night, local_hour, utc_date, window_start
 from cardsentry.operators.rules import BANNED_COUNTRIES, ScreenRules
 from cardsentry.operators.screening import COUNTRY, FLAGGED, HOUR, PROCESSED, VELOCITY
-from cardsentry.sources.records import banned_match
+from cardsentry.sources.records import banned_match, drop_record_copies
 
 
 def _count() -> F.Column:
@@ -31,6 +31,21 @@ def counted_rows(screened: DataFrame) -> DataFrame:
     return screened.filter((F.col("route") == PROCESSED) | (F.col("reason") == VELOCITY))
 
 
+def counted_periods(transactions: DataFrame, rules: ScreenRules) -> DataFrame:
+    """Per card and counting period, how many rows the velocity counter counts.
+
+    A row's position within its period never matters to a report that only needs
+    totals: a period with n counted rows has n less the limit velocity flags."""
+    return transactions.filter(F.col("card_id").isNotNull()).groupBy(
+        "card_id", window_start(rules.clock, rules.period_ms).alias("window_start")).agg(_count().alias("counted"))
+
+
+def allowed_records(valid: DataFrame, rules: ScreenRules) -> DataFrame:
+    """Distinct valid records outside the banned countries: as coded, the ones
+    that are counted."""
+    return drop_record_copies(valid.filter(~banned_match(F.col("country"), rules.banned)))
+
+
 def card_window_counts(screened: DataFrame, rules: ScreenRules) -> DataFrame:
     """Per card and counting period: counted rows and the first velocity flag."""
     counted = counted_rows(screened)
@@ -53,11 +68,10 @@ def velocity_breaches(screened: DataFrame, rules: ScreenRules) -> DataFrame:
     )
 
 
-def card_peak_velocity(screened: DataFrame, rules: ScreenRules) -> DataFrame:
+def card_peak_velocity(periods: DataFrame) -> DataFrame:
     """Each card's busiest counting period (earliest on ties), its number of
     periods with counted rows and all its counted rows."""
-    per = card_window_counts(screened, rules)
-    return per.groupBy("card_id").agg(
+    return periods.groupBy("card_id").agg(
         F.max("counted").alias("peak"),
         F.min_by("window_start", F.struct(-F.col("counted"), F.col("window_start"))).alias("peak_window_start"),
         _count().alias("windows"),
@@ -65,17 +79,20 @@ def card_peak_velocity(screened: DataFrame, rules: ScreenRules) -> DataFrame:
     )
 
 
-def top_velocity_cards(screened: DataFrame, k: int = 100) -> DataFrame:
+def top_velocity_cards(periods: DataFrame, rules: ScreenRules, k: int = 100) -> DataFrame:
     """The ``k`` cards with the most velocity flags (ties by card id)."""
-    per = screened.filter(F.col("reason") == VELOCITY).groupBy("card_id").agg(_count().alias("velocity_flags"))
+    limit = int(rules.max_txns)
+    per = periods.filter(F.col("counted") > limit).groupBy("card_id").agg(
+        F.sum(F.col("counted") - limit).alias("velocity_flags"))
     order = [F.col("velocity_flags").desc(), F.col("card_id").asc()]
     top = per.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "card_id", "velocity_flags")
 
 
-def banned_country_cards(screened: DataFrame) -> DataFrame:
-    """Cards with country flags: how many, when, and how much."""
-    return screened.filter((F.col("reason") == COUNTRY) & F.col("card_id").isNotNull()).groupBy("card_id").agg(
+def banned_country_cards(valid: DataFrame, rules: ScreenRules) -> DataFrame:
+    """Cards with purchases in banned countries: how many, when, and how much."""
+    banned = drop_record_copies(valid.filter(banned_match(F.col("country"), rules.banned) & F.col("card_id").isNotNull()))
+    return banned.groupBy("card_id").agg(
         _count().alias("banned_records"),
         F.min("arrival_ts").alias("first_arrival"),
         F.max("arrival_ts").alias("last_arrival"),
@@ -83,18 +100,15 @@ def banned_country_cards(screened: DataFrame) -> DataFrame:
     )
 
 
-def active_cards_per_window(screened: DataFrame, rules: ScreenRules) -> DataFrame:
+def active_cards_per_window(periods: DataFrame, rules: ScreenRules) -> DataFrame:
     """Per counting period: cards the counter tracks, counted rows, cards over
     the limit and velocity flags -- the size of the counter state."""
-    limit = int(rules.max_txns)
-    per_card = counted_rows(screened).groupBy(
-        window_start(rules.clock, rules.period_ms).alias("window_start"), "card_id"
-    ).agg(_count().alias("n"), _sum_if(F.col("txn_count") > limit).alias("over"))
-    return per_card.groupBy("window_start").agg(
+    over = F.greatest(F.col("counted") - int(rules.max_txns), F.lit(0))
+    return periods.groupBy("window_start").agg(
         _count().alias("cards"),
-        F.sum("n").alias("counted"),
-        _sum_if(F.col("over") > 0).alias("over_limit_cards"),
-        F.sum("over").cast("long").alias("velocity_flags"),
+        F.sum("counted").alias("counted"),
+        _sum_if(over > 0).alias("over_limit_cards"),
+        F.sum(over).cast("long").alias("velocity_flags"),
     )
 
 
@@ -215,25 +229,15 @@ def approx_heavy_cards(decoded: DataFrame, share: float = 0.01) -> DataFrame:
     return per.filter(F.col("approx_records") >= F.lit(share) * total)
 
 
-def velocity_threshold_sweep(counted: DataFrame, max_limit: int = 50) -> DataFrame:
+def velocity_threshold_sweep(periods: DataFrame, max_limit: int = 50) -> DataFrame:
     """For every limit L in 1..``max_limit``: rows whose count exceeds L and
-    cards with such a row.
-
-    Counts above ``max_limit`` are capped at ``max_limit + 1`` first, which
-    keeps both histograms at most ``max_limit + 1`` rows whatever the data
-    size; suffix sums over them answer every limit."""
-    spark = counted.sparkSession
-    cap = max_limit + 1
-    capped = F.least(F.col("txn_count"), F.lit(cap))
-    rows_hist = counted.groupBy(capped.alias("k")).agg(_count().alias("rows"))
-    card_max = counted.groupBy("card_id").agg(F.max("txn_count").alias("m"))
-    cards_hist = card_max.groupBy(F.least(F.col("m"), F.lit(cap)).alias("k")).agg(_count().alias("cards"))
-    ks = spark.range(1, cap + 1).select(F.col("id").cast("int").alias("k"))
-    dense = ks.join(F.broadcast(rows_hist), "k", "left").join(F.broadcast(cards_hist), "k", "left").fillna(0)
-    suffix = Window.orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = dense.select(
-        (F.col("k") - 1).cast("int").alias("max_txns"),
-        F.sum("rows").over(suffix).cast("long").alias("flagged_rows"),
-        F.sum("cards").over(suffix).cast("long").alias("flagged_cards"),
-    )
-    return sums.filter(F.col("max_txns").between(1, max_limit))
+    cards with such a row.  All limits are sums of one pass over the periods."""
+    limits = range(1, max_limit + 1)
+    cards = periods.groupBy("card_id").agg(
+        F.max("counted").alias("peak"),
+        *(F.sum(F.greatest(F.col("counted") - n, F.lit(0))).alias(f"over_{n}") for n in limits))
+    zero = F.lit(0).cast("long")
+    total = cards.agg(F.array(*(F.struct(
+        F.lit(n).alias("max_txns"), F.coalesce(F.sum(f"over_{n}"), zero).alias("flagged_rows"),
+        F.coalesce(_sum_if(F.col("peak") > n), zero).alias("flagged_cards")) for n in limits)).alias("limits"))
+    return total.select(F.inline("limits"))

@@ -26,3 +26,11 @@ def test_both_modes_share_one_screening_shuffle(spark, sf01):
     plan = _plan(jobs.flag_counts_by_reason(spark, sf01))
     hashed = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(hashed) == 2, plan  # the screening window and the final count
+
+
+def test_count_reports_do_not_rank_rows(spark, sf01):
+    for job in (jobs.card_peak_velocity, jobs.active_cards_per_window, jobs.velocity_threshold_sweep,
+                jobs.banned_country_cards):
+        assert "Window" not in _plan(job(spark, sf01)), job.__name__
+    # The report's own rank is over its hundred rows.
+    assert _plan(jobs.top_velocity_cards(spark, sf01)).count("Window [") == 1
