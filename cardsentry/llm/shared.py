@@ -28,11 +28,20 @@ def store(df: DataFrame, what: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+#: Rows that a function sees at once, which bounds what it holds in memory.
+PIECE_ROWS = 256
+
+
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
-    """``DataFrame.mapInArrow`` with this package importable in the workers."""
+    """``DataFrame.mapInArrow`` with this package importable in the workers, and
+    with batches cut into pieces, as some texts are very long."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(fn, schema)
+
+    def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return fn(batch.slice(at, PIECE_ROWS) for batch in batches for at in range(0, batch.num_rows, PIECE_ROWS))
+
+    return df.mapInArrow(in_pieces, schema)
 
 
 def text_column(spark: SparkSession, fn: Callable[[pa.Array], pa.Array], schema: str) -> Callable[[Column], Column]:
