@@ -27,9 +27,6 @@ MODES = (AS_CODED, INTENDED)
 DEFAULT_MAX_TXNS = 15
 DEFAULT_PERIOD_MS = 900_000
 
-# Rule sets are configuration; this bounds how many a sweep will read.
-MAX_RULE_SETS = 1_000
-
 
 @dataclass(frozen=True)
 class ScreenRules:
@@ -70,11 +67,9 @@ INTENDED_RULES = ScreenRules(mode=INTENDED, name="intended")
 
 def rules_from_table(rule_table: DataFrame) -> list[ScreenRules]:
     """Rule sets stored as rows of (rule_set, banned, max_txns, period_ms, tz,
-    mode), ordered by name.  The table is small configuration; reading more
-    than ``MAX_RULE_SETS`` rows is refused."""
-    rows = rule_table.orderBy("rule_set").limit(MAX_RULE_SETS + 1).collect()
-    if len(rows) > MAX_RULE_SETS:
-        raise ValueError(f"more than {MAX_RULE_SETS} rule sets")
+    mode), ordered by name.  The table is configuration that people write, so
+    the driver reads it whole."""
+    rows = rule_table.orderBy("rule_set").collect()
     return [
         ScreenRules(
             banned=tuple(b for b in (r["banned"] or []) if b is not None),

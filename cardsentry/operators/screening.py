@@ -12,9 +12,10 @@ Three rules decide each transaction's fate:
   ``max_txns`` it is flagged (reason ``velocity``), otherwise it is routed to
   ``processed``.
 
-``screen`` applies all three in one plan with a single shuffle: rows are
-clustered by (card, period) for counting and by record for everything else,
-so that copies of one record are dropped in the same pass.
+``screen`` applies all three in one plan, the same for every input size: rows
+are clustered by card and by a short slice of the counting period and numbered
+there, and then move up by the number of the card's rows in earlier slices.  A
+card that holds much of the data is thus spread over many tasks.
 """
 
 from __future__ import annotations
@@ -24,10 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.functions.timecols import is_late_night, window_start_micros
-from cardsentry.operators.hotgroups import (
-    HOT_GROUP_ROWS, hot_groups, may_hold_hot_group, slice_of, slice_offsets,
-)
+from cardsentry.functions.timecols import MICROS_PER_MILLI, is_late_night, window_start_micros
 from cardsentry.operators.rules import AS_CODED, ScreenRules
 from cardsentry.sources.records import banned_match
 
@@ -38,6 +36,11 @@ COUNTRY = "country"
 HOUR = "hour"
 VELOCITY = "velocity"
 
+# Slices of a counting period that separate tasks number.
+SLICES_PER_PERIOD = 60
+# Log offsets in a slice where all rows share one clock time.
+SLICE_OFFSETS = 1 << 20
+
 
 def screen_country(df: DataFrame, banned: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split rows into ``(banned, allowed)`` by exact country match."""
@@ -95,26 +98,49 @@ def merge_flagged(*branches: DataFrame) -> DataFrame:
     return out
 
 
+def time_slice(rules: ScreenRules) -> Column:
+    """The slice of time that holds a row's clock."""
+    width = max(1, int(rules.period_ms) * MICROS_PER_MILLI // SLICES_PER_PERIOD)
+    return F.floor(F.unix_micros(F.col(rules.clock)) / F.lit(width)).cast("long")
+
+
+def log_slice() -> Column:
+    """The run of log offsets that holds a row, rising by partition and offset."""
+    return F.shiftleft(F.col("partition").cast("long"), 40) + F.floor(F.col("offset") / F.lit(SLICE_OFFSETS)).cast("long")
+
+
+def number_in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column],
+                     start: DataFrame | None = None) -> DataFrame:
+    """``rows`` with ``_n``, a row's position among the rows of its group.
+
+    ``rows`` has ``_slice``, which must rise with ``order``, and ``_counted``;
+    rows that are not counted get no meaningful position.  ``start`` (group
+    columns, ``_rows``) lets groups begin after earlier rows.  Group columns
+    must not be null."""
+    keys = [*group, "_slice"]
+    sizes = rows.groupBy(*keys).agg(F.sum(F.when(F.col("_counted"), 1).otherwise(0)).alias("_rows")).filter("_rows > 0")
+    if start is not None:
+        sizes = sizes.unionByName(start.withColumn("_slice", F.lit(-(1 << 62))))
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*keys, F.sum("_rows").over(earlier).alias("_before")).filter("_before > 0")
+    here = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return (rows.withColumn("_here", here).join(before, keys, "left")
+            .withColumn("_n", (F.col("_here") + F.coalesce("_before", F.lit(0))).cast("int")).drop("_here", "_before"))
+
+
 def _screen_plan(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str],
                  record_id: Sequence[str] | None, count_all: bool,
-                 initial_counts: DataFrame | None = None, split_hot: int | None = None,
-                 hot_list: list | None = None) -> DataFrame:
+                 initial_counts: DataFrame | None = None, slices: Column | None = None) -> DataFrame:
     """Shared core of ``screen`` and ``running_count``.
 
-    Adds ``_counted``, ``_window_us``, ``_n`` (position in the card period,
+    Adds ``_counted``, ``_window_us`` and ``_n`` (position in the card period,
     set on counted rows) and drops copies of a record when ``record_id`` is
     given.  ``count_all`` counts every row (the by-card stage, no country or
     hour rule).
 
     ``initial_counts`` -- rows of (card_id, window_start, txn_count) -- lets a
-    card's count in that one period continue from a restored value.  Those
-    rows join the same shuffle as marker rows that sort first in their
-    (card, period) group, so resuming costs no join and no extra exchange.
-
-    ``split_hot`` (a row count) numbers each (card, period) group larger
-    than that in time slices on separate tasks; ``hot_list`` gives those
-    groups directly, as rows of (card_id, _window_us, _slices).  See
-    ``cardsentry.operators.hotgroups``."""
+    card's count in that one period continue from a restored value.  ``slices``
+    replaces the slices of time where the clock does not tell rows apart."""
     clock = F.col(rules.clock)
     if count_all:
         banned = F.lit(False)
@@ -124,95 +150,36 @@ def _screen_plan(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str],
         banned = banned_match(F.col("country"), rules.banned)
         hour_flag = ~banned & hour_flag_condition(rules)
         counted = ~banned if rules.mode == AS_CODED else ~banned & ~hour_flag
+    # Rows that are not counted are spread by their own id.
+    counts = F.col("_counted")
     staged = df.select(
         "*",
         banned.alias("_banned"),
         F.coalesce(hour_flag, F.lit(False)).alias("_hour_flag"),
-        counted.alias("_counted"),
-    ).withColumn("_window_us", F.when(F.col("_counted"), window_start_micros(clock, rules.period_ms)))
-    staged = staged.withColumn("_base", F.lit(None).cast("int"))
-    if initial_counts is not None:
-        markers = initial_counts.select(
-            F.lit(True).alias("_counted"),
-            F.col("card_id"),
-            F.unix_micros(F.col("window_start")).alias("_window_us"),
-            F.col("txn_count").cast("int").alias("_base"),
-            F.lit(False).alias("_banned"),
-            F.lit(False).alias("_hour_flag"),
-        )
-        staged = staged.unionByName(markers, allowMissingColumns=True)
-
-    sliced = split_hot is not None or hot_list is not None
-    staged = staged.withColumn("_slice", F.lit(0))
-    if sliced and hot_list is None:
-        # The pre-pass returns at most MAX_HOT_GROUPS rows; without a hot
-        # group the plan stays the plain one.
-        hot_list = []
-        if may_hold_hot_group(df, split_hot):
-            hot_list = hot_groups(staged.filter(F.col("_counted")), rules.clock, rules.period_ms,
-                                  min_rows=split_hot).collect()
-    sliced = sliced and bool(hot_list)
-    if sliced:
-        hot = df.sparkSession.createDataFrame(hot_list, "card_id string, _window_us long, _slices int")
-        staged = staged.drop("_slice").join(F.broadcast(hot), ["card_id", "_window_us"], "left")
-        # A restored count's marker row stays in the first slice, ahead of
-        # the group's rows there.
-        staged = staged.withColumn("_slice", F.when(F.col("_base").isNotNull(), F.lit(0)).when(
-            F.col("_counted"), slice_of(clock, F.col("_window_us"), F.col("_slices"), rules.period_ms)
-        ).otherwise(F.lit(0)))
-        hot_counted = staged.filter(F.col("_counted") & F.col("_slices").isNotNull() & F.col("_base").isNull())
-        offsets = slice_offsets(hot_counted.select("card_id", "_window_us", "_slice", *(record_id or [])),
-                                distinct=record_id)
-        if initial_counts is not None:
-            # Later slices also start after the restored count.
-            bases = staged.filter(F.col("_base").isNotNull() & F.col("_slices").isNotNull()).select(
-                "card_id", "_window_us", F.col("_base").alias("_restored"))
-            offsets = offsets.join(bases, ["card_id", "_window_us"], "left").select(
-                "card_id", "_window_us", "_slice",
-                (F.col("_offset") + F.when(F.col("_slice") > 0, F.coalesce(F.col("_restored"), F.lit(0)))
-                 .otherwise(F.lit(0))).alias("_offset"))
-        staged = staged.drop("_slices")
-
-    # Counted rows cluster by (card, period); every other row clusters by its
-    # own record id, so that its copies meet and no hot key forms among the
-    # rows that are not counted.
-    spread = record_id if record_id is not None else tiebreak
-    keys = [F.col("_counted"), F.when(F.col("_counted"), F.col("card_id")), F.col("_window_us")]
-    keys += [F.when(~F.col("_counted"), F.col(c)) for c in spread] + [F.col("_slice")]
-    # Marker rows (restored counts) sort before every real row of their group.
-    order = [F.col("_base").isNull().asc(), clock.asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
-    w = Window.partitionBy(*keys).orderBy(*order)
+        F.coalesce(counted, F.lit(False)).alias("_counted"),
+    ).select(
+        "*",
+        F.coalesce(F.when(counts, F.col("card_id")), F.lit("")).alias("_card"),
+        F.coalesce(F.when(counts, window_start_micros(clock, rules.period_ms)), F.lit(-1)).alias("_window_us"),
+        F.coalesce(F.when(counts, time_slice(rules) if slices is None else slices),
+                   F.xxhash64(*(record_id or tiebreak))).alias("_slice"),
+    )
     if record_id is not None:
-        # Copies of one record are identical rows, so they sort next to each
-        # other: dense_rank gives them one position and lag spots the repeats.
-        rid = F.struct(*[F.col(c) for c in record_id])
-        staged = staged.select(
-            "*",
-            F.dense_rank().over(w).alias("_n"),
-            F.coalesce(F.lag(rid, 1).over(w) == rid, F.lit(False)).alias("_copy"),
-            F.first("_base", ignorenulls=True).over(w).alias("_start"),
-        ).filter(~F.col("_copy")).drop("_copy")
-    else:
-        staged = staged.select(
-            "*",
-            F.row_number().over(w).alias("_n"),
-            F.first("_base", ignorenulls=True).over(w).alias("_start"),
-        )
-    # A restored count shifts the positions; its marker row itself goes.
-    n = F.when(F.col("_start").isNull(), F.col("_n")).otherwise(F.col("_n") - 1 + F.col("_start"))
-    staged = staged.filter(F.col("_base").isNull()).drop("_base")
-    if sliced:
-        # Rows of a split group move up by the rows of its earlier slices.
-        staged = staged.join(F.broadcast(offsets), ["card_id", "_window_us", "_slice"], "left")
-        n = n + F.coalesce(F.col("_offset"), F.lit(0))
-    staged = staged.withColumn("_n", F.when(F.col("_counted"), n.cast("int")))
-    return staged.drop("_start", "_slice", "_offset")
+        # Copies of a record are identical rows.  Dropping them right after this
+        # shuffle lets the count per slice read the same shuffle, so that
+        # the log is decoded once.
+        staged = staged.repartition("_card", "_window_us", "_slice").distinct()
+    start = None
+    if initial_counts is not None:
+        start = initial_counts.select(F.col("card_id").alias("_card"), F.unix_micros("window_start").alias("_window_us"),
+                                      F.col("txn_count").cast("long").alias("_rows"))
+    order = [clock.asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
+    return number_in_slices(staged, ["_card", "_window_us"], order, start)
 
 
 def screen(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("partition", "offset", "topic"),
            record_id: Sequence[str] | None = ("topic", "partition", "offset"),
-           initial_counts: DataFrame | None = None, split_hot: int | None = None,
-           hot_list: list | None = None) -> DataFrame:
+           initial_counts: DataFrame | None = None, slices: Column | None = None) -> DataFrame:
     """The whole screening application: one output row per flag or pass.
 
     ``df`` holds decoded transactions.  ``tiebreak`` orders rows of one card
@@ -223,7 +190,7 @@ def screen(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("partit
     """
     cols = [c for c in df.columns]
     staged = _screen_plan(df, rules, tiebreak, record_id, count_all=False, initial_counts=initial_counts,
-                          split_hot=split_hot, hot_list=hot_list)
+                          slices=slices)
     over = F.col("_n") > F.lit(int(rules.max_txns))
     incoming = F.col("txn_count")
     outcome = "struct<route:string,reason:string,n:int>"
@@ -246,21 +213,19 @@ def screen(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("partit
 
 
 def running_count(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("seq",),
-                  record_id: Sequence[str] | None = None, split_hot: int | None = HOT_GROUP_ROWS) -> DataFrame:
-    """Every row with ``txn_count`` replaced by its 1-based position among its
+                  record_id: Sequence[str] | None = None) -> DataFrame:
+    """Every row that has a card, with ``txn_count`` replaced by its 1-based position among its
     card's rows in the same period (ordered by the clock, then ``tiebreak``),
     and ``window_start``.  One row out per distinct row in."""
-    staged = _screen_plan(df, rules, tiebreak, record_id, count_all=True, split_hot=split_hot)
+    staged = _screen_plan(df.filter(F.col("card_id").isNotNull()), rules, tiebreak, record_id, count_all=True)
     cols = [F.col("_n").alias("txn_count") if c == "txn_count" else F.col(c) for c in df.columns]
     return staged.select(*cols, F.timestamp_micros(F.col("_window_us")).alias("window_start"))
 
 
-def screen_by_card(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("seq",),
-                   split_hot: int | None = HOT_GROUP_ROWS) -> DataFrame:
+def screen_by_card(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("seq",)) -> DataFrame:
     """Stage two on its own: count every row of a card (rows without a card
     give nothing) and route it to processed or flagged for velocity."""
-    counted = running_count(df.filter(F.col("card_id").isNotNull()), rules, tiebreak,
-                            split_hot=split_hot).drop("window_start")
+    counted = running_count(df, rules, tiebreak).drop("window_start")
     return screen_velocity(counted, rules.max_txns)
 
 
@@ -278,58 +243,32 @@ def flagged_twice(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = (
     )
 
 
-def screen_both_modes(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("partition", "offset", "topic"),
-                      record_id: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
-    """Screening under both hour-rule directions in one pass, each output row
-    tagged with its ``mode``.
-
-    Every allowed row is counted as coded, and the rows counted as intended
-    (allowed and not late) are a subset of them in the same (card, period)
-    groups.  One shuffle and one sort therefore serve both: the as-coded
-    position is the dense rank, the intended position a running sum of the
-    not-late rows."""
-    clock = F.col(rules.clock)
-    banned = banned_match(F.col("country"), rules.banned)
-    late = F.coalesce(is_late_night(F.col("purchase_ts"), rules.tz), F.lit(False))
-    staged = df.select("*", banned.alias("_banned"), late.alias("_late")).withColumn(
-        "_window_us", F.when(~F.col("_banned"), window_start_micros(clock, rules.period_ms)))
-    allowed = ~F.col("_banned")
-    # Keys are columns, not expressions, so the second window sees the rows
-    # already clustered and sorted by the first and adds no shuffle.
-    key_exprs = [allowed, F.when(allowed, F.col("card_id")), F.col("_window_us")]
-    key_exprs += [F.when(F.col("_banned"), F.col(c)) for c in record_id]
-    key_names = [f"_k{i}" for i in range(len(key_exprs))]
-    staged = staged.select("*", *[e.alias(n) for e, n in zip(key_exprs, key_names)])
-    w = Window.partitionBy(*key_names).orderBy(clock.asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak])
-    rid = F.struct(*[F.col(c) for c in record_id])
-    staged = staged.select(
-        "*", F.dense_rank().over(w).alias("_n_coded"),
-        F.coalesce(F.lag(rid, 1).over(w) == rid, F.lit(False)).alias("_copy"),
-    ).filter(~F.col("_copy"))
-    staged = staged.withColumn("_n_int", F.sum(F.when(~F.col("_late"), 1).otherwise(0)).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    limit = F.lit(int(rules.max_txns))
-    incoming = F.col("txn_count")
-
-    def outcome(mode, cond, route, reason, n):
-        return F.when(cond, F.struct(F.lit(mode).alias("mode"), route.alias("route"), reason.alias("reason"),
-                                     n.cast("int").alias("n")))
-
-    def counted(mode, n):
-        return outcome(mode, allowed if mode == AS_CODED else allowed & ~F.col("_late"),
-                       F.when(n > limit, F.lit(FLAGGED)).otherwise(F.lit(PROCESSED)),
-                       F.when(n > limit, F.lit(VELOCITY)), n)
-
-    outs = F.array(
-        outcome(AS_CODED, F.col("_banned"), F.lit(FLAGGED), F.lit(COUNTRY), incoming),
-        outcome(AS_CODED, allowed & ~F.col("_late"), F.lit(FLAGGED), F.lit(HOUR), incoming),
-        counted(AS_CODED, F.col("_n_coded")),
-        outcome("intended", F.col("_banned"), F.lit(FLAGGED), F.lit(COUNTRY), incoming),
-        outcome("intended", allowed & F.col("_late"), F.lit(FLAGGED), F.lit(HOUR), incoming),
-        counted("intended", F.col("_n_int")),
-    ).cast("array<struct<mode:string,route:string,reason:string,n:int>>")
-    cols = [c for c in df.columns if c != "txn_count"]
-    out = staged.select(*cols, F.explode(outs).alias("_o")).filter(F.col("_o").isNotNull())
-    select = [F.col("_o.n").alias("txn_count") if c == "txn_count" else F.col(c) for c in df.columns]
-    return out.select(F.col("_o.mode").alias("mode"), *select,
-                      F.col("_o.route").alias("route"), F.col("_o.reason").alias("reason"))
+def outcome_totals(df: DataFrame, rule_sets: Sequence[ScreenRules]) -> DataFrame:
+    """Output rows per ``rule_set``, route and reason when ``df`` (distinct
+    transactions) is screened under each rule set; outcomes without rows are left
+    out.  A row that a set cannot judge gives nothing under that set.
+
+    Totals need no row's position: of a card's n counted rows in a period, those
+    past the limit are flagged.  So one scan and one shuffle serve all sets."""
+    def judged(rules: ScreenRules) -> Column:
+        banned = F.col("country").isNotNull() & banned_match(F.col("country"), rules.banned)
+        allowed = F.col("country").isNotNull() & ~banned & F.col("card_id").isNotNull() & F.col("purchase_ts").isNotNull()
+        hour_flag = allowed & hour_flag_condition(rules)
+        counted = allowed if rules.mode == AS_CODED else allowed & ~hour_flag
+        return F.struct(
+            F.lit(rules.name).alias("rule_set"), F.lit(int(rules.max_txns)).alias("max_txns"),
+            F.when(counted, F.col("card_id")).alias("card_id"),
+            F.when(counted, window_start_micros(F.col(rules.clock), rules.period_ms)).alias("period"),
+            *(F.when(c, 1).otherwise(0).alias(n) for n, c in ((COUNTRY, banned), (HOUR, hour_flag), ("counted", counted))))
+
+    periods = df.select(F.inline(F.array(*map(judged, rule_sets)))).groupBy("rule_set", "max_txns", "card_id", "period").agg(
+        *(F.sum(c).alias(c) for c in (COUNTRY, HOUR, "counted")))
+    over = F.greatest(F.col("counted") - F.col("max_txns"), F.lit(0))
+    totals = periods.groupBy("rule_set").agg(
+        F.sum(COUNTRY).alias(COUNTRY), F.sum(HOUR).alias(HOUR), F.sum(over).alias(VELOCITY),
+        F.sum(F.col("counted") - over).alias(PROCESSED))
+    outcomes = [F.struct(F.lit(FLAGGED).alias("route"), F.lit(r).alias("reason"), F.col(r).alias("rows"))
+                for r in (COUNTRY, HOUR, VELOCITY)]
+    outcomes.append(F.struct(F.lit(PROCESSED).alias("route"), F.lit(None).cast("string").alias("reason"),
+                             F.col(PROCESSED).alias("rows")))
+    return totals.select("rule_set", F.inline(F.array(*outcomes))).filter("rows > 0")

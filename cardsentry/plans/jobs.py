@@ -8,8 +8,6 @@ computes; ``cardsentry.plans.catalog`` lists them.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,9 @@ from cardsentry.plans import pipelines as P
 from cardsentry.plans import quality as Q
 from cardsentry.plans import reports as R
 from cardsentry.sources import wirejobs as E
-from cardsentry.sources.records import audit_log, decode_transactions
+from cardsentry.sources.records import (
+    audit_log, classify_records, decode_transactions, drop_record_copies, readable_transactions,
+)
 from cardsentry.sources.tables import read_records, read_table, read_txns, table_path
 
 
@@ -117,12 +117,16 @@ def screen_stream_time_reset(spark: SparkSession, folder: str) -> DataFrame:
 def screen_rule_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome counts of screening landed transactions under every stored
     rule set."""
-    txns = _txns(spark, folder)
-    outs = [
-        R.outcome_counts(P.screen_txns(txns, rules)).select(F.lit(rules.name).alias("rule_set"), "route", "reason", "rows")
-        for rules in rules_from_table(read_table(spark, folder, "screen_rules"))
-    ]
-    return functools.reduce(DataFrame.unionByName, outs)
+    rule_sets = rules_from_table(read_table(spark, folder, "screen_rules"))
+    return O.outcome_totals(_txns(spark, folder), rule_sets)
+
+
+def screen_rule_sweep_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome counts of screening the raw record log under every stored rule
+    set.  Whether a record without a card or a date can be judged depends on the
+    set, so all readable ones take part."""
+    rule_sets = rules_from_table(read_table(spark, folder, "screen_rules"))
+    return O.outcome_totals(drop_record_copies(readable_transactions(classify_records(_records(spark, folder)))), rule_sets)
 
 
 # --- counter state ---------------------------------------------------------
@@ -222,10 +226,20 @@ def card_record_quality(spark: SparkSession, folder: str) -> DataFrame:
     return Q.card_record_quality(_records(spark, folder))
 
 
+def quarantine_summary_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records per log day and cause, beside the day's volume."""
+    return Q.quarantine_summary_by_day(_records(spark, folder))
+
+
+def record_log_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log partition, offsets that never arrived, and where to read again."""
+    return Q.record_log_completeness(_records(spark, folder))
+
+
 # --- screening reports -------------------------------------------------------
 
-def _screened(spark: SparkSession, folder: str) -> DataFrame:
-    return P.screen_records(_records(spark, folder), DEPLOYED_RULES)
+def _screened(spark: SparkSession, folder: str, *carry: str) -> DataFrame:
+    return P.screen_records(_records(spark, folder), DEPLOYED_RULES, carry=carry)
 
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,17 +276,27 @@ def active_cards_per_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_counts_by_reason(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome totals per hour-rule mode, route and reason; both modes come
-    from one screening pass."""
-    from cardsentry.operators.screening import screen_both_modes
+    """Outcome totals per hour-rule mode, route and reason."""
+    modes = [rules.with_(name=rules.mode) for rules in (DEPLOYED_RULES, INTENDED_RULES)]
+    return O.outcome_totals(drop_record_copies(_valid(spark, folder)), modes).withColumnRenamed("rule_set", "mode")
+
+
+def card_velocity_by_purchase_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per card and purchase day, counted records and velocity flags: do bursts
+    follow purchases, or backlogs that arrive at once?"""
+    return R.card_velocity_by_purchase_day(_screened(spark, folder))
+
 
-    both = screen_both_modes(P.decoded_records(_records(spark, folder)), DEPLOYED_RULES)
-    return R.outcome_counts(both, "mode").select("mode", "route", "reason", "rows")
+def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores where card data may have leaked: how many of a store's cards were
+    later hit by a burst."""
+    allowed = R.allowed_records(_valid(spark, folder), DEPLOYED_RULES)
+    return R.common_purchase_points(allowed, DEPLOYED_RULES)
 
 
 def daily_flag_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, amounts and cards per UTC arrival day, route and reason."""
-    return R.daily_flag_summary(_screened(spark, folder))
+    return R.daily_flag_summary(_screened(spark, folder, "amount"))
 
 
 def flag_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,12 +306,12 @@ def flag_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_counts_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records and outcomes per store."""
-    return R.flag_counts_by_store(_screened(spark, folder), DEPLOYED_RULES)
+    return R.flag_counts_by_store(_screened(spark, folder, "store_id", "amount"), DEPLOYED_RULES)
 
 
 def flagged_twice_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records flagged both for the hour and for velocity."""
-    txns = P.decoded_records(_records(spark, folder))
+    txns = P.decoded_records(_records(spark, folder)).drop(*P.CARRIED)
     return flagged_twice(txns, DEPLOYED_RULES)
 
 
@@ -391,7 +415,7 @@ def merge_flagged(spark: SparkSession, folder: str) -> DataFrame:
     three recomputed plans."""
     from pyspark.sql import functions as F
 
-    return O.merge_flagged(_screened(spark, folder).filter(F.col("route") == FLAGGED))
+    return O.merge_flagged(_screened(spark, folder, *P.CARRIED).filter(F.col("route") == FLAGGED))
 
 
 def encode_records(spark: SparkSession, folder: str) -> DataFrame:

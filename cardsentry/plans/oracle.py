@@ -442,7 +442,41 @@ FROM ({RUNNING_COUNT_SQL})"""
 
 MERGE_FLAGGED_SQL = _AS_CODED + "\nSELECT * FROM screened WHERE route = 'flagged'"
 
+_COUNTED = "(route = 'processed' OR reason = 'velocity')"
+
+CARD_VELOCITY_BY_PURCHASE_DAY_SQL = _AS_CODED + f"""
+SELECT card_id, CAST(make_timestamp(epoch_us(purchase_ts)) AS DATE) AS purchase_day, count(*) AS counted,
+       count(*) FILTER (reason = 'velocity') AS velocity_flags,
+       count(*) FILTER (reason = 'velocity' AND epoch_us(arrival_ts) - epoch_us(purchase_ts) > 900000000) AS late_flags
+FROM screened WHERE {_COUNTED} GROUP BY 1, 2"""
+
+COMMON_PURCHASE_POINTS_SQL = _AS_CODED + f""",
+hits AS (SELECT card_id, min(epoch_us(arrival_ts) // 900000000 * 900000000) AS hit
+         FROM screened WHERE reason = 'velocity' GROUP BY 1)
+SELECT store_id, count(DISTINCT card_id) AS cards,
+       count(DISTINCT CASE WHEN epoch_us(arrival_ts) < hit THEN card_id END) AS hit_cards, hit_cards / cards AS hit_share
+FROM screened LEFT JOIN hits USING (card_id) WHERE {_COUNTED} AND store_id IS NOT NULL GROUP BY 1"""
+
+QUARANTINE_SUMMARY_BY_DAY_SQL = "WITH " + _CLASSIFIED + """,
+dated AS (SELECT CAST(make_timestamp(epoch_us(log_ts)) AS DATE) AS day, cause FROM classified),
+days AS (SELECT day, count(*) AS day_records FROM dated GROUP BY 1)
+SELECT day, cause, count(*) AS rejected, any_value(day_records) AS day_records
+FROM dated JOIN days USING (day) WHERE cause IS NOT NULL GROUP BY 1, 2"""
+
+RECORD_LOG_COMPLETENESS_SQL = "WITH " + _CLASSIFIED + """,
+next AS (SELECT topic, "partition" AS p, "offset" AS o, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS n
+         FROM rec),
+ok AS (SELECT topic, "partition" AS p, count(*) AS n FROM valid GROUP BY 1, 2)
+SELECT next.topic, next.p AS "partition", min(o) AS first_offset, max(o) AS last_offset, count(*) AS records,
+       max(o) - min(o) + 1 - count(*) AS missing, min(CASE WHEN next.n > o + 1 THEN o + 1 END) AS first_missing,
+       coalesce(any_value(ok.n), 0) AS valid, count(*) - coalesce(any_value(ok.n), 0) AS rejected
+FROM next LEFT JOIN ok ON ok.topic = next.topic AND ok.p = next.p GROUP BY 1, 2"""
+
 _BY_NAME = {
+    "card_velocity_by_purchase_day": CARD_VELOCITY_BY_PURCHASE_DAY_SQL,
+    "common_purchase_points": COMMON_PURCHASE_POINTS_SQL,
+    "quarantine_summary_by_day": QUARANTINE_SUMMARY_BY_DAY_SQL,
+    "record_log_completeness": RECORD_LOG_COMPLETENESS_SQL,
     "decode_card_records": DECODE_CARD_RECORDS_SQL,
     "quarantine_card_records": QUARANTINE_CARD_RECORDS_SQL,
     "screen_transactions": SCREEN_TRANSACTIONS_SQL,

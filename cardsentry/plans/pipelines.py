@@ -1,20 +1,22 @@
 """Screening pipelines over the record log and the landed transactions.
 
-Each pipeline is a single DataFrame plan: decoding is narrow, and the only
-shuffle is the one that clusters rows by (card, period) for counting.
+Each pipeline is a single DataFrame plan: decoding is narrow, and whole rows are
+shuffled once, to be counted by card and period.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions.cardhash import card_partition
 from cardsentry.functions.timecols import MICROS_PER_SECOND, window_start_micros
-from cardsentry.operators.hotgroups import HOT_GROUP_ROWS, hot_groups_in_log, may_hold_hot_group
 from cardsentry.operators.rules import DEPLOYED_RULES, ScreenRules
 from cardsentry.operators.screening import (
-    COUNTRY, FLAGGED, FORWARDED, HOUR, hour_flag_condition, screen, screen_by_card, screen_velocity,
+    COUNTRY, FLAGGED, FORWARDED, HOUR, hour_flag_condition, log_slice, number_in_slices, screen, screen_by_card,
+    screen_velocity, time_slice,
 )
 from cardsentry.sources.records import (
     DECODED_COLUMNS, RECORD_ID, banned_match, classify_records, valid_transactions,
@@ -37,26 +39,23 @@ def decoded_records(records: DataFrame, rules: ScreenRules = DEPLOYED_RULES) ->
     return valid_transactions(classify_records(records, rules.banned))
 
 
+# Columns that screening only passes on.
+CARRIED = ("key", "item", "amount", "zip_code", "store_id")
+
+
 def screen_records(records: DataFrame, rules: ScreenRules = DEPLOYED_RULES,
-                   initial_counts: DataFrame | None = None, split_hot: int | None = HOT_GROUP_ROWS,
-                   hot_sample: float = 0.01) -> DataFrame:
+                   initial_counts: DataFrame | None = None, carry: Sequence[str] = CARRIED) -> DataFrame:
     """The screening application over raw records: decode, drop rejected
     records, flag by country and hour, count per card and period, route.
 
     Counting order within a card's period is (clock, partition, offset);
     copies of a record count once; redelivered records (new offsets) count
     separately.  ``initial_counts`` (card_id, window_start, txn_count)
-    continues counts from restored counter state.  Card periods above
-    ``split_hot`` records (arrival clock; sized from a ``hot_sample``
-    fraction of the log) are numbered in time slices on
-    several tasks; None turns that off."""
-    txns = decoded_records(records, rules)
-    hot_list = None
-    if split_hot is not None and rules.clock == "arrival_ts" and may_hold_hot_group(records, split_hot):
-        hot_list = hot_groups_in_log(records, rules.period_ms, min_rows=split_hot, fraction=hot_sample)
-    out = screen(txns, rules, tiebreak=("partition", "offset", "topic"), record_id=RECORD_ID,
-                 initial_counts=initial_counts, hot_list=hot_list)
-    return out.select(*ROUTED_RECORD_COLUMNS)
+    continues counts from restored counter state.  ``carry`` names the columns
+    to pass on beside those that the rules read; fewer make a smaller shuffle."""
+    columns = [c for c in DECODED_COLUMNS if c in carry or c not in CARRIED]
+    return screen(decoded_records(records, rules).select(*columns), rules, tiebreak=("partition", "offset", "topic"),
+                  record_id=RECORD_ID, initial_counts=initial_counts)
 
 
 def screenable_txns(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES) -> DataFrame:
@@ -69,12 +68,10 @@ def screenable_txns(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES) -> Dat
     return txns.filter(ok)
 
 
-def screen_txns(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES,
-                split_hot: int | None = HOT_GROUP_ROWS) -> DataFrame:
+def screen_txns(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES) -> DataFrame:
     """The screening application over landed typed transactions (unique by
-    ``seq``; counting order (clock, seq)).  Card periods above ``split_hot``
-    rows are numbered in slices on several tasks (None turns that off)."""
-    out = screen(screenable_txns(txns, rules), rules, tiebreak=("seq",), record_id=None, split_hot=split_hot)
+    ``seq``; counting order (clock, seq))."""
+    out = screen(screenable_txns(txns, rules), rules, tiebreak=("seq",), record_id=None)
     return out.select(*ROUTED_TXN_COLUMNS)
 
 
@@ -103,11 +100,10 @@ def screen_stateless(records: DataFrame, rules: ScreenRules = DEPLOYED_RULES,
     )
 
 
-def screen_stateful(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES,
-                    split_hot: int | None = HOT_GROUP_ROWS) -> DataFrame:
+def screen_stateful(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES) -> DataFrame:
     """Stage two over by-card transactions: count and route every row with a
     card; the count replaces any incoming one."""
-    return screen_by_card(txns, rules, tiebreak=("seq",), split_hot=split_hot).select(*ROUTED_TXN_COLUMNS)
+    return screen_by_card(txns, rules, tiebreak=("seq",)).select(*ROUTED_TXN_COLUMNS)
 
 
 def fixture_txns(events: DataFrame) -> DataFrame:
@@ -154,7 +150,7 @@ def screen_records_wall_clock(records: DataFrame, rules: ScreenRules = DEPLOYED_
     each record is read, not its log time.  A backlog read at once lands in a
     single counting period and is over-flagged, exactly as deployed."""
     txns = with_arrival_time(decoded_records(records, rules))
-    out = screen(txns, rules, tiebreak=("partition", "offset", "topic"), record_id=RECORD_ID)
+    out = screen(txns, rules, tiebreak=("partition", "offset", "topic"), record_id=RECORD_ID, slices=log_slice())
     return out.select(*ROUTED_RECORD_COLUMNS)
 
 
@@ -190,10 +186,9 @@ def screen_records_stream_time_reset(records: DataFrame, rules: ScreenRules = DE
     epochs = staged.join(firsts, ["_part", "_period"], "left").withColumn(
         "_epoch", F.when(order == F.col("_first"), F.col("_prev")).otherwise(F.col("_period"))
     )
-    w = Window.partitionBy("card_id", "_epoch").orderBy(F.col(rules.clock), "partition", "offset", "topic")
-    n = epochs.withColumn("txn_count", F.row_number().over(w).cast("int"))
-    velocity = screen_velocity(n, rules.max_txns)
-    flags = screen(txns, rules, tiebreak=("partition", "offset", "topic"), record_id=RECORD_ID).filter(
-        F.col("reason").isin(COUNTRY, HOUR)
-    )
+    sliced = epochs.select("*", F.coalesce("card_id", F.lit("")).alias("_card"), F.lit(True).alias("_counted"),
+                           time_slice(rules).alias("_slice")).withColumn("_epoch", F.coalesce("_epoch", F.lit(-1)))
+    numbered = number_in_slices(sliced, ["_card", "_epoch"], [F.col(rules.clock), *map(F.col, ("partition", "offset", "topic"))])
+    velocity = screen_velocity(numbered.withColumn("txn_count", F.col("_n")), rules.max_txns)
+    flags = screen_stateless(records, rules, n_partitions).filter(F.col("route") == FLAGGED)
     return flags.select(*ROUTED_RECORD_COLUMNS).unionByName(velocity.select(*ROUTED_RECORD_COLUMNS))

@@ -3,16 +3,19 @@ payloads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions import wire
-from cardsentry.sources.records import RECORD_ID, classify_records
+from cardsentry.functions.timecols import utc_date
+from cardsentry.sources.records import RECORD_ID, classify_records, drop_record_copies
 
 REJECT_CAUSES = ("malformed", "null_country", "null_card", "null_date")
 ISSUES = REJECT_CAUSES + (
     "amount_text", "amount_missing", "date_text", "unknown_field", "redelivered", "duplicate_copy",
 )
+# Offsets of a log partition that one task checks for gaps.
+CHECKED_OFFSETS = 1 << 20
 WIRE_NAMES = [w for w, _ in wire.TRANSACTION_FIELDS]
 
 
@@ -86,3 +89,37 @@ def card_record_quality(records: DataFrame) -> DataFrame:
     out = per_issue.unionByName(redelivered.select(F.lit("redelivered").alias("issue"), F.col("redelivered").alias("records")))
     out = out.unionByName(dup.select(F.lit("duplicate_copy").alias("issue"), F.col("duplicate_copy").alias("records")))
     return out.select("issue", F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"))
+
+
+def quarantine_summary_by_day(records: DataFrame) -> DataFrame:
+    """Per UTC log day and cause: rejected records, and all distinct records of
+    that day."""
+    distinct = drop_record_copies(classify_records(records).select(*RECORD_ID, "log_ts", "cause"))
+    per_cause = distinct.groupBy(utc_date("log_ts").alias("day"), "cause").agg(F.count(F.lit(1)).alias("rejected"))
+    day_records = F.sum("rejected").over(Window.partitionBy("day"))
+    return per_cause.withColumn("day_records", day_records).filter(F.col("cause").isNotNull())
+
+
+def record_log_completeness(records: DataFrame) -> DataFrame:
+    """Per log partition: its range of offsets, how many are missing in it and the
+    first of them, and how many records are valid.
+
+    Offsets are checked in runs of ``CHECKED_OFFSETS``, and then the runs' ends, so
+    that a log partition is spread over many tasks."""
+    distinct = drop_record_copies(classify_records(records).select(*RECORD_ID, "cause"))
+    log, run = ["topic", "partition"], F.floor(F.col("offset") / F.lit(CHECKED_OFFSETS))
+    before = F.lag("offset").over(Window.partitionBy(*log, "run").orderBy("offset"))
+    runs = (distinct.withColumn("run", run).withColumn("before", before).groupBy(*log, "run").agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last"), F.count(F.lit(1)).alias("records"),
+        F.min(F.when(F.col("offset") > F.col("before") + 1, F.col("before") + 1)).alias("gap"),
+        F.count(F.when(F.col("cause").isNull(), 1)).alias("valid")))
+    before = F.lag("last").over(Window.partitionBy(*log).orderBy("run"))
+    ends = runs.withColumn("before", before).withColumn(
+        "gap", F.least("gap", F.when(F.col("first") > F.col("before") + 1, F.col("before") + 1)))
+    total = ends.groupBy(*log).agg(
+        F.min("first").alias("first_offset"), F.max("last").alias("last_offset"), F.sum("records").alias("records"),
+        F.min("gap").alias("first_missing"), F.sum("valid").alias("valid"))
+    return total.select(
+        *log, "first_offset", "last_offset", "records",
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")).alias("missing"),
+        "first_missing", "valid", (F.col("records") - F.col("valid")).alias("rejected"))

@@ -241,3 +241,24 @@ def velocity_threshold_sweep(periods: DataFrame, max_limit: int = 50) -> DataFra
         F.lit(n).alias("max_txns"), F.coalesce(F.sum(f"over_{n}"), zero).alias("flagged_rows"),
         F.coalesce(_sum_if(F.col("peak") > n), zero).alias("flagged_cards")) for n in limits)).alias("limits"))
     return total.select(F.inline("limits"))
+
+
+def card_velocity_by_purchase_day(screened: DataFrame) -> DataFrame:
+    """Per card and UTC purchase date: counted rows, velocity flags, and the flags
+    of records that arrived over 15 minutes after the purchase."""
+    flagged = F.coalesce(F.col("reason") == VELOCITY, F.lit(False))
+    late = F.unix_micros("arrival_ts") - F.unix_micros("purchase_ts") > 15 * 60 * MICROS_PER_SECOND
+    return counted_rows(screened).groupBy("card_id", utc_date("purchase_ts").alias("purchase_day")).agg(
+        _count().alias("counted"), _sum_if(flagged).alias("velocity_flags"), _sum_if(flagged & late).alias("late_flags"))
+
+
+def common_purchase_points(allowed: DataFrame, rules: ScreenRules) -> DataFrame:
+    """Per store: its cards, and those used there before the period in which they
+    first passed the velocity limit."""
+    hits = counted_periods(allowed, rules).filter(F.col("counted") > int(rules.max_txns)).groupBy("card_id").agg(
+        F.min("window_start").alias("hit"))
+    visits = allowed.filter(F.col("store_id").isNotNull()).groupBy("store_id", "card_id").agg(
+        F.min(rules.clock).alias("first_use"))
+    stores = visits.join(hits, "card_id", "left").groupBy("store_id").agg(
+        _count().alias("cards"), _sum_if(F.col("first_use") < F.col("hit")).alias("hit_cards"))
+    return stores.withColumn("hit_share", F.col("hit_cards") / F.col("cards"))

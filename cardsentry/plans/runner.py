@@ -14,7 +14,6 @@ from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 from cardsentry.operators import state as S
-from cardsentry.operators.hotgroups import HOT_GROUP_ROWS
 from cardsentry.operators.rules import DEPLOYED_RULES, ScreenRules
 from cardsentry.operators.screening import screen
 from cardsentry.plans.pipelines import ROUTED_RECORD_COLUMNS
@@ -45,8 +44,7 @@ def run_screening(spark: SparkSession, records_path: str, out_dir: str,
     finally:
         classified.unpersist()
     typed = spark.read.parquet(paths["typed"]).select(*DECODED_COLUMNS)
-    screened = screen(typed, rules, tiebreak=("partition", "offset", "topic"), record_id=RECORD_ID,
-                      split_hot=HOT_GROUP_ROWS)
+    screened = screen(typed, rules, tiebreak=("partition", "offset", "topic"), record_id=RECORD_ID)
     write_routed(screened.select(*ROUTED_RECORD_COLUMNS), paths["screened"], mode=mode)
     return paths
 

@@ -113,6 +113,12 @@ def valid_transactions(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("cause").isNull()).select(*DECODED_COLUMNS)
 
 
+def readable_transactions(classified: DataFrame) -> DataFrame:
+    """Decoded transactions that have a country; a card or purchase date may be
+    missing."""
+    return classified.filter(F.col("cause").isNull() | F.col("cause").isin("null_card", "null_date")).select(*DECODED_COLUMNS)
+
+
 def rejected_records(classified: DataFrame) -> DataFrame:
     """Raw rejected records with their cause."""
     return classified.filter(F.col("cause").isNotNull()).select(*QUARANTINE_COLUMNS)

@@ -1,4 +1,4 @@
-"""Physical plan shape of the screening job: one shuffle, no Python."""
+"""Physical plans: what is scanned, how often, and what is not ranked."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_screening_shuffles_once_on_card_and_period(spark, sf01):
-    plan = _plan(jobs.screen_transactions(spark, sf01))
-    hashed = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(hashed) == 1, plan
+def test_screening_decodes_the_log_once(spark, sf01):
+    """The count per slice reads the same shuffle as the rows it is for."""
+    routed = jobs.screen_transactions(spark, sf01)
+    routed.toArrow()
+    plan = _plan(routed).split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan, plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
@@ -22,10 +24,10 @@ def test_scan_reads_only_needed_columns(spark, sf01):
     assert "card_id" in scan and "amount" in scan and "item" not in scan, scan
 
 
-def test_both_modes_share_one_screening_shuffle(spark, sf01):
-    plan = _plan(jobs.flag_counts_by_reason(spark, sf01))
-    hashed = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(hashed) == 2, plan  # the screening window and the final count
+def test_outcome_totals_scan_once_for_all_rule_sets(spark, sf01):
+    for job in (jobs.screen_rule_sweep, jobs.screen_rule_sweep_records, jobs.flag_counts_by_reason):
+        plan = _plan(job(spark, sf01))
+        assert plan.count("FileScan parquet") == 1 and "Window" not in plan, plan
 
 
 def test_count_reports_do_not_rank_rows(spark, sf01):

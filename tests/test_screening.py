@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.functions.cardhash import card_partition, java_string_hash
+from cardsentry.operators import screening
 from cardsentry.operators.rules import INTENDED_RULES, DEPLOYED_RULES
 from cardsentry.operators.screening import screen
-from cardsentry.sources.tables import TXN_SCHEMA
+from cardsentry.operators.state import restore_counter_state
+from cardsentry.plans.pipelines import (
+    decoded_records, screen_records, screen_records_wall_clock, screen_stateful, screen_txns,
+)
+from cardsentry.plans.reports import outcome_counts
+from cardsentry.sources.tables import TXN_SCHEMA, read_table
+from tests.compare import diff, spark_rows
 
 UTC = dt.timezone.utc
 DAY = dt.datetime(2024, 1, 1, tzinfo=UTC)
@@ -105,57 +113,49 @@ def test_java_string_hash_vectors(spark):
     }
 
 
-def test_split_hot_groups_number_rows_exactly(spark, sf01):
-    """Forcing every card period above two rows to be split in time slices
-    gives the same counts as numbering each group in one task."""
-    from cardsentry.plans.pipelines import screen_stateful, screen_txns
-    from cardsentry.sources.tables import read_table
-    from tests.compare import diff, spark_rows
+@pytest.fixture
+def whole_periods(monkeypatch):
+    """Switches off the slices of counting periods: one task numbers a period."""
+    def switch_off():
+        monkeypatch.setattr(screening, "SLICES_PER_PERIOD", 1)
+    return switch_off
 
-    txns = read_table(spark, sf01, "card_txns")
-    for fn in (screen_stateful, screen_txns):
-        whole = spark_rows(fn(txns, split_hot=None))
-        sliced = spark_rows(fn(txns, split_hot=2))
-        assert sliced == whole, diff(sliced, whole)
 
+def test_slices_number_landed_transactions_exactly(spark, sf01, whole_periods):
+    txns = read_table(spark, sf01, "card_txns")
+    sliced = [spark_rows(fn(txns)) for fn in (screen_stateful, screen_txns)]
+    whole_periods()
+    for got, fn in zip(sliced, (screen_stateful, screen_txns), strict=True):
+        want = spark_rows(fn(txns))
+        assert got == want, diff(got, want)
 
-def test_split_hot_groups_on_the_record_log(spark, odd):
-    """The record-log path with copies: forced slicing of every card period
-    above two records gives the same rows as the plain plan."""
-    from cardsentry.plans.pipelines import screen_records
-    from cardsentry.sources.tables import read_table
-    from tests.compare import diff, spark_rows
 
+def test_slices_number_the_record_log_exactly(spark, odd, whole_periods):
+    """Also with copies of records and restored counts."""
     records = read_table(spark, odd, "card_records")
-    whole = spark_rows(screen_records(records, split_hot=None))
-    sliced = spark_rows(screen_records(records, split_hot=2, hot_sample=1.0))
-    assert sliced == whole, diff(sliced, whole)
-
+    state = restore_counter_state(read_table(spark, odd, "counter_changelog"))
+    sliced = [spark_rows(screen_records(records, initial_counts=start)) for start in (None, state)]
+    whole_periods()
+    for got, start in zip(sliced, (None, state), strict=True):
+        want = spark_rows(screen_records(records, initial_counts=start))
+        assert got == want, diff(got, want)
 
-def test_both_modes_in_one_pass_equal_each_mode(spark, odd):
-    from cardsentry.operators.screening import screen_both_modes
-    from cardsentry.plans.pipelines import ROUTED_RECORD_COLUMNS, decoded_records, screen_records
-    from cardsentry.sources.tables import read_table
-    from tests.compare import diff, spark_rows
 
+def test_log_slices_number_rows_that_share_one_time(spark, odd, monkeypatch):
+    """On the wall clock all rows are of one time, so runs of offsets are slices."""
+    monkeypatch.setattr(screening, "SLICE_OFFSETS", 7)
+    columns = ["topic", "partition", "offset", "txn_count", "route", "reason"]
     records = read_table(spark, odd, "card_records")
-    both = screen_both_modes(decoded_records(records), DEPLOYED_RULES)
-    for rules in (DEPLOYED_RULES, INTENDED_RULES):
-        got = spark_rows(both.filter(F.col("mode") == rules.mode).select(*ROUTED_RECORD_COLUMNS))
-        want = spark_rows(screen_records(records, rules))
-        assert got == want, diff(got, want)
-
+    got = spark_rows(screen_records_wall_clock(records).select(*columns))
+    same_time = decoded_records(records).withColumn("arrival_ts", F.lit(DAY))
+    monkeypatch.setattr(screening, "SLICE_OFFSETS", 1 << 50)
+    want = spark_rows(screen(same_time, DEPLOYED_RULES).select(*columns))
+    assert got == want, diff(got, want)
 
-def test_split_hot_groups_with_restored_counts(spark, odd):
-    """Resumed screening with forced slicing equals resumed screening with
-    every card period numbered whole."""
-    from cardsentry.operators.state import restore_counter_state
-    from cardsentry.plans.pipelines import screen_records
-    from cardsentry.sources.tables import read_table
-    from tests.compare import diff, spark_rows
 
-    records = read_table(spark, odd, "card_records")
-    state = restore_counter_state(read_table(spark, odd, "counter_changelog"))
-    whole = spark_rows(screen_records(records, initial_counts=state, split_hot=None))
-    sliced = spark_rows(screen_records(records, initial_counts=state, split_hot=2, hot_sample=1.0))
-    assert sliced == whole, diff(sliced, whole)
+def test_outcome_totals_equal_counted_screening_rows(spark, odd):
+    txns = read_table(spark, odd, "card_txns")
+    for rules in (DEPLOYED_RULES, INTENDED_RULES):
+        got = spark_rows(screening.outcome_totals(txns, [rules]).drop("rule_set"))
+        want = spark_rows(outcome_counts(screen_txns(txns, rules)))
+        assert got == want, diff(got, want)
