@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm.shared import text_column
-from cardsentry.llm.words import plain_text, plain_words, utf8, word_hashes
+from cardsentry.llm.words import plain_text, plain_words, utf8, word_hashes, word_places
 
 WINDOW = 13
 #: A document is contaminated if at least one word in so many is hit.
@@ -174,7 +174,55 @@ def overlap_digests(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "spans")
 
 
+def without_hits(automaton: ItemAutomaton, text: bytes) -> tuple[int, int, bytes | None]:
+    """How many words a text has and how many are hit, and the text without the
+    hit spans (null if there are none).  A cut can bring together the halves of
+    another passage, so the rest is searched until it holds none."""
+    counts, rest = None, None
+    while True:
+        plain = plain_text(text)
+        hit, _ = automaton.hits(word_hashes(plain))
+        counts = counts or (len(hit), int(hit.sum()))
+        if not hit.any():
+            return *counts, rest
+        starts, stops = word_places(plain)
+        ends = np.flatnonzero(np.diff(np.concatenate(([0], hit, [0])).astype(np.int8)))
+        kept_from = [0, *stops[ends[1::2] - 1].tolist()]
+        kept_to = [*starts[ends[::2]].tolist(), len(text)]
+        text = rest = b"".join(text[a:b] for a, b in zip(kept_from, kept_to, strict=True))
+
+
+def _searched(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents with ``_found``: their counts of words, and the text that
+    stays if passages are cut."""
+    automaton = read_items(items)
+
+    def cut(texts: pa.Array) -> pa.Array:
+        sizes, hits, rests = zip(*(without_hits(automaton, text or b"") for text in utf8(texts))) if len(texts) else ((),) * 3
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes, pa.int64()), pa.array(hits, pa.int64()), pa.array(rests, pa.binary()).cast(pa.string())],
+            names=["n_words", "n_hit", "rest"])
+
+    # Else Spark would search each text once to filter and once to cut.
+    found = text_column(docs.sparkSession, cut, "struct<n_words:bigint,n_hit:bigint,rest:string>").asNondeterministic()
+    return docs.withColumn("_found", found(F.col("text")))
+
+
+def _cut(searched: DataFrame) -> DataFrame:
+    rest = F.col("_found.rest")
+    changed = {"text": F.coalesce(rest, "text")}
+    if "n_chars" in searched.columns:
+        changed["n_chars"] = F.coalesce(F.length(rest).cast(searched.schema["n_chars"].dataType), "n_chars")
+    return searched.withColumns(changed).drop("_found")
+
+
+def cut_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """All documents, with the hit spans cut out of their texts.  What stands
+    between other words stays; ``n_chars`` follows the text."""
+    return _cut(_searched(docs, items))
+
+
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents without so much benchmark text, as they came."""
-    overlap = overlap_column(docs.sparkSession, read_items(items))
-    return docs.withColumn("_found", overlap(F.col("text"))).filter(~is_contaminated(F.col("_found"))).drop("_found")
+    """The documents without so much benchmark text, and with what they have of
+    it cut out."""
+    return _cut(_searched(docs, items).filter(~is_contaminated(F.col("_found"))))

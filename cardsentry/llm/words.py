@@ -69,6 +69,13 @@ def word_and_stem_hashes(text: bytes | None, sizes: tuple[int, ...]) -> list[np.
     return [mixed(np.add.reduceat(values, first)), *map(mixed, stems)]
 
 
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts in the text and where it ends."""
+    inside = ~WHITE[np.frombuffer(text, np.uint8)]
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], inside, [0])).astype(np.int8)))
+    return edges[::2], edges[1::2]
+
+
 def _word_bytes(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each byte inside words a value of byte and place, and the place; and
     where each word starts among them."""

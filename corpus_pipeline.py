@@ -33,7 +33,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents with too much benchmark text."""
+    """Drops documents with too much benchmark text and cuts it out of the others."""
     return drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 

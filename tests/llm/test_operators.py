@@ -147,6 +147,25 @@ def test_benchmark_passages(spark, odd_docs, no_docs):
     assert decontaminate.overlap_digests(no_docs, table).count() == 0
 
 
+def test_benchmark_passages_are_cut_out(spark, no_docs):
+    item = [f"q{i}" for i in range(26)]
+    rest = [f"é{i}" for i in range(600)]
+    once = " ".join(["Start:", *rest, "\n(" + ", ".join(item[:20]).upper() + ")", "end."])
+    # Cutting the inner passage brings the halves of an outer one together.
+    nested = " ".join([*rest, *item[:8], *item[10:25], *item[8:16], *rest])
+    rows = [(1, once, len(once)), (2, nested, len(nested)), (3, " ".join(item), 0), (4, None, None), (5, "a  b\n", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    items = spark.createDataFrame([("i", " ".join(item))], "item_id string, text string")
+    kept = {r["doc_id"]: r for r in decontaminate.drop_contaminated(docs, items).collect()}
+    assert kept[1]["text"] == " ".join(["Start:", *rest, "\n()", "end."])
+    assert kept[2]["text"].split() == rest + rest
+    assert all(kept[i]["n_chars"] == len(kept[i]["text"]) for i in (1, 2, 5))
+    assert set(kept) == {1, 2, 4, 5} and kept[4]["text"] is None and kept[5]["text"] == "a  b\n"
+    whole = decontaminate.cut_passages(docs, items)
+    assert whole.count() == 5 and decontaminate.benchmark_overlap(whole, items).filter("n_hit > 0").count() == 0
+    assert decontaminate.cut_passages(no_docs, items).count() == 0
+
+
 def test_near_copies(spark, no_docs):
     rng = random.Random(8)
     texts = [None, "", "one", "one", "one two three", "ONE two\tthree"]
