@@ -1,9 +1,9 @@
 """Mixing documents so that the tokens of each domain meet target weights.
 
 A document need not belong to one domain.  A classifier, learned from a bounded
-sample of the labelled rows, gives each document a posterior over the domains;
-its tokens count for every domain by that share.  Projected-gradient least
-squares then finds a rate of at least 0 for every document, such that the
+number of labelled rows of every domain, gives each document a posterior over the
+domains; its tokens count for every domain by that share.  Projected-gradient
+least squares then finds a rate of at least 0 for every document, such that the
 expected tokens of each domain match the targets.  A rate of 2 means twice in
 the mix, 0.5 every other time.
 
@@ -12,22 +12,25 @@ no state but follow from the steps so far.  All of it is DataFrame functions.
 
 Defined results: documents without known words have the domains' overall shares;
 null texts have no tokens; without labels all rates are 1.  Rows that share an
-id (or have none) are one document with one rate.
+id (or have none) are one document with one rate.  A target for a domain without
+labelled words is an error.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.llm.shared import store
 
-LABELLED_ROWS = 4_000
-MAX_DOMAINS = 50
-#: Words that tell domains apart, at most; each is in so many labelled rows.
-MAX_TERMS = 2_000
+#: Labelled rows of each domain to learn from, at most.
+DOMAIN_ROWS = 1_000
+#: Words that tell a domain from the others, at most; each is in so many of its
+#: rows, or in half of them if there are few.
+DOMAIN_TERMS = 500
 MIN_ROWS = 5
 STEPS = 30
 TOLERANCE = 0.001
@@ -37,48 +40,69 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(text, " "), lambda w: w != "")
 
 
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+
+def _numbers(values: list[float]) -> Column:
+    return F.array(*(F.lit(float(v)) for v in values))
+
+
 def domain_terms(docs: DataFrame, domain: str) -> tuple[list[str], list[float], DataFrame | None]:
     """The domains, their shares, and (word, weights): how much more often than
     elsewhere each domain has the word, as logarithms."""
-    # A hash leaves about twice the wanted rows before they are put in order.
-    share = min(1.0, 2 * LABELLED_ROWS / max(1, docs.filter(F.col(domain).isNotNull()).count()))
-    labelled = (docs.select("doc_id", F.col("text"), F.col(domain).cast("string").alias("domain")).dropna()
-                .filter(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-                .orderBy(F.xxhash64("doc_id", "text"), "domain").limit(LABELLED_ROWS))
-    rows = store(labelled.select("domain", F.array_distinct(_words(F.col("text"))).alias("words")), "labelled-words")
-    sizes = rows.groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(MAX_DOMAINS).collect()
-    names = [r["domain"] for r in sizes]
-    total = sum(r["count"] for r in sizes)
-    if not names:
+    labelled = (docs.select("doc_id", "text", F.col(domain).cast("string").alias("domain"))
+                .filter(F.col("domain").isNotNull() & F.col("text").rlike(r"[^ \t\n\r\x0B\f]")))
+    counts = store(labelled.groupBy("domain").agg(F.count("*").alias("all")), "domains")
+    sizes = {r["domain"]: r["all"] for r in counts.orderBy(F.desc("all"), "domain").collect()}
+    if not sizes:
         return [], [], None
-    seen = [F.count(F.when(F.col("domain") == name, 1)) for name in names]
-    share = [(n + 0.5) / (r["count"] + 1) for n, r in zip(seen, sizes, strict=True)]
-    mean = reduce(lambda a, b: a + b, share) / len(names)
-    weights = F.array(*(F.log(s / mean) for s in share))
-    terms = (rows.filter(F.col("domain").isin(names)).select("domain", F.explode("words").alias("word")).groupBy("word")
-             .agg(weights.alias("weights"), F.count("*").alias("rows")).filter(F.col("rows") >= MIN_ROWS)
-             .orderBy(F.desc(F.col("rows") * (F.array_max("weights") - F.array_min("weights"))), "word").limit(MAX_TERMS))
-    return names, [r["count"] / total for r in sizes], store(terms.select("word", "weights"), "domain-terms")
+    # A hash leaves about twice the wanted rows before they are put in order.
+    picked = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 40)) * F.col("all") < 2.0 * DOMAIN_ROWS * (1 << 40)
+    order = Window.partitionBy("domain").orderBy(F.xxhash64("doc_id", "text"))
+    chosen = (labelled.join(F.broadcast(counts), "domain").filter(picked).withColumn("n", F.row_number().over(order))
+              .filter(F.col("n") <= DOMAIN_ROWS))
+    rows = store(chosen.select("domain", F.array_distinct(_words(F.col("text"))).alias("words")), "labelled-words")
+    read = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()}
+    names = list(sizes)
+    seen = (rows.select("domain", F.explode("words").alias("word")).groupBy("word", "domain").count().groupBy("word")
+            .agg(F.map_from_entries(F.collect_list(F.struct("domain", "count"))).alias("seen")))
+    held = F.transform(F.array(*map(F.lit, names)), lambda name: F.coalesce(F.col("seen")[name], F.lit(0)).cast("double"))
+    total = _numbers([read[n] for n in names])
+    mean = _sum(F.zip_with("held", total, lambda n, size: n / size)) / len(names)
+    # A domain with few rows is drawn to the mean, as it says little of a word.
+    weights = F.zip_with("held", total, lambda n, size: F.log((n / F.col("mean") + 1) / (size + 1)))
+    words = (seen.select("word", held.alias("held")).select("word", "held", mean.alias("mean"))
+             .select("word", "held", weights.alias("weights")))
+    least = _numbers([min(MIN_ROWS, -(-read[n] // 2)) for n in names])
+    gain = F.transform("held", lambda n, k: F.struct(
+        k.alias("k"), F.when(n >= least[k], n / total[k] * F.col("weights")[k]).alias("gain")))
+    best = Window.partitionBy("own.k").orderBy(F.desc("own.gain"), "word")
+    terms = (words.select("word", "weights", F.explode(F.filter(gain, lambda g: g["gain"] > 0)).alias("own"))
+             .withColumn("n", F.row_number().over(best)).filter(F.col("n") <= DOMAIN_TERMS)
+             .groupBy("word").agg(F.first("weights").alias("weights")))
+    return names, [n / sum(sizes.values()) for n in sizes.values()], store(terms, "domain-terms")
 
 
 def posteriors(docs: DataFrame, domain: str) -> tuple[list[str], DataFrame]:
-    """The domains, and (doc_id, tokens, p0, p1, ...) of every document."""
+    """The domains, and (doc_id, tokens, p) of every document; ``p`` has its share
+    of each domain."""
     names, shares, terms = domain_terms(docs, domain)
     words = docs.select("doc_id", _words(F.coalesce("text", F.lit(""))).alias("words"))
     if terms is None:
         return [], words.groupBy("doc_id").agg(F.sum(F.size("words")).alias("tokens"))
-    # The list of terms has at most MAX_TERMS rows.
+    # The list of terms has at most DOMAIN_TERMS rows for each domain.
     each = words.select("doc_id", F.explode_outer("words").alias("word")).join(F.broadcast(terms), "word", "left")
     sums = each.groupBy("doc_id").agg(
         F.count("word").alias("tokens"), F.count("weights").alias("known"),
-        *(F.coalesce(F.sum(F.col("weights")[k]), F.lit(0.0)).alias(f"s{k}") for k in range(len(names))))
+        F.array(*(F.coalesce(F.sum(F.col("weights")[k]), F.lit(0.0)) for k in range(len(names)))).alias("sums"))
     # Words of a text depend on each other: their evidence grows with the root
     # of their number.
-    raw = [F.log(F.lit(share)) + F.col(f"s{k}") / F.sqrt(F.greatest("known", F.lit(1))) for k, share in enumerate(shares)]
-    top = F.greatest(*raw) if len(raw) > 1 else raw[0]
-    scaled = sums.select("doc_id", "tokens", *(F.exp(r - top).alias(f"e{k}") for k, r in enumerate(raw)))
-    total = reduce(lambda a, b: a + b, (F.col(f"e{k}") for k in range(len(names))))
-    return names, scaled.select("doc_id", "tokens", *((F.col(f"e{k}") / total).alias(f"p{k}") for k in range(len(names))))
+    raw = F.zip_with("sums", _numbers(np.log(shares)), lambda s, share: share + s / F.sqrt(F.greatest("known", F.lit(1))))
+    scaled = (sums.select("doc_id", "tokens", raw.alias("raw")).withColumn("top", F.array_max("raw"))
+              .select("doc_id", "tokens", F.transform("raw", lambda r: F.exp(r - F.col("top"))).alias("e"))
+              .withColumn("total", _sum(F.col("e"))))
+    return names, scaled.select("doc_id", "tokens", F.transform("e", lambda e: e / F.col("total")).alias("p"))
 
 
 def mixing_rates(docs: DataFrame, domain: str = "lang", targets: dict[str, float] | None = None) -> DataFrame:
@@ -86,12 +110,14 @@ def mixing_rates(docs: DataFrame, domain: str = "lang", targets: dict[str, float
     are weights of domains, equal ones if not given; the mix has as many tokens
     as the documents."""
     names, table = posteriors(docs, domain)
+    if unknown := sorted(n for n, w in (targets or {}).items() if w and n not in names):
+        raise ValueError(f"no labelled text to learn these domains from: {unknown}")
     if not names:
         return table.select("doc_id", "tokens", F.lit(None).cast("string").alias("domain"),
                             F.lit(None).cast("double").alias("membership"), F.lit(1.0).alias("rate"))
     table = store(table, "domain-posteriors")
     weights = [float((targets or dict.fromkeys(names, 1.0)).get(n, 0.0)) for n in names]
-    shares = [F.col(f"p{k}") for k in range(len(names))]
+    shares = [F.col("p")[k] for k in range(len(names))]
     rate = F.lit(1.0)
     for step in range(STEPS):
         totals = table.agg(F.sum("tokens").alias("all"), *(F.sum(F.col("tokens") * p).alias(f"c{k}")

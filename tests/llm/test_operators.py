@@ -263,6 +263,19 @@ def test_mixing_meets_targets(odd_docs, no_docs):
     assert {r["rate"] for r in mixing.mixing_rates(odd_docs.withColumn("lang", F.lit(None).cast("string"))).collect()} == {1.0}
 
 
+def test_mixing_learns_rare_domains(spark):
+    rare = F.col("id") % 3001 == 7
+    word = lambda k: F.concat(F.when(rare, "r").otherwise("c"), F.pmod(F.xxhash64("id", F.lit(k)), F.lit(9)).cast("string"))
+    docs = spark.range(15_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *map(word, range(12))).alias("text"),
+                                      F.when(rare, "rare").otherwise("common").alias("lang"))
+    rates = mixing.mixing_rates(docs, targets={"common": 1, "rare": 1})
+    tokens = {r["domain"]: r["t"] for r in rates.groupBy("domain").agg(F.sum(F.col("tokens") * F.col("rate")).alias("t")).collect()}
+    assert abs(tokens["rare"] - tokens["common"]) < 0.02 * 180_000
+    assert rates.filter("domain = 'rare'").count() == docs.filter("lang = 'rare'").count()
+    with pytest.raises(ValueError, match="'none'"):
+        mixing.mixing_rates(docs.limit(10), targets={"common": 1, "none": 1})
+
+
 def test_pipeline_runs(spark, sf001):
     import corpus_pipeline
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
