@@ -7,18 +7,22 @@ least squares then finds a rate of at least 0 for every document, such that the
 expected tokens of each domain match the targets.  A rate of 2 means twice in
 the mix, 0.5 every other time.
 
-Each step sums one number per domain over a table of posteriors; documents keep
-no state but follow from the steps so far.  All of it is DataFrame functions.
+Of the rates that fit best, those nearest to 1 are wanted.  They are 1 plus a
+push for each domain, weighted by the document's posterior, and projected onto 0
+and more.  So documents keep no state: a step changes only the pushes, by the
+gradient scaled with the domains' matrix of summed posterior products.  All work
+on documents is DataFrame functions.
 
 Defined results: documents without known words have the domains' overall shares;
 null texts have no tokens; without labels all rates are 1.  Rows that share an
 id (or have none) are one document with one rate.  A target for a domain without
-labelled words is an error.
+labelled words is an error; targets that no rates meet are met as nearly as
+possible, with a warning.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import warnings
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -32,8 +36,10 @@ DOMAIN_ROWS = 1_000
 #: rows, or in half of them if there are few.
 DOMAIN_TERMS = 500
 MIN_ROWS = 5
-STEPS = 30
-TOLERANCE = 0.001
+#: How much nearness to 1 counts beside the targets.
+NEARNESS = 1e-6
+#: Shares of all tokens: what the gradient may be at the end, and what is reported.
+FLAT, TOLERANCE = 1e-6, 0.001
 
 
 def _words(text: Column) -> Column:
@@ -105,6 +111,54 @@ def posteriors(docs: DataFrame, domain: str) -> tuple[list[str], DataFrame]:
     return names, scaled.select("doc_id", "tokens", F.transform("e", lambda e: e / F.col("total")).alias("p"))
 
 
+def _rate(push: np.ndarray) -> Column:
+    return F.greatest(F.lit(0.0), 1 + _sum(F.zip_with("p", _numbers(push), lambda p, x: p * x)))
+
+
+def fit_pushes(table: DataFrame, names: list[str], weights: list[float]) -> np.ndarray:
+    """The push of each domain with which the rates meet the weights."""
+    size = len(names)
+
+    def sums(push: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Each domain's tokens before and after, the matrix of posterior
+        products of documents in the mix, and the squared rates."""
+        each = (table.select("tokens", "p", _rate(push).alias("rate"))
+                .select("p", "rate", F.posexplode("p").alias("k", "own"), "tokens").withColumn("part", F.col("tokens") * F.col("own")))
+        rows = each.groupBy("k").agg(
+            F.sum("part"), F.sum(F.col("part") * F.col("rate")), F.sum(F.col("part") * F.col("rate") ** 2),
+            *(F.sum(F.when(F.col("rate") > 0, F.col("part") * F.col("p")[j]).otherwise(0.0)) for j in range(size))).collect()
+        found = np.zeros((size, 3 + size))
+        for row in rows:
+            found[row["k"]] = row[1:]
+        return found[:, 0], found[:, 1], found[:, 3:], float(found[:, 2].sum())
+
+    push = np.zeros(size)
+    before, after, products, squares = sums(push)
+    tokens = before.sum()
+    if not tokens:
+        return push
+    wanted = tokens * np.array(weights) / (sum(weights) or 1)
+    near = NEARNESS * np.maximum(before, 1e-9 * tokens)
+    height = lambda squares, push: squares / 2 - wanted @ push + near @ push ** 2 / 2
+    step = 1.0
+    while np.abs(slope := after - wanted + near * push).max() > FLAT * tokens and step > 1e-9:
+        way = -np.linalg.solve(products + np.diag(near), slope)
+        step = 1.0
+        # Where documents leave or enter the mix, a full step can go too far.
+        while step > 1e-9:
+            there = push + step * way
+            _, after_there, products_there, squares_there = sums(there)
+            if height(squares_there, there) <= height(squares, push) + 1e-4 * step * (slope @ way):
+                push, after, products, squares = there, after_there, products_there, squares_there
+                break
+            step /= 4
+    missed = {n: f"{a / tokens:.4f} for {w / tokens:.4f}" for n, a, w in zip(names, after, wanted, strict=True)
+              if abs(a - w) > TOLERANCE * tokens}
+    if missed:
+        warnings.warn(f"no rates meet these targets (shares of all tokens): {missed}", stacklevel=2)
+    return push
+
+
 def mixing_rates(docs: DataFrame, domain: str = "lang", targets: dict[str, float] | None = None) -> DataFrame:
     """(doc_id, tokens, domain, membership, rate) of every document.  ``targets``
     are weights of domains, equal ones if not given; the mix has as many tokens
@@ -116,24 +170,10 @@ def mixing_rates(docs: DataFrame, domain: str = "lang", targets: dict[str, float
         return table.select("doc_id", "tokens", F.lit(None).cast("string").alias("domain"),
                             F.lit(None).cast("double").alias("membership"), F.lit(1.0).alias("rate"))
     table = store(table, "domain-posteriors")
-    weights = [float((targets or dict.fromkeys(names, 1.0)).get(n, 0.0)) for n in names]
-    shares = [F.col("p")[k] for k in range(len(names))]
-    rate = F.lit(1.0)
-    for step in range(STEPS):
-        totals = table.agg(F.sum("tokens").alias("all"), *(F.sum(F.col("tokens") * p).alias(f"c{k}")
-                                                           for k, p in enumerate(shares)),
-                           *(F.sum(F.col("tokens") * p * rate).alias(f"e{k}") for k, p in enumerate(shares))).first()
-        wanted = [(totals["all"] or 0) * w / (sum(weights) or 1) for w in weights]
-        off = [(totals[f"e{k}"] or 0) - t for k, t in enumerate(wanted)]
-        if max(abs(x) for x in off) <= TOLERANCE * (totals["all"] or 0):
-            break
-        # With each domain's error over its tokens as the gradient, and a
-        # document's own tokens left out, a full step never overshoots.
-        slope = [x / c if (c := totals[f"c{k}"]) else 0.0 for k, x in enumerate(off)]
-        rate = F.greatest(F.lit(0.0), rate - reduce(lambda a, b: a + b, (p * g for p, g in zip(shares, slope, strict=True))))
-    best = F.greatest(*shares) if len(shares) > 1 else shares[0]
-    name = F.coalesce(*(F.when(p == best, F.lit(n)) for p, n in zip(shares, names, strict=True)))
-    return table.select("doc_id", "tokens", name.alias("domain"), best.alias("membership"), rate.alias("rate"))
+    push = fit_pushes(table, names, [float((targets or dict.fromkeys(names, 1.0)).get(n, 0.0)) for n in names])
+    best = F.array_max("p")
+    name = F.array(*map(F.lit, names))[(F.array_position("p", best) - 1).cast("int")]
+    return table.select("doc_id", "tokens", name.alias("domain"), best.alias("membership"), _rate(push).alias("rate"))
 
 
 def mix(docs: DataFrame, domain: str = "lang", targets: dict[str, float] | None = None) -> DataFrame:

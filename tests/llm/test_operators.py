@@ -276,6 +276,23 @@ def test_mixing_learns_rare_domains(spark):
         mixing.mixing_rates(docs.limit(10), targets={"common": 1, "none": 1})
 
 
+def test_mixing_separates_overlapping_domains(spark):
+    shape = "tokens long, p array<double>"
+    table = spark.createDataFrame([(90, [0.6, 0.4]), (10, [0.4, 0.6])], shape)
+    push = mixing.fit_pushes(table, ["a", "b"], [1.0, 1.0])
+    rates = [r[0] for r in table.orderBy(F.desc("tokens")).select(mixing._rate(push)).collect()]
+    assert np.allclose(rates, [5 / 9, 5], atol=1e-3)
+    with pytest.warns(UserWarning, match="no rates meet"):
+        push = mixing.fit_pushes(table, ["a", "b"], [1.0, 9.0])
+    assert [r[0] for r in table.orderBy(F.desc("tokens")).select(mixing._rate(push)).collect()][0] == 0
+    rng = np.random.default_rng(4)
+    rows = [(int(n), p.tolist()) for n, p in zip(rng.integers(1, 500, 200), rng.dirichlet([0.5] * 5, 200), strict=True)]
+    table = spark.createDataFrame(rows, shape)
+    push = mixing.fit_pushes(table, list("abcde"), [1.0, 2.0, 3.0, 4.0, 10.0])
+    rates = np.array([r["tokens"] * r["r"] * np.array(r["p"]) for r in table.withColumn("r", mixing._rate(push)).collect()])
+    assert np.allclose(rates.sum(axis=0) / rates.sum(), np.array([1, 2, 3, 4, 10]) / 20, atol=1e-3)
+
+
 def test_pipeline_runs(spark, sf001):
     import corpus_pipeline
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
