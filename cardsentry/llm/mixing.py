@@ -43,7 +43,8 @@ FLAT, TOLERANCE = 1e-6, 0.001
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(text, " "), lambda w: w != "")
+    """What stands between the six ASCII white-space characters."""
+    return F.filter(F.split(F.translate(text, "\t\n\r\x0b\x0c", " " * 5), " "), lambda w: w != "")
 
 
 def _sum(values: Column) -> Column:

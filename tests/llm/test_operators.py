@@ -276,6 +276,11 @@ def test_mixing_learns_rare_domains(spark):
         mixing.mixing_rates(docs.limit(10), targets={"common": 1, "none": 1})
 
 
+def test_mixing_counts_words_on_all_lines(spark):
+    docs = spark.createDataFrame([(1, "one\ntwo\tthree\r\n four\x0bfive\x0csix ", "en")], "doc_id long, text string, lang string")
+    assert mixing.mixing_rates(docs).first()["tokens"] == 6
+
+
 def test_mixing_separates_overlapping_domains(spark):
     shape = "tokens long, p array<double>"
     table = spark.createDataFrame([(90, [0.6, 0.4]), (10, [0.4, 0.6])], shape)
