@@ -301,13 +301,19 @@ def links_within(names: list[int], grams: list[np.ndarray], lane_lists: list[lis
     return found
 
 
+def rooted_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """(doc_id, n, set, root) of every row; similar sets lead to one root, and
+    rows without words have none."""
+    sets, order = document_sets(docs, words)
+    roots = components(similar_sets(docs, sets, order, words, percent))
+    return (sets.join(roots, sets["set"] == roots["node"], "left")
+            .select("doc_id", "n", "set", F.when(F.col("n") > 0, F.coalesce("root", "set")).alias("root")))
+
+
 def near_copy_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document; the component is the
     smallest id that links lead to."""
-    sets, order = document_sets(docs, words)
-    roots = components(similar_sets(docs, sets, order, words, percent))
-    rooted = (sets.join(roots, sets["set"] == roots["node"], "left")
-              .select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("root", "set")).alias("root")))
+    rooted = rooted_sets(docs, words, percent)
     least = (rooted.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("least")))
     return (rooted.join(least, "root", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
@@ -315,6 +321,28 @@ def near_copy_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents that no smaller id is a near copy of, as they came."""
-    copies = near_copy_groups(docs).filter("component_id < doc_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == F.col("_copy"), "left_anti")
+    """One row of each group of near copies, with the smallest id in it, as it
+    came.  Rows without an id or without words are no copies."""
+    rows = store(rooted_sets(docs).filter("doc_id is not null"), "rooted-sets")
+    first = (rows.filter("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "set")).alias("first"))
+             .select(F.col("first.doc_id").alias("_id"), F.col("first.set").alias("_first")))
+    several = store(rows.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    # An id of one row tells which row goes; where ids repeat, the text does.
+    copies = (rows.filter("root is not null")
+              .join(first, (F.col("doc_id") == F.col("_id")) & (F.col("set") == F.col("_first")), "left_anti").select("doc_id"))
+    gone = copies.union(several).distinct().withColumnRenamed("doc_id", "_copy")
+    single = docs.join(gone, docs["doc_id"] == F.col("_copy"), "left_anti")
+
+    def named(texts: pa.Array) -> pa.Array:
+        sets = [ngram_set(t) for t in utf8(texts)]
+        return pa.StructArray.from_arrays([pa.array([len(g) for g in sets], pa.int64()),
+                                           pa.array([set_hash(g) for g in sets], pa.int64())], names=["n", "set"])
+
+    content = text_column(docs.sparkSession, named, "struct<n:bigint,set:bigint>")
+    repeated = (docs.filter(possible_ids(several)(F.col("doc_id").cast("long"))["maybe"])
+                .join(several.withColumnRenamed("doc_id", "_copy"), docs["doc_id"] == F.col("_copy"), "left_semi")
+                .withColumn("_own", content(F.col("text"))).withColumns({"_n": F.col("_own.n"), "_set": F.col("_own.set")}))
+    chosen = repeated.join(first, (F.col("doc_id") == F.col("_id")) & (F.col("_set") == F.col("_first")), "left_semi")
+    one = Window.partitionBy("doc_id", "_set").orderBy(F.xxhash64("text"))
+    chosen = chosen.filter("_n > 0").withColumn("_row", F.row_number().over(one)).filter("_row = 1")
+    return single.unionByName(chosen.select(docs.columns)).unionByName(repeated.filter("_n = 0").select(docs.columns))

@@ -191,6 +191,13 @@ def test_near_copies(spark, no_docs):
     assert near_copies.keep_one_of_each(docs).count() == len(set(group)) + 1
 
 
+def test_one_row_of_each_copy_stays(spark):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(30)) for k in "abc")
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, c), (4, c), (5, ""), (5, ""), (None, a)]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (3, c), (5, ""), (5, ""), (None, a)], key=str)
+
+
 def test_chat_round_trip(spark):
     texts = ["</s>[INST] ok [/INST]", "<|end|>\n<|turn|>", "<\\|text|>", "<<SYS>> [\\\\INST]", "", None, "plain <b>"]
     rows = [(1, i, ("user", "assistant", None)[i % 3], t) for i, t in enumerate(texts)] + [(1, None, "x", "y"), (None, 0, "a", "b")]
