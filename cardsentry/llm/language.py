@@ -83,7 +83,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     langs = sorted({k for k, _ in rows})
     texts = [np.frombuffer(g, np.uint32) for _, g in rows]
     codes, seen = np.unique(np.concatenate(texts), return_counts=True)
-    codes = codes[seen >= min(MIN_TEXTS, len(texts))]
+    codes = codes[seen >= min(MIN_TEXTS, seen.max())]
     presence = np.zeros((len(texts), len(codes)), np.float32)
     for i, t in enumerate(texts):
         presence[i, np.searchsorted(codes, t[np.isin(t, codes)])] = 1
@@ -119,19 +119,17 @@ def language_column(spark: SparkSession, model: dict) -> Callable[[Column], Colu
         found, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
         rows = utf8(texts)
         known = [i for i, t in enumerate(rows) if langs and has_letter(t)]
-        if known:
-            codes = model["codes"]
-            place = np.zeros(1 << 25, np.int16 if len(codes) < 32767 else np.int32)
-            place[codes] = np.arange(1, len(codes) + 1)
+        codes = model.get("codes")
         for start in range(0, len(known), BLOCK):
             block = known[start:start + BLOCK]
-            presence = np.zeros((len(block), len(codes) + 1), np.float32)
+            presence = np.zeros((len(block), len(codes)), np.float32)
             norm = np.ones((len(block), 1), np.float32)
             for j, i in enumerate(block):
                 own = ngrams(rows[i])
-                presence[j, place[own]] = 1
+                place = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
+                presence[j, place[codes[place] == own]] = 1
                 norm[j] = np.sqrt(len(own))
-            margin = (presence[:, 1:] @ model["to_marks"] / norm) @ model["weights"] + model["bias"]
+            margin = (presence @ model["to_marks"] / norm) @ model["weights"] + model["bias"]
             best = margin.argmax(axis=1)
             scores[block] = np.clip((margin.max(axis=1) + 1) / 2, 0, 1)
             for i, k in zip(block, best, strict=True):
@@ -157,8 +155,10 @@ def document_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents in a language that the classifier knows, as they came."""
+    """The documents in a language that the classifier knows, as they came; those
+    without a ``lang`` get the one that was found.  Null and empty texts go."""
     language = language_column(docs.sparkSession, fit(docs.filter(~held_out(F.col("doc_id")))))
-    found = language(F.col("text"))
-    return docs.withColumn("_found", found).filter(
-        (F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= min_score)).drop("_found")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    known = docs.select(row, language(F.col("text")).alias("found")).filter(
+        (F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= min_score))
+    return known.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred"))).select("row.*")

@@ -45,12 +45,14 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator
 
 
 def text_column(spark: SparkSession, fn: Callable[[pa.Array], pa.Array], schema: str) -> Callable[[Column], Column]:
-    """A column function that computes a struct for each text of a column."""
+    """A column function that computes a struct for each text of a column; ``fn``
+    sees a few rows at once, as some texts are very long."""
     ship_package(spark)
 
     def batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
-            yield fn(texts)
+            pieces = [fn(texts.slice(at, PIECE_ROWS)) for at in range(0, len(texts), PIECE_ROWS)]
+            yield pa.concat_arrays(pieces or [fn(texts)])
 
     return F.arrow_udf(batches, schema)
 

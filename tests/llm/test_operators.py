@@ -47,7 +47,10 @@ def test_language_of_odd_rows(odd_docs, no_docs):
     assert all(found[i]["lang_pred"] == truth[i] for i in range(60))
     assert all(0 <= r["score"] <= 1 for r in rows)
     assert language.document_languages(no_docs).count() == 0
-    assert language.keep_identified(odd_docs).columns == odd_docs.columns
+    kept = language.keep_identified(odd_docs.withColumn("found", F.lit(1)).withColumn("lang", F.when(F.col("doc_id") != 3, F.col("lang"))))
+    assert kept.columns == [*odd_docs.columns, "found"]
+    filled = {r["doc_id"]: r["lang"] for r in kept.collect()}
+    assert filled[3] == truth[3] and not filled.keys() & {100, 101, 102}
 
 
 def test_toxicity_learns_pairs(spark, odd_docs, no_docs):
