@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsentry.llm import decontaminate, language, licenses, mixing, near_copies, ngram_model, quality, toxicity, warc
+from cardsentry.llm import (decontaminate, fingerprints, language, licenses, mixing, near_copies, ngram_model, phrases,
+                            quality, toxicity, warc)
 
 #: The date that archived pages carry, as the tables have none.
 ARCHIVE_DATE = "2020-01-01T00:00:00Z"
@@ -57,3 +58,13 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices in each document."""
     return licenses.license_scan(_table(spark, folder, "documents"))
+
+
+def group_near_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and the group of documents with nearly equal ones."""
+    return fingerprints.fingerprint_groups(_table(spark, folder, "documents"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
