@@ -10,7 +10,8 @@ Counting every run would shuffle more than the text itself, and only phrases see
    phrases that were not proposed though both their parts were.  These counts are
    exact.
 3. If a phrase of the border turns out frequent, longer ones may have been missed.
-   Another pass counts those that it makes possible, until none is frequent.
+   Each of those has such a phrase in it.  So one more pass, which counts all that
+   have one in them, closes the border.
 
 Which phrases are proposed is kept in a filter of fixed size.  Phrases that it lets
 through by chance are counted in vain, which changes no result.  Phrases are told
@@ -45,6 +46,9 @@ SAMPLE_ONE_IN = 4
 SAMPLE_COUNT = 4
 #: Bits of the filter of proposed phrases (8 MB).
 FILTER_BITS = 26
+SHIFTS = (38, 19, 0)
+#: Bytes of text that are split into words at a time.
+TOGETHER = 1 << 20
 #: Phrases that a task gathers before it adds up equal ones.
 GATHERED = 4_000_000
 #: Frequent phrases whose words a task remembers to have given.
@@ -54,117 +58,136 @@ _ENDS = b".,;:!?\n\x0b\x0c\r"
 _TABLE = bytes(10 if b in _ENDS else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 
 
-def named_language(lang: str | None) -> str:
-    return UNKNOWN if lang is None else lang
-
-
 @lru_cache(maxsize=4096)
 def _seed(lang: str) -> np.uint64:
     return np.frombuffer(hashlib.sha256(lang.encode()).digest()[:8], np.uint64)[0]
 
 
 class Runs:
-    """The runs of words of one text: ``grams[k]`` has the hash of the k words from
+    """The runs of words of some texts: ``grams[k]`` has the hash of the k words from
     each place on, and ``whole[k]`` tells whether they stand in one piece."""
 
-    def __init__(self, text: bytes | None, lang: str | None, longest: int = LONGEST):
-        self.text = (text or b"").translate(_TABLE)
+    def __init__(self, langs: list[str], texts: list[bytes]):
+        self.langs, self.text = langs, b"\n".join(texts)
         words = word_hashes(self.text)
         self.starts, self.ends = word_places(self.text)
-        breaks = np.flatnonzero(np.frombuffer(self.text, np.uint8) == 10)
-        piece = np.searchsorted(breaks, self.starts)
+        begins = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
+        self.owner = np.searchsorted(begins, self.starts, "right") - 1
+        seed = np.array([_seed(lang) for lang in langs], np.uint64)[self.owner]
+        piece = np.searchsorted(np.flatnonzero(np.frombuffer(self.text, np.uint8) == 10), self.starts)
         self.grams, self.whole = {}, {}
-        for k in range(1, longest + 1):
-            self.grams[k] = mixed(window_hashes(words, k) + _seed(named_language(lang)) + np.uint64(k))
-            self.whole[k] = piece[:len(self.grams[k])] == piece[k - 1:]
+        for k in range(1, LONGEST + 1):
+            runs = window_hashes(words, k)
+            self.grams[k] = mixed(runs + seed[:len(runs)] + np.uint64(k))
+            self.whole[k] = piece[:len(runs)] == piece[k - 1:]
+
+    @classmethod
+    def of(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[Runs]:
+        """The runs of all rows (lang, text), for a few texts at a time."""
+        langs, texts, size = [], [], 0
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
+                langs.append(UNKNOWN if lang is None else lang)
+                texts.append((text or b"").translate(_TABLE))
+                size += len(texts[-1]) + 1
+                if size > TOGETHER:
+                    yield cls(langs, texts)
+                    langs, texts, size = [], [], 0
+        if texts:
+            yield cls(langs, texts)
 
-    def phrase(self, at: int, k: int) -> bytes:
-        return b" ".join(self.text[self.starts[i]:self.ends[i]] for i in range(at, at + k))
+    def phrase(self, at: int, k: int) -> str:
+        return b" ".join(self.text[self.starts[i]:self.ends[i]] for i in range(at, at + k)).decode()
 
 
-def language_hash(lang: str | None) -> int:
+@lru_cache(maxsize=4096)
+def language_hash(lang: str) -> int:
     """The name under which all words of a language are counted."""
-    return int(mixed(np.array([_seed(named_language(lang))])).view(np.int64)[0])
+    return int(mixed(np.array([_seed(lang)])).view(np.int64)[0])
 
 
 class Filter:
-    """A set of hashes that may seem to hold a few more."""
+    """A set of hashes that may seem to hold a few more.  Each sets one bit for each
+    of ``SHIFTS``."""
 
     def __init__(self, bits: np.ndarray):
         self.bits = bits
 
     @classmethod
     def of(cls, grams: DataFrame) -> Filter:
-        place = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
-        rows = (grams.groupBy(F.shiftright(place, 6).alias("at"))
-                .agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(gram, {64 - FILTER_BITS}) % 64))")).alias("bits"))
-                .toArrow())
+        places = F.array(*(F.shiftrightunsigned("gram", by).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) for by in SHIFTS))
+        rows = (grams.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("at"))
+                .agg(F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("bits")).toArrow())
         bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
         bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
         return cls(bits)
 
     def holds(self, grams: np.ndarray) -> np.ndarray:
-        place = grams >> np.uint64(64 - FILTER_BITS)
-        return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-    def __or__(self, other: Filter) -> Filter:
-        return Filter(self.bits | other.bits)
+        held = np.arange(len(grams))
+        for by in SHIFTS:
+            place = grams[held] >> np.uint64(by) & np.uint64((1 << FILTER_BITS) - 1)
+            held = held[(self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)]
+        out = np.zeros(len(grams), bool)
+        out[held] = True
+        return out
 
     def empty(self) -> bool:
         return not self.bits.any()
 
 
-def phrase_counts(docs: DataFrame, proposed: Filter | None, counted: Filter | None = None) -> DataFrame:
-    """(gram, n): how often phrases occur in ``docs`` (lang, text), and how many words
-    each language has.  Only phrases whose parts, without the first and without the
-    last word, are ``proposed``; not those whose parts were ``counted`` before."""
-    shared = docs.sparkSession.sparkContext.broadcast((proposed, counted))
+def phrase_counts(docs: DataFrame, proposed: Filter | None, failed: Filter | None = None) -> DataFrame:
+    """(gram, n): how often phrases occur in ``docs`` (lang, text).
+
+    Without ``failed``, these are all single words, each language's words together,
+    and the phrases whose two parts, without the first and without the last word,
+    were ``proposed`` (all phrases, if that is None).  With ``failed``, they are the
+    other phrases, as far as one that failed stands in them."""
+    shared = docs.sparkSession.sparkContext.broadcast((proposed, failed))
 
     def added(parts: list[np.ndarray]) -> pa.RecordBatch:
         grams, n = np.unique(np.concatenate(parts), return_counts=True)
         return pa.record_batch([grams.view(np.int64), n.astype(np.int64)], ["gram", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, done = shared.value
+        wanted, broken = shared.value
         parts, size, words = [np.empty(0, np.uint64)], 0, {}
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
-                runs = Runs(text, lang)
-                if done is None:
-                    name = language_hash(lang)
-                    words[name] = words.get(name, 0) + len(runs.grams[1])
-                    parts.append(runs.grams[1])
-                for k in range(2, LONGEST + 1):
-                    shorter, good = runs.grams[k - 1], runs.whole[k]
-                    if wanted is not None:
-                        held = wanted.holds(shorter)
-                        good = good & held[:-1] & held[1:]
-                    if done is not None:
-                        held = done.holds(shorter)
-                        good = good & ~(held[:-1] & held[1:])
-                    parts.append(runs.grams[k][good])
-                size += sum(map(len, parts[-LONGEST:]))
-                if size > GATHERED:
-                    yield added(parts)
-                    parts, size = parts[:1], 0
+        for runs in Runs.of(batches):
+            if broken is None:
+                for k, n in enumerate(np.bincount(runs.owner, minlength=len(runs.langs)).tolist()):
+                    words[runs.langs[k]] = words.get(runs.langs[k], 0) + n
+                parts.append(runs.grams[1])
+            touched = np.zeros(len(runs.grams[1]), bool)
+            for k in range(2, LONGEST + 1):
+                held = None if wanted is None else wanted.holds(runs.grams[k - 1])
+                known = runs.whole[k] if held is None else held[:-1] & held[1:] & runs.whole[k]
+                if broken is not None:
+                    touched |= broken.holds(runs.grams[k - 1])
+                    touched = touched[:-1] | touched[1:]
+                    known = touched & runs.whole[k] & ~known
+                parts.append(runs.grams[k][known])
+            size += sum(map(len, parts[-LONGEST:]))
+            if size > GATHERED:
+                yield added(parts)
+                parts, size = parts[:1], 0
         yield added(parts)
-        yield pa.record_batch([pa.array(words.keys(), pa.int64()), pa.array(words.values(), pa.int64())], ["gram", "n"])
+        yield pa.record_batch([pa.array(map(language_hash, words), pa.int64()), pa.array(words.values(), pa.int64())],
+                              ["gram", "n"])
 
     return map_batches(docs, count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, sample: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """(gram, n) of all phrases and words that occur ``min_count`` times in ``docs``,
-    and of each language's words together.  ``sample`` only decides how many
-    passes this takes."""
+    and of each language's words together.  ``sample`` only decides how much is
+    counted in vain."""
     guess = store(phrase_counts(sample, None).filter(F.col("n") >= SAMPLE_COUNT), "proposed-phrases")
     proposed = Filter.of(guess)
     frequent = store(phrase_counts(docs, proposed).filter(F.col("n") >= min_count), "frequent-phrases")
     failed = Filter.of(frequent.join(guess, "gram", "left_anti"))
-    while not failed.empty():
-        more = store(phrase_counts(docs, proposed | failed, proposed).filter(F.col("n") >= min_count), "frequent-phrases")
-        proposed, failed, frequent = proposed | failed, Filter.of(more), frequent.unionByName(more)
-    return frequent
+    if failed.empty():
+        return frequent
+    missed = phrase_counts(docs, proposed, failed).filter(F.col("n") >= min_count)
+    return frequent.unionByName(store(missed, "missed-phrases"))
 
 
 def phrase_texts(docs: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -172,33 +195,29 @@ def phrase_texts(docs: DataFrame, frequent: DataFrame) -> DataFrame:
     before and after each cut, those of shorter phrases inside, and the language's."""
     shared = docs.sparkSession.sparkContext.broadcast(Filter.of(frequent))
     names = ["gram", "lang", "phrase", "heads", "tails", "inner", "words"]
-    kinds = [pa.int64(), pa.string(), pa.string(), *[pa.list_(pa.int64())] * 3, pa.int64()]
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, given = shared.value, set()
-        for batch in batches:
-            texts = [(lang, Runs(text, lang)) for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)),
-                                                                    strict=True)]
-            hits = [(i, k, np.flatnonzero(runs.whole[k] & wanted.holds(runs.grams[k])))
-                    for i, (_, runs) in enumerate(texts) for k in range(2, LONGEST + 1)]
-            grams = np.concatenate([np.empty(0, np.uint64), *(texts[i][1].grams[k][at] for i, k, at in hits)]).view(np.int64)
-            owner = np.repeat(np.arange(len(hits)), [len(at) for _, _, at in hits])
-            place = np.concatenate([np.empty(0, np.int64), *(at for _, _, at in hits)])
-            rows = []
-            for gram, j in zip(*(a.tolist() for a in np.unique(grams, return_index=True)), strict=True):
-                if gram in given:
-                    continue
-                given.add(gram)
-                (i, k, _), at = hits[owner[j]], int(place[j])
-                lang, runs = texts[i]
-                part = lambda start, n: int(runs.grams[n].view(np.int64)[at + start])
-                rows.append((gram, named_language(lang), runs.phrase(at, k).decode(),
-                             [part(0, n) for n in range(1, k)], [part(n, k - n) for n in range(1, k)],
-                             [part(start, n) for n in range(2, k) for start in range(k - n + 1)], language_hash(lang)))
+        for runs in Runs.of(batches):
+            signed = {k: grams.view(np.int64) for k, grams in runs.grams.items()}
+            for k in range(2, LONGEST + 1):
+                at = np.flatnonzero(runs.whole[k] & wanted.holds(runs.grams[k]))
+                grams, first = np.unique(signed[k][at], return_index=True)
+                new = [i for i, gram in enumerate(grams.tolist()) if gram not in given]
+                given.update(grams[new].tolist())
+                at = at[first[new]]
+                part = lambda pieces: pa.FixedSizeListArray.from_arrays(
+                    pa.array(np.stack([signed[n][at + start] for start, n in pieces], axis=1).ravel()),
+                    len(pieces)).cast(pa.list_(pa.int64())) if pieces else pa.array([[]] * len(at), pa.list_(pa.int64()))
+                langs = [runs.langs[i] for i in runs.owner[at]]
+                yield pa.record_batch([
+                    pa.array(grams[new]), pa.array(langs, pa.string()),
+                    pa.array([runs.phrase(i, k) for i in at.tolist()], pa.string()),
+                    part([(0, n) for n in range(1, k)]), part([(n, k - n) for n in range(1, k)]),
+                    part([(start, n) for n in range(2, k) for start in range(k - n + 1)]),
+                    pa.array(map(language_hash, langs), pa.int64())], names)
             if len(given) > REMEMBERED:
                 given.clear()
-            columns = list(zip(*rows, strict=True)) or [()] * len(names)
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
 
     texts = map_batches(docs, named, "gram long, lang string, phrase string, heads array<long>, tails array<long>, "
                                      "inner array<long>, words long")
