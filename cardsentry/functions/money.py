@@ -2,7 +2,8 @@
 
 Double sums depend on the order rows are added in, which differs between
 runs, partitionings and engines.  Amounts are therefore summed as decimals
-and rounded to cents only at the end.
+and rounded to cents only at the end.  Amounts too large for that are summed
+as doubles.
 """
 
 from __future__ import annotations
@@ -10,11 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Enough scale for any amount a double prints with, and 29 integer digits.
+# Enough scale for any amount a double prints with, and 29 integer digits: room
+# for a hundred billion of the largest amounts.
 EXACT_TYPE = "decimal(38,9)"
+LARGEST = 1e18
 
 
 def exact_sum(amount: Column | str) -> Column:
-    """Decimal sum of ``amount`` rounded to two decimals, as a double."""
+    """Sum of ``amount`` as a double: decimal, and rounded to two decimals, but for
+    amounts above ``LARGEST``."""
     c = F.col(amount) if isinstance(amount, str) else amount
-    return F.round(F.sum(c.cast(EXACT_TYPE)), 2).cast("double")
+    fits = F.abs(c) <= LARGEST
+    exact = F.round(F.sum(F.when(fits, c).cast(EXACT_TYPE)), 2).cast("double")
+    huge = F.sum(F.when(~fits, c))
+    return F.when(huge.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + huge)

@@ -41,9 +41,7 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField(w, T.StringType(), True) for w, _ i
 # offset's minutes may be left out.
 ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$"
 
-# A number, and the largest amount: money sums hold a billion of these.
 NUMBER = r"^\s*[+-]?(\d+[.]?\d*|[.]\d+)([eE][+-]?\d+)?\s*$"
-MAX_AMOUNT = 1e20
 
 # Epoch milliseconds a TIMESTAMP can hold: years 0001 to 9999.
 _MIN_MILLIS = -62_135_596_800_000
@@ -51,6 +49,9 @@ _MAX_MILLIS = 253_402_300_799_999
 
 JSON_BLANKS = " \t\n\r"
 
+# Field of the mark that follows a payload while it is read.
+END = "_end"
+
 
 def strip_blanks(value: Column) -> Column:
     """``value`` without leading and trailing JSON white space."""
@@ -58,18 +59,27 @@ def strip_blanks(value: Column) -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """The payload fields as text, in an array of exactly one element if
-    ``text`` is one JSON object.  Inside brackets, nothing may follow the object:
-    the JSON reader would stop at its end and overlook the rest."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA),
-                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    """The payload fields as text, for ``only_object``.
+
+    The JSON reader stops at the end of the first value and overlooks the rest.  So
+    the text is read as the first of two elements of an array; the second holds the
+    text's own hash, and is only found there if nothing else follows the object."""
+    schema = T.ArrayType(T.StructType([*PAYLOAD_SCHEMA.fields, T.StructField(END, T.StringType())]))
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{END}":"'), F.xxhash64(text).cast("string"), F.lit('"}]'))
+    return F.from_json(marked, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+
+
+def only_object(parsed: Column, text: Column) -> Column:
+    """The payload in the result of ``parse_payload``; null if ``text`` is not one
+    JSON object."""
+    marked = F.get(parsed, F.lit(1))[END] == F.xxhash64(text).cast("string")
+    return F.when(text.startswith("{") & (F.size(parsed) == 2) & marked, F.get(parsed, F.lit(0)))
 
 
 def read_amount(text: Column) -> Column:
-    """A JSON number or numeric text as a double; null when unreadable, not
-    finite or beyond what money sums can hold."""
+    """A JSON number or numeric text as a double; null when unreadable or not finite."""
     amount = F.when(text.rlike(NUMBER), text.try_cast("double"))
-    return F.when(F.abs(amount) <= MAX_AMOUNT, amount)
+    return F.when(F.abs(amount) < float("inf"), amount)
 
 
 def read_epoch_or_iso(text: Column) -> Column:

@@ -43,7 +43,7 @@ def record_issues(records: DataFrame) -> DataFrame:
     keys = F.map_keys(fields)
     # A readable object: outer braces and a key list (null for invalid JSON
     # and for arrays, numbers or strings).
-    as_object = F.coalesce(text.startswith("{") & fields.isNotNull() & (F.size(wire.parse_payload(text)) == 1), F.lit(False))
+    as_object = F.coalesce(fields.isNotNull() & wire.only_object(wire.parse_payload(text), text).isNotNull(), F.lit(False))
 
     def kind(field: str):
         return F.schema_of_variant(fields[field])

@@ -54,19 +54,15 @@ def classify_records(records: DataFrame, banned: Sequence[str] = BANNED_COUNTRIE
     quarantine output.
     """
     text = wire.strip_blanks(F.col("value"))
-    parsed = records.select("*", text.alias("_text")).withColumn("_p", wire.parse_payload(F.col("_text")))
-    payload = F.get(F.col("_p"), F.lit(0))
+    parsed = (records.select("*", text.alias("_text")).withColumn("_parsed", wire.parse_payload(F.col("_text")))
+              .withColumn("_p", wire.only_object(F.col("_parsed"), F.col("_text"))))
+    payload = F.col("_p")
     amount_txt = payload["amount"]
     date_txt = payload["purchaseDate"]
     count_txt = payload["noOfTransactions"]
     amount = wire.read_amount(amount_txt)
     purchase_ts = wire.read_epoch_or_iso(date_txt)
     txn_count = wire.read_count(count_txt)
-    is_object = (
-        F.col("_text").startswith("{")
-        & (F.size("_p") == 1)
-        & payload.isNotNull()
-    )
     fields = F.struct(
         payload["creditCardId"].alias("card_id"),
         payload["itemPurchased"].alias("item"),
@@ -79,7 +75,7 @@ def classify_records(records: DataFrame, banned: Sequence[str] = BANNED_COUNTRIE
         amount_txt.isNotNull().alias("_has_amount"),
         date_txt.isNotNull().alias("_has_date"),
         count_txt.isNotNull().alias("_has_count"),
-        F.coalesce(F.col("value").isNotNull() & (F.col("_text") != "") & is_object, F.lit(False)).alias("_object"),
+        payload.isNotNull().alias("_object"),
     )
     # The decoded fields come out of a one-element ``inline``: filters on
     # them (such as "valid records only") cannot be pushed below a generator,

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsentry.functions.money import EXACT_TYPE
+from cardsentry.functions.money import exact_sum
 from cardsentry.functions.timecols import MICROS_PER_MILLI, is_late_night, window_start, window_start_micros
 from cardsentry.operators.rules import AS_CODED, DEPLOYED_RULES, ScreenRules
 from cardsentry.plans.pipelines import ROUTED_RECORD_COLUMNS, ROUTED_TXN_COLUMNS
@@ -176,10 +176,8 @@ def start_card_totals(txns: DataFrame, sink: str, checkpoint: str, available_now
     """Running per-card totals (exact decimal sums) kept in state and
     upserted into a keyed sink after every batch."""
     totals = txns.filter(F.col("card_id").isNotNull()).groupBy("card_id").agg(
-        F.sum(F.col("amount").cast(EXACT_TYPE)).alias("_sum"), F.count(F.lit(1)).alias("total_txns")
-    )
-    out = totals.select("card_id", F.round("_sum", 2).cast("double").alias("purchase_total"), "total_txns")
-    w = out.writeStream.outputMode("update").foreachBatch(upsert_writer(sink, ["card_id"])).option(
+        exact_sum("amount").alias("purchase_total"), F.count(F.lit(1)).alias("total_txns"))
+    w = totals.writeStream.outputMode("update").foreachBatch(upsert_writer(sink, ["card_id"])).option(
         "checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()
 

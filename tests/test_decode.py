@@ -9,6 +9,7 @@ import datetime as dt
 
 import pytest
 
+from cardsentry.functions.money import exact_sum
 from cardsentry.sources.records import classify_records, decode_transactions
 from cardsentry.sources.tables import RECORD_SCHEMA
 
@@ -52,7 +53,14 @@ CASES = [
     (32, GOOD.replace('12.5', '"NaN"'), "malformed"),
     (33, GOOD.replace('12.5', '"Infinity"'), "malformed"),
     (34, GOOD.replace('12.5', '"12.5d"'), "malformed"),
-    (35, GOOD.replace('12.5', '1e40'), "malformed"),
+    (35, GOOD.replace('12.5', '1e40'), None),
+    (36, GOOD.replace('12.5', '1e400'), "malformed"),
+    (37, GOOD + "] junk", "malformed"),
+    (38, GOOD + '],[{"a":1}', "malformed"),
+    (39, GOOD + ',{"_end":"end"}]', "malformed"),
+    (40, GOOD + ']', "malformed"),
+    (41, '{}', "null_country"),
+    (42, GOOD.replace('{', '{"_end":"end",', 1), None),
     (23, GOOD.replace('"countryOfTransaction":"Egypt"', '"countryOfTransaction":""'), None),
 ]
 
@@ -77,6 +85,7 @@ def test_decoded_fields(classified):
     assert r[1]["purchase_ts"] == dt.datetime(2024, 1, 1, 23, 30)
     assert r[8]["item"] == "book"
     assert r[9]["amount"] == 12.5
+    assert r[35]["amount"] == 1e40
     assert r[11]["purchase_ts"] == dt.datetime(2024, 1, 1, 23, 30)
     assert r[21]["amount"] == 0.0
     assert r[29]["purchase_ts"] == dt.datetime(2024, 1, 1, 23, 30, 0, 123456)
@@ -92,3 +101,10 @@ def test_valid_and_rejected_partition_distinct_records(classified):
     q = {r["offset"] for r in rejected.collect()}
     assert valid.count() == len(v) and rejected.count() == len(q)
     assert not v & q and v | q == {off for off, _, _ in CASES}
+
+
+def test_sums_hold_every_amount(spark):
+    rows = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("b", 1e300), ("b", 5.0), ("c", -1e19), ("d", None)],
+                                 "card string, amount double")
+    got = dict(map(tuple, rows.groupBy("card").agg(exact_sum("amount")).collect()))
+    assert got == {"a": 0.3, "b": 1e300, "c": -1e19, "d": None}
