@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.functions.money import exact_sum
-from cardsentry.functions.timecols import MICROS_PER_MILLI, is_late_night, window_start, window_start_micros
+from cardsentry.functions.timecols import MICROS_PER_MILLI, is_late_night
 from cardsentry.operators.rules import AS_CODED, DEPLOYED_RULES, ScreenRules
 from cardsentry.plans.pipelines import ROUTED_RECORD_COLUMNS, ROUTED_TXN_COLUMNS
 from cardsentry.sources.records import (
@@ -29,6 +29,9 @@ from cardsentry.sources.tables import read_records, read_txns, table_path
 from cardsentry.streaming.counter import COUNTED, COUNTRY_ONLY, HOUR_ONLY, ScreeningProcessor, SeenCardProcessor
 from cardsentry.streaming.keyed import read_keyed, upsert_writer
 from cardsentry.streaming.paths import join, new_run_folder
+from cardsentry.streaming.screening import (
+    ALERT_TABLE, ALERTS, OUTCOME_TABLE, OUTCOMES, TOPICS, kept_table, published, screened_rows, start_screening,
+)
 from cardsentry.streaming.shipping import ship_package
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -110,22 +113,6 @@ def running_count_stream(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES) -
                          count_all=True, tiebreak=("seq",)).select(*ROUTED_TXN_COLUMNS)
 
 
-def screened_records_stream(records: DataFrame, rules: ScreenRules = DEPLOYED_RULES) -> DataFrame:
-    """Decode a stream of raw records and screen it; a record that is read again
-    in a later batch changes nothing."""
-    valid = classify_records(distinct_records(records), rules.banned).filter(F.col("cause").isNull()).select(*DECODED_COLUMNS)
-    return screen_stream(valid, rules).select(*ROUTED_RECORD_COLUMNS)
-
-
-def start_screening(records: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = DEPLOYED_RULES,
-                    available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
-    """Screen a record stream into the flagged and processed sinks: one
-    parquet dataset partitioned by ``route``."""
-    out = screened_records_stream(records, rules)
-    w = out.writeStream.format("parquet").partitionBy("route").option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, interval).start(sink)
-
-
 def start_stateful_screening(txns: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = DEPLOYED_RULES,
                              available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
     """Stage two on a stream of by-card transactions: every row with a card
@@ -198,41 +185,6 @@ def start_repeat_card_marker(txns: DataFrame, sink: str, checkpoint: str, availa
     return _trigger(w, available_now, interval).start(sink)
 
 
-# --- monitors over the screening sink ----------------------------------------------
-
-def start_window_monitor(screened: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = DEPLOYED_RULES,
-                         available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
-    """Outcome counts per counting period, route and reason, from a stream
-    of screening rows, upserted into a keyed sink.  No watermark: a late row
-    still updates its period."""
-    counts = screened.groupBy(window_start("arrival_ts", rules.period_ms).alias("window_start"), "route", "reason").agg(
-        F.count(F.lit(1)).alias("rows"))
-    w = counts.writeStream.outputMode("update").foreachBatch(
-        upsert_writer(sink, ["window_start", "route", "reason"])).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, interval).start()
-
-
-def start_velocity_alerts(screened: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = DEPLOYED_RULES,
-                          available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
-    """Velocity alerts per card and period from a stream of screening rows.
-
-    A card period enters the sink in the batch holding its first velocity
-    flag and is updated by later ones.  Counts are positions, so the counted
-    rows of a period are the highest count seen."""
-    limit = int(rules.max_txns)
-    over = screened.filter((F.col("reason") == "velocity") & (F.col("txn_count") > limit))
-    alerts = over.groupBy("card_id", window_start("arrival_ts", rules.period_ms).alias("window_start")).agg(
-        F.max("txn_count").cast("long").alias("counted"),
-        F.min(F.when(F.col("txn_count") == limit + 1, F.struct("partition", "offset"))).alias("_first"),
-    ).select(
-        "card_id", "window_start", "counted", (F.col("counted") - limit).alias("flagged"),
-        F.col("_first.partition").alias("first_flag_partition"), F.col("_first.offset").alias("first_flag_offset"),
-    )
-    w = alerts.writeStream.outputMode("update").foreachBatch(
-        upsert_writer(sink, ["card_id", "window_start"])).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, interval).start()
-
-
 # --- table-folder runs -----------------------------------------------------------------
 
 def _drain(*queries: StreamingQuery) -> None:
@@ -250,20 +202,23 @@ def _txns_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_txns(spark, table_path(folder, "card_txns"), streaming=True)
 
 
-def _screen_run(spark: SparkSession, folder: str, run: str) -> str:
-    sink = join(run, "screened")
-    _drain(start_screening(_records_stream(spark, folder), sink, join(run, "ckpt-screen"), available_now=True))
-    return sink
-
-
-def _screened_schema(spark: SparkSession, sink: str):
-    return spark.read.parquet(sink).schema
+def _screened(spark: SparkSession, folder: str, job: str, **tables) -> str:
+    """Drains the record log through screening; the folder of its tables."""
+    run = new_run_folder(spark, job)
+    _drain(start_screening(_records_stream(spark, folder), run, available_now=True, **tables))
+    return run
 
 
 def screen_transactions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming screening of the record log; both sinks' final rows."""
-    run = new_run_folder(spark, "screen_transactions_stream")
-    return spark.read.parquet(_screen_run(spark, folder, run)).select(*ROUTED_RECORD_COLUMNS)
+    run = _screened(spark, folder, "screen_transactions_stream")
+    return screened_rows(spark, run).select(*ROUTED_RECORD_COLUMNS)
+
+
+def publish_topics_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The application from wire to wire: the record log, screened, as keyed records
+    in the flagged, by-card and processed topics."""
+    return published(spark, _screened(spark, folder, "publish_topics_stream", sinks=TOPICS))
 
 
 def screen_stateful_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,22 +262,12 @@ def mark_repeat_card_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_counts_by_window_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Screening stream, then a monitor stream over its sink; the monitor's
-    keyed sink."""
-    run = new_run_folder(spark, "flag_counts_by_window_stream")
-    screened = _screen_run(spark, folder, run)
-    sink = join(run, "monitor")
-    stream = spark.readStream.schema(_screened_schema(spark, screened)).parquet(screened)
-    _drain(start_window_monitor(stream, sink, join(run, "ckpt-monitor"), available_now=True))
-    return read_keyed(spark, sink, ["window_start", "route", "reason"])
+    """Screening outcomes per counting period, kept current with every batch."""
+    run = _screened(spark, folder, "flag_counts_by_window_stream", kept=OUTCOME_TABLE)
+    return kept_table(spark, run, "outcomes", OUTCOMES)
 
 
 def velocity_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Screening stream, then an alert stream over its sink; the alert
-    sink's current rows."""
-    run = new_run_folder(spark, "velocity_alerts_stream")
-    screened = _screen_run(spark, folder, run)
-    sink = join(run, "alerts")
-    stream = spark.readStream.schema(_screened_schema(spark, screened)).parquet(screened)
-    _drain(start_velocity_alerts(stream, sink, join(run, "ckpt-alerts"), available_now=True))
-    return read_keyed(spark, sink, ["card_id", "window_start"])
+    """Velocity alerts, raised in the batch that passes the limit."""
+    run = _screened(spark, folder, "velocity_alerts_stream", kept=ALERT_TABLE)
+    return kept_table(spark, run, "alerts", ALERTS)

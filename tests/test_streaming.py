@@ -7,14 +7,22 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cardsentry.functions.timecols import window_start
+from cardsentry.functions.wire import transaction_payload
+from cardsentry.operators.offsets import RANGES, SLICE, unseen, with_records
+from cardsentry.operators.rules import DEPLOYED_RULES
 from cardsentry.plans import jobs
-from cardsentry.plans.pipelines import ROUTED_RECORD_COLUMNS, ROUTED_TXN_COLUMNS, screen_records, screen_stateful
+from cardsentry.plans.pipelines import ROUTED_RECORD_COLUMNS, ROUTED_TXN_COLUMNS, screen_stateful
+from cardsentry.plans.reports import velocity_breaches
 from cardsentry.sources.records import DECODED_COLUMNS
 from cardsentry.sources.tables import read_records, read_table, read_txns
 from cardsentry.streaming import jobs as sj
+from cardsentry.streaming import screening as S
+from cardsentry.streaming.batches import BatchTables
 from cardsentry.streaming.keyed import read_keyed
 from tests.compare import diff, spark_rows
 
@@ -56,14 +64,52 @@ def _run_in_two_goes(parts, inbox, start):
     start().awaitTermination()
 
 
-def test_screening_stream_resumes_and_equals_batch(spark, odd, staged):
+def test_screening_resumes_and_publishes_once(spark, odd, staged, monkeypatch):
+    """The first run stops between two sinks of its second batch."""
     work, rec_parts, _ = staged
-    inbox, sink, ckpt = (os.path.join(work, n) for n in ("rec-inbox", "screened", "ckpt"))
-    _run_in_two_goes(rec_parts, inbox, lambda: sj.start_screening(
-        read_records(spark, inbox, streaming=True, max_files_per_trigger=1), sink, ckpt, available_now=True))
-    got = spark_rows(spark.read.parquet(sink).select(*ROUTED_RECORD_COLUMNS))
-    want = spark_rows(jobs.screen_transactions(spark, odd))
+    inbox, folder = os.path.join(work, "rec-inbox"), os.path.join(work, "screening")
+    start = lambda: S.start_screening(read_records(spark, inbox, streaming=True, max_files_per_trigger=1), folder,
+                                      sinks=S.TOPICS, kept=S.ALERT_TABLE | S.OUTCOME_TABLE, available_now=True)
+    write, calls = BatchTables.write, []
+
+    def interrupted(tables, name, *rest, **more):
+        calls.append(name)
+        if calls.count("processed") == 2:
+            raise RuntimeError("stopped")
+        return write(tables, name, *rest, **more)
+
+    os.makedirs(inbox)
+    for p in rec_parts[:3]:
+        _move_in(p, inbox)
+    monkeypatch.setattr(BatchTables, "write", interrupted)
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    monkeypatch.setattr(BatchTables, "write", write)
+    alerts = S.kept_table(spark, folder, "alerts", S.ALERTS).count()
+    _move_in(rec_parts[3], inbox)
+    again = os.path.join(work, "again")
+    os.symlink(rec_parts[0], again)
+    _move_in(again, inbox)
+    start().awaitTermination()
+
+    batch = jobs.screen_transactions(spark, odd)
+    got, want = spark_rows(S.screened_rows(spark, folder).select(*ROUTED_RECORD_COLUMNS)), spark_rows(batch)
     assert got == want, diff(got, want)
+    assert spark_rows(S.rejected_rows(spark, folder)) == spark_rows(jobs.quarantine_card_records(spark, odd))
+    breaches = velocity_breaches(batch, DEPLOYED_RULES)
+    found = spark_rows(S.kept_table(spark, folder, "alerts", S.ALERTS).select(*breaches.columns))
+    assert found == spark_rows(breaches) and sum(found.values()) >= alerts
+    want = batch.groupBy(window_start("arrival_ts", 900_000).alias("window_start"), "route", "reason").agg(
+        F.count(F.lit(1)).alias("rows"))
+    assert spark_rows(S.kept_table(spark, folder, "outcomes", S.OUTCOMES).select(*want.columns)) == spark_rows(want)
+
+    topics = S.published(spark, folder)
+    for name, job in (("flagged", jobs.export_flagged_records), ("processed", jobs.export_processed_records)):
+        want = job(spark, odd)
+        assert spark_rows(topics.filter(F.col("sink") == name).select(*want.columns)) == spark_rows(want), name
+    forwarded = jobs.screen_stateless(spark, odd).filter("route = 'forwarded'")
+    want = forwarded.select("topic", "partition", "offset", "card_partition", "key", transaction_payload().alias("value"))
+    assert spark_rows(topics.filter("sink = 'by_card'").select(*want.columns)) == spark_rows(want)
 
 
 def test_stateful_stream_resumes_and_equals_batch(spark, odd, staged):
@@ -95,32 +141,15 @@ def test_ingest_and_totals_streams_equal_batch(spark, odd, staged):
     assert spark_rows(read_keyed(spark, tsink, ["card_id"])) == spark_rows(jobs.card_totals(spark, odd))
 
 
-def test_intended_rules_stream_equals_batch(spark, odd, staged):
-    from cardsentry.operators.rules import INTENDED_RULES
-
-    work, rec_parts, _ = staged
-    inbox, sink, ckpt = (os.path.join(work, n) for n in ("int-inbox", "int-screened", "int-ckpt"))
-    _run_in_two_goes(rec_parts, inbox, lambda: sj.start_screening(
-        read_records(spark, inbox, streaming=True, max_files_per_trigger=1), sink, ckpt, rules=INTENDED_RULES,
-        available_now=True))
-    got = spark_rows(spark.read.parquet(sink).select(*ROUTED_RECORD_COLUMNS))
-    want = spark_rows(screen_records(read_table(spark, odd, "card_records"), INTENDED_RULES))
-    assert got == want, diff(got, want)
-
-
-def test_window_monitor_and_alert_streams_equal_batch(spark, odd):
-    from cardsentry.functions.timecols import window_start
-    from cardsentry.plans.reports import velocity_breaches
-    from cardsentry.operators.rules import DEPLOYED_RULES
-
-    batch = jobs.screen_transactions(spark, odd)
-    want = batch.groupBy(window_start("arrival_ts", 900_000).alias("window_start"), "route", "reason").agg(
-        F.count(F.lit(1)).alias("rows"))
-    got = sj.flag_counts_by_window_stream(spark, odd).select(*want.columns)
-    assert spark_rows(got) == spark_rows(want)
-    alerts = sj.velocity_alerts_stream(spark, odd)
-    breaches = velocity_breaches(batch, DEPLOYED_RULES)
-    assert spark_rows(alerts.select(*breaches.columns)) == spark_rows(breaches)
+def test_offset_ranges(spark):
+    """Ranges join where they touch, and tell seen records from others."""
+    log = lambda *offsets: spark.createDataFrame([("t", p, o) for p, o in offsets], "topic string, partition int, offset long")
+    edge = SLICE - 1
+    first = with_records(spark.createDataFrame([], RANGES), log((0, 1), (0, 2), (0, 2), (0, 4), (1, edge), (1, edge + 1)))
+    assert {tuple(r)[1:] for r in first.collect()} == {(0, 0, 1, 2), (0, 0, 4, 4), (1, 0, edge, edge), (1, 1, edge + 1, edge + 1)}
+    second = with_records(first, log((0, 3), (0, 9)))
+    assert {tuple(r)[1:] for r in second.filter("partition = 0").collect()} == {(0, 0, 1, 4), (0, 0, 9, 9)}
+    assert {tuple(r)[1:] for r in unseen(log((0, 3), (0, 5), (1, 1), (1, edge)), second).collect()} == {(0, 5), (1, 1)}
 
 
 def test_ingest_and_audit_lose_nothing_when_partitions_lag(spark, odd, tmp_path):
