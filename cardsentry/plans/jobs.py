@@ -16,6 +16,7 @@ from cardsentry.operators import screening as O
 from cardsentry.operators import state as S
 from cardsentry.operators.rules import INTENDED_RULES, DEPLOYED_RULES, rules_from_table
 from cardsentry.operators.screening import FLAGGED, PROCESSED, flagged_twice
+from cardsentry.plans import breaches as B
 from cardsentry.plans import pipelines as P
 from cardsentry.plans import quality as Q
 from cardsentry.plans import reports as R
@@ -255,6 +256,22 @@ def velocity_breaches(spark: SparkSession, folder: str) -> DataFrame:
     return R.velocity_breaches(_screened(spark, folder), DEPLOYED_RULES)
 
 
+def missed_velocity_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that pass only because the card's count was just reset."""
+    records = P.screen_records(_records(spark, folder), DEPLOYED_RULES, carry=())
+    return B.missed_velocity_records(records, DEPLOYED_RULES)
+
+
+def review_velocity_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """What each velocity breach is made of, and whether it stands."""
+    return B.review_velocity_breaches(_records(spark, folder), DEPLOYED_RULES)
+
+
+def impossible_travel_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases within 15 minutes of the card's previous one in another country."""
+    return B.impossible_travel_records(decode_card_records(spark, folder), DEPLOYED_RULES.period_ms)
+
+
 def card_peak_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's busiest counting period."""
     return R.card_peak_velocity(_counted_periods(spark, folder))
