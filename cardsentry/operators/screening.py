@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.functions.cardhash import card_partition
 from cardsentry.functions.timecols import MICROS_PER_MILLI, is_late_night, window_start_micros
 from cardsentry.operators.rules import AS_CODED, ScreenRules
 from cardsentry.sources.records import banned_match
@@ -128,6 +129,19 @@ def number_in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Colu
             .withColumn("_n", (F.col("_here") + F.coalesce("_before", F.lit(0))).cast("int")).drop("_here", "_before"))
 
 
+def _judged(df: DataFrame, rules: ScreenRules, count_all: bool = False) -> DataFrame:
+    """``df`` with what the country and hour rules say: ``_banned``, ``_hour_flag``,
+    and whether the row is ``_counted``."""
+    if count_all:
+        banned, counted, hour_flag = F.lit(False), F.lit(True), F.lit(False)
+    else:
+        banned = banned_match(F.col("country"), rules.banned)
+        hour_flag = ~banned & hour_flag_condition(rules)
+        counted = ~banned if rules.mode == AS_CODED else ~banned & ~hour_flag
+    return df.select("*", banned.alias("_banned"), F.coalesce(hour_flag, F.lit(False)).alias("_hour_flag"),
+                     F.coalesce(counted, F.lit(False)).alias("_counted"))
+
+
 def _screen_plan(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str],
                  record_id: Sequence[str] | None, count_all: bool,
                  initial_counts: DataFrame | None = None, slices: Column | None = None) -> DataFrame:
@@ -141,23 +155,9 @@ def _screen_plan(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str],
     ``initial_counts`` -- rows of (card_id, window_start, txn_count) -- lets a
     card's count in that one period continue from a restored value.  ``slices``
     replaces the slices of time where the clock does not tell rows apart."""
-    clock = F.col(rules.clock)
-    if count_all:
-        banned = F.lit(False)
-        counted = F.lit(True)
-        hour_flag = F.lit(False)
-    else:
-        banned = banned_match(F.col("country"), rules.banned)
-        hour_flag = ~banned & hour_flag_condition(rules)
-        counted = ~banned if rules.mode == AS_CODED else ~banned & ~hour_flag
+    clock, counts = F.col(rules.clock), F.col("_counted")
     # Rows that are not counted are spread by their own id.
-    counts = F.col("_counted")
-    staged = df.select(
-        "*",
-        banned.alias("_banned"),
-        F.coalesce(hour_flag, F.lit(False)).alias("_hour_flag"),
-        F.coalesce(counted, F.lit(False)).alias("_counted"),
-    ).select(
+    staged = _judged(df, rules, count_all).select(
         "*",
         F.coalesce(F.when(counts, F.col("card_id")), F.lit("")).alias("_card"),
         F.coalesce(F.when(counts, window_start_micros(clock, rules.period_ms)), F.lit(-1)).alias("_window_us"),
@@ -188,9 +188,13 @@ def screen(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("partit
     already unique).  Returns ``df``'s columns with ``txn_count`` set as the
     rules decide, plus ``route`` and ``reason``.
     """
-    cols = [c for c in df.columns]
     staged = _screen_plan(df, rules, tiebreak, record_id, count_all=False, initial_counts=initial_counts,
                           slices=slices)
+    return _routed(staged, df.columns, rules)
+
+
+def _routed(staged: DataFrame, cols: Sequence[str], rules: ScreenRules) -> DataFrame:
+    """One row for each outcome of judged and numbered rows."""
     over = F.col("_n") > F.lit(int(rules.max_txns))
     incoming = F.col("txn_count")
     outcome = "struct<route:string,reason:string,n:int>"
@@ -212,6 +216,50 @@ def screen(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("partit
     return out.select(*select, F.col("_o.route").alias("route"), F.col("_o.reason").alias("reason"))
 
 
+#: State of the by-card partitions: the period that each one's clock has reached.
+CLOCKS = "card_partition int, period long"
+
+
+def screen_by_stream_time(df: DataFrame, rules: ScreenRules, n_partitions: int, clocks: DataFrame | None = None,
+                          initial_counts: DataFrame | None = None) -> DataFrame:
+    """``screen`` with the deployed reset timing, for distinct records.
+
+    Each by-card partition has its own clock and zeroes all its counters when a
+    record carries that clock into another period -- *after* counting the record.
+    So a counted row belongs to an *epoch*: its period, or for the first row of its
+    by-card partition in a period, the epoch before.  Counts run per card and epoch.
+
+    ``clocks`` and ``initial_counts`` (card_id, epoch, rows) tell where earlier
+    batches stopped; ``epoch`` and ``card_partition`` are added to the result, for the
+    next one.  First rows come from a partial aggregate and positions from slices,
+    so no by-card partition meets in one task."""
+    order = F.struct(F.col(rules.clock), F.col("partition"), F.col("offset"), F.col("topic"))
+    judged = _judged(df, rules)
+    if clocks is None:
+        clocks = df.sparkSession.createDataFrame([], CLOCKS)
+    # One row for each by-card partition.
+    reached = F.broadcast(clocks.select("card_partition", F.col("period").alias("_reached")))
+    rows = (judged.withColumn("card_partition", F.when(F.col("_counted"), card_partition("card_id", n_partitions)))
+            .join(reached, "card_partition", "left")
+            .withColumn("_period", F.greatest(window_start_micros(F.col(rules.clock), rules.period_ms), "_reached")))
+    firsts = rows.filter("_counted").groupBy("card_partition", "_period").agg(
+        F.min(order).alias("_first"), F.max("_reached").alias("_from"))
+    earlier = F.lag("_period").over(Window.partitionBy("card_partition").orderBy("_period"))
+    firsts = firsts.select("card_partition", "_period", F.coalesce(earlier, "_from", F.lit(-1)).alias("_earlier"),
+                           F.when(F.col("_period") > F.coalesce("_from", F.lit(-1)), F.col("_first")).alias("_first"))
+    epoch = F.when(order == F.col("_first"), F.col("_earlier")).otherwise(F.col("_period"))
+    staged = (rows.join(firsts, ["card_partition", "_period"], "left")
+              .withColumns({"epoch": F.when(F.col("_counted"), epoch), "_slice": F.when(F.col("_counted"), time_slice(rules))})
+              .withColumns({"_card": F.coalesce(F.when(F.col("_counted"), F.col("card_id")), F.lit("")),
+                            "_epoch": F.coalesce("epoch", F.lit(-2)),
+                            "_slice": F.coalesce("_slice", F.xxhash64("topic", "partition", "offset"))}))
+    start = None if initial_counts is None else initial_counts.select(
+        F.col("card_id").alias("_card"), F.col("epoch").alias("_epoch"), F.col("rows").alias("_rows"))
+    numbered = number_in_slices(staged, ["_card", "_epoch"], [F.col(rules.clock), *map(F.col, ("partition", "offset", "topic"))],
+                                start)
+    return _routed(numbered, [*df.columns, "card_partition", "epoch"], rules)
+
+
 def running_count(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("seq",),
                   record_id: Sequence[str] | None = None) -> DataFrame:
     """Every row that has a card, with ``txn_count`` replaced by its 1-based position among its

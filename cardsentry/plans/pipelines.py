@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.cardhash import card_partition
-from cardsentry.functions.timecols import MICROS_PER_SECOND, window_start_micros
+from cardsentry.functions.timecols import MICROS_PER_SECOND
 from cardsentry.operators.rules import DEPLOYED_RULES, ScreenRules
 from cardsentry.operators.screening import (
-    COUNTRY, FLAGGED, FORWARDED, HOUR, hour_flag_condition, log_slice, number_in_slices, screen, screen_by_card,
-    screen_velocity, time_slice,
+    COUNTRY, FLAGGED, FORWARDED, HOUR, hour_flag_condition, log_slice, screen, screen_by_card, screen_by_stream_time,
 )
 from cardsentry.sources.records import (
     DECODED_COLUMNS, RECORD_ID, banned_match, classify_records, valid_transactions,
@@ -156,39 +155,7 @@ def screen_records_wall_clock(records: DataFrame, rules: ScreenRules = DEPLOYED_
 
 def screen_records_stream_time_reset(records: DataFrame, rules: ScreenRules = DEPLOYED_RULES,
                                      n_partitions: int = BY_CARD_PARTITIONS) -> DataFrame:
-    """Velocity screening with the deployed reset timing.
-
-    As deployed, each by-card partition keeps its own stream time and zeroes
-    all its counters when a record carries that stream time past a period
-    boundary -- *after* counting that record.  So the first record of a
-    partition in a new period still counts towards the old period, and the
-    reset applies to the partition's later records.  Here each counted row
-    gets an *epoch*: its period, except for the first row of its by-card
-    partition in that period, which keeps the epoch of the partition's
-    previous row.  Counts then run per (card, epoch).
-
-    The first rows per partition come from a partial aggregate (one row per
-    partition and period), so no partition's rows meet in one task.  Country
-    and hour flags are as in ``screen_records``.
-    """
+    """Screening with the deployed reset timing: each by-card partition zeroes its
+    counters just after a record that passes a period boundary."""
     txns = decoded_records(records, rules).dropDuplicates(RECORD_ID)
-    banned = banned_match(F.col("country"), rules.banned)
-    counted = ~banned if rules.mode == "as_coded" else ~banned & ~F.coalesce(hour_flag_condition(rules), F.lit(False))
-    order = F.struct(F.col(rules.clock), F.col("partition"), F.col("offset"), F.col("topic"))
-    staged = txns.filter(counted).select(
-        "*",
-        card_partition(F.col("card_id"), n_partitions).alias("_part"),
-        window_start_micros(F.col(rules.clock), rules.period_ms).alias("_period"),
-    )
-    firsts = staged.groupBy("_part", "_period").agg(F.min(order).alias("_first"))
-    prev = F.lag("_period").over(Window.partitionBy("_part").orderBy("_period"))
-    firsts = firsts.select("_part", "_period", "_first", F.coalesce(prev, F.col("_period")).alias("_prev"))
-    epochs = staged.join(firsts, ["_part", "_period"], "left").withColumn(
-        "_epoch", F.when(order == F.col("_first"), F.col("_prev")).otherwise(F.col("_period"))
-    )
-    sliced = epochs.select("*", F.coalesce("card_id", F.lit("")).alias("_card"), F.lit(True).alias("_counted"),
-                           time_slice(rules).alias("_slice")).withColumn("_epoch", F.coalesce("_epoch", F.lit(-1)))
-    numbered = number_in_slices(sliced, ["_card", "_epoch"], [F.col(rules.clock), *map(F.col, ("partition", "offset", "topic"))])
-    velocity = screen_velocity(numbered.withColumn("txn_count", F.col("_n")), rules.max_txns)
-    flags = screen_stateless(records, rules, n_partitions).filter(F.col("route") == FLAGGED)
-    return flags.select(*ROUTED_RECORD_COLUMNS).unionByName(velocity.select(*ROUTED_RECORD_COLUMNS))
+    return screen_by_stream_time(txns, rules, n_partitions).select(*ROUTED_RECORD_COLUMNS)

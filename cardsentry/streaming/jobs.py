@@ -31,6 +31,7 @@ from cardsentry.streaming.keyed import read_keyed, upsert_writer
 from cardsentry.streaming.paths import join, new_run_folder
 from cardsentry.streaming.screening import (
     ALERT_TABLE, ALERTS, OUTCOME_TABLE, OUTCOMES, TOPICS, kept_table, published, screened_rows, start_screening,
+    start_stream_time_screening,
 )
 from cardsentry.streaming.shipping import ship_package
 
@@ -215,6 +216,13 @@ def screen_transactions_stream(spark: SparkSession, folder: str) -> DataFrame:
     return screened_rows(spark, run).select(*ROUTED_RECORD_COLUMNS)
 
 
+def screen_stream_time_reset_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming screening with the deployed reset timing; both sinks' final rows."""
+    run = new_run_folder(spark, "screen_stream_time_reset_stream")
+    _drain(start_stream_time_screening(_records_stream(spark, folder), run, available_now=True))
+    return screened_rows(spark, run).select(*ROUTED_RECORD_COLUMNS)
+
+
 def publish_topics_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The application from wire to wire: the record log, screened, as keyed records
     in the flagged, by-card and processed topics."""

@@ -28,7 +28,7 @@ from cardsentry.functions.cardhash import card_partition
 from cardsentry.functions.timecols import window_start, window_start_micros
 from cardsentry.operators.offsets import RANGES, unseen, with_records
 from cardsentry.operators.rules import DEPLOYED_RULES, ScreenRules
-from cardsentry.operators.screening import FLAGGED, PROCESSED, VELOCITY, screen
+from cardsentry.operators.screening import CLOCKS, FLAGGED, PROCESSED, VELOCITY, screen, screen_by_stream_time
 from cardsentry.plans.pipelines import BY_CARD_PARTITIONS
 from cardsentry.sources.records import QUARANTINE_COLUMNS, RECORD_ID, classify_records, rejected_records, valid_transactions
 from cardsentry.streaming.batches import BatchTables, start
@@ -39,6 +39,7 @@ SCREENED = ("topic string, partition int, offset long, key string, card_id strin
             "arrival_ts timestamp, sent_count int, route string, reason string")
 QUARANTINE = "topic string, partition int, offset long, key string, value string, log_ts timestamp, cause string"
 WIRE = "topic string, partition int, offset long, reason string, card_partition int, key string, value string"
+EPOCH_COUNTS = "card_partition int, card_id string, epoch long, rows long"
 ALERTS = ("card_id string, window_start timestamp, counted long, flagged long, first_flag_partition int, "
           "first_flag_offset long")
 OUTCOMES = "window_start timestamp, route string, reason string, rows long"
@@ -117,14 +118,8 @@ def start_screening(records: DataFrame, folder: str, rules: ScreenRules = DEPLOY
     get a new version."""
 
     def write(tables: BatchTables, batch: DataFrame) -> tuple[int | None, int | None]:
-        seen = tables.current("seen", RANGES)
-        decoded = tables.write("decoded", classify_records(unseen(batch, seen), rules.banned))
-        tables.write("seen", with_records(seen, decoded))
-        tables.write("quarantine", rejected_records(decoded).dropDuplicates(RECORD_ID))
-        period = window_start_micros(rules.clock, rules.period_ms)
-        low, high = decoded.agg(F.min(period), F.max(period)).first()
+        valid, low, high = _decoded(tables, batch, rules)
         before = tables.rows("counters", COUNTERS, since=low).filter(F.unix_micros("window_start") >= F.lit(low))
-        valid = valid_transactions(decoded).withColumn("sent_count", F.col("txn_count"))
         counts = before.groupBy("card_id", "window_start").agg(F.sum("txn_count").alias("txn_count"))
         screened = tables.write("screened", screen(valid, rules, record_id=RECORD_ID, initial_counts=counts), by="route")
         tables.write("counters", screened.filter(counted()).groupBy(
@@ -138,6 +133,41 @@ def start_screening(records: DataFrame, folder: str, rules: ScreenRules = DEPLOY
     return start(records, folder, write, available_now, interval)
 
 
+def _decoded(tables: BatchTables, batch: DataFrame, rules: ScreenRules) -> tuple[DataFrame, int | None, int | None]:
+    """Writes what a batch holds that was not read before; its valid transactions and
+    its first and last counting period."""
+    seen = tables.current("seen", RANGES)
+    decoded = tables.write("decoded", classify_records(unseen(batch, seen), rules.banned))
+    tables.write("seen", with_records(seen, decoded))
+    tables.write("quarantine", rejected_records(decoded).dropDuplicates(RECORD_ID))
+    period = window_start_micros(rules.clock, rules.period_ms)
+    low, high = decoded.agg(F.min(period), F.max(period)).first()
+    return valid_transactions(decoded).withColumn("sent_count", F.col("txn_count")), low, high
+
+
+def start_stream_time_screening(records: DataFrame, folder: str, rules: ScreenRules = DEPLOYED_RULES,
+                                available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
+    """Screening with the deployed reset timing (``screen_by_stream_time``).  The clock
+    of each by-card partition and the counts of its current epoch carry over."""
+
+    def write(tables: BatchTables, batch: DataFrame) -> tuple[int | None, int | None]:
+        valid, low, high = _decoded(tables, batch, rules)
+        clocks, counts = tables.current("clocks", CLOCKS), tables.current("counts", EPOCH_COUNTS)
+        screened = tables.write("screened", screen_by_stream_time(
+            valid.dropDuplicates(RECORD_ID), rules, BY_CARD_PARTITIONS, clocks, counts), by="route")
+        rows = screened.filter(counted())
+        reached = clocks.unionByName(rows.select("card_partition", window_start_micros(rules.clock, rules.period_ms).alias("period")))
+        now = tables.write("clocks", reached.groupBy("card_partition").agg(F.max("period").alias("period")))
+        # Only the epoch that a by-card partition is in can go on.
+        current = F.broadcast(now.withColumnRenamed("period", "epoch"))
+        tally = rows.groupBy("card_partition", "card_id", "epoch").agg(F.count("*").alias("rows"))
+        tables.write("counts", counts.unionByName(tally).join(current, ["card_partition", "epoch"], "left_semi")
+                     .groupBy("card_partition", "card_id", "epoch").agg(F.sum("rows").alias("rows")))
+        return low, high
+
+    return start(records, folder, write, available_now, interval)
+
+
 def screened_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged and processed rows in the tables of ``folder``."""
     return BatchTables(spark, folder).rows("screened", SCREENED).drop("sent_count")

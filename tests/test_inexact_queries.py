@@ -106,9 +106,9 @@ def test_stream_time_reset_counts_the_crossing_row_in_the_old_epoch(spark):
     rows = [("k", _payload("CC-1", i), "cc-trans", 0, i, a) for i, a in enumerate(arrivals)]
     out = screen_records_stream_time_reset(spark.createDataFrame(rows, RECORD_SCHEMA))
     counts = sorted((r["offset"], r["txn_count"]) for r in out.filter(F.col("route") == "processed").collect())
-    # 00:16 is the partition's first row after 00:15: still counted with
-    # the earlier rows, and the reset applies from the next row on.
-    assert counts == [(0, 1), (1, 2), (2, 3), (3, 1)]
+    # The partition's first row, and its first one after 00:15, are counted with
+    # what was before; the reset applies from the next row on.
+    assert counts == [(0, 1), (1, 1), (2, 2), (3, 1)]
 
 
 def test_wall_clock_puts_a_replay_in_one_period(spark, sf01):

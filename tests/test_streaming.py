@@ -112,6 +112,28 @@ def test_screening_resumes_and_publishes_once(spark, odd, staged, monkeypatch):
     assert spark_rows(topics.filter("sink = 'by_card'").select(*want.columns)) == spark_rows(want)
 
 
+def test_reset_by_stream_time_goes_on_across_batches(spark, odd, staged):
+    """Against a version that reads the counted rows one by one."""
+    work, rec_parts, _ = staged
+    inbox, folder = os.path.join(work, "reset-inbox"), os.path.join(work, "reset")
+    _run_in_two_goes(rec_parts, inbox, lambda: S.start_stream_time_screening(
+        read_records(spark, inbox, streaming=True, max_files_per_trigger=1), folder, available_now=True))
+    forwarded = jobs.screen_stateless(spark, odd).filter("route = 'forwarded'").collect()
+    want, counts, clock = {}, {}, {}
+    for r in sorted(forwarded, key=lambda r: (r["arrival_ts"], r["partition"], r["offset"])):
+        part, period = r["card_partition"], int(r["arrival_ts"].timestamp()) // 900
+        card = counts.setdefault(part, {})
+        card[r["card_id"]] = want[r["partition"], r["offset"]] = card.get(r["card_id"], 0) + 1
+        if clock.get(part, -1) < period:
+            counts[part], clock[part] = {}, period
+    batch = jobs.screen_stream_time_reset(spark, odd)
+    got = {(r["partition"], r["offset"]): r["txn_count"] for r in
+           batch.filter("route = 'processed' or reason = 'velocity'").collect()}
+    assert got == want and batch.count() == jobs.screen_transactions(spark, odd).count()
+    stream = S.screened_rows(spark, folder).select(*ROUTED_RECORD_COLUMNS)
+    assert spark_rows(stream) == spark_rows(batch), diff(spark_rows(stream), spark_rows(batch))
+
+
 def test_stateful_stream_resumes_and_equals_batch(spark, odd, staged):
     work, _, txn_parts = staged
     inbox, sink, ckpt = (os.path.join(work, n) for n in ("txn-inbox", "routed", "ckpt-txn"))
