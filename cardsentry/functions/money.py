@@ -22,6 +22,10 @@ def exact_sum(amount: Column | str) -> Column:
     amounts above ``LARGEST``."""
     c = F.col(amount) if isinstance(amount, str) else amount
     fits = F.abs(c) <= LARGEST
-    exact = F.round(F.sum(F.when(fits, c).cast(EXACT_TYPE)), 2).cast("double")
-    huge = F.sum(F.when(~fits, c))
+    return rounded_sum(F.sum(F.when(fits, c).cast(EXACT_TYPE)), F.sum(F.when(~fits, c)))
+
+
+def rounded_sum(exact: Column, huge: Column) -> Column:
+    """The sum of amounts up to ``LARGEST`` and above it, as a double."""
+    exact = F.round(exact, 2).cast("double")
     return F.when(huge.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + huge)

@@ -18,20 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsentry.functions.money import exact_sum
 from cardsentry.functions.timecols import MICROS_PER_MILLI, is_late_night
 from cardsentry.operators.rules import AS_CODED, DEPLOYED_RULES, ScreenRules
 from cardsentry.plans.pipelines import ROUTED_RECORD_COLUMNS, ROUTED_TXN_COLUMNS
 from cardsentry.sources.records import (
     DECODED_COLUMNS, QUARANTINE_COLUMNS, RECORD_ID, audit_line, banned_match, classify_records,
 )
-from cardsentry.sources.tables import read_records, read_txns, table_path
+from cardsentry.sources.tables import read_records, read_table, read_txns, table_path
 from cardsentry.streaming.counter import COUNTED, COUNTRY_ONLY, HOUR_ONLY, ScreeningProcessor, SeenCardProcessor
-from cardsentry.streaming.keyed import read_keyed, upsert_writer
 from cardsentry.streaming.paths import join, new_run_folder
 from cardsentry.streaming.screening import (
-    ALERT_TABLE, ALERTS, OUTCOME_TABLE, OUTCOMES, TOPICS, kept_table, published, screened_rows, start_screening,
-    start_stream_time_screening,
+    ALERT_TABLE, ALERTS, CARD_TOTALS, OUTCOME_TABLE, OUTCOMES, TOPICS, kept_table, published, screened_rows,
+    start_card_totals, start_resumed_screening, start_screening, start_stream_time_screening, written_changelog,
 )
 from cardsentry.streaming.shipping import ship_package
 
@@ -159,17 +157,6 @@ def start_audit(records: DataFrame, sink: str, checkpoint: str,
 
 # --- per-card streams -----------------------------------------------------------
 
-def start_card_totals(txns: DataFrame, sink: str, checkpoint: str, available_now: bool = False,
-                      interval: str = "10 seconds") -> StreamingQuery:
-    """Running per-card totals (exact decimal sums) kept in state and
-    upserted into a keyed sink after every batch."""
-    totals = txns.filter(F.col("card_id").isNotNull()).groupBy("card_id").agg(
-        exact_sum("amount").alias("purchase_total"), F.count(F.lit(1)).alias("total_txns"))
-    w = totals.writeStream.outputMode("update").foreachBatch(upsert_writer(sink, ["card_id"])).option(
-        "checkpointLocation", checkpoint)
-    return _trigger(w, available_now, interval).start()
-
-
 def start_repeat_card_marker(txns: DataFrame, sink: str, checkpoint: str, available_now: bool = False,
                              interval: str = "10 seconds") -> StreamingQuery:
     """The repeat-card marker with seen cards kept in state."""
@@ -253,12 +240,19 @@ def audit_records_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(sink).select(*RECORD_ID, "line")
 
 
+def counter_changelog_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Screening that goes on from the counter's changelog; the changes it wrote."""
+    run = new_run_folder(spark, "counter_changelog_stream")
+    _drain(start_resumed_screening(_records_stream(spark, folder), read_table(spark, folder, "counter_changelog"), run,
+                                   available_now=True))
+    return written_changelog(spark, run)
+
+
 def card_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Running per-card totals; the keyed sink's current rows."""
+    """Running per-card totals; the current version of their table."""
     run = new_run_folder(spark, "card_totals_stream")
-    sink = join(run, "totals")
-    _drain(start_card_totals(_txns_stream(spark, folder), sink, join(run, "ckpt"), available_now=True))
-    return read_keyed(spark, sink, ["card_id"])
+    _drain(start_card_totals(_txns_stream(spark, folder), run, available_now=True))
+    return kept_table(spark, run, "totals", CARD_TOTALS)
 
 
 def mark_repeat_card_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,10 +25,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.functions import wire
 from cardsentry.functions.cardhash import card_partition
-from cardsentry.functions.timecols import window_start, window_start_micros
+from cardsentry.functions.money import EXACT_TYPE, LARGEST, rounded_sum
+from cardsentry.functions.timecols import MICROS_PER_MILLI, window_start, window_start_micros
 from cardsentry.operators.offsets import RANGES, unseen, with_records
 from cardsentry.operators.rules import DEPLOYED_RULES, ScreenRules
-from cardsentry.operators.screening import CLOCKS, FLAGGED, PROCESSED, VELOCITY, screen, screen_by_stream_time
+from cardsentry.operators.screening import (
+    CLOCKS, FLAGGED, PROCESSED, VELOCITY, number_in_slices, screen, screen_by_stream_time, time_slice,
+)
+from cardsentry.operators.state import restore_counter_state
 from cardsentry.plans.pipelines import BY_CARD_PARTITIONS
 from cardsentry.sources.records import QUARANTINE_COLUMNS, RECORD_ID, classify_records, rejected_records, valid_transactions
 from cardsentry.streaming.batches import BatchTables, start
@@ -40,6 +44,9 @@ SCREENED = ("topic string, partition int, offset long, key string, card_id strin
 QUARANTINE = "topic string, partition int, offset long, key string, value string, log_ts timestamp, cause string"
 WIRE = "topic string, partition int, offset long, reason string, card_partition int, key string, value string"
 EPOCH_COUNTS = "card_partition int, card_id string, epoch long, rows long"
+CHANGELOG = "card_id string, window_start timestamp, txn_count int, log_ts timestamp, partition int, offset long"
+CARD_SUMS = "card_id string, exact decimal(38,9), huge double, total_txns long"
+CARD_TOTALS = "card_id string, purchase_total double, total_txns long"
 ALERTS = ("card_id string, window_start timestamp, counted long, flagged long, first_flag_partition int, "
           "first_flag_offset long")
 OUTCOMES = "window_start timestamp, route string, reason string, rows long"
@@ -168,6 +175,70 @@ def start_stream_time_screening(records: DataFrame, folder: str, rules: ScreenRu
     return start(records, folder, write, available_now, interval)
 
 
+def start_resumed_screening(records: DataFrame, changelog: DataFrame, folder: str, rules: ScreenRules = DEPLOYED_RULES,
+                            available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
+    """Screening that goes on from a changelog of the counter and writes one itself.
+
+    The table ``changelog`` gets each new value of a card's counter, and a zero for
+    each card of a period once a purchase is counted in a later one.  Offsets rise
+    with the batch and, in it, with time.  Records should come in the order of the log."""
+
+    def write(tables: BatchTables, batch: DataFrame) -> tuple[int | None, int | None]:
+        valid, low, high = _decoded(tables, batch, rules)
+        window = F.unix_micros("window_start")
+        newest = tables.current("newest", "period long")
+        past = newest.agg(F.max("period")).first()[0]
+        # The first batch takes the restored counts over.
+        if tables.commits:
+            since = None if past is None or low is None else min(low, past)
+            counts = tables.rows("counters", COUNTERS, since)
+        else:
+            counts = restore_counter_state(changelog, rules.period_ms).filter("txn_count > 0").select(
+                "card_id", "window_start", F.col("txn_count").cast("long").alias("txn_count"))
+        before = counts.groupBy("card_id", "window_start").agg(F.sum("txn_count").alias("txn_count"))
+        screened = tables.write("screened", screen(valid, rules, record_id=RECORD_ID, initial_counts=before), by="route")
+        rows = screened.filter(counted()).withColumn("window_start", window_start(rules.clock, rules.period_ms))
+        new = rows.groupBy("card_id", "window_start").agg(F.count("*").alias("txn_count"))
+        tables.write("counters", new if tables.commits else counts.unionByName(new))
+
+        reached = newest.unionByName(rows.select(window.alias("period"))).agg(F.max("period").alias("period"))
+        now = tables.write("newest", reached).first()[0]
+        end = F.timestamp_micros(window + rules.period_ms * MICROS_PER_MILLI)
+        closed = (counts.unionByName(new).select("card_id", "window_start").distinct()
+                  .filter((window < F.lit(now)) & (F.lit(past is None) | (window >= F.lit(past)))))
+        changes = rows.select("card_id", "window_start", "txn_count", F.col(rules.clock).alias("log_ts")).unionByName(
+            closed.select("card_id", "window_start", F.lit(0).alias("txn_count"), end.alias("log_ts")))
+        # A period's zeros come after its counts and before those of the next one.
+        at = time_slice(rules.with_(clock="log_ts")) * 2 - F.when(F.col("txn_count") == 0, 1).otherwise(0)
+        placed = number_in_slices(
+            changes.withColumns({"partition": card_partition("card_id", BY_CARD_PARTITIONS), "_slice": at, "_counted": F.lit(True)}),
+            ["partition"], [F.col("log_ts"), F.col("card_id"), F.col("txn_count")])
+        offset = F.lit(len(tables.commits) << 40) + F.col("_n")
+        tables.write("changelog", placed.select("card_id", "window_start", "txn_count", "log_ts", "partition", offset.alias("offset")))
+        return low, high
+
+    return start(records, folder, write, available_now, interval)
+
+
+def start_card_totals(txns: DataFrame, folder: str, available_now: bool = False,
+                      interval: str = "10 seconds") -> StreamingQuery:
+    """Running spend and count per card: the table ``totals`` has one row for each card
+    and gets a new version with every batch, at once."""
+
+    def write(tables: BatchTables, batch: DataFrame) -> tuple[None, None]:
+        amount, fits = F.col("amount"), F.abs("amount") <= LARGEST
+        new = batch.filter(F.col("card_id").isNotNull()).select(
+            "card_id", F.when(fits, amount).cast(EXACT_TYPE).alias("exact"), F.when(~fits, amount).alias("huge"),
+            F.lit(1).cast("long").alias("total_txns"))
+        sums = tables.write("sums", tables.current("sums", CARD_SUMS).unionByName(new).groupBy("card_id").agg(
+            *(F.sum(c).cast(kind).alias(c) for c, kind in (("exact", EXACT_TYPE), ("huge", "double"), ("total_txns", "long")))))
+        total = rounded_sum(F.col("exact"), F.col("huge"))
+        tables.write("totals", sums.select("card_id", total.alias("purchase_total"), "total_txns"))
+        return None, None
+
+    return start(txns, folder, write, available_now, interval)
+
+
 def screened_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged and processed rows in the tables of ``folder``."""
     return BatchTables(spark, folder).rows("screened", SCREENED).drop("sent_count")
@@ -178,6 +249,11 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return BatchTables(spark, folder).rows("quarantine", QUARANTINE).select(*QUARANTINE_COLUMNS)
 
 
+def written_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """The counter's changelog in the tables of ``folder``."""
+    return BatchTables(spark, folder).rows("changelog", CHANGELOG)
+
+
 def published(spark: SparkSession, folder: str) -> DataFrame:
     """Wire records in all topics, with the topic as ``sink``."""
     tables = BatchTables(spark, folder)

@@ -3,6 +3,7 @@ the query stops and resumes from its checkpoint in between."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -15,6 +16,7 @@ from cardsentry.functions.timecols import window_start
 from cardsentry.functions.wire import transaction_payload
 from cardsentry.operators.offsets import RANGES, SLICE, unseen, with_records
 from cardsentry.operators.rules import DEPLOYED_RULES
+from cardsentry.operators.state import restore_counter_state
 from cardsentry.plans import jobs
 from cardsentry.plans.pipelines import ROUTED_RECORD_COLUMNS, ROUTED_TXN_COLUMNS, screen_stateful
 from cardsentry.plans.reports import velocity_breaches
@@ -23,7 +25,6 @@ from cardsentry.sources.tables import read_records, read_table, read_txns
 from cardsentry.streaming import jobs as sj
 from cardsentry.streaming import screening as S
 from cardsentry.streaming.batches import BatchTables
-from cardsentry.streaming.keyed import read_keyed
 from tests.compare import diff, spark_rows
 
 
@@ -157,10 +158,34 @@ def test_ingest_and_totals_streams_equal_batch(spark, odd, staged):
         jobs.decode_card_records(spark, odd))
     assert spark_rows(spark.read.parquet(quarantine)) == spark_rows(jobs.quarantine_card_records(spark, odd))
 
-    tin, tsink, tckpt = (os.path.join(work, n) for n in ("tot-inbox", "totals", "ckpt-tot"))
-    _run_in_two_goes(txn_parts, tin, lambda: sj.start_card_totals(
-        read_txns(spark, tin, streaming=True, max_files_per_trigger=1), tsink, tckpt, available_now=True))
-    assert spark_rows(read_keyed(spark, tsink, ["card_id"])) == spark_rows(jobs.card_totals(spark, odd))
+    inbox, folder = os.path.join(work, "tot-inbox"), os.path.join(work, "totals")
+    _run_in_two_goes(txn_parts, inbox, lambda: S.start_card_totals(
+        read_txns(spark, inbox, streaming=True, max_files_per_trigger=1), folder, available_now=True))
+    assert spark_rows(S.kept_table(spark, folder, "totals", S.CARD_TOTALS)) == spark_rows(jobs.card_totals(spark, odd))
+
+
+def test_changelog_goes_on_where_it_was(spark, odd, staged):
+    """Every counted record, and a zero for each period that a later one follows."""
+    work, rec_parts, _ = staged
+    inbox, folder = os.path.join(work, "log-inbox"), os.path.join(work, "changelog")
+    given = read_table(spark, odd, "counter_changelog")
+    _run_in_two_goes(rec_parts, inbox, lambda: S.start_resumed_screening(
+        read_records(spark, inbox, streaming=True, max_files_per_trigger=1), given, folder, available_now=True))
+    window = window_start("arrival_ts", 900_000).alias("window_start")
+    counted = jobs.resume_screening_from_changelog(spark, odd).filter("route = 'processed' or reason = 'velocity'").select(
+        "card_id", window, "txn_count", "arrival_ts").collect()
+    want = {tuple(r) for r in counted}
+    newest = max(r["window_start"] for r in counted)
+    restored = restore_counter_state(given).filter("txn_count > 0").select("card_id", "window_start").collect()
+    want |= {(card, w, 0, w + dt.timedelta(minutes=15)) for card, w in {(r["card_id"], r["window_start"]) for r in
+             [*counted, *restored]} if w < newest}
+    rows = S.written_changelog(spark, folder).collect()
+    assert len(rows) == len(want) and {tuple(r)[:4] for r in rows} == want
+    assert len({(r["partition"], r["offset"]) for r in rows}) == len(rows)
+    cards = {}
+    for r in sorted(rows, key=lambda r: r["offset"]):
+        cards.setdefault(r["card_id"], []).append((r["window_start"], r["txn_count"] or 1 << 30))
+    assert all(changes == sorted(changes) for changes in cards.values())
 
 
 def test_offset_ranges(spark):
