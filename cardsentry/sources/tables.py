@@ -85,11 +85,12 @@ def _read(spark, source, schema, streaming, max_files_per_trigger):
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if "://" not in source and os.path.isfile(source):
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(path) and store.getFileStatus(path).isFile():
         # A stream source watches a folder; a table stored as one file is
         # read as the only matching file of its folder.
-        folder, name = os.path.split(os.path.abspath(source))
-        return reader.option("pathGlobFilter", name).parquet(folder)
+        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
     return reader.parquet(source)
 
 
