@@ -7,10 +7,8 @@ import json
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardsentry.operators.rules import DEPLOYED_RULES
-from cardsentry.plans import jobs
 from cardsentry.plans.breaches import impossible_travel_records, missed_velocity_records, review_velocity_breaches
 from cardsentry.plans.pipelines import screen_records
 from cardsentry.sources.records import decode_transactions
