@@ -2,11 +2,12 @@
 
 Commands:
 
-* ``screen RECORDS OUT [--intended] [--tz ZONE]`` -- batch screening of a
-  record log; writes quarantine, typed and screened (by route) under OUT.
+* ``screen RECORDS OUT [--intended] [--tz ZONE] [--resume CHANGELOG]`` -- batch
+  screening of a record log; writes its tables and the topics' wire records under
+  OUT.  ``--resume`` lets counts go on from a changelog of the counter.
 * ``restore CHANGELOG OUT`` -- counter state from its changelog.
-* ``stream-screen SOURCE SINK CHECKPOINT [--once]`` -- streaming screening of
-  record files landing in SOURCE; ``--once`` drains what has landed and stops.
+* ``stream-screen SOURCE OUT [--once]`` -- streaming screening of record files
+  landing in SOURCE into the tables of OUT; ``--once`` drains what has landed and stops.
 * ``query NAME FOLDER OUT`` -- run a named job over a table folder and write
   its result as parquet.
 """
@@ -26,13 +27,13 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("out")
     s.add_argument("--intended", action="store_true")
     s.add_argument("--tz")
+    s.add_argument("--resume")
     r = sub.add_parser("restore")
     r.add_argument("changelog")
     r.add_argument("out")
     st = sub.add_parser("stream-screen")
     st.add_argument("source")
-    st.add_argument("sink")
-    st.add_argument("checkpoint")
+    st.add_argument("out")
     st.add_argument("--once", action="store_true")
     q = sub.add_parser("query")
     q.add_argument("name")
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
         rules = INTENDED_RULES if args.intended else DEPLOYED_RULES
         if args.tz:
             rules = rules.with_(tz=args.tz)
-        for name, path in run_screening(spark, args.records, args.out, rules).items():
+        for name, path in run_screening(spark, args.records, args.out, rules, args.resume).items():
             print(f"{name}: {path}")
     elif args.command == "restore":
         from cardsentry.plans.runner import run_counter_restore
@@ -57,15 +58,15 @@ def main(argv: list[str] | None = None) -> None:
         print(run_counter_restore(spark, args.changelog, args.out))
     elif args.command == "stream-screen":
         from cardsentry.sources.tables import read_records
-        from cardsentry.streaming.jobs import start_screening
+        from cardsentry.streaming.screening import TOPICS, start_screening
 
-        query = start_screening(read_records(spark, args.source, streaming=True), args.sink, args.checkpoint,
+        query = start_screening(read_records(spark, args.source, streaming=True), args.out, sinks=TOPICS,
                                 available_now=args.once)
         query.awaitTermination()
     else:
         from cardsentry.plans import catalog
 
-        catalog.job(args.name)(spark, args.folder).write.mode("overwrite").parquet(args.out)
+        catalog.job(args.name)(spark, args.folder).write.mode("error").parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -36,6 +36,7 @@ FORWARDED = "forwarded"
 COUNTRY = "country"
 HOUR = "hour"
 VELOCITY = "velocity"
+REJECTED = "rejected"
 
 # Slices of a counting period that separate tasks number.
 SLICES_PER_PERIOD = 60
@@ -291,6 +292,43 @@ def flagged_twice(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = (
     )
 
 
+def _verdicts(rules: ScreenRules) -> tuple[Column, Column, Column]:
+    """Whether a readable transaction is banned, flagged for the hour, and counted.
+    One that the rules cannot judge is none of them."""
+    banned = F.col("country").isNotNull() & banned_match(F.col("country"), rules.banned)
+    allowed = F.col("country").isNotNull() & ~banned & F.col("card_id").isNotNull() & F.col("purchase_ts").isNotNull()
+    hour_flag = allowed & hour_flag_condition(rules)
+    return banned, hour_flag, allowed if rules.mode == AS_CODED else allowed & ~hour_flag
+
+
+def outcomes_by_record(df: DataFrame, rule_sets: Sequence[ScreenRules], record_id: Sequence[str] = ("topic", "partition", "offset"),
+                       tiebreak: Sequence[str] = ("partition", "offset", "topic")) -> DataFrame:
+    """``record_id``, ``card_id``, ``rule_set`` (its place in ``rule_sets``) and
+    ``outcome`` of every record under each rule set.
+
+    An outcome names a record's output rows, as in ``hour+processed``; it is
+    ``rejected`` where there are none.  ``df`` has decoded records, copies included,
+    with ``readable``.  All sets are numbered in one pass over slim rows."""
+    def judged(place: int, rules: ScreenRules) -> Column:
+        banned, hour_flag, counted = (F.coalesce(F.col("readable") & v, F.lit(False)) for v in _verdicts(rules))
+        return F.struct(
+            F.lit(place).alias("rule_set"), F.lit(int(rules.max_txns)).alias("_limit"), F.col(rules.clock).alias("_clock"),
+            banned.alias("_banned"), hour_flag.alias("_hour_flag"), counted.alias("_counted"),
+            F.coalesce(F.when(counted, F.col("card_id")), F.lit("")).alias("_card"),
+            F.coalesce(F.when(counted, window_start_micros(F.col(rules.clock), rules.period_ms)), F.lit(-1)).alias("_window_us"),
+            F.coalesce(F.when(counted, time_slice(rules)), F.xxhash64(*record_id)).alias("_slice"))
+
+    group = ["rule_set", "_card", "_window_us"]
+    rows = df.select(*record_id, "card_id", F.inline(F.array(*(judged(i, r) for i, r in enumerate(rule_sets)))))
+    order = [F.col(c).asc_nulls_first() for c in ("_clock", *tiebreak)]
+    numbered = number_in_slices(rows.repartition(*group, "_slice").distinct(), group, order)
+    over = F.col("_n") > F.col("_limit")
+    outcome = F.concat_ws("+", F.when(F.col("_banned"), COUNTRY), F.when(F.col("_hour_flag"), HOUR),
+                          F.when(F.col("_counted"), F.when(over, VELOCITY).otherwise(PROCESSED)))
+    return numbered.select(*record_id, "card_id", "rule_set",
+                           F.when(outcome == "", REJECTED).otherwise(outcome).alias("outcome"))
+
+
 def outcome_totals(df: DataFrame, rule_sets: Sequence[ScreenRules]) -> DataFrame:
     """Output rows per ``rule_set``, route and reason when ``df`` (distinct
     transactions) is screened under each rule set; outcomes without rows are left
@@ -299,10 +337,7 @@ def outcome_totals(df: DataFrame, rule_sets: Sequence[ScreenRules]) -> DataFrame
     Totals need no row's position: of a card's n counted rows in a period, those
     past the limit are flagged.  So one scan and one shuffle serve all sets."""
     def judged(rules: ScreenRules) -> Column:
-        banned = F.col("country").isNotNull() & banned_match(F.col("country"), rules.banned)
-        allowed = F.col("country").isNotNull() & ~banned & F.col("card_id").isNotNull() & F.col("purchase_ts").isNotNull()
-        hour_flag = allowed & hour_flag_condition(rules)
-        counted = allowed if rules.mode == AS_CODED else allowed & ~hour_flag
+        banned, hour_flag, counted = _verdicts(rules)
         return F.struct(
             F.lit(rules.name).alias("rule_set"), F.lit(int(rules.max_txns)).alias("max_txns"),
             F.when(counted, F.col("card_id")).alias("card_id"),

@@ -130,6 +130,12 @@ def screen_rule_sweep_records(spark: SparkSession, folder: str) -> DataFrame:
     return O.outcome_totals(drop_record_copies(readable_transactions(classify_records(_records(spark, folder)))), rule_sets)
 
 
+def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and cards whose outcome each stored rule set would change, from what
+    to what."""
+    return R.rule_change_impact(_records(spark, folder), DEPLOYED_RULES, rules_from_table(read_table(spark, folder, "screen_rules")))
+
+
 # --- counter state ---------------------------------------------------------
 
 def restore_counter_state(spark: SparkSession, folder: str) -> DataFrame:

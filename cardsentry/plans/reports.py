@@ -8,14 +8,16 @@ the limits 1-50, the by-card partitions) are broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions.money import exact_sum
 from cardsentry.functions.timecols import MICROS_PER_SECOND, is_late_night, local_hour, utc_date, window_start
 from cardsentry.operators.rules import BANNED_COUNTRIES, ScreenRules
-from cardsentry.operators.screening import COUNTRY, FLAGGED, HOUR, PROCESSED, VELOCITY
-from cardsentry.sources.records import banned_match, drop_record_copies
+from cardsentry.operators.screening import COUNTRY, FLAGGED, HOUR, PROCESSED, REJECTED, VELOCITY, outcomes_by_record
+from cardsentry.sources.records import RECORD_ID, banned_match, classify_records, drop_record_copies
 
 
 def _count() -> F.Column:
@@ -262,3 +264,23 @@ def common_purchase_points(allowed: DataFrame, rules: ScreenRules) -> DataFrame:
     stores = visits.join(hits, "card_id", "left").groupBy("store_id").agg(
         _count().alias("cards"), _sum_if(F.col("first_use") < F.col("hit")).alias("hit_cards"))
     return stores.withColumn("hit_share", F.col("hit_cards") / F.col("cards"))
+
+
+def rule_change_impact(records: DataFrame, now: ScreenRules, rule_sets: Sequence[ScreenRules]) -> DataFrame:
+    """What each of ``rule_sets`` would change against the rules in force: distinct
+    records and their cards per outcome before and after.  Cards are those of records
+    with an output row on either side."""
+    classified = classify_records(records)
+    readable = F.col("cause").isNull() | F.col("cause").isin("null_card", "null_date")
+    outcomes = outcomes_by_record(classified.withColumn("readable", readable), [now, *rule_sets])
+    before = F.max(F.when(F.col("rule_set") == 0, F.col("outcome"))).alias("before")
+    # As many elements as there are rule sets.
+    after = F.collect_list(F.when(F.col("rule_set") > 0, F.struct("rule_set", "outcome"))).alias("after")
+    pairs = (outcomes.groupBy(*RECORD_ID).agg(F.max("card_id").alias("card_id"), before, after)
+             .select("card_id", "before", F.inline("after")))
+    kept = (F.col("before") != REJECTED) | (F.col("outcome") != REJECTED)
+    per_card = pairs.groupBy("rule_set", "before", "outcome", F.when(kept, F.col("card_id")).alias("card_id")).agg(
+        F.count("*").alias("records"))
+    names = F.array(*(F.lit(r.name) for r in rule_sets)).cast("array<string>")
+    return (per_card.groupBy("rule_set", "before", "outcome").agg(F.sum("records").alias("records"), F.count("card_id").alias("cards"))
+            .select(F.get(names, F.col("rule_set") - 1).alias("rule_set"), "before", F.col("outcome").alias("after"), "records", "cards"))

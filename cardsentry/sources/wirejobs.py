@@ -34,22 +34,12 @@ def encode_records(df: DataFrame, kind: str = "transaction") -> DataFrame:
     return df.select("key", wire.transaction_payload().alias("value"))
 
 
-def write_routed(screened: DataFrame, path: str, mode: str = "append") -> None:
+def write_routed(screened: DataFrame, path: str, mode: str = "error") -> None:
     """Write screening rows to the flagged and processed sinks: one parquet
     dataset partitioned by ``route``, so each route is its own folder."""
     screened.write.mode(mode).partitionBy("route").parquet(path)
 
 
-def write_flagged(screened: DataFrame, path: str, mode: str = "append") -> None:
-    """Append flagged rows to the flagged sink."""
-    screened.filter(F.col("route") == "flagged").write.mode(mode).parquet(path)
-
-
-def write_processed(screened: DataFrame, path: str, mode: str = "append") -> None:
-    """Append processed rows to the processed sink."""
-    screened.filter(F.col("route") == "processed").write.mode(mode).parquet(path)
-
-
 def kafka_sink(encoded: DataFrame, topic: str) -> DataFrame:
     """Encoded rows shaped for the Kafka sink: string key and value and the
     target topic (``df.write.format("kafka")``)."""

@@ -21,15 +21,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsentry.functions.timecols import MICROS_PER_MILLI, is_late_night
 from cardsentry.operators.rules import AS_CODED, DEPLOYED_RULES, ScreenRules
 from cardsentry.plans.pipelines import ROUTED_RECORD_COLUMNS, ROUTED_TXN_COLUMNS
-from cardsentry.sources.records import (
-    DECODED_COLUMNS, QUARANTINE_COLUMNS, RECORD_ID, audit_line, banned_match, classify_records,
-)
+from cardsentry.sources.records import DECODED_COLUMNS, RECORD_ID, banned_match
 from cardsentry.sources.tables import read_records, read_table, read_txns, table_path
 from cardsentry.streaming.counter import COUNTED, COUNTRY_ONLY, HOUR_ONLY, ScreeningProcessor, SeenCardProcessor
 from cardsentry.streaming.paths import join, new_run_folder
 from cardsentry.streaming.screening import (
-    ALERT_TABLE, ALERTS, CARD_TOTALS, OUTCOME_TABLE, OUTCOMES, TOPICS, kept_table, published, screened_rows,
-    start_card_totals, start_resumed_screening, start_screening, start_stream_time_screening, written_changelog,
+    ALERT_TABLE, ALERTS, CARD_TOTALS, OUTCOME_TABLE, OUTCOMES, TOPICS, audit_lines, kept_table, published, screened_rows,
+    start_audit, start_card_totals, start_ingest, start_resumed_screening, start_screening, start_stream_time_screening,
+    typed_rows, written_changelog,
 )
 from cardsentry.streaming.shipping import ship_package
 
@@ -121,40 +120,6 @@ def start_stateful_screening(txns: DataFrame, sink: str, checkpoint: str, rules:
     return _trigger(w, available_now, interval).start(sink)
 
 
-# --- ingest and audit ---------------------------------------------------------
-
-def distinct_records(records: DataFrame) -> DataFrame:
-    """Each record once, however late a copy comes.  There is no watermark, as log
-    partitions may lag behind each other without bound; the ids seen so far are
-    kept on disk by the state store."""
-    use_rocksdb_state(records.sparkSession)
-    return records.dropDuplicates(RECORD_ID)
-
-
-def start_ingest(records: DataFrame, typed_sink: str, quarantine_sink: str, checkpoint: str,
-                 available_now: bool = False, interval: str = "10 seconds") -> tuple[StreamingQuery, StreamingQuery]:
-    """Decode a record stream into a typed sink and a quarantine sink (two
-    queries with their own checkpoints); copies of a record are
-    written once."""
-    classified = classify_records(distinct_records(records))
-    typed = classified.filter(F.col("cause").isNull()).select(*DECODED_COLUMNS)
-    rejected = classified.filter(F.col("cause").isNotNull()).select(*QUARANTINE_COLUMNS)
-    queries = []
-    for df, sink, name in ((typed, typed_sink, "typed"), (rejected, quarantine_sink, "quarantine")):
-        w = df.writeStream.format("parquet").option("checkpointLocation", join(checkpoint, name))
-        queries.append(_trigger(w, available_now, interval).start(sink))
-    return queries[0], queries[1]
-
-
-def start_audit(records: DataFrame, sink: str, checkpoint: str,
-                available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
-    """The audit listener as its own query: one line per record, nothing
-    decoded, so no payload can stop it."""
-    lines = distinct_records(records).select(*RECORD_ID, audit_line().alias("line"))
-    w = lines.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, interval).start(sink)
-
-
 # --- per-card streams -----------------------------------------------------------
 
 def start_repeat_card_marker(txns: DataFrame, sink: str, checkpoint: str, available_now: bool = False,
@@ -227,17 +192,15 @@ def screen_stateful_stream(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_card_records_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming ingest of the record log; the typed sink's final rows."""
     run = new_run_folder(spark, "ingest_card_records_stream")
-    typed, quarantine = join(run, "typed"), join(run, "quarantine")
-    _drain(*start_ingest(_records_stream(spark, folder), typed, quarantine, join(run, "ckpt"), available_now=True))
-    return spark.read.parquet(typed).select(*DECODED_COLUMNS)
+    _drain(start_ingest(_records_stream(spark, folder), run, available_now=True))
+    return typed_rows(spark, run)
 
 
 def audit_records_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The audit listener as a stream; its sink's final lines."""
     run = new_run_folder(spark, "audit_records_stream")
-    sink = join(run, "audit")
-    _drain(start_audit(_records_stream(spark, folder), sink, join(run, "ckpt"), available_now=True))
-    return spark.read.parquet(sink).select(*RECORD_ID, "line")
+    _drain(start_audit(_records_stream(spark, folder), run, available_now=True))
+    return audit_lines(spark, run)
 
 
 def counter_changelog_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,13 +34,16 @@ from cardsentry.operators.screening import (
 )
 from cardsentry.operators.state import restore_counter_state
 from cardsentry.plans.pipelines import BY_CARD_PARTITIONS
-from cardsentry.sources.records import QUARANTINE_COLUMNS, RECORD_ID, classify_records, rejected_records, valid_transactions
+from cardsentry.sources.records import (
+    QUARANTINE_COLUMNS, RECORD_ID, audit_log, classify_records, rejected_records, valid_transactions,
+)
 from cardsentry.streaming.batches import BatchTables, start
 
 COUNTERS = "card_id string, window_start timestamp, txn_count long"
-SCREENED = ("topic string, partition int, offset long, key string, card_id string, item string, amount double, "
-            "purchase_ts timestamp, zip_code string, country string, store_id string, txn_count int, "
-            "arrival_ts timestamp, sent_count int, route string, reason string")
+TYPED = ("topic string, partition int, offset long, key string, card_id string, item string, amount double, "
+         "purchase_ts timestamp, zip_code string, country string, store_id string, txn_count int, arrival_ts timestamp")
+SCREENED = TYPED + ", sent_count int, route string, reason string"
+AUDIT = "topic string, partition int, offset long, line string"
 QUARANTINE = "topic string, partition int, offset long, key string, value string, log_ts timestamp, cause string"
 WIRE = "topic string, partition int, offset long, reason string, card_partition int, key string, value string"
 EPOCH_COUNTS = "card_partition int, card_id string, epoch long, rows long"
@@ -152,6 +155,33 @@ def _decoded(tables: BatchTables, batch: DataFrame, rules: ScreenRules) -> tuple
     return valid_transactions(decoded).withColumn("sent_count", F.col("txn_count")), low, high
 
 
+def start_ingest(records: DataFrame, folder: str, available_now: bool = False,
+                 interval: str = "10 seconds") -> StreamingQuery:
+    """Decodes a stream of raw records into the tables ``typed`` and ``quarantine``,
+    each record once, however late a copy comes."""
+
+    def write(tables: BatchTables, batch: DataFrame) -> tuple[int | None, int | None]:
+        valid, low, high = _decoded(tables, batch, DEPLOYED_RULES)
+        tables.write("typed", valid.drop("sent_count").dropDuplicates(RECORD_ID))
+        return low, high
+
+    return start(records, folder, write, available_now, interval)
+
+
+def start_audit(records: DataFrame, folder: str, available_now: bool = False,
+                interval: str = "10 seconds") -> StreamingQuery:
+    """The audit listener as its own query: the table ``audit`` gets one line for each
+    record.  Nothing is decoded, so no payload can stop it."""
+
+    def write(tables: BatchTables, batch: DataFrame) -> tuple[None, None]:
+        seen = tables.current("seen", RANGES)
+        lines = tables.write("audit", audit_log(unseen(batch, seen)))
+        tables.write("seen", with_records(seen, lines))
+        return None, None
+
+    return start(records, folder, write, available_now, interval)
+
+
 def start_stream_time_screening(records: DataFrame, folder: str, rules: ScreenRules = DEPLOYED_RULES,
                                 available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
     """Screening with the deployed reset timing (``screen_by_stream_time``).  The clock
@@ -249,6 +279,16 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return BatchTables(spark, folder).rows("quarantine", QUARANTINE).select(*QUARANTINE_COLUMNS)
 
 
+def typed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded transactions in the tables of ``folder``."""
+    return BatchTables(spark, folder).rows("typed", TYPED)
+
+
+def audit_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit lines in the tables of ``folder``."""
+    return BatchTables(spark, folder).rows("audit", AUDIT)
+
+
 def written_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """The counter's changelog in the tables of ``folder``."""
     return BatchTables(spark, folder).rows("changelog", CHANGELOG)

@@ -12,9 +12,10 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from cardsentry.operators.rules import DEPLOYED_RULES, rules_from_table
 from cardsentry.plans import jobs
-from cardsentry.plans.pipelines import screen_records_stream_time_reset, screen_records_wall_clock
-from cardsentry.sources.tables import RECORD_SCHEMA
+from cardsentry.plans.pipelines import screen_records, screen_records_stream_time_reset, screen_records_wall_clock
+from cardsentry.sources.tables import RECORD_SCHEMA, read_table
 from tests.compare import spark_rows
 
 
@@ -154,3 +155,29 @@ def test_rule_sweep_matches_row_by_row_screening(spark, sf01):
             want[(rs["rule_set"], "flagged" if over else "processed", "velocity" if over else None)] += 1
     got = Counter({(r["rule_set"], r["route"], r["reason"]): r["rows"] for r in jobs.screen_rule_sweep(spark, sf01).collect()})
     assert got == want
+
+
+def test_rule_change_impact_matches_screening_under_each_rule_set(spark, odd):
+    """Each set's outcomes, taken from a screening of the log under that set alone."""
+    records = read_table(spark, odd, "card_records")
+    ids = {(r["topic"], r["partition"], r["offset"]) for r in records.collect()}
+
+    def outcomes(rules):
+        found, cards = defaultdict(list), {}
+        for r in screen_records(records, rules).collect():
+            key = r["topic"], r["partition"], r["offset"]
+            found[key].append(r["reason"] or r["route"])
+            cards[key] = r["card_id"]
+        order = ["country", "hour", "velocity", "processed"]
+        return {k: "+".join(sorted(found[k], key=order.index)) or "rejected" for k in ids}, cards
+
+    now, now_cards = outcomes(DEPLOYED_RULES)
+    want = {}
+    for rules in rules_from_table(read_table(spark, odd, "screen_rules")):
+        then, cards = outcomes(rules)
+        groups = defaultdict(list)
+        for k in ids:
+            groups[rules.name, now[k], then[k]].append(now_cards.get(k) or cards.get(k))
+        want |= {g: (len(found), len({c for c in found if c is not None})) for g, found in groups.items()}
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.rule_change_impact(spark, odd).collect()}
+    assert got == want and len(want) > len({rule_set for rule_set, *_ in want})

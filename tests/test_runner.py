@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from cardsentry.functions.wire import transaction_payload
 from cardsentry.plans import catalog, jobs
 from cardsentry.plans.pipelines import ROUTED_RECORD_COLUMNS
 from cardsentry.plans.runner import run_screening
@@ -27,6 +28,22 @@ def test_run_screening_writes_all_sinks(spark, odd):
         jobs.quarantine_card_records(spark, odd))
     flagged = spark.read.parquet(os.path.join(paths["screened"], "route=flagged"))
     assert flagged.filter(F.col("reason").isNull()).count() == 0
+    for topic, job in (("flagged", jobs.export_flagged_records), ("processed", jobs.export_processed_records)):
+        want = job(spark, odd)
+        assert spark_rows(spark.read.parquet(paths[topic]).select(*want.columns)) == spark_rows(want)
+    forwarded = jobs.screen_stateless(spark, odd).filter("route = 'forwarded'")
+    want = forwarded.select("topic", "partition", "offset", "card_partition", "key", transaction_payload().alias("value"))
+    assert spark_rows(spark.read.parquet(paths["by_card"]).select(*want.columns)) == spark_rows(want)
+
+
+def test_run_screening_goes_on_from_a_changelog(spark, odd):
+    table = lambda name: os.path.join(odd, f"{name}.parquet")
+    paths = run_screening(spark, table("card_records"), tempfile.mkdtemp(prefix="cardsentry-run-"),
+                          changelog_path=table("counter_changelog"))
+    screened = spark.read.parquet(paths["screened"]).select(*ROUTED_RECORD_COLUMNS)
+    assert spark_rows(screened) == spark_rows(jobs.resume_screening_from_changelog(spark, odd))
+    want = jobs.merge_counter_state(spark, odd)
+    assert spark_rows(spark.read.parquet(paths["counters"]).select(*want.columns)) == spark_rows(want)
 
 
 def test_catalogue_lists_jobs():

@@ -147,16 +147,11 @@ def test_stateful_stream_resumes_and_equals_batch(spark, odd, staged):
 
 def test_ingest_and_totals_streams_equal_batch(spark, odd, staged):
     work, rec_parts, txn_parts = staged
-    inbox, typed, quarantine, ckpt = (os.path.join(work, n) for n in ("ing-inbox", "typed", "quar", "ckpt-ing"))
-    os.makedirs(inbox)
-    for p in rec_parts:
-        _move_in(p, inbox)
-    for q in sj.start_ingest(read_records(spark, inbox, streaming=True, max_files_per_trigger=2), typed,
-                             quarantine, ckpt, available_now=True):
-        q.awaitTermination()
-    assert spark_rows(spark.read.parquet(typed).select(*DECODED_COLUMNS)) == spark_rows(
-        jobs.decode_card_records(spark, odd))
-    assert spark_rows(spark.read.parquet(quarantine)) == spark_rows(jobs.quarantine_card_records(spark, odd))
+    inbox, folder = os.path.join(work, "ing-inbox"), os.path.join(work, "ingest")
+    _run_in_two_goes(rec_parts, inbox, lambda: S.start_ingest(
+        read_records(spark, inbox, streaming=True, max_files_per_trigger=1), folder, available_now=True))
+    assert spark_rows(S.typed_rows(spark, folder).select(*DECODED_COLUMNS)) == spark_rows(jobs.decode_card_records(spark, odd))
+    assert spark_rows(S.rejected_rows(spark, folder)) == spark_rows(jobs.quarantine_card_records(spark, odd))
 
     inbox, folder = os.path.join(work, "tot-inbox"), os.path.join(work, "totals")
     _run_in_two_goes(txn_parts, inbox, lambda: S.start_card_totals(
@@ -214,9 +209,8 @@ def test_ingest_and_audit_lose_nothing_when_partitions_lag(spark, odd, tmp_path)
 
     def drain() -> None:
         records = lambda: read_records(spark, str(inbox), streaming=True, max_files_per_trigger=1)
-        out = {n: str(tmp_path / n) for n in ("typed", "quarantine", "audit", "ckpt", "ckpt-audit")}
-        for q in (*sj.start_ingest(records(), out["typed"], out["quarantine"], out["ckpt"], available_now=True),
-                  sj.start_audit(records(), out["audit"], out["ckpt-audit"], available_now=True)):
+        for q in (S.start_ingest(records(), str(tmp_path / "ingest"), available_now=True),
+                  S.start_audit(records(), str(tmp_path / "audit"), available_now=True)):
             q.awaitTermination()
 
     half = len(parts) // 2
@@ -227,7 +221,20 @@ def test_ingest_and_audit_lose_nothing_when_partitions_lag(spark, odd, tmp_path)
         land(f"second-{p}", p)
     land("again", parts[0])
     drain()
-    for sink, job in (("typed", jobs.decode_card_records), ("quarantine", jobs.quarantine_card_records),
-                      ("audit", jobs.audit_records)):
+    for got, job in ((S.typed_rows(spark, str(tmp_path / "ingest")), jobs.decode_card_records),
+                     (S.rejected_rows(spark, str(tmp_path / "ingest")), jobs.quarantine_card_records),
+                     (S.audit_lines(spark, str(tmp_path / "audit")), jobs.audit_records)):
         want = job(spark, odd)
-        assert spark_rows(spark.read.parquet(str(tmp_path / sink)).select(*want.columns)) == spark_rows(want), sink
+        assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+    # What is kept of seen records grows with the gaps in the log, not with the log.
+    assert S.kept_table(spark, str(tmp_path / "audit"), "seen", RANGES).count() < log.count() / 2
+
+
+def test_repeat_card_stream_resumes_and_equals_batch(spark, odd, staged):
+    work, _, txn_parts = staged
+    inbox, sink, ckpt = (os.path.join(work, n) for n in ("mark-inbox", "marked", "ckpt-mark"))
+    _run_in_two_goes(txn_parts, inbox, lambda: sj.start_repeat_card_marker(
+        read_txns(spark, inbox, streaming=True, max_files_per_trigger=1), sink, ckpt, available_now=True))
+    want = jobs.mark_repeat_card(spark, odd)
+    got = spark_rows(spark.read.parquet(sink).select(*want.columns))
+    assert got == spark_rows(want), diff(got, spark_rows(want))
