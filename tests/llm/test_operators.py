@@ -70,6 +70,22 @@ def test_toxicity_learns_pairs(spark, odd_docs, no_docs):
     assert toxicity.document_toxicity(no_docs, labels).count() == 0
 
 
+def test_toxicity_learns_pairs_of_words_that_tell_nothing_alone():
+    """A text is toxic if it has just one of two words, each of which is in as many
+    toxic texts as others."""
+    rng = random.Random(8)
+    others = [f"w{i}" for i in range(400)]
+
+    def rows(n):
+        both = [(rng.random() < 0.5, rng.random() < 0.5) for _ in range(n)]
+        return [toxicity.slots(" ".join(rng.sample(others, 25) + ["red"] * a + ["blue"] * b).encode()) for a, b in both], \
+            np.array([a != b for a, b in both], np.float32)
+
+    model = toxicity.train(*rows(4000))
+    texts, truth = rows(400)
+    assert np.mean([(toxicity.score(model, t) >= 0.5) == y for t, y in zip(texts, truth, strict=True)]) > 0.85
+
+
 def test_quality_counts(odd_docs, no_docs):
     def expected(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
