@@ -44,6 +44,8 @@ COVERED_PERCENT = 80
 #: One document in so many is sampled, and how often a phrase must occur there.
 SAMPLE_ONE_IN = 4
 SAMPLE_COUNT = 4
+#: One document in so many is asked first for the words of frequent phrases.
+WORDS_ONE_IN = 8
 #: Bits of the filter of proposed phrases (8 MB).
 FILTER_BITS = 26
 SHIFTS = (38, 19, 0)
@@ -190,8 +192,17 @@ def frequent_phrases(docs: DataFrame, sample: DataFrame, min_count: int = MIN_CO
     return frequent.unionByName(store(missed, "missed-phrases"))
 
 
-def phrase_texts(docs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The words of frequent phrases: (gram, lang, phrase), the hashes of what stands
+def phrase_texts(docs: DataFrame, few: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The words of all frequent phrases, as ``texts_in`` gives them.  Nearly all are
+    in ``few`` of the documents; only for the others are all documents read, so that
+    not every task gives every phrase."""
+    found = store(texts_in(few, frequent), "phrase-texts")
+    rest = store(frequent.join(found, "gram", "left_anti"), "phrases-without-text")
+    return found.unionByName(texts_in(docs, rest).join(rest, "gram", "left_semi"))
+
+
+def texts_in(docs: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The words of the frequent phrases in ``docs``, and of some others: (gram, lang, phrase), the hashes of what stands
     before and after each cut, those of shorter phrases inside, and the language's."""
     shared = docs.sparkSession.sparkContext.broadcast(Filter.of(frequent))
     names = ["gram", "lang", "phrase", "heads", "tails", "inner", "words"]
@@ -231,9 +242,9 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, ke
     places (l and r) at which the whole stands (a), in millionths.  Phrases that
     mostly occur inside a longer one are left out."""
     texts = docs.select("lang", "text")
-    sample = docs.filter(F.pmod(F.xxhash64(key, "text"), F.lit(SAMPLE_ONE_IN)) == 0).select("lang", "text")
-    frequent = frequent_phrases(texts, sample, min_count)
-    found = store(phrase_texts(texts, frequent).join(frequent.withColumnRenamed("n", "a"), "gram"), "phrases")
+    one_in = lambda n: docs.filter(F.pmod(F.xxhash64(key, "text"), F.lit(n)) == 0).select("lang", "text")
+    frequent = frequent_phrases(texts, one_in(SAMPLE_ONE_IN), min_count)
+    found = store(phrase_texts(texts, one_in(WORDS_ONE_IN), frequent).join(frequent.withColumnRenamed("n", "a"), "gram"), "phrases")
     part = lambda gram, n: frequent.select(F.col("gram").alias(gram), F.col("n").alias(n))
     cuts = (found.select("gram", "a", F.posexplode(F.arrays_zip("heads", "tails")).alias("cut", "part"))
             .select("gram", "a", "cut", F.col("part.heads").alias("head"), F.col("part.tails").alias("tail"))
