@@ -52,7 +52,7 @@ SHIFTS = (38, 19, 0)
 #: Bytes of text that are split into words at a time.
 TOGETHER = 1 << 20
 #: Phrases that a task gathers before it adds up equal ones.
-GATHERED = 4_000_000
+GATHERED = 2_000_000
 #: Frequent phrases whose words a task remembers to have given.
 REMEMBERED = 1_000_000
 
