@@ -1,18 +1,20 @@
-"""A word bigram language model in Elias-Fano tries, and texts' scores under it.
+"""A word trigram language model in Elias-Fano tries, and texts' scores under it.
 
-Spark counts words and pairs of neighbouring words over all training documents.
-The trie has two levels: context words, and each context's following words.  A
-level is a growing sequence of numbers (a follower's number is relative to its
-context), of which Elias-Fano coding keeps the low bits as they are and the high
-bits as gaps in a bit string.  Probabilities are quantised to 16 bits.
+Spark counts every run of three words in the training documents; runs of two and
+single words follow from those.  A trie has three levels: words, the words that
+follow each, and those that follow both.  Each level has a growing sequence of
+pointers to where an entry's followers begin, and the followers themselves, each
+added to the last one of the entry before, so that they grow too.  Elias-Fano coding
+keeps the low bits of such a sequence as they are and the high bits as gaps in a bit
+string.  Probabilities are quantised to 16 bits.
 
-The trie is cut into shards by the hash of the context.  Each is a file in the
-shared folder, built by one task and memory-mapped by those that score, so a
-model may be larger than memory.
+The trie is cut into shards by the hash of a pair of words, which spreads the pairs of
+a common word.  Each shard is a file in the shared folder, built by one task and
+memory-mapped by those that score, so a model may be larger than memory.
 
-Probabilities use absolute discounting: a pair seen ``MIN_COUNT`` times or more
-has its count less ``DISCOUNT`` over its context's; what this leaves of each
-context is spread by the words' own smoothed probabilities.
+Probabilities use absolute discounting: what is seen has its count less ``DISCOUNT``
+over its context's, and what this leaves of the context is spread by the probabilities
+after the shorter context.
 
 Defined results: a null text is empty and scored as its end alone, as are texts
 of blanks; without training documents all words are unknown; repeated rows count
@@ -21,7 +23,6 @@ as often as they occur.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,80 +35,114 @@ from cardsentry.llm.shared import create, local_path, map_batches, run_folder, s
 from cardsentry.llm.words import lowered, mixed, utf8, word_hashes
 
 DISCOUNT = 0.75
-MIN_COUNT = 2
-#: Contexts and pairs in one shard of the trie, about.
-SHARD_ROWS = 1_000_000
-#: Tokens whose pairs a task gathers before it hands on their counts.
-GATHERED = 4_000_000
-#: Marks that no word has: the end of a text, and the context before its start.
-END, START = np.uint64(1), np.uint64(2)
+#: Bytes of training text, and distinct words, for each shard.
+SHARD_BYTES, SHARD_WORDS = 8_000_000, 1_000_000
+#: Tokens that a task counts, or scores, at a time.
+COUNTED, SCORED = 2_000_000, 500_000
+#: The mark between texts: their end, and what comes before their first word.
+EDGE = np.uint64(1)
 #: Quantised logarithms: steps of a 4096th from 0 down to -16.
 STEPS = 4096
+#: Counts of pairs are kept as parts of this, to have logarithms below 0.
+MOST = 1e15
+HALF = np.uint64(32)
+LOW_HALF = np.uint64(2**32 - 1)
 
 
 class EliasFano:
-    """A growing sequence of 64-bit numbers as flat arrays."""
+    """A growing sequence of 64-bit numbers as flat arrays.  ``ones`` and ``zeros``
+    count the bits before each word of the bit string ``high``."""
 
-    def __init__(self, low: np.ndarray, high: np.ndarray, zeros: np.ndarray, low_bits: int):
-        self.low, self.high, self.zeros, self.low_bits = low, high, zeros, low_bits
+    def __init__(self, low: np.ndarray, high: np.ndarray, ones: np.ndarray, zeros: np.ndarray):
+        self.high, self.ones, self.zeros = high, ones, zeros
+        self.low = low.reshape(int(ones[-1]), -1) if ones[-1] else low.reshape(0, 0)
+        self.low_bits = np.uint64(8 * self.low.shape[1])
 
     @staticmethod
     def pack(values: np.ndarray) -> dict[str, np.ndarray]:
-        n = max(1, len(values))
-        top = int(values[-1]) if len(values) else 0
-        # Low parts are whole 16-bit units, so a bit string of at most 2n bits
-        # and some rest holds the high parts.
-        units = min(3, -(-max(0, (top // n).bit_length()) // 16))
-        low_bits = 16 * units
-        low = np.stack([(values >> np.uint64(16 * k)).astype(np.uint16) for k in range(units)], axis=1) \
-            if units else np.empty((len(values), 0), np.uint16)
-        high = (values >> np.uint64(low_bits)).astype(np.int64)
-        ones = high + np.arange(len(values))
-        size = -(-((int(high[-1]) if len(values) else 0) + len(values) + 2) // 64) * 64
-        bits = np.zeros(size, np.uint8)
-        bits[ones] = 1
+        n, top = len(values), int(values[-1]) if len(values) else 0
+        # Low parts are whole bytes, and the high parts of all numbers then end below 2n.
+        size = min(7, -(-(top // max(1, n)).bit_length() // 8))
+        low = np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(n, 8)[:, :size]
+        high = (values >> np.uint64(8 * size)).astype(np.int64)
+        bits = np.zeros(-(-((int(high[-1]) if n else 0) + n + 2) // 64) * 64, np.uint8)
+        bits[high + np.arange(n)] = 1
         words = np.packbits(bits, bitorder="little").view(np.uint64)
-        zeros = np.concatenate(([0], np.cumsum(64 - np.bitwise_count(words).astype(np.int64))))
-        return {"low": low, "high": words, "zeros": zeros, "low_bits": np.array([low_bits])}
-
-    def _zero(self, k: np.ndarray) -> np.ndarray:
-        """The position of zero number ``k`` (from 0) in the bit string."""
-        word = np.searchsorted(self.zeros, k, "right") - 1
-        rest = (k - self.zeros[word]).astype(np.uint64)
-        left, at = ~self.high[word], np.zeros(len(k), np.uint64)
+        ones = np.concatenate(([0], np.cumsum(np.bitwise_count(words), dtype=np.int64)))
+        return {"low": low.ravel(), "high": words, "ones": ones.astype(np.uint32),
+                "zeros": (64 * np.arange(len(ones)) - ones).astype(np.uint32)}
+
+    def _select(self, k: np.ndarray, bit: int) -> np.ndarray:
+        """The position in the bit string of one (or zero) number ``k``, from 0."""
+        before = self.ones if bit else self.zeros
+        word = np.searchsorted(before, k.astype(np.uint32), "right") - 1
+        rest = (k - before[word]).astype(np.uint64)
+        left, at = self.high[word] if bit else ~self.high[word], np.zeros(len(k), np.uint64)
         for half in (32, 16, 8, 4, 2, 1):
-            below = np.bitwise_count(left & np.uint64((1 << half) - 1)).astype(np.uint64)
-            over = rest >= below
-            rest -= np.where(over, below, 0).astype(np.uint64)
-            step = np.where(over, half, 0).astype(np.uint64)
-            left >>= step
+            below = np.bitwise_count(left & np.uint64((1 << half) - 1))
+            step = (rest >= below) * np.uint64(half)
+            rest -= (step > 0) * below
+            left = left >> step
             at += step
         return word * 64 + at.astype(np.int64)
 
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """The index of each value in the sequence, or -1."""
+    def _low(self, at: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(at), 8), np.uint8)
+        out[:, :self.low.shape[1]] = self.low[at]
+        return out.view(np.uint64).ravel()
+
+    def get(self, at: np.ndarray) -> np.ndarray:
+        """The numbers at these places."""
+        return (self._select(at, 1) - at).astype(np.uint64) << self.low_bits | self._low(at)
+
+    def find(self, values: np.ndarray, begin: np.ndarray | int = 0, end: np.ndarray | int = 2**62) -> np.ndarray:
+        """The place of each value between ``begin`` and ``end``, or -1."""
         out = np.full(len(values), -1)
-        high = (values >> np.uint64(self.low_bits)).astype(np.int64)
-        inside = np.flatnonzero(high < self.zeros[-1] - 1)
-        high, low = high[inside], values[inside] & np.uint64((1 << self.low_bits) - 1)
+        high = (values >> self.low_bits).astype(np.int64)
+        inside = np.flatnonzero(high < int(self.zeros[-1]) - 1)
+        high, low = high[inside], values[inside] & ((np.uint64(1) << self.low_bits) - np.uint64(1))
         # The numbers with these high bits lie between two zeros.
-        start = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) + 1 - high, 0)
-        stop = self._zero(high) - high
-        start, end = start.copy(), stop.copy()
-        while len(open_ := np.flatnonzero(start < end)):
-            middle = (start[open_] + end[open_]) // 2
+        start = np.where(high > 0, self._select(np.maximum(high - 1, 0), 0) + 1 - high, 0)
+        start = np.maximum(start, np.broadcast_to(begin, len(values))[inside])
+        stop = np.minimum(self._select(high, 0) - high, np.broadcast_to(end, len(values))[inside])
+        last = stop.copy()
+        while len(open_ := np.flatnonzero(start < stop)):
+            middle = (start[open_] + stop[open_]) // 2
             less = self._low(middle) < low[open_]
             start[open_] = np.where(less, middle + 1, start[open_])
-            end[open_] = np.where(less, end[open_], middle)
-        there = np.flatnonzero(start < stop)
+            stop[open_] = np.where(less, stop[open_], middle)
+        there = np.flatnonzero(start < last)
         there = there[self._low(start[there]) == low[there]]
         out[inside[there]] = start[there]
         return out
 
-    def _low(self, at: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(at), np.uint64)
-        for k in range(self.low.shape[1]):
-            out |= self.low[at, k].astype(np.uint64) << np.uint64(16 * k)
+
+class Followers:
+    """What follows each entry of a level: pointers to where its followers begin, and
+    the followers, each added to the last one before its entry's."""
+
+    def __init__(self, pointers: EliasFano, entries: EliasFano):
+        self.pointers, self.entries = pointers, entries
+
+    @staticmethod
+    def pack(owner: np.ndarray, follower: np.ndarray, owners: int) -> dict[str, dict[str, np.ndarray]]:
+        sizes = np.bincount(owner, minlength=owners)
+        ends = np.cumsum(sizes)
+        last = np.zeros(owners, np.uint64)
+        last[sizes > 0] = follower[ends[sizes > 0] - 1]
+        return {"pointers": EliasFano.pack(np.concatenate(([0], ends)).astype(np.uint64)),
+                "entries": EliasFano.pack((np.cumsum(last) - last)[owner] + follower)}
+
+    def find(self, owner: np.ndarray, follower: np.ndarray) -> np.ndarray:
+        """The place of each follower of its owner, or -1; so too for owner -1."""
+        out = np.full(len(owner), -1)
+        known = np.flatnonzero(owner >= 0)
+        begin, end = self.pointers.get(np.concatenate((owner[known], owner[known] + 1))).astype(np.int64).reshape(2, -1)
+        some = np.flatnonzero(begin < end)
+        known, begin, end = known[some], begin[some], end[some]
+        base = np.zeros(len(known), np.uint64)
+        base[begin > 0] = self.entries.get(begin[begin > 0] - 1)
+        out[known] = self.entries.find(base + follower[known], begin, end)
         return out
 
 
@@ -115,188 +150,251 @@ def quantised(log10: np.ndarray) -> np.ndarray:
     return np.clip(np.round(-log10 * STEPS), 0, 65535).astype(np.uint16)
 
 
-def context_range(shards: int) -> np.uint64:
-    """The width of each shard's range of context hashes."""
-    return np.uint64(-(-2**64 // shards) if shards > 1 else 2**64 - 1)
-
-
-def build_shard(context: np.ndarray, follower: np.ndarray, count: np.ndarray, first: np.uint64) -> dict[str, np.ndarray]:
-    """The arrays of one shard.  Follower 0 stands for the context's own count."""
-    order = np.lexsort((follower, context))
-    context, follower, count = context[order], follower[order], count[order]
-    words, index = np.unique(context, return_inverse=True)
-    own = follower == 0
-    total = np.zeros(len(words), np.int64)
-    total[index[own]] = count[own]
-    index, follower, count = index[~own], follower[~own], count[~own]
-    share = (count - DISCOUNT) / total[index]
-    left = np.clip(1 - np.bincount(index, share, minlength=len(words)), 1e-6, 1)
-    levels = {"words": EliasFano.pack(words - first),
-              "pairs": EliasFano.pack(index.astype(np.uint64) << np.uint64(32) | follower.astype(np.uint64))}
-    return {f"{level}_{k}": v for level, arrays in levels.items() for k, v in arrays.items()} | {
-        "count": total, "left": quantised(np.log10(left)), "share": quantised(np.log10(share))}
-
-
-class Trie:
-    """The memory-mapped shards of a model."""
-
-    def __init__(self, addresses: list[list[str]], tokens: int, distinct: int):
-        self.shards, self.tokens, self.distinct = [], tokens, distinct
-        self.width = context_range(len(addresses))
-        for files in addresses:
-            arrays = {os.path.basename(f).split(".")[0]: np.load(local_path(f), mmap_mode="r") for f in files}
-            level = lambda name, a=arrays: EliasFano(*(a[f"{name}_{k}"] for k in ("low", "high", "zeros")),
-                                                     int(a[f"{name}_low_bits"][0]))
-            self.shards.append((level("words"), level("pairs"), arrays) if arrays else None)
-
-    def lookup(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's count and its place in its shard (-1: unknown)."""
-        count, place = np.zeros(len(words), np.int64), np.full(len(words), -1)
-        for s, some in self._by_shard(words):
-            found = self.shards[s][0].find(words[some] - np.uint64(s) * self.width)
-            known = found >= 0
-            place[some] = found
-            count[some[known]] = self.shards[s][2]["count"][found[known]]
-        return count, place
-
-    def word_log10(self, count: np.ndarray) -> np.ndarray:
-        return np.log10((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
-
-    def pair_log10(self, context: np.ndarray, place: np.ndarray, word: np.ndarray, word_log10: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability after its context, which has the given
-        place; an unknown context says nothing."""
-        out = word_log10.copy()
-        for s, some in self._by_shard(context):
-            some = some[place[some] >= 0]
-            at = place[some]
-            arrays = self.shards[s][2]
-            found = self.shards[s][1].find(at.astype(np.uint64) << np.uint64(32) | follower_hash(word[some]))
-            seen = np.where(found >= 0, 10.0 ** (arrays["share"][np.maximum(found, 0)] / -STEPS), 0) \
-                if len(arrays["share"]) else 0
-            spread = 10.0 ** (arrays["left"][at] / -STEPS) * 10.0 ** word_log10[some]
-            out[some] = np.log10(seen + spread)
-        return out
-
-    def _by_shard(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        shard = words // self.width
-        for s in range(len(self.shards)):
-            some = np.flatnonzero(shard == s)
-            if len(some) and self.shards[s]:
-                yield s, some
+def restored(steps: np.ndarray) -> np.ndarray:
+    """The numbers whose logarithms were quantised."""
+    return 10.0 ** (steps / -STEPS)
 
 
 def follower_hash(word: np.ndarray) -> np.ndarray:
     """32 bits of a word's hash, never 0."""
-    return np.maximum(mixed(word) >> np.uint64(32), 1)
+    return np.maximum(mixed(word) >> HALF, 1)
 
 
-def tokens(text: bytes | None) -> np.ndarray:
-    """The hashes of a text's words and its end."""
-    return np.append(word_hashes(lowered(text)), END)
-
-
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """(context, follower, n): counts of words (follower 0) and of pairs."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def given() -> pa.RecordBatch:
-            context = np.concatenate([np.append(START, t)[:-1] for t in held] or [np.empty(0, np.uint64)])
-            word = np.concatenate(held or [np.empty(0, np.uint64)])
-            words, n = np.unique(word, return_counts=True)
-            starts = np.full(min(1, len(held)), START)
-            follower = follower_hash(word)
-            order = np.lexsort((follower, context))
-            context, follower = context[order], follower[order]
-            new = np.flatnonzero(np.concatenate((np.ones(min(1, len(word)), bool), (context[1:] != context[:-1])
-                                                 | (follower[1:] != follower[:-1]))))
-            both = [np.concatenate(x) for x in ((words, starts, context[new]),
-                                                (np.zeros(len(words) + len(starts), np.uint64), follower[new]),
-                                                (n, [len(held)] * len(starts), np.diff(new, append=len(word))))]
-            return pa.record_batch([pa.array(both[0].view(np.int64)), pa.array(both[1].astype(np.int64)),
-                                    pa.array(both[2].astype(np.int64))], ["context", "follower", "n"])
-
-        for batch in batches:
-            for text in utf8(batch.column(0)):
-                held.append(tokens(text))
-                size += len(held[-1])
-                if size >= GATHERED:
-                    yield given()
-                    held, size = [], 0
-        yield given()
-
-    partial = map_batches(texts, gather, "context long, follower long, n long")
-    return partial.groupBy("context", "follower").agg(F.sum("n").alias("n"))
+def pair_shard(word: np.ndarray, follower: np.ndarray, shards: int) -> np.ndarray:
+    return (mixed(word + mixed(follower)) % np.uint64(shards)).astype(np.int64)
 
 
-def fit(texts: DataFrame) -> dict:
-    """Builds the trie of a column of texts; returns its files and totals."""
-    counts = store(count_ngrams(texts).filter((F.col("follower") == 0) | (F.col("n") >= MIN_COUNT)), "ngram-counts")
-    own = counts.filter((F.col("follower") == 0) & (F.col("context") != int(START)))
-    total, distinct = own.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    shards = 1 + counts.count() // SHARD_ROWS
-    width, folder = context_range(shards), run_folder(texts.sparkSession, "ngram-trie")
-
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shard = batch.column(0).to_numpy().view(np.uint64) // width
-            yield batch.append_column("shard", pa.array(shard.astype(np.int32)))
-
-    def build(group: pa.Table) -> pa.Table:
-        shard = group["shard"][0].as_py()
-        arrays = build_shard(group["context"].to_numpy().view(np.uint64), group["follower"].to_numpy().astype(np.uint64),
-                             group["n"].to_numpy(), np.uint64(shard) * width)
-        names = []
-        for name, array in arrays.items():
-            address, file = create(folder, f"{name}.{shard}")
-            with file:
-                np.save(_Writer(file), array)
-            names.append(address)
-        return pa.table({"shard": pa.array([shard], pa.int32()), "files": pa.array([names], pa.list_(pa.string()))})
+def tokens(text: bytes | None) -> np.ndarray:
+    """The hashes of a text's words and its end."""
+    return np.append(word_hashes(lowered(text)), EDGE)
+
+
+def flat(arrays: dict, prefix: str = "") -> dict[str, np.ndarray]:
+    """Nested arrays under joined names."""
+    out = {}
+    for name, value in arrays.items():
+        out |= flat(value, f"{prefix}{name}.") if isinstance(value, dict) else {prefix + name: value}
+    return out
+
+
+def save(folder: str, name: str, arrays: dict) -> str:
+    """Writes arrays to a new file that ``load`` can map into memory."""
+    arrays = flat(arrays)
+    row = pa.record_batch([pa.LargeListArray.from_arrays(pa.array([0, len(a)], pa.int64()), pa.array(a))
+                           for a in arrays.values()], list(arrays))
+    address, file = create(folder, name)
+    with file, pa.ipc.new_file(file, row.schema) as out:
+        out.write_batch(row)
+    return address
+
+
+def load(address: str) -> dict[str, np.ndarray]:
+    row = pa.ipc.open_file(pa.memory_map(local_path(address))).get_batch(0)
+    return {name: row.column(name).values.to_numpy() for name in row.schema.names}
+
+
+def sequence(arrays: dict[str, np.ndarray], name: str) -> EliasFano:
+    return EliasFano(*(arrays[f"{name}.{part}"] for part in ("low", "high", "ones", "zeros")))
+
+
+def build_shard(word: np.ndarray, second: np.ndarray, third: np.ndarray, n: np.ndarray) -> tuple[dict, dict]:
+    """The arrays of one shard from runs of three words and their counts, and its words
+    with how often and by how many words each is followed.  Third 0: no word."""
+    words, at = np.unique(word, return_inverse=True)
+    pairs, at = np.unique(at.astype(np.uint64) << HALF | second, return_inverse=True)
+    runs, at = np.unique(at.astype(np.uint64) << HALF | third, return_inverse=True)
+    count, pair = np.bincount(at, n), (runs >> HALF).astype(np.int64)
+    pair_count, first = np.bincount(pair, count), (pairs >> HALF).astype(np.int64)
+    real = (runs & LOW_HALF) > 0
+    runs, count, pair = runs[real], count[real], pair[real]
+    kinds = np.bincount(pair, minlength=len(pairs))
+    arrays = {
+        "words": EliasFano.pack(words), "pairs": Followers.pack(first, pairs & LOW_HALF, len(words)),
+        "runs": Followers.pack(pair, runs & LOW_HALF, len(pairs)),
+        "pair_count": quantised(np.log10((pair_count - DISCOUNT) / MOST)),
+        "pair_left": quantised(np.log10(np.maximum(DISCOUNT * kinds, 1e-9) / pair_count)),
+        "run_share": quantised(np.log10((count - DISCOUNT) / pair_count[pair]))}
+    return arrays, {"word": words.view(np.int64), "n": np.bincount(first, pair_count).astype(np.int64),
+                    "kinds": np.bincount(first)}
+
+
+class Shard:
+    """One memory-mapped shard."""
+
+    def __init__(self, address: str):
+        self.arrays = load(address)
+        self.words = sequence(self.arrays, "words")
+        self.pairs, self.runs = (Followers(sequence(self.arrays, f"{level}.pointers"), sequence(self.arrays, f"{level}.entries"))
+                                 for level in ("pairs", "runs"))
+
+    def pair(self, word: np.ndarray, follower: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each pair's place (-1: unknown), its count less the discount, and the part
+        that it leaves to the shorter context."""
+        place = self.pairs.find(self.words.find(word), follower)
+        count, left = np.zeros(len(place)), np.ones(len(place))
+        known = place >= 0
+        count[known] = restored(self.arrays["pair_count"][place[known]]) * MOST
+        left[known] = restored(self.arrays["pair_left"][place[known]])
+        return place, count, left
+
+    def share(self, pair: np.ndarray, follower: np.ndarray) -> np.ndarray:
+        """The share that a word has by itself of what follows a pair."""
+        place = self.runs.find(pair, follower)
+        out = np.zeros(len(place))
+        out[place >= 0] = restored(self.arrays["run_share"][place[place >= 0]])
+        return out
 
-    rows = (map_batches(counts, numbered, "context long, follower long, n long, shard int")
-            .groupBy("shard").applyInArrow(build, "shard int, files array<string>").collect())
-    files = {r["shard"]: r["files"] for r in rows}
-    return {"files": [files.get(s, []) for s in range(shards)], "tokens": int(total), "distinct": int(distinct)}
 
+class Model:
+    """The files of a model, each mapped when first asked for."""
+
+    def __init__(self, model: dict):
+        self.model, self.open = model, {}
+
+    def shard(self, kind: str, number: int):
+        if (kind, number) not in self.open:
+            address = self.model[kind].get(number)
+            self.open[kind, number] = address and (Shard if kind == "pairs" else load)(address)
+        return self.open[kind, number]
+
+    def words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each word occurs, and by how many words it is followed."""
+        out = np.zeros((2, len(words)), np.int64)
+        number = words % np.uint64(self.model["word_shards"])
+        for s in np.unique(number).tolist():
+            if arrays := self.shard("words", s):
+                some = np.flatnonzero(number == s)
+                place = sequence(arrays, "words").find(words[some])
+                some, place = some[place >= 0], place[place >= 0]
+                out[:, some] = arrays["n"][place], arrays["kinds"][place]
+        return out[0], out[1]
+
+    def score(self, token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token of some texts: whether it is known, and log10 of its
+        probability alone and after the two tokens before."""
+        words, word = np.unique(token, return_inverse=True)
+        size, edge = len(words), np.searchsorted(words, EDGE)
+        count, kinds = self.words(words)
+        alone = (count + 0.5) / (self.model["tokens"] + 0.5 * (self.model["distinct"] + 1))
+        follower = follower_hash(words)
+        pairs, pair = np.unique(np.append(edge, word[:-1]) * size + word, return_inverse=True)
+        # Pairs in the order of their shards, and runs of three in that of their pairs.
+        shard = pair_shard(words[pairs // size], follower[pairs % size], self.model["shards"])
+        order = np.argsort(shard, kind="stable")
+        pair = np.argsort(order)[pair]
+        first, second, shard = pairs[order] // size, pairs[order] % size, shard[order]
+        inner = np.flatnonzero(word != edge)
+        runs, run = np.unique(pair[inner] * size + word[inner + 1], return_inverse=True)
+        starts = np.flatnonzero(np.diff(shard, prepend=-1))
+        place, seen, left = np.full(len(pairs), -1), np.zeros(len(pairs)), np.ones(len(pairs))
+        share = np.zeros(len(runs))
+        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(pairs)], strict=True):
+            if trie := self.shard("pairs", int(shard[a])):
+                place[a:b], seen[a:b], left[a:b] = trie.pair(words[first[a:b]], follower[second[a:b]])
+                c, d = np.searchsorted(runs, (a * size, b * size))
+                share[c:d] = trie.share(place[runs[c:d] // size], follower[runs[c:d] % size])
+        known = count[first] > 0
+        total = np.maximum(count[first], 1)
+        after_one = np.where(known, seen / total + DISCOUNT * kinds[first] / total * alone[second], alone[second])
+        after = after_one[pair]
+        after[inner + 1] = share[run] + left[pair[inner]] * after[inner + 1]
+        return count[word] > 0, np.log10(alone)[word], np.log10(after)
+
+
+def count_runs(texts: DataFrame, shards: int) -> DataFrame:
+    """Runs of three words and their counts, one row for each shard and part of a task.
+    A row holds a small trie: its words, how many followers each has, those, and so on."""
+    names = ["words", "seconds_each", "seconds", "thirds_each", "thirds", "n"]
+
+    def counted(token: np.ndarray) -> pa.RecordBatch:
+        words, word = np.unique(token, return_inverse=True)
+        follower = follower_hash(words)
+        before = np.append(np.searchsorted(words, EDGE), word[:-1])
+        pairs, pair = np.unique(before.astype(np.uint64) << HALF | follower[word], return_inverse=True)
+        shard = pair_shard(words[pairs >> HALF], pairs & LOW_HALF, shards)
+        order = np.argsort(shard, kind="stable")
+        pair, pairs, shard = np.argsort(order)[pair], pairs[order], shard[order]
+        third = np.where(token == EDGE, 0, np.append(follower[word[1:]], np.uint64(0)))
+        runs, n = np.unique(pair.astype(np.uint64) << HALF | third, return_counts=True)
+        thirds_each = np.bincount((runs >> HALF).astype(np.int64)).astype(np.uint32)
+        starts = np.flatnonzero(np.diff(shard, prepend=-1))
+        rows = {name: [] for name in names}
+        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(pairs)], strict=True):
+            c, d = np.searchsorted(runs, np.array([a, b], np.uint64) << HALF)
+            first, each = np.unique(pairs[a:b] >> HALF, return_counts=True)
+            for name, part in zip(names, (words[first], each.astype(np.uint32), (pairs[a:b] & LOW_HALF).astype(np.uint32),
+                                          thirds_each[a:b], (runs[c:d] & LOW_HALF).astype(np.uint32),
+                                          n[c:d].astype(np.uint32)), strict=True):
+                rows[name].append(part.tobytes())
+        return pa.record_batch([pa.array(shard[starts], pa.int64()), *(pa.array(v, pa.binary()) for v in rows.values())],
+                               ["shard", *names])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, token, _ in gathered(batches, COUNTED):
+            yield counted(token)
+
+    return map_batches(texts, count, "shard long, " + ", ".join(f"{name} binary" for name in names))
+
+
+def gathered(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The first column, the tokens of all texts in the last, and their numbers, for as
+    many rows at a time as have about ``most`` tokens."""
+    keys, held, size = [], [], 0
+    for batch in batches:
+        keys.append(batch.column(0))
+        held += [tokens(text) for text in utf8(batch.column(batch.num_columns - 1))]
+        size += sum(map(len, held[len(held) - batch.num_rows:]))
+        if size >= most:
+            yield pa.concat_arrays(keys), np.concatenate(held), np.array([len(t) for t in held])
+            keys, held, size = [], [], 0
+    if held:
+        yield pa.concat_arrays(keys), np.concatenate(held), np.array([len(t) for t in held])
 
-class _Writer:
-    """What ``numpy.save`` needs of a file."""
 
-    def __init__(self, file: pa.NativeFile):
-        self.file = file
+def fit(texts: DataFrame) -> dict:
+    """Builds the tries of a column of texts; returns their files and totals."""
+    size = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
+    shards, folder = 1 + size // SHARD_BYTES, run_folder(texts.sparkSession, "ngram-trie")
 
-    def write(self, data: bytes) -> int:
-        self.file.write(data)
-        return len(data)
+    def build(group: pa.Table) -> pa.Table:
+        part = lambda name, kind=np.uint32: np.frombuffer(b"".join(group[name].to_pylist()), kind)
+        thirds_each = part("thirds_each")
+        arrays, words = build_shard(np.repeat(np.repeat(part("words", np.uint64), part("seconds_each")), thirds_each),
+                                    np.repeat(part("seconds"), thirds_each), part("thirds"), part("n"))
+        number = group["shard"][0].as_py()
+        file = [save(folder, f"pairs.{number}", arrays)] + [None] * (len(words["n"]) - 1)
+        return pa.table({**words, "shard": pa.array([number] * len(file), pa.int64()), "file": pa.array(file, pa.string())})
+
+    def build_words(group: pa.Table) -> pa.Table:
+        word = group["word"].to_numpy().view(np.uint64)
+        order, number = np.argsort(word), group["shard"][0].as_py()
+        file = save(folder, f"words.{number}", {"words": EliasFano.pack(word[order])} | {
+            name: group[name].to_numpy()[order] for name in ("n", "kinds")})
+        return pa.table({"shard": pa.array([number], pa.int64()), "file": [file]})
+
+    built = store(count_runs(texts, shards).groupBy("shard")
+                  .applyInArrow(build, "word long, n long, kinds long, shard long, file string"), "ngram-shards")
+    words = store(built.groupBy("word").agg(F.sum("n").alias("n"), F.sum("kinds").alias("kinds")), "ngram-words")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    word_shards = 1 + distinct // SHARD_WORDS
+    # The remainder of the hash as an unsigned number.
+    number = F.expr(f"cast((cast(word AS decimal(20, 0)) + if(word < 0, 18446744073709551616BD, 0BD)) % {word_shards} AS long)")
+    files = lambda rows: {r["shard"]: r["file"] for r in rows.select("shard", "file").collect()}
+    return {"pairs": files(built.filter("file IS NOT NULL")), "shards": shards, "word_shards": word_shards,
+            "words": files(words.withColumn("shard", number).groupBy("shard").applyInArrow(build_words, "shard long, file string")),
+            "tokens": int(total), "distinct": int(distinct)}
 
 
 def score_texts(docs: DataFrame, model: dict) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) of every document."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = Trie(model["files"], model["tokens"], model["distinct"])
-        for batch in batches:
-            texts = [tokens(t) for t in utf8(batch.column(1))]
-            if not texts:
-                continue
-            sizes = np.array([len(t) for t in texts])
-            firsts = np.cumsum(sizes) - sizes
-            token = np.concatenate(texts)
-            words, index = np.unique(np.append(token, START), return_inverse=True)
-            count, place = trie.lookup(words)
-            alone = trie.word_log10(count)
-            before = np.append(index[-1], index[:-2])
-            before[firsts] = index[-1]
-            index = index[:-1]
-            pairs, pair = np.unique(before * len(words) + index, return_inverse=True)
-            context, word = pairs // len(words), pairs % len(words)
-            after = trie.pair_log10(words[context], place[context], words[word], alone[word])
-            yield pa.record_batch([
-                batch.column(0), pa.array(sizes), pa.array(np.add.reduceat((count[index] > 0).astype(np.int64), firsts)),
-                pa.array(np.add.reduceat(alone[index], firsts)), pa.array(np.add.reduceat(after[pair], firsts))],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        files = Model(model)
+        for ids, token, sizes in gathered(batches, SCORED):
+            starts = np.cumsum(sizes) - sizes
+            known, alone, after = (np.add.reduceat(x, starts) for x in map(np.asarray, files.score(token)))
+            yield pa.record_batch([ids, pa.array(sizes), pa.array(known.astype(np.int64)), pa.array(alone), pa.array(after)],
+                                  ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), score,
                        "doc_id long, n_tokens long, n_known long, base_score double, score double")

@@ -113,29 +113,57 @@ def test_ngram_scores(odd_docs, no_docs):
              .collect()}
     train = [split(r["text"]) for r in rows if not folds[r["doc_id"]]]
     words = Counter(w for t in train for w in t)
-    pairs = Counter(p for t in train for p in zip(["start", *t], t))
-    total, context = sum(words.values()), words | {"start": len(train)}
-    spent = Counter()
-    for (a, _), n in pairs.items():
-        spent[a] += (n - 0.75) / context[a] if n > 1 else 0
+    pairs = Counter(p for t in train for p in zip([None, *t], t))
+    runs = Counter(p for t in train for p in zip([None, *t], t, t[1:]))
+    total, after_word, after_pair = sum(words.values()), Counter(a for a, _ in pairs), Counter(r[:2] for r in runs)
     alone = lambda w: (words[w] + 0.5) / (total + 0.5 * (len(words) + 1))
+
+    def after_one(a, w):
+        return (max(pairs[a, w] - 0.75, 0) + 0.75 * after_word[a] * alone(w)) / words[a] if words[a] else alone(w)
+
+    def after_two(a, b, w):
+        if not pairs[a, b]:
+            return after_one(b, w)
+        return (max(runs[a, b, w] - 0.75, 0) + 0.75 * after_pair[a, b] * after_one(b, w)) / pairs[a, b]
+
     texts = {r["doc_id"]: split(r["text"]) for r in rows}
     for r in ngram_model.document_scores(odd_docs).collect():
         text = texts[r["doc_id"]]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(text), sum(words[w] > 0 for w in text), total)
         assert math.isclose(r["base_score"], sum(math.log10(alone(w)) for w in text), rel_tol=1e-9)
-        score = sum(math.log10(alone(w) if not context.get(a) else (pairs[a, w] > 1) * (pairs[a, w] - 0.75) / context[a]
-                               + (1 - min(spent[a], 1 - 1e-6)) * alone(w)) for a, w in zip(["start", *text], text))
+        score = math.log10(after_one(None, text[0])) + sum(
+            math.log10(after_two(a, b, w)) for a, b, w in zip([None, *text], text, text[1:]))
         assert abs(r["score"] - score) < 0.001 * len(text)
     assert ngram_model.document_scores(no_docs).count() == 0
 
 
+def test_ngram_scores_over_many_shards(spark, monkeypatch):
+    """The cut into shards changes no score, and text made of the usual pairs of words
+    in an unusual order scores lower than real text."""
+    rng = random.Random(8)
+    # "a x" is followed by "b" and "c x" by "d", so pairs alone cannot tell "a x d".
+    phrase = lambda mixed_up: rng.choice(["a x d", "c x b"] if mixed_up else ["a x b", "c x d"])
+    real = [(i, " ".join(phrase(False) for _ in range(40))) for i in range(100)]
+    mixed_up = [(i, " ".join(phrase(True) for _ in range(40))) for i in range(100, 120)]
+    train, asked = (spark.createDataFrame(rows, "doc_id long, text string") for rows in (real, real[:20] + mixed_up))
+    scores = []
+    for limits in ({}, {"SHARD_BYTES": 1000, "SHARD_WORDS": 2, "COUNTED": 300, "SCORED": 500}):
+        for name, value in limits.items():
+            monkeypatch.setattr(ngram_model, name, value)
+        model = ngram_model.fit(train.select("text"))
+        scores.append({r["doc_id"]: r["score"] for r in ngram_model.score_texts(asked, model).collect()})
+    assert len(model["pairs"]) > 3 and len(model["words"]) > 1
+    assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-9) for i in scores[0])
+    assert min(scores[0][i] for i in range(20)) > max(scores[0][i] for i in range(100, 120)) + 20
+
+
 def test_elias_fano_finds_exactly_its_numbers():
     rng = np.random.default_rng(2)
     for n, top in ((0, 1), (1, 5), (500, 700), (5000, 2**63)):
         values = np.unique(rng.integers(0, top, n, np.uint64))
         arrays = ngram_model.EliasFano.pack(values)
-        coded = ngram_model.EliasFano(arrays["low"], arrays["high"], arrays["zeros"], int(arrays["low_bits"][0]))
+        coded = ngram_model.EliasFano(**arrays)
+        assert coded.get(np.arange(len(values))).tolist() == values.tolist()
         asked = np.concatenate((values, rng.integers(0, 2 * top, 1000, np.uint64)))
         place = {int(v): i for i, v in enumerate(values)}
         assert coded.find(asked).tolist() == [place.get(int(v), -1) for v in asked]
