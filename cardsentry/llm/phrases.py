@@ -208,14 +208,14 @@ def texts_in(docs: DataFrame, frequent: DataFrame) -> DataFrame:
     names = ["gram", "lang", "phrase", "heads", "tails", "inner", "words"]
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, given = shared.value, set()
+        wanted, given = shared.value, np.empty(0, np.int64)
         for runs in Runs.of(batches):
             signed = {k: grams.view(np.int64) for k, grams in runs.grams.items()}
             for k in range(2, LONGEST + 1):
                 at = np.flatnonzero(runs.whole[k] & wanted.holds(runs.grams[k]))
                 grams, first = np.unique(signed[k][at], return_index=True)
-                new = [i for i, gram in enumerate(grams.tolist()) if gram not in given]
-                given.update(grams[new].tolist())
+                new = np.flatnonzero(np.searchsorted(given, grams, "left") == np.searchsorted(given, grams, "right"))
+                given = np.sort(np.concatenate((given, grams[new])))
                 at = at[first[new]]
                 part = lambda pieces: pa.FixedSizeListArray.from_arrays(
                     pa.array(np.stack([signed[n][at + start] for start, n in pieces], axis=1).ravel()),
@@ -228,7 +228,7 @@ def texts_in(docs: DataFrame, frequent: DataFrame) -> DataFrame:
                     part([(start, n) for n in range(2, k) for start in range(k - n + 1)]),
                     pa.array(map(language_hash, langs), pa.int64())], names)
             if len(given) > REMEMBERED:
-                given.clear()
+                given = given[:0].copy()
 
     texts = map_batches(docs, named, "gram long, lang string, phrase string, heads array<long>, tails array<long>, "
                                      "inner array<long>, words long")
