@@ -266,7 +266,8 @@ class Model:
                 some = np.flatnonzero(number == s)
                 place = sequence(arrays, "words").find(words[some])
                 some, place = some[place >= 0], place[place >= 0]
-                out[:, some] = arrays["n"][place], arrays["kinds"][place]
+                out[:, some] = [sums.get(place + 1) - sums.get(place) for sums in
+                                (sequence(arrays, "n"), sequence(arrays, "kinds"))]
         return out[0], out[1]
 
     def score(self, token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -301,9 +302,23 @@ class Model:
         return count[word] > 0, np.log10(alone)[word], np.log10(after)
 
 
+def bits_of(counts: np.ndarray) -> bytes:
+    """Counts above 0, mostly 1, as a bit string: each a one and zeros, and a last one."""
+    ends = np.cumsum(counts)
+    bits = np.zeros(ends[-1] + 1, bool)
+    bits[0], bits[ends] = True, True
+    return np.packbits(bits).tobytes()
+
+
+def counts_in(bits: list[bytes]) -> np.ndarray:
+    """The counts of several bit strings."""
+    return np.concatenate([np.diff(np.flatnonzero(np.unpackbits(np.frombuffer(b, np.uint8)))) for b in bits])
+
+
 def count_runs(texts: DataFrame, shards: int) -> DataFrame:
     """Runs of three words and their counts, one row for each shard and part of a task.
-    A row holds a small trie: its words, how many followers each has, those, and so on."""
+    A row holds a small trie: its words, how many followers each has, those, and so on, with
+    all counts as ``bits_of`` writes them."""
     names = ["words", "seconds_each", "seconds", "thirds_each", "thirds", "n"]
 
     def counted(token: np.ndarray) -> pa.RecordBatch:
@@ -316,16 +331,16 @@ def count_runs(texts: DataFrame, shards: int) -> DataFrame:
         pair, pairs, shard = np.argsort(order)[pair], pairs[order], shard[order]
         third = np.where(token == EDGE, 0, np.append(follower[word[1:]], np.uint64(0)))
         runs, n = np.unique(pair.astype(np.uint64) << HALF | third, return_counts=True)
-        thirds_each = np.bincount((runs >> HALF).astype(np.int64)).astype(np.uint32)
+        thirds_each = np.bincount((runs >> HALF).astype(np.int64))
         starts = np.flatnonzero(np.diff(shard, prepend=-1))
         rows = {name: [] for name in names}
         for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(pairs)], strict=True):
             c, d = np.searchsorted(runs, np.array([a, b], np.uint64) << HALF)
             first, each = np.unique(pairs[a:b] >> HALF, return_counts=True)
-            for name, part in zip(names, (words[first], each.astype(np.uint32), (pairs[a:b] & LOW_HALF).astype(np.uint32),
-                                          thirds_each[a:b], (runs[c:d] & LOW_HALF).astype(np.uint32),
-                                          n[c:d].astype(np.uint32)), strict=True):
-                rows[name].append(part.tobytes())
+            for name, part in zip(names, (words[first].tobytes(), bits_of(each), pairs[a:b].astype(np.uint32).tobytes(),
+                                          bits_of(thirds_each[a:b]), runs[c:d].astype(np.uint32).tobytes(),
+                                          bits_of(n[c:d])), strict=True):
+                rows[name].append(part)
         return pa.record_batch([pa.array(shard[starts], pa.int64()), *(pa.array(v, pa.binary()) for v in rows.values())],
                                ["shard", *names])
 
@@ -358,9 +373,10 @@ def fit(texts: DataFrame) -> dict:
 
     def build(group: pa.Table) -> pa.Table:
         part = lambda name, kind=np.uint32: np.frombuffer(b"".join(group[name].to_pylist()), kind)
-        thirds_each = part("thirds_each")
-        arrays, words = build_shard(np.repeat(np.repeat(part("words", np.uint64), part("seconds_each")), thirds_each),
-                                    np.repeat(part("seconds"), thirds_each), part("thirds"), part("n"))
+        counts = lambda name: counts_in(group[name].to_pylist())
+        thirds_each = counts("thirds_each")
+        arrays, words = build_shard(np.repeat(np.repeat(part("words", np.uint64), counts("seconds_each")), thirds_each),
+                                    np.repeat(part("seconds"), thirds_each), part("thirds"), counts("n"))
         number = group["shard"][0].as_py()
         file = [save(folder, f"pairs.{number}", arrays)] + [None] * (len(words["n"]) - 1)
         return pa.table({**words, "shard": pa.array([number] * len(file), pa.int64()), "file": pa.array(file, pa.string())})
@@ -368,8 +384,10 @@ def fit(texts: DataFrame) -> dict:
     def build_words(group: pa.Table) -> pa.Table:
         word = group["word"].to_numpy().view(np.uint64)
         order, number = np.argsort(word), group["shard"][0].as_py()
+        # Counts as running sums, which take few bits each.
         file = save(folder, f"words.{number}", {"words": EliasFano.pack(word[order])} | {
-            name: group[name].to_numpy()[order] for name in ("n", "kinds")})
+            name: EliasFano.pack(np.cumsum(np.append(0, group[name].to_numpy()[order])).astype(np.uint64))
+            for name in ("n", "kinds")})
         return pa.table({"shard": pa.array([number], pa.int64()), "file": [file]})
 
     built = store(count_runs(texts, shards).groupBy("shard")
