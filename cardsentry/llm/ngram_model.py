@@ -35,8 +35,8 @@ from cardsentry.llm.shared import create, local_path, map_batches, run_folder, s
 from cardsentry.llm.words import lowered, mixed, utf8, word_hashes
 
 DISCOUNT = 0.75
-#: Bytes of training text, and distinct words, for each shard.
-SHARD_BYTES, SHARD_WORDS = 8_000_000, 1_000_000
+#: Bytes of training text for each shard of pairs, and for each file of words.
+SHARD_BYTES, WORD_BYTES = 8_000_000, 32_000_000
 #: Tokens that a task counts, or scores, at a time.
 COUNTED, SCORED = 2_000_000, 500_000
 #: The mark between texts: their end, and what comes before their first word.
@@ -61,8 +61,8 @@ class EliasFano:
     @staticmethod
     def pack(values: np.ndarray) -> dict[str, np.ndarray]:
         n, top = len(values), int(values[-1]) if len(values) else 0
-        # Low parts are whole bytes, and the high parts of all numbers then end below 2n.
-        size = min(7, -(-(top // max(1, n)).bit_length() // 8))
+        # Low parts are whole bytes; the high parts then take a few bits for each number.
+        size = min(7, ((top // max(1, n)).bit_length() + 5) // 8)
         low = np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(n, 8)[:, :size]
         high = (values >> np.uint64(8 * size)).astype(np.int64)
         bits = np.zeros(-(-((int(high[-1]) if n else 0) + n + 2) // 64) * 64, np.uint8)
@@ -133,6 +133,10 @@ class Followers:
         return {"pointers": EliasFano.pack(np.concatenate(([0], ends)).astype(np.uint64)),
                 "entries": EliasFano.pack((np.cumsum(last) - last)[owner] + follower)}
 
+    def sizes(self, owner: np.ndarray) -> np.ndarray:
+        """How many followers each owner has."""
+        return self.pointers.get(owner + 1) - self.pointers.get(owner)
+
     def find(self, owner: np.ndarray, follower: np.ndarray) -> np.ndarray:
         """The place of each follower of its owner, or -1; so too for owner -1."""
         out = np.full(len(owner), -1)
@@ -207,12 +211,10 @@ def build_shard(word: np.ndarray, second: np.ndarray, third: np.ndarray, n: np.n
     pair_count, first = np.bincount(pair, count), (pairs >> HALF).astype(np.int64)
     real = (runs & LOW_HALF) > 0
     runs, count, pair = runs[real], count[real], pair[real]
-    kinds = np.bincount(pair, minlength=len(pairs))
     arrays = {
         "words": EliasFano.pack(words), "pairs": Followers.pack(first, pairs & LOW_HALF, len(words)),
         "runs": Followers.pack(pair, runs & LOW_HALF, len(pairs)),
         "pair_count": quantised(np.log10((pair_count - DISCOUNT) / MOST)),
-        "pair_left": quantised(np.log10(np.maximum(DISCOUNT * kinds, 1e-9) / pair_count)),
         "run_share": quantised(np.log10((count - DISCOUNT) / pair_count[pair]))}
     return arrays, {"word": words.view(np.int64), "n": np.bincount(first, pair_count).astype(np.int64),
                     "kinds": np.bincount(first)}
@@ -234,7 +236,7 @@ class Shard:
         count, left = np.zeros(len(place)), np.ones(len(place))
         known = place >= 0
         count[known] = restored(self.arrays["pair_count"][place[known]]) * MOST
-        left[known] = restored(self.arrays["pair_left"][place[known]])
+        left[known] = DISCOUNT * self.runs.sizes(place[known]) / (count[known] + DISCOUNT)
         return place, count, left
 
     def share(self, pair: np.ndarray, follower: np.ndarray) -> np.ndarray:
@@ -382,25 +384,26 @@ def fit(texts: DataFrame) -> dict:
         return pa.table({**words, "shard": pa.array([number] * len(file), pa.int64()), "file": pa.array(file, pa.string())})
 
     def build_words(group: pa.Table) -> pa.Table:
-        word = group["word"].to_numpy().view(np.uint64)
-        order, number = np.argsort(word), group["shard"][0].as_py()
+        words, at = np.unique(group["word"].to_numpy().view(np.uint64), return_inverse=True)
+        number = group["shard"][0].as_py()
+        sums = {name: np.cumsum(np.append(0, np.bincount(at, group[name].to_numpy()))).astype(np.uint64)
+                for name in ("n", "kinds")}
         # Counts as running sums, which take few bits each.
-        file = save(folder, f"words.{number}", {"words": EliasFano.pack(word[order])} | {
-            name: EliasFano.pack(np.cumsum(np.append(0, group[name].to_numpy()[order])).astype(np.uint64))
-            for name in ("n", "kinds")})
-        return pa.table({"shard": pa.array([number], pa.int64()), "file": [file]})
+        file = save(folder, f"words.{number}", {"words": EliasFano.pack(words)} | {
+            name: EliasFano.pack(values) for name, values in sums.items()})
+        return pa.table({"shard": pa.array([number], pa.int64()), "file": [file],
+                         "tokens": pa.array([int(sums["n"][-1])], pa.int64()), "distinct": pa.array([len(words)], pa.int64())})
 
     built = store(count_runs(texts, shards).groupBy("shard")
                   .applyInArrow(build, "word long, n long, kinds long, shard long, file string"), "ngram-shards")
-    words = store(built.groupBy("word").agg(F.sum("n").alias("n"), F.sum("kinds").alias("kinds")), "ngram-words")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    word_shards = 1 + distinct // SHARD_WORDS
+    word_shards = 1 + size // WORD_BYTES
     # The remainder of the hash as an unsigned number.
     number = F.expr(f"cast((cast(word AS decimal(20, 0)) + if(word < 0, 18446744073709551616BD, 0BD)) % {word_shards} AS long)")
-    files = lambda rows: {r["shard"]: r["file"] for r in rows.select("shard", "file").collect()}
-    return {"pairs": files(built.filter("file IS NOT NULL")), "shards": shards, "word_shards": word_shards,
-            "words": files(words.withColumn("shard", number).groupBy("shard").applyInArrow(build_words, "shard long, file string")),
-            "tokens": int(total), "distinct": int(distinct)}
+    words = (built.select("word", "n", "kinds", number.alias("shard")).groupBy("shard")
+             .applyInArrow(build_words, "shard long, file string, tokens long, distinct long").collect())
+    return {"pairs": {r["shard"]: r["file"] for r in built.filter("file IS NOT NULL").select("shard", "file").collect()},
+            "words": {r["shard"]: r["file"] for r in words}, "shards": shards, "word_shards": word_shards,
+            "tokens": sum(r["tokens"] for r in words), "distinct": sum(r["distinct"] for r in words)}
 
 
 def score_texts(docs: DataFrame, model: dict) -> DataFrame:

@@ -147,7 +147,7 @@ def test_ngram_scores_over_many_shards(spark, monkeypatch):
     mixed_up = [(i, " ".join(phrase(True) for _ in range(40))) for i in range(100, 120)]
     train, asked = (spark.createDataFrame(rows, "doc_id long, text string") for rows in (real, real[:20] + mixed_up))
     scores = []
-    for limits in ({}, {"SHARD_BYTES": 1000, "SHARD_WORDS": 2, "COUNTED": 300, "SCORED": 500}):
+    for limits in ({}, {"SHARD_BYTES": 1000, "WORD_BYTES": 5000, "COUNTED": 300, "SCORED": 500}):
         for name, value in limits.items():
             monkeypatch.setattr(ngram_model, name, value)
         model = ngram_model.fit(train.select("text"))
