@@ -223,7 +223,7 @@ CLOCKS = "card_partition int, period long"
 
 def screen_by_stream_time(df: DataFrame, rules: ScreenRules, n_partitions: int, clocks: DataFrame | None = None,
                           initial_counts: DataFrame | None = None) -> DataFrame:
-    """``screen`` with the deployed reset timing, for distinct records.
+    """``screen`` with the deployed reset timing; copies of a record count once.
 
     Each by-card partition has its own clock and zeroes all its counters when a
     record carries that clock into another period -- *after* counting the record.
@@ -236,24 +236,27 @@ def screen_by_stream_time(df: DataFrame, rules: ScreenRules, n_partitions: int,
     so no by-card partition meets in one task."""
     order = F.struct(F.col(rules.clock), F.col("partition"), F.col("offset"), F.col("topic"))
     judged = _judged(df, rules)
+    rows = judged.withColumn("card_partition", F.when(F.col("_counted"), card_partition("card_id", n_partitions)))
     if clocks is None:
-        clocks = df.sparkSession.createDataFrame([], CLOCKS)
-    # One row for each by-card partition.
-    reached = F.broadcast(clocks.select("card_partition", F.col("period").alias("_reached")))
-    rows = (judged.withColumn("card_partition", F.when(F.col("_counted"), card_partition("card_id", n_partitions)))
-            .join(reached, "card_partition", "left")
-            .withColumn("_period", F.greatest(window_start_micros(F.col(rules.clock), rules.period_ms), "_reached")))
+        rows = rows.withColumn("_reached", F.lit(None).cast("long"))
+    else:  # One row for each by-card partition.
+        rows = rows.join(F.broadcast(clocks.select("card_partition", F.col("period").alias("_reached"))), "card_partition", "left")
+    rows = rows.withColumn("_period", F.greatest(window_start_micros(F.col(rules.clock), rules.period_ms), "_reached"))
     firsts = rows.filter("_counted").groupBy("card_partition", "_period").agg(
         F.min(order).alias("_first"), F.max("_reached").alias("_from"))
     earlier = F.lag("_period").over(Window.partitionBy("card_partition").orderBy("_period"))
     firsts = firsts.select("card_partition", "_period", F.coalesce(earlier, "_from", F.lit(-1)).alias("_earlier"),
                            F.when(F.col("_period") > F.coalesce("_from", F.lit(-1)), F.col("_first")).alias("_first"))
     epoch = F.when(order == F.col("_first"), F.col("_earlier")).otherwise(F.col("_period"))
-    staged = (rows.join(firsts, ["card_partition", "_period"], "left")
+    # One row for each by-card partition and period, however many records there are.
+    staged = (rows.join(F.broadcast(firsts), ["card_partition", "_period"], "left")
               .withColumns({"epoch": F.when(F.col("_counted"), epoch), "_slice": F.when(F.col("_counted"), time_slice(rules))})
               .withColumns({"_card": F.coalesce(F.when(F.col("_counted"), F.col("card_id")), F.lit("")),
                             "_epoch": F.coalesce("epoch", F.lit(-2)),
-                            "_slice": F.coalesce("_slice", F.xxhash64("topic", "partition", "offset"))}))
+                            "_slice": F.coalesce("_slice", F.xxhash64("topic", "partition", "offset"))})
+              .drop("_first", "_earlier", "_period", "_reached"))
+    # The count per slice reads the same shuffle as the rows, as in ``screen``.
+    staged = staged.repartition("_card", "_epoch", "_slice").distinct()
     start = None if initial_counts is None else initial_counts.select(
         F.col("card_id").alias("_card"), F.col("epoch").alias("_epoch"), F.col("rows").alias("_rows"))
     numbered = number_in_slices(staged, ["_card", "_epoch"], [F.col(rules.clock), *map(F.col, ("partition", "offset", "topic"))],

@@ -36,3 +36,11 @@ def test_count_reports_do_not_rank_rows(spark, sf01):
         assert "Window" not in _plan(job(spark, sf01)), job.__name__
     # The report's own rank is over its hundred rows.
     assert _plan(jobs.top_velocity_cards(spark, sf01)).count("Window [") == 1
+
+
+def test_reset_by_stream_time_numbers_from_one_shuffle(spark, sf01):
+    """One scan finds where periods start, one feeds the rows and their count per slice."""
+    routed = jobs.screen_stream_time_reset(spark, sf01)
+    routed.toArrow()
+    plan = _plan(routed).split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 2 and "ReusedExchange" in plan, plan
