@@ -11,7 +11,8 @@ Tables of a screening folder (``BatchTables``):
 * ``quarantine`` -- rejected records with their cause;
 * ``counters`` -- purchases counted per card and period, by batch;
 * ``seen`` -- the offsets read so far, whole in each batch;
-* ``decoded`` -- the batch's records after their payloads were read, once;
+* ``decoded`` -- the batch's records after their payloads were read, once; only rejected
+  ones keep the payload;
 * what the job adds: further sinks, and tables that are kept current.
 """
 
@@ -147,7 +148,9 @@ def _decoded(tables: BatchTables, batch: DataFrame, rules: ScreenRules) -> tuple
     """Writes what a batch holds that was not read before; its valid transactions and
     its first and last counting period."""
     seen = tables.current("seen", RANGES)
-    decoded = tables.write("decoded", classify_records(unseen(batch, seen), rules.banned))
+    new = classify_records(unseen(batch, seen) if tables.commits else batch, rules.banned)
+    # Only rejected records are passed on as they came.
+    decoded = tables.write("decoded", new.withColumn("value", F.when(F.col("cause").isNotNull(), F.col("value"))))
     tables.write("seen", with_records(seen, decoded))
     tables.write("quarantine", rejected_records(decoded).dropDuplicates(RECORD_ID))
     period = window_start_micros(rules.clock, rules.period_ms)
@@ -229,20 +232,22 @@ def start_resumed_screening(records: DataFrame, changelog: DataFrame, folder: st
         screened = tables.write("screened", screen(valid, rules, record_id=RECORD_ID, initial_counts=before), by="route")
         rows = screened.filter(counted()).withColumn("window_start", window_start(rules.clock, rules.period_ms))
         new = rows.groupBy("card_id", "window_start").agg(F.count("*").alias("txn_count"))
-        tables.write("counters", new if tables.commits else counts.unionByName(new))
+        written = tables.write("counters", new if tables.commits else counts.unionByName(new))
 
         reached = newest.unionByName(rows.select(window.alias("period"))).agg(F.max("period").alias("period"))
         now = tables.write("newest", reached).first()[0]
         end = F.timestamp_micros(window + rules.period_ms * MICROS_PER_MILLI)
-        closed = (counts.unionByName(new).select("card_id", "window_start").distinct()
+        known = counts.unionByName(written) if tables.commits else written
+        closed = (known.select("card_id", "window_start").distinct()
                   .filter((window < F.lit(now)) & (F.lit(past is None) | (window >= F.lit(past)))))
         changes = rows.select("card_id", "window_start", "txn_count", F.col(rules.clock).alias("log_ts")).unionByName(
             closed.select("card_id", "window_start", F.lit(0).alias("txn_count"), end.alias("log_ts")))
         # A period's zeros come after its counts and before those of the next one.
         at = time_slice(rules.with_(clock="log_ts")) * 2 - F.when(F.col("txn_count") == 0, 1).otherwise(0)
+        # No two changes are equal; ``distinct`` lets both parts of the numbering read one shuffle.
         placed = number_in_slices(
-            changes.withColumns({"partition": card_partition("card_id", BY_CARD_PARTITIONS), "_slice": at, "_counted": F.lit(True)}),
-            ["partition"], [F.col("log_ts"), F.col("card_id"), F.col("txn_count")])
+            changes.withColumns({"partition": card_partition("card_id", BY_CARD_PARTITIONS), "_slice": at, "_counted": F.lit(True)})
+            .repartition("partition", "_slice").distinct(), ["partition"], [F.col("log_ts"), F.col("card_id"), F.col("txn_count")])
         offset = F.lit(len(tables.commits) << 40) + F.col("_n")
         tables.write("changelog", placed.select("card_id", "window_start", "txn_count", "log_ts", "partition", offset.alias("offset")))
         return low, high
