@@ -265,19 +265,22 @@ def screen_by_stream_time(df: DataFrame, rules: ScreenRules, n_partitions: int,
 
 
 def running_count(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("seq",),
-                  record_id: Sequence[str] | None = None) -> DataFrame:
+                  record_id: Sequence[str] | None = None, initial_counts: DataFrame | None = None) -> DataFrame:
     """Every row that has a card, with ``txn_count`` replaced by its 1-based position among its
     card's rows in the same period (ordered by the clock, then ``tiebreak``),
-    and ``window_start``.  One row out per distinct row in."""
-    staged = _screen_plan(df.filter(F.col("card_id").isNotNull()), rules, tiebreak, record_id, count_all=True)
+    and ``window_start``.  One row out per distinct row in.  ``initial_counts``
+    (card_id, window_start, txn_count) tells how far earlier rows came."""
+    staged = _screen_plan(df.filter(F.col("card_id").isNotNull()), rules, tiebreak, record_id, count_all=True,
+                          initial_counts=initial_counts)
     cols = [F.col("_n").alias("txn_count") if c == "txn_count" else F.col(c) for c in df.columns]
     return staged.select(*cols, F.timestamp_micros(F.col("_window_us")).alias("window_start"))
 
 
-def screen_by_card(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("seq",)) -> DataFrame:
+def screen_by_card(df: DataFrame, rules: ScreenRules, tiebreak: Sequence[str] = ("seq",),
+                   initial_counts: DataFrame | None = None) -> DataFrame:
     """Stage two on its own: count every row of a card (rows without a card
     give nothing) and route it to processed or flagged for velocity."""
-    counted = running_count(df, rules, tiebreak).drop("window_start")
+    counted = running_count(df, rules, tiebreak, initial_counts=initial_counts).drop("window_start")
     return screen_velocity(counted, rules.max_txns)
 
 

@@ -47,6 +47,21 @@ class BatchTables:
         writer.parquet(self._path(name, self.attempt))
         return self._read(name, rows.schema, [self.attempt])
 
+    def publish(self, rows: DataFrame, sink: str, by: str | None = None) -> DataFrame:
+        """Adds the open batch's rows to a plain parquet folder that anyone may read, and
+        reads them back.  They appear there all at once: files are written to a hidden
+        folder, which then takes its place as ``batch=...``.  A batch that is run again
+        finds its rows in place."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        done = join(sink, f"batch={len(self.commits)}")
+        store = path(done).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not store.exists(path(done)):
+            attempt = join(sink, "_attempts", self.attempt)
+            (rows.write.partitionBy(by) if by else rows.write).parquet(attempt)
+            if not store.rename(path(attempt), path(done)):
+                raise RuntimeError(f"could not move {attempt} to {done}")
+        return self.spark.read.schema(rows.schema).parquet(done)
+
     def rows(self, name: str, schema, since: int | None = None) -> DataFrame:
         """All committed rows of a table; with ``since``, of the batches whose
         range reaches that far."""

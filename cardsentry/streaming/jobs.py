@@ -18,17 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsentry.functions.timecols import MICROS_PER_MILLI, is_late_night
-from cardsentry.operators.rules import AS_CODED, DEPLOYED_RULES, ScreenRules
+from cardsentry.functions.timecols import window_start_micros
+from cardsentry.operators.rules import DEPLOYED_RULES, ScreenRules
+from cardsentry.operators.screening import screen_by_card
 from cardsentry.plans.pipelines import ROUTED_RECORD_COLUMNS, ROUTED_TXN_COLUMNS
-from cardsentry.sources.records import DECODED_COLUMNS, RECORD_ID, banned_match
 from cardsentry.sources.tables import read_records, read_table, read_txns, table_path
-from cardsentry.streaming.counter import COUNTED, COUNTRY_ONLY, HOUR_ONLY, ScreeningProcessor, SeenCardProcessor
+from cardsentry.streaming.batches import BatchTables, start
+from cardsentry.streaming.counter import SeenCardProcessor
 from cardsentry.streaming.paths import join, new_run_folder
 from cardsentry.streaming.screening import (
-    ALERT_TABLE, ALERTS, CARD_TOTALS, OUTCOME_TABLE, OUTCOMES, TOPICS, audit_lines, kept_table, published, screened_rows,
-    start_audit, start_card_totals, start_ingest, start_resumed_screening, start_screening, start_stream_time_screening,
-    typed_rows, written_changelog,
+    ALERT_TABLE, ALERTS, CARD_TOTALS, OUTCOME_TABLE, OUTCOMES, TOPICS, audit_lines, counts_before, counts_of, kept_table,
+    published, screened_rows, start_audit, start_card_totals, start_ingest, start_resumed_screening, start_screening,
+    start_stream_time_screening, typed_rows, written_changelog,
 )
 from cardsentry.streaming.shipping import ship_package
 
@@ -48,79 +49,26 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-# --- screening --------------------------------------------------------------
-
-_TS_COLS = ("purchase_ts", "arrival_ts")
-
-
-def _stateful_input(txns: DataFrame, rules: ScreenRules, id_cols: list[str], count_all: bool) -> DataFrame:
-    """Rows tagged with their grouping key, kind, hour flag and clock."""
-    if count_all:
-        banned, late_flag, counted = F.lit(False), F.lit(False), F.lit(True)
-        kind = F.lit(COUNTED)
-    else:
-        banned = banned_match(F.col("country"), rules.banned)
-        late = F.coalesce(is_late_night("purchase_ts", rules.tz), F.lit(False))
-        hour_flag = ~late if rules.mode == AS_CODED else late
-        counted = ~banned if rules.mode == AS_CODED else ~banned & ~hour_flag
-        late_flag = ~banned & hour_flag if rules.mode == AS_CODED else F.lit(False)
-        kind = F.when(banned, F.lit(COUNTRY_ONLY)).when(counted, F.lit(COUNTED)).otherwise(F.lit(HOUR_ONLY))
-    rid = F.concat_ws(":", *[F.col(c).cast("string") for c in id_cols])
-    key = F.when(F.col("card_id").isNotNull(), F.concat(F.lit("c:"), F.col("card_id"))).otherwise(
-        F.concat(F.lit("r:"), rid))
-    return txns.select(
-        *[c for c in txns.columns if c not in _TS_COLS],
-        *[F.unix_micros(c).alias(c.replace("_ts", "_us")) for c in _TS_COLS],
-        key.alias("grp_key"), kind.alias("row_kind"), late_flag.alias("hour_flag"),
-        F.unix_micros(F.col(rules.clock)).alias("clock_us"), rid.alias("rid"),
-    )
-
-
-def screen_stream(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES, id_cols=RECORD_ID,
-                  columns=tuple(DECODED_COLUMNS), count_all: bool = False, ttl_ms: int | None = None,
-                  tiebreak=("partition", "offset", "topic")) -> DataFrame:
-    """Streaming screening of decoded transactions: one stateful operator
-    keyed by card (counted rows) or record (other rows).  Returns the routed
-    rows with ``columns`` plus route and reason."""
-    use_rocksdb_state(txns.sparkSession)
-    staged = _stateful_input(txns, rules, list(id_cols), count_all)
-    passthrough = [c.replace("_ts", "_us") if c in _TS_COLS else c for c in columns]
-    out_types = {f.name: f.dataType for f in staged.schema.fields}
-    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
-
-    out_schema = StructType(
-        [StructField(c, IntegerType() if c == "txn_count" else out_types[c]) for c in passthrough]
-        + [StructField("route", StringType()), StructField("reason", StringType())]
-    )
-    proc = ScreeningProcessor([c for c in passthrough if c != "txn_count"], rules.max_txns,
-                              rules.period_ms * MICROS_PER_MILLI, list(tiebreak), ttl_ms)
-    routed = staged.groupBy("grp_key").transformWithStateInPandas(
-        statefulProcessor=proc, outputStructType=out_schema, outputMode="Append",
-        timeMode="None" if ttl_ms is None else "ProcessingTime",
-    )
-    back = [F.timestamp_micros(c.replace("_ts", "_us")).alias(c) if c in _TS_COLS else F.col(c) for c in columns]
-    return routed.select(*back, "route", "reason")
-
-
-def running_count_stream(txns: DataFrame, rules: ScreenRules = DEPLOYED_RULES) -> DataFrame:
-    """Per-card counts on a stream of by-card transactions (unique ``seq``),
-    carried across batches and restarts in state; routed like stage two."""
-    rows = txns.filter(F.col("card_id").isNotNull())
-    return screen_stream(rows, rules.with_(clock="arrival_ts"), id_cols=["seq"],
-                         columns=tuple(c for c in ROUTED_TXN_COLUMNS if c not in ("route", "reason")),
-                         count_all=True, tiebreak=("seq",)).select(*ROUTED_TXN_COLUMNS)
-
+# --- per-card streams -----------------------------------------------------------
 
 def start_stateful_screening(txns: DataFrame, sink: str, checkpoint: str, rules: ScreenRules = DEPLOYED_RULES,
                              available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
     """Stage two on a stream of by-card transactions: every row with a card
-    counted and routed; counts carried in state."""
-    out = running_count_stream(txns, rules)
-    w = out.writeStream.format("parquet").partitionBy("route").option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, interval).start(sink)
+    counted and routed.  How many rows each card has in each period is kept with
+    the checkpoint."""
+    rules = rules.with_(clock="arrival_ts")
 
+    def write(tables: BatchTables, batch: DataFrame) -> tuple[int | None, int | None]:
+        rows = batch.filter(F.col("card_id").isNotNull())
+        period = window_start_micros(rules.clock, rules.period_ms)
+        low, high = rows.agg(F.min(period), F.max(period)).first()
+        before = counts_before(tables, low) if tables.commits else None
+        routed = screen_by_card(rows, rules, initial_counts=before).select(*ROUTED_TXN_COLUMNS)
+        tables.write("counters", counts_of(tables.publish(routed, sink, by="route"), rules))
+        return low, high
+
+    return start(txns, checkpoint, write, available_now, interval)
 
-# --- per-card streams -----------------------------------------------------------
 
 def start_repeat_card_marker(txns: DataFrame, sink: str, checkpoint: str, available_now: bool = False,
                              interval: str = "10 seconds") -> StreamingQuery:

@@ -121,6 +121,18 @@ def _names(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(", ")]
 
 
+def counts_before(tables: BatchTables, low: int | None) -> DataFrame:
+    """What earlier batches counted per card and period, from period ``low`` on."""
+    before = tables.rows("counters", COUNTERS, since=low).filter(F.unix_micros("window_start") >= F.lit(low))
+    return before.groupBy("card_id", "window_start").agg(F.sum("txn_count").alias("txn_count"))
+
+
+def counts_of(rows: DataFrame, rules: ScreenRules) -> DataFrame:
+    """How many of the counted ``rows`` each card has in each period."""
+    return rows.groupBy("card_id", window_start(rules.clock, rules.period_ms).alias("window_start")).agg(
+        F.count("*").alias("txn_count"))
+
+
 def start_screening(records: DataFrame, folder: str, rules: ScreenRules = DEPLOYED_RULES,
                     sinks: Mapping[str, Sink] | None = None, kept: Mapping[str, tuple[str, Update]] | None = None,
                     available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
@@ -130,11 +142,9 @@ def start_screening(records: DataFrame, folder: str, rules: ScreenRules = DEPLOY
 
     def write(tables: BatchTables, batch: DataFrame) -> tuple[int | None, int | None]:
         valid, low, high = _decoded(tables, batch, rules)
-        before = tables.rows("counters", COUNTERS, since=low).filter(F.unix_micros("window_start") >= F.lit(low))
-        counts = before.groupBy("card_id", "window_start").agg(F.sum("txn_count").alias("txn_count"))
+        counts = counts_before(tables, low)
         screened = tables.write("screened", screen(valid, rules, record_id=RECORD_ID, initial_counts=counts), by="route")
-        tables.write("counters", screened.filter(counted()).groupBy(
-            "card_id", window_start(rules.clock, rules.period_ms).alias("window_start")).agg(F.count("*").alias("txn_count")))
+        tables.write("counters", counts_of(screened.filter(counted()), rules))
         for name, sink in (sinks or {}).items():
             tables.write(name, sink(screened, rules))
         for name, (schema, update) in (kept or {}).items():

@@ -238,3 +238,40 @@ def test_repeat_card_stream_resumes_and_equals_batch(spark, odd, staged):
     want = jobs.mark_repeat_card(spark, odd)
     got = spark_rows(spark.read.parquet(sink).select(*want.columns))
     assert got == spark_rows(want), diff(got, spark_rows(want))
+
+
+def test_card_streams_take_late_rows_and_an_interrupted_batch(spark, tmp_path, monkeypatch):
+    """The second batch brings a row of an earlier period, and stops once its rows are
+    in the sink but not yet in the state."""
+    at = lambda minute: dt.datetime(2026, 3, 2, 10, minute)
+    parts = [[(1, "a", at(20)), (2, "b", at(21)), (3, None, at(22))], [(4, "a", at(5)), (5, "a", at(23)), (6, "c", at(24))]]
+    inbox, write, calls = tmp_path / "inbox", BatchTables.write, []
+    inbox.mkdir()
+    for i, rows in enumerate(parts):
+        txns = spark.createDataFrame(rows, "seq long, card_id string, arrival_ts timestamp").withColumn("amount", F.lit(1.5))
+        txns.coalesce(1).write.parquet(str(tmp_path / f"part-{i}"))
+
+    def interrupted(tables, name, *rest, **more):
+        calls.append(name)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return write(tables, name, *rest, **more)
+
+    def run(start, name):
+        txns = read_txns(spark, str(inbox), streaming=True, max_files_per_trigger=1)
+        start(txns, str(tmp_path / name), str(tmp_path / f"{name}-state"), available_now=True).awaitTermination()
+
+    starts = {"routed": sj.start_stateful_screening}
+    _move_in(str(tmp_path / "part-0"), str(inbox))
+    for name, start in starts.items():
+        run(start, name)
+    _move_in(str(tmp_path / "part-1"), str(inbox))
+    for name, start in starts.items():
+        calls[:] = ["first"]
+        monkeypatch.setattr(BatchTables, "write", interrupted)
+        with pytest.raises(StreamingQueryException):
+            run(start, name)
+        monkeypatch.setattr(BatchTables, "write", write)
+        run(start, name)
+    routed = spark.read.parquet(str(tmp_path / "routed")).select("seq", "txn_count", "route").collect()
+    assert sorted(map(tuple, routed)) == [(n, c, "processed") for n, c in ((1, 1), (2, 1), (4, 1), (5, 2), (6, 1))]
