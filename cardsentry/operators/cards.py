@@ -44,16 +44,19 @@ def card_totals_daily(df: DataFrame) -> DataFrame:
     )
 
 
-def mark_repeat_card(df: DataFrame, order: tuple[str, ...] = ("arrival_ts", "seq")) -> DataFrame:
+def mark_repeat_card(df: DataFrame, order: tuple[str, ...] = ("arrival_ts", "seq"),
+                     seen: DataFrame | None = None) -> DataFrame:
     """Per-row card summary: ``purchase_total`` is the row's own amount and
     ``total_txns`` is 0 on the card's first row (by ``order``) and 1 on every
-    later row.  Nothing resets.
+    later row.  Nothing resets.  Rows of the cards in ``seen`` all count as later ones.
 
     The first row of each card is found with a partial aggregate (one row per
     card) and matched back on (card, order keys): the join key includes the
     row's own position, so rows of a hot card spread over all tasks."""
     cards = df.filter(F.col("card_id").isNotNull())
     first = cards.groupBy("card_id").agg(F.min(F.struct(*order)).alias("_first"))
+    if seen is not None:
+        first = first.join(seen, "card_id", "left_anti")
     first = first.select("card_id", *[F.col(f"_first.{c}").alias(c) for c in order], F.lit(0).alias("_mark"))
     marked = cards.join(first, on=["card_id", *order], how="left")
     return marked.select(

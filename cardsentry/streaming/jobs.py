@@ -19,35 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.functions.timecols import window_start_micros
+from cardsentry.operators.cards import mark_repeat_card
 from cardsentry.operators.rules import DEPLOYED_RULES, ScreenRules
 from cardsentry.operators.screening import screen_by_card
 from cardsentry.plans.pipelines import ROUTED_RECORD_COLUMNS, ROUTED_TXN_COLUMNS
 from cardsentry.sources.tables import read_records, read_table, read_txns, table_path
 from cardsentry.streaming.batches import BatchTables, start
-from cardsentry.streaming.counter import SeenCardProcessor
 from cardsentry.streaming.paths import join, new_run_folder
 from cardsentry.streaming.screening import (
     ALERT_TABLE, ALERTS, CARD_TOTALS, OUTCOME_TABLE, OUTCOMES, TOPICS, audit_lines, counts_before, counts_of, kept_table,
     published, screened_rows, start_audit, start_card_totals, start_ingest, start_resumed_screening, start_screening,
     start_stream_time_screening, typed_rows, written_changelog,
 )
-from cardsentry.streaming.shipping import ship_package
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Prepare a session for ``transformWithState`` queries: keyed state
-    needs the RocksDB provider, and the Python workers need this package."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) != ROCKSDB:
-        spark.conf.set(key, ROCKSDB)
-    ship_package(spark)
-
-
-def _trigger(writer, available_now: bool, interval: str):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-
 
 # --- per-card streams -----------------------------------------------------------
 
@@ -72,18 +55,15 @@ def start_stateful_screening(txns: DataFrame, sink: str, checkpoint: str, rules:
 
 def start_repeat_card_marker(txns: DataFrame, sink: str, checkpoint: str, available_now: bool = False,
                              interval: str = "10 seconds") -> StreamingQuery:
-    """The repeat-card marker with seen cards kept in state."""
-    use_rocksdb_state(txns.sparkSession)
-    rows = txns.filter(F.col("card_id").isNotNull()).select(
-        "seq", "card_id", "amount", F.unix_micros("arrival_ts").alias("arrival_us")
-    )
-    out = rows.groupBy("card_id").transformWithStateInPandas(
-        statefulProcessor=SeenCardProcessor(),
-        outputStructType="seq long, card_id string, purchase_total double, total_txns int",
-        outputMode="Append", timeMode="None",
-    )
-    w = out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, interval).start(sink)
+    """The repeat-card marker; the cards seen are kept with the checkpoint."""
+
+    def write(tables: BatchTables, batch: DataFrame) -> tuple[None, None]:
+        seen = tables.rows("cards", "card_id string") if tables.commits else None
+        marked = tables.publish(mark_repeat_card(batch, seen=seen), sink)
+        tables.write("cards", marked.filter("total_txns = 0").select("card_id"))
+        return None, None
+
+    return start(txns, checkpoint, write, available_now, interval)
 
 
 # --- table-folder runs -----------------------------------------------------------------
@@ -171,7 +151,7 @@ def mark_repeat_card_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "mark_repeat_card_stream")
     sink = join(run, "marked")
     _drain(start_repeat_card_marker(_txns_stream(spark, folder), sink, join(run, "ckpt"), available_now=True))
-    return spark.read.parquet(sink)
+    return spark.read.parquet(sink).drop("batch")
 
 
 def flag_counts_by_window_stream(spark: SparkSession, folder: str) -> DataFrame:

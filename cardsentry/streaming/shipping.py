@@ -1,7 +1,6 @@
 """Making the package importable where Python runs on the executors.
 
-Stateful streaming queries run ``cardsentry.streaming.counter`` inside
-Python workers.  Where the package is not installed on the executors, it is
+Functions on batches of texts run inside Python workers.  Where the package is not installed on the executors, it is
 shipped with the job: a zip of its modules added with
 ``SparkContext.addPyFile`` (and put on the Python path of the functions'
 environment), once per Spark context.
@@ -33,8 +32,8 @@ def ship_package(spark: SparkSession) -> None:
                     path = os.path.join(here, name)
                     zf.write(path, os.path.relpath(path, root))
     sc.addPyFile(archive)
-    # The driver-side runner that initialises stateful processors takes its
-    # path from the functions' environment rather than from added files.
+    # Runners on the driver's side take their path from the functions'
+    # environment rather than from added files.
     current = sc.environment.get("PYTHONPATH", "")
     sc.environment["PYTHONPATH"] = archive + (os.pathsep + current if current else "")
     _shipped.add(sc.applicationId)

@@ -261,7 +261,7 @@ def test_card_streams_take_late_rows_and_an_interrupted_batch(spark, tmp_path, m
         txns = read_txns(spark, str(inbox), streaming=True, max_files_per_trigger=1)
         start(txns, str(tmp_path / name), str(tmp_path / f"{name}-state"), available_now=True).awaitTermination()
 
-    starts = {"routed": sj.start_stateful_screening}
+    starts = {"routed": sj.start_stateful_screening, "marked": sj.start_repeat_card_marker}
     _move_in(str(tmp_path / "part-0"), str(inbox))
     for name, start in starts.items():
         run(start, name)
@@ -275,3 +275,5 @@ def test_card_streams_take_late_rows_and_an_interrupted_batch(spark, tmp_path, m
         run(start, name)
     routed = spark.read.parquet(str(tmp_path / "routed")).select("seq", "txn_count", "route").collect()
     assert sorted(map(tuple, routed)) == [(n, c, "processed") for n, c in ((1, 1), (2, 1), (4, 1), (5, 2), (6, 1))]
+    marked = spark.read.parquet(str(tmp_path / "marked")).select("seq", "total_txns").collect()
+    assert sorted(map(tuple, marked)) == [(1, 0), (2, 0), (4, 1), (5, 1), (6, 0)]
