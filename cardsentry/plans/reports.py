@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from cardsentry.functions.money import exact_sum
 from cardsentry.functions.timecols import MICROS_PER_SECOND, is_late_night, local_hour, utc_date, window_start
 from cardsentry.operators.rules import BANNED_COUNTRIES, ScreenRules
-from cardsentry.operators.screening import COUNTRY, FLAGGED, HOUR, PROCESSED, REJECTED, VELOCITY, outcomes_by_record
+from cardsentry.operators.screening import (
+    COUNTRY, FLAGGED, HOUR, OUTCOMES, PROCESSED, REJECTED, VELOCITY, outcomes_by_record,
+)
 from cardsentry.sources.records import RECORD_ID, banned_match, classify_records, drop_record_copies
 
 
@@ -272,15 +274,14 @@ def rule_change_impact(records: DataFrame, now: ScreenRules, rule_sets: Sequence
     with an output row on either side."""
     classified = classify_records(records)
     readable = F.col("cause").isNull() | F.col("cause").isin("null_card", "null_date")
-    outcomes = outcomes_by_record(classified.withColumn("readable", readable), [now, *rule_sets])
-    before = F.max(F.when(F.col("rule_set") == 0, F.col("outcome"))).alias("before")
-    # As many elements as there are rule sets.
-    after = F.collect_list(F.when(F.col("rule_set") > 0, F.struct("rule_set", "outcome"))).alias("after")
-    pairs = (outcomes.groupBy(*RECORD_ID).agg(F.max("card_id").alias("card_id"), before, after)
-             .select("card_id", "before", F.inline("after")))
-    kept = (F.col("before") != REJECTED) | (F.col("outcome") != REJECTED)
-    per_card = pairs.groupBy("rule_set", "before", "outcome", F.when(kept, F.col("card_id")).alias("card_id")).agg(
-        F.count("*").alias("records"))
-    names = F.array(*(F.lit(r.name) for r in rule_sets)).cast("array<string>")
-    return (per_card.groupBy("rule_set", "before", "outcome").agg(F.sum("records").alias("records"), F.count("card_id").alias("cards"))
-            .select(F.get(names, F.col("rule_set") - 1).alias("rule_set"), "before", F.col("outcome").alias("after"), "records", "cards"))
+    records = outcomes_by_record(classified.withColumn("readable", readable), [now, *rule_sets])
+    # Few rows for each card; they meet once, and are only then spread over the rule sets.
+    patterns = records.groupBy("card_id", "outcomes").agg(F.count("*").alias("records")).repartition("card_id")
+    name = lambda place: F.get(F.array(*map(F.lit, OUTCOMES)), F.substring("outcomes", place + 1, 1).cast("int"))
+    changes = F.array(*(F.struct(F.lit(r.name).alias("rule_set"), name(0).alias("before"), name(i).alias("after"))
+                        for i, r in enumerate(rule_sets, 1))).cast("array<struct<rule_set:string,before:string,after:string>>")
+    per_card = patterns.select("card_id", "records", F.inline(changes)).groupBy("card_id", "rule_set", "before", "after").agg(
+        F.sum("records").alias("records"))
+    kept = (F.col("before") != REJECTED) | (F.col("after") != REJECTED)
+    return per_card.groupBy("rule_set", "before", "after").agg(
+        F.sum("records").alias("records"), F.count(F.when(kept, F.col("card_id"))).alias("cards"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.cardhash import card_partition, java_string_hash
 from cardsentry.operators import screening
-from cardsentry.operators.rules import INTENDED_RULES, DEPLOYED_RULES
-from cardsentry.operators.screening import screen
+from cardsentry.operators.rules import INTENDED_RULES, DEPLOYED_RULES, ScreenRules
+from cardsentry.operators.screening import OUTCOMES, outcomes_by_record, screen
 from cardsentry.operators.state import restore_counter_state
 from cardsentry.plans.pipelines import (
     decoded_records, screen_records, screen_records_wall_clock, screen_stateful, screen_txns,
@@ -159,3 +159,24 @@ def test_outcome_totals_equal_counted_screening_rows(spark, odd):
         got = spark_rows(screening.outcome_totals(txns, [rules]).drop("rule_set"))
         want = spark_rows(outcome_counts(screen_txns(txns, rules)))
         assert got == want, diff(got, want)
+
+
+def test_outcomes_under_many_rule_sets_take_one_row_for_each_record(spark):
+    """Sets with unlike periods, limits, modes and clocks, each against a screening of its own."""
+    start = dt.datetime(2026, 3, 2, 23, 20)
+    rows = [("t", 0, i, f"card-{i % 3}" if i % 11 else None, "Iraq" if i % 7 == 0 else "France",
+             start + dt.timedelta(seconds=37 * i), start + dt.timedelta(milliseconds=911 * (i * i % 50)), 0, i % 13 > 0) for i in range(60)]
+    records = spark.createDataFrame(rows + rows[:9], "topic string, partition int, offset long, card_id string, country string, "
+                                                    "purchase_ts timestamp, arrival_ts timestamp, txn_count int, readable boolean")
+    rule_sets = [ScreenRules(banned=("Iraq",), max_txns=limit, period_ms=period, mode=mode, clock=clock) for limit, period, mode, clock in (
+        (2, 9_000, "as_coded", "arrival_ts"), (3, 15_001, "intended", "arrival_ts"), (4, 900_000, "intended", "purchase_ts"))]
+    got = {r["offset"]: [OUTCOMES[int(c)] for c in r["outcomes"]] for r in outcomes_by_record(records, rule_sets).collect()}
+    assert outcomes_by_record(records, rule_sets).count() == len(rows) == len(got)
+    order = ["country", "hour", "velocity", "processed"]
+    for place, rules in enumerate(rule_sets):
+        found = {r[2]: [] for r in rows}
+        judged = records.filter("readable and (country = 'Iraq' or card_id is not null)")
+        for r in screen(judged, rules).collect():
+            found[r["offset"]].append(r["reason"] or r["route"])
+        want = {k: "+".join(sorted(v, key=order.index)) or "rejected" for k, v in found.items()}
+        assert {k: v[place] for k, v in got.items()} == want and len(set(want.values())) > 3
