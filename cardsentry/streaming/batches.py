@@ -25,6 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.streaming.paths import join
 
+# Tables hold much text and are written more often than read.
+CODEC = "zstd"
 COMMIT = "batch long, attempt string, low long, high long"
 
 
@@ -44,7 +46,7 @@ class BatchTables:
     def write(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Writes a table's rows of the open batch and reads them back."""
         writer = rows.write.partitionBy(by) if by else rows.write
-        writer.parquet(self._path(name, self.attempt))
+        writer.option("compression", CODEC).parquet(self._path(name, self.attempt))
         return self._read(name, rows.schema, [self.attempt])
 
     def publish(self, rows: DataFrame, sink: str, by: str | None = None) -> DataFrame:

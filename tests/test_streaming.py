@@ -277,3 +277,15 @@ def test_card_streams_take_late_rows_and_an_interrupted_batch(spark, tmp_path, m
     assert sorted(map(tuple, routed)) == [(n, c, "processed") for n, c in ((1, 1), (2, 1), (4, 1), (5, 2), (6, 1))]
     marked = spark.read.parquet(str(tmp_path / "marked")).select("seq", "total_txns").collect()
     assert sorted(map(tuple, marked)) == [(1, 0), (2, 0), (4, 1), (5, 1), (6, 0)]
+
+
+def test_tables_are_written_densely(spark, tmp_path):
+    rows = spark.range(9).withColumn("text", F.lit("the same words"))
+
+    def write(tables):
+        assert spark_rows(tables.write("words", rows)) == spark_rows(rows)
+        return None, None
+
+    BatchTables(spark, str(tmp_path)).run(0, write)
+    files = [f.name for f in (tmp_path / "words").rglob("*.parquet")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
