@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,16 +19,34 @@ from pyspark.sql import functions as F
 from cardsentry.streaming.paths import new_run_folder
 from cardsentry.streaming.shipping import ship_package
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def store(df: DataFrame, what: str) -> DataFrame:
     """``df`` written as a table in the shared folder and read back, so that
     later steps neither compute it again nor depend on executors' disks."""
     spark = df.sparkSession
     folder = new_run_folder(spark, what)
-    df.write.parquet(folder)
+    with shuffles_dropped(spark):
+        df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark deletes each query's shuffle files as soon as it ends, not when
+    the driver next collects garbage, which may be after the whole job."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 #: Rows that a function sees at once, which bounds what it holds in memory.
 PIECE_ROWS = 256
 

@@ -8,6 +8,7 @@ import io
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -213,6 +214,19 @@ def test_benchmark_passages_are_cut_out(spark, no_docs):
     assert decontaminate.cut_passages(no_docs, items).count() == 0
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    files = lambda: {name for name in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+                     .getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    before = files()
+    table = shared.store(spark.range(10_000).groupBy((F.col("id") % 100).alias("k")).count(), "test-counts")
+    deadline = time.monotonic() + 20
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not files() - before
+    assert table.count() == 100
+    assert spark.conf.get(shared.SHUFFLE_CLEANUP, "false") == "false"
+
+
 def test_near_copies(spark, no_docs):
     rng = random.Random(8)
     texts = [None, "", "one", "one", "one two three", "ONE two\tthree"]
