@@ -6,7 +6,7 @@ follow each, and those that follow both.  Each level has a growing sequence of
 pointers to where an entry's followers begin, and the followers themselves, each
 added to the last one of the entry before, so that they grow too.  Elias-Fano coding
 keeps the low bits of such a sequence as they are and the high bits as gaps in a bit
-string.  Probabilities are quantised to 16 bits.
+string.  Probabilities are quantised to 16 bits, and the most frequent ones take a byte.
 
 The trie is cut into shards by the hash of a pair of words, which spreads the pairs of
 a common word.  Each shard is a file in the shared folder, built by one task and
@@ -43,6 +43,8 @@ COUNTED, SCORED = 2_000_000, 500_000
 EDGE = np.uint64(1)
 #: Quantised logarithms: steps of a 4096th from 0 down to -16.
 STEPS = 4096
+#: Quantised logarithms that take one byte in a shard; the byte above them marks others.
+COMMON = 255
 #: Counts of pairs are kept as parts of this, to have logarithms below 0.
 MOST = 1e15
 HALF = np.uint64(32)
@@ -159,6 +161,25 @@ def restored(steps: np.ndarray) -> np.ndarray:
     return 10.0 ** (steps / -STEPS)
 
 
+def coded(values: np.ndarray) -> dict[str, np.ndarray]:
+    """16-bit numbers, most of which are among a few: a byte for each, which numbers the
+    ``COMMON`` most frequent ones, and the others with their places."""
+    frequent = np.argsort(-np.bincount(values, minlength=1 << 16), kind="stable")
+    codes = np.minimum(np.argsort(frequent), COMMON).astype(np.uint8)[values]
+    places = np.flatnonzero(codes == COMMON)
+    return {"codes": codes, "common": frequent[:COMMON].astype(np.uint16), "places": places.astype(np.uint32),
+            "rare": values[places]}
+
+
+def decoded(arrays: dict[str, np.ndarray], name: str, at: np.ndarray) -> np.ndarray:
+    """The numbers at these places."""
+    codes = arrays[f"{name}.codes"][at]
+    out = np.append(arrays[f"{name}.common"], np.uint16(0))[codes]
+    rare = np.flatnonzero(codes == COMMON)
+    out[rare] = arrays[f"{name}.rare"][np.searchsorted(arrays[f"{name}.places"], at[rare].astype(np.uint32))]
+    return out
+
+
 def follower_hash(word: np.ndarray) -> np.ndarray:
     """32 bits of a word's hash, never 0."""
     return np.maximum(mixed(word) >> HALF, 1)
@@ -201,9 +222,13 @@ def sequence(arrays: dict[str, np.ndarray], name: str) -> EliasFano:
     return EliasFano(*(arrays[f"{name}.{part}"] for part in ("low", "high", "ones", "zeros")))
 
 
-def build_shard(word: np.ndarray, second: np.ndarray, third: np.ndarray, n: np.ndarray) -> tuple[dict, dict]:
-    """The arrays of one shard from runs of three words and their counts, and its words
-    with how often and by how many words each is followed.  Third 0: no word."""
+def running_sums(counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Counts as running sums, which take few bits each."""
+    return EliasFano.pack(np.cumsum(np.append(0, counts)).astype(np.uint64))
+
+
+def build_shard(word: np.ndarray, second: np.ndarray, third: np.ndarray, n: np.ndarray) -> dict:
+    """The arrays of one shard from runs of three words and their counts.  Third 0: no word."""
     words, at = np.unique(word, return_inverse=True)
     pairs, at = np.unique(at.astype(np.uint64) << HALF | second, return_inverse=True)
     runs, at = np.unique(at.astype(np.uint64) << HALF | third, return_inverse=True)
@@ -211,13 +236,12 @@ def build_shard(word: np.ndarray, second: np.ndarray, third: np.ndarray, n: np.n
     pair_count, first = np.bincount(pair, count), (pairs >> HALF).astype(np.int64)
     real = (runs & LOW_HALF) > 0
     runs, count, pair = runs[real], count[real], pair[real]
-    arrays = {
-        "words": EliasFano.pack(words), "pairs": Followers.pack(first, pairs & LOW_HALF, len(words)),
+    return {
+        "words": EliasFano.pack(words), "n": running_sums(np.bincount(first, pair_count)),
+        "pairs": Followers.pack(first, pairs & LOW_HALF, len(words)),
         "runs": Followers.pack(pair, runs & LOW_HALF, len(pairs)),
-        "pair_count": quantised(np.log10((pair_count - DISCOUNT) / MOST)),
-        "run_share": quantised(np.log10((count - DISCOUNT) / pair_count[pair]))}
-    return arrays, {"word": words.view(np.int64), "n": np.bincount(first, pair_count).astype(np.int64),
-                    "kinds": np.bincount(first)}
+        "pair_count": coded(quantised(np.log10((pair_count - DISCOUNT) / MOST))),
+        "run_share": coded(quantised(np.log10((count - DISCOUNT) / pair_count[pair])))}
 
 
 class Shard:
@@ -229,13 +253,20 @@ class Shard:
         self.pairs, self.runs = (Followers(sequence(self.arrays, f"{level}.pointers"), sequence(self.arrays, f"{level}.entries"))
                                  for level in ("pairs", "runs"))
 
+    def followed(self) -> pa.RecordBatch:
+        """Its words with how often and by how many words each is followed."""
+        at = np.arange(len(self.words.low))
+        n = np.diff(sequence(self.arrays, "n").get(np.append(at, len(at))))
+        return pa.record_batch([pa.array(values.view(np.int64)) for values in (self.words.get(at), n, self.pairs.sizes(at))],
+                               ["word", "n", "kinds"])
+
     def pair(self, word: np.ndarray, follower: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each pair's place (-1: unknown), its count less the discount, and the part
         that it leaves to the shorter context."""
         place = self.pairs.find(self.words.find(word), follower)
         count, left = np.zeros(len(place)), np.ones(len(place))
         known = place >= 0
-        count[known] = restored(self.arrays["pair_count"][place[known]]) * MOST
+        count[known] = restored(decoded(self.arrays, "pair_count", place[known])) * MOST
         left[known] = DISCOUNT * self.runs.sizes(place[known]) / (count[known] + DISCOUNT)
         return place, count, left
 
@@ -243,7 +274,7 @@ class Shard:
         """The share that a word has by itself of what follows a pair."""
         place = self.runs.find(pair, follower)
         out = np.zeros(len(place))
-        out[place >= 0] = restored(self.arrays["run_share"][place[place >= 0]])
+        out[place >= 0] = restored(decoded(self.arrays, "run_share", place[place >= 0]))
         return out
 
 
@@ -377,31 +408,34 @@ def fit(texts: DataFrame) -> dict:
         part = lambda name, kind=np.uint32: np.frombuffer(b"".join(group[name].to_pylist()), kind)
         counts = lambda name: counts_in(group[name].to_pylist())
         thirds_each = counts("thirds_each")
-        arrays, words = build_shard(np.repeat(np.repeat(part("words", np.uint64), counts("seconds_each")), thirds_each),
-                                    np.repeat(part("seconds"), thirds_each), part("thirds"), counts("n"))
+        arrays = build_shard(np.repeat(np.repeat(part("words", np.uint64), counts("seconds_each")), thirds_each),
+                             np.repeat(part("seconds"), thirds_each), part("thirds"), counts("n"))
         number = group["shard"][0].as_py()
-        file = [save(folder, f"pairs.{number}", arrays)] + [None] * (len(words["n"]) - 1)
-        return pa.table({**words, "shard": pa.array([number] * len(file), pa.int64()), "file": pa.array(file, pa.string())})
+        return pa.table({"shard": pa.array([number], pa.int64()), "file": [save(folder, f"pairs.{number}", arrays)]})
+
+    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.column(0).to_pylist():
+                yield Shard(file).followed()
 
     def build_words(group: pa.Table) -> pa.Table:
         words, at = np.unique(group["word"].to_numpy().view(np.uint64), return_inverse=True)
         number = group["shard"][0].as_py()
-        sums = {name: np.cumsum(np.append(0, np.bincount(at, group[name].to_numpy()))).astype(np.uint64)
-                for name in ("n", "kinds")}
-        # Counts as running sums, which take few bits each.
-        file = save(folder, f"words.{number}", {"words": EliasFano.pack(words)} | {
-            name: EliasFano.pack(values) for name, values in sums.items()})
+        n, kinds = (np.bincount(at, group[name].to_numpy()) for name in ("n", "kinds"))
+        file = save(folder, f"words.{number}", {"words": EliasFano.pack(words), "n": running_sums(n),
+                                                "kinds": running_sums(kinds)})
         return pa.table({"shard": pa.array([number], pa.int64()), "file": [file],
-                         "tokens": pa.array([int(sums["n"][-1])], pa.int64()), "distinct": pa.array([len(words)], pa.int64())})
+                         "tokens": pa.array([int(n.sum())], pa.int64()), "distinct": pa.array([len(words)], pa.int64())})
 
     built = store(count_runs(texts, shards).groupBy("shard")
-                  .applyInArrow(build, "word long, n long, kinds long, shard long, file string"), "ngram-shards")
+                  .applyInArrow(build, "shard long, file string"), "ngram-shards")
     word_shards = 1 + size // WORD_BYTES
     # The remainder of the hash as an unsigned number.
     number = F.expr(f"cast((cast(word AS decimal(20, 0)) + if(word < 0, 18446744073709551616BD, 0BD)) % {word_shards} AS long)")
-    words = (built.select("word", "n", "kinds", number.alias("shard")).groupBy("shard")
+    words = (map_batches(built.select("file"), followed, "word long, n long, kinds long")
+             .select("word", "n", "kinds", number.alias("shard")).groupBy("shard")
              .applyInArrow(build_words, "shard long, file string, tokens long, distinct long").collect())
-    return {"pairs": {r["shard"]: r["file"] for r in built.filter("file IS NOT NULL").select("shard", "file").collect()},
+    return {"pairs": {r["shard"]: r["file"] for r in built.collect()},
             "words": {r["shard"]: r["file"] for r in words}, "shards": shards, "word_shards": word_shards,
             "tokens": sum(r["tokens"] for r in words), "distinct": sum(r["distinct"] for r in words)}
 

@@ -158,6 +158,16 @@ def test_ngram_scores_over_many_shards(spark, monkeypatch):
     assert min(scores[0][i] for i in range(20)) > max(scores[0][i] for i in range(100, 120)) + 20
 
 
+def test_frequent_probabilities_take_a_byte():
+    rng = np.random.default_rng(6)
+    for values in (rng.integers(0, 100, 5000), np.append(rng.integers(0, 250, 5000), rng.integers(0, 65536, 100)), np.zeros(0)):
+        values = rng.permutation(values).astype(np.uint16)
+        arrays = ngram_model.flat({"p": ngram_model.coded(values)})
+        at = rng.permutation(len(values))
+        assert (ngram_model.decoded(arrays, "p", at) == values[at]).all()
+        assert sum(a.nbytes for a in arrays.values()) < 1.2 * len(values) + 600
+
+
 def test_elias_fano_finds_exactly_its_numbers():
     rng = np.random.default_rng(2)
     for n, top in ((0, 1), (1, 5), (500, 700), (5000, 2**63)):
