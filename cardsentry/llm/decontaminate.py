@@ -203,8 +203,7 @@ def _searched(docs: DataFrame, items: DataFrame) -> DataFrame:
             [pa.array(sizes, pa.int64()), pa.array(hits, pa.int64()), pa.array(rests, pa.binary()).cast(pa.string())],
             names=["n_words", "n_hit", "rest"])
 
-    # Else Spark would search each text once to filter and once to cut.
-    found = text_column(docs.sparkSession, cut, "struct<n_words:bigint,n_hit:bigint,rest:string>").asNondeterministic()
+    found = text_column(docs.sparkSession, cut, "struct<n_words:bigint,n_hit:bigint,rest:string>")
     return docs.withColumn("_found", found(F.col("text")))
 
 

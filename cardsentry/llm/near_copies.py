@@ -217,8 +217,9 @@ def similar_sets(docs: DataFrame, sets: DataFrame, order: RareFirst, words: int
               .agg(F.sort_array(F.collect_list(F.struct("lane", "blocks"))).alias("lanes")))
     places = store(places, "lanes-of-sets")
     wanted = possible_ids(places)
+    # The shuffle ends the filter's stage; else each task holds two Python workers.
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(wanted(F.col("doc_id"))["maybe"])
-             .join(places, "doc_id").select("text", "set", "lanes"))
+             .join(places.hint("merge"), "doc_id").select("text", "set", "lanes"))
     shared_order = docs.sparkSession.sparkContext.broadcast(order)
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

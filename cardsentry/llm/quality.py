@@ -33,6 +33,9 @@ JUDGED_WORDS = 50
 #: The largest accepted mean of the two distances (each from 0 to 1).
 MAX_DISTANCE = 0.32
 COMMON_WORDS = 60
+#: Different words at which a task gives out its counts, which bounds its memory.
+#: Spark adds them up again before it shuffles them.
+HELD_WORDS = 100_000
 SYMBOLS = b"#*$%&|<>"
 
 #: Classes of characters: lower-case vowels, other lower-case letters,
@@ -160,7 +163,7 @@ def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = chars.setdefault(lang, np.zeros(_INSIDE + 1, np.int64))
             total[:_INSIDE] += char_classes(text)
             total[_INSIDE] += len(found)
-        if sum(map(len, words.values())) > 1_000_000:
+        if sum(map(len, words.values())) > HELD_WORDS:
             yield given()
     yield given()
 

@@ -65,7 +65,10 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator
 
 def text_column(spark: SparkSession, fn: Callable[[pa.Array], pa.Array], schema: str) -> Callable[[Column], Column]:
     """A column function that computes a struct for each text of a column; ``fn``
-    sees a few rows at once, as some texts are very long."""
+    sees a few rows at once, as some texts are very long.
+
+    It is computed once for each row.  Were it marked as deterministic, a filter on
+    the struct would compute it again, in Python workers of its own."""
     ship_package(spark)
 
     def batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -73,7 +76,7 @@ def text_column(spark: SparkSession, fn: Callable[[pa.Array], pa.Array], schema:
             pieces = [fn(texts.slice(at, PIECE_ROWS)) for at in range(0, len(texts), PIECE_ROWS)]
             yield pa.concat_arrays(pieces or [fn(texts)])
 
-    return F.arrow_udf(batches, schema)
+    return F.arrow_udf(batches, schema).asNondeterministic()
 
 
 def run_folder(spark: SparkSession, what: str) -> str:

@@ -12,6 +12,8 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +56,15 @@ def test_language_of_odd_rows(odd_docs, no_docs):
     assert filled[3] == truth[3] and not filled.keys() & {100, 101, 102}
 
 
+def test_filters_on_texts_compute_them_once(spark, odd_docs):
+    """A second computation takes as much time again, and Python workers of its own."""
+    sizes = shared.text_column(spark, lambda texts: pa.StructArray.from_arrays([pc.binary_length(texts)], names=["n"]),
+                               "struct<n:int>")
+    long = odd_docs.select("doc_id", sizes(F.col("text")).alias("size")).filter("size.n > 9").select("doc_id", "size.n")
+    for kept in (long, language.keep_identified(odd_docs)):
+        assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_toxicity_learns_pairs(spark, odd_docs, no_docs):
     rng = random.Random(3)
     rows = []
@@ -107,6 +118,19 @@ def test_quality_counts(odd_docs, no_docs):
     assert quality.quality_report(no_docs).count() == 0
 
 
+def test_word_counts_are_given_out_in_small_parts():
+    texts = [" ".join(f"w{i}" for i in range(k * 1000, k * 1000 + 2000)) for k in range(500)]
+    rows = pa.record_batch([pa.array(["en"] * len(texts)), pa.array(texts)], ["lang", "text"])
+    parts = list(quality._histograms(rows.slice(at, 10) for at in range(0, len(texts), 10)))
+    assert max(p.num_rows for p in parts) < 150_000
+    counts = Counter()
+    for part in parts:
+        for word, n in zip(part["word"].to_pylist(), part["n"].to_pylist(), strict=True):
+            counts[word] += n * (word is not None)
+    del counts[None]
+    assert counts == Counter(w.encode() for t in texts for w in t.split())
+
+
 def test_ngram_scores(odd_docs, no_docs):
     rows = odd_docs.collect()
     split = lambda t: [*(t or "").encode().lower().split(), None]
@@ -262,6 +286,16 @@ def test_near_copies(spark, no_docs):
     assert near_copies.keep_one_of_each(docs).count() == len(set(group)) + 1
 
 
+def test_near_copies_compare_texts_in_a_stage_after_their_filter(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text + " end"), (3, "another text")], "doc_id long, text string")
+    links = near_copies.similar_sets(docs, *near_copies.document_sets(docs))
+    assert links.count() == 1
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    between = plan[plan.index("MapInArrow"):plan.index("ArrowEvalPython")]
+    assert "Exchange" in between and "BroadcastHashJoin" not in between
+
+
 def test_one_row_of_each_copy_stays(spark):
     a, b, c = (" ".join(f"{k}{i}" for i in range(30)) for k in "abc")
     rows = [(1, a), (1, a), (2, a), (2, b), (3, c), (4, c), (5, ""), (5, ""), (None, a)]
